@@ -74,3 +74,8 @@ def sentences(text: Column) -> Column:
 def words_and_marks(text: Column) -> Column:
     """The words of ``text``, case kept, and every other character but white space as its own token."""
     return F.regexp_extract_all(text, F.lit(rf"(?U)[\p{{L}}\p{{M}}\p{{N}}']++|[^{_SPACE}]"), 0)
+
+
+def distinct_words(text: Column) -> Column:
+    """The lower-cased runs of two or more letters in ``text``, each once."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}+"), 0))

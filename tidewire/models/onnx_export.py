@@ -1,0 +1,89 @@
+"""Saving a table of token weights as a model folder that ``NeuralModel``, or any ONNX runtime, can serve.
+
+The network is an embedding lookup and a masked sum. It gives the same labels as the table, which makes it a
+known answer for checking a cluster's neural serving before a large model goes in.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tidewire.functions.emotions import EMOTIONS
+from tidewire.models.neural import NETWORK_FILE, TOKENIZER_FILE
+from tidewire.models.token_weights import BIAS_TOKEN
+from tidewire.workspace import max_broadcast_rows, write_new_file
+
+# Codes of the ONNX file format: element types, attribute types, format version and operator set.
+_FLOAT, _INT64 = 1, 7
+_INT_ATTRIBUTE, _STRING_ATTRIBUTE = 2, 3
+_IR_VERSION, _OPSET = 8, 13
+
+# Holds a space, so no message has it as a token.
+_UNKNOWN_TOKEN = "[unknown token]"
+
+
+def export_weights(weights: DataFrame, folder: str) -> None:
+    """Write ``weights`` to a new ``folder``."""
+    spark = weights.sparkSession
+    if weights.count() > max_broadcast_rows(spark):
+        raise ValueError("The table is too large for one model file; score with TokenWeightModel instead")
+    table = weights.toArrow()
+    tokens = table["token"].to_pylist()
+    matrix = np.column_stack([table[emotion].to_numpy() for emotion in EMOTIONS])
+    bias = matrix[[token == BIAS_TOKEN for token in tokens]].sum(axis=0)
+    embeddings = np.vstack([np.zeros(len(EMOTIONS)), matrix])
+    write_new_file(spark, f"{folder}/{TOKENIZER_FILE}", _tokenizer([_UNKNOWN_TOKEN, *tokens]).encode())
+    write_new_file(spark, f"{folder}/{NETWORK_FILE}", _network(embeddings, bias))
+
+
+def _tokenizer(tokens: list[str]) -> str:
+    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({token: index for index, token in enumerate(tokens)}, _UNKNOWN_TOKEN))
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"[\s\x1c-\x1f]+"), "removed")
+    return tokenizer.to_str()
+
+
+def _network(embeddings: np.ndarray, bias: np.ndarray) -> bytes:
+    """The model as protocol buffers. The numbers are the field numbers of ``onnx.proto``."""
+
+    def constant(name: str, values: np.ndarray) -> bytes:
+        return _message(*((1, size) for size in values.shape), (2, _FLOAT), (8, name), (9, values.astype("<f4").tobytes()))
+
+    def port(name: str, element_type: int, *dimensions: str) -> bytes:
+        shape = _message(*((1, _message((2, dimension))) for dimension in dimensions))
+        return _message((1, name), (2, _message((1, _message((1, element_type), (2, shape))))))
+
+    def node(operator: str, inputs: list[str], output: str, *attributes: bytes) -> bytes:
+        return _message(*((1, name) for name in inputs), (2, output), (4, operator), *((5, one) for one in attributes))
+
+    to_float = _message((1, "to"), (3, _FLOAT), (20, _INT_ATTRIBUTE))
+    masked_sum = _message((1, "equation"), (4, "bte,bt->be"), (20, _STRING_ATTRIBUTE))
+    graph = _message(
+        (1, node("Gather", ["embeddings", "input_ids"], "embedded")),
+        (1, node("Cast", ["attention_mask"], "mask", to_float)),
+        (1, node("Einsum", ["embedded", "mask"], "sums", masked_sum)),
+        (1, node("Add", ["sums", "bias"], "logits")),
+        (2, "token_weights"),
+        (5, constant("embeddings", embeddings)),
+        (5, constant("bias", bias)),
+        (11, port("input_ids", _INT64, "batch", "tokens")),
+        (11, port("attention_mask", _INT64, "batch", "tokens")),
+        (12, port("logits", _FLOAT, "batch", "emotions")),
+    )
+    return _message((1, _IR_VERSION), (7, graph), (8, _message((2, _OPSET))))
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    parts = []
+    for number, value in fields:
+        if isinstance(value, int):
+            parts += [_varint(number << 3), _varint(value)]
+        else:
+            data = value.encode() if isinstance(value, str) else value
+            parts += [_varint(number << 3 | 2), _varint(len(data)), data]
+    return b"".join(parts)
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)

@@ -61,20 +61,25 @@ def sentiment_results(records: DataFrame, clock: datetime | None = None) -> Data
     return messages.select("message", label.alias("sentiment"), *processing_stamps(clock))
 
 
-def daily_mix(messages: DataFrame) -> DataFrame:
-    """Messages per label for each producer and UTC day, and the balance of positive against negative."""
-    labelled = messages.select(
-        "origin_id",
-        utc_date(from_epoch_ms(F.col("created_at"))).alias("event_day"),
-        sentiment(F.col("message")).alias("label"),
-    )
-    counts = labelled.groupBy("origin_id", "event_day").agg(
-        *sentiment_counts(F.col("label")), F.count_if(F.col("label").isNull()).alias("unscored")
-    )
+def with_sentiment(messages: DataFrame) -> DataFrame:
+    """``messages`` plus the ``sentiment`` of their ``message``."""
+    return messages.withColumn("sentiment", sentiment(F.col("message")))
+
+
+def sentiment_mix(labelled: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per group, the rows with each ``sentiment`` or none, and the balance of positive against negative."""
+    label = F.col("sentiment")
+    counts = labelled.groupBy(*keys).agg(*sentiment_counts(label), F.count_if(label.isNull()).alias("unscored"))
     positive, negative, neutral = map(F.col, ("positive", "negative", "neutral"))
     return counts.withColumn("net_sentiment", F.try_divide(positive - negative, positive + negative + neutral))
 
 
+def daily_mix(messages: DataFrame) -> DataFrame:
+    """The ``sentiment_mix`` of each producer and UTC day."""
+    day = utc_date(from_epoch_ms(F.col("created_at"))).alias("event_day")
+    return sentiment_mix(with_sentiment(messages), "origin_id", day)
+
+
 def keyword_report(messages: DataFrame) -> DataFrame:
     """Per keyword, the messages it matches, those that also match the other list, and those it misses.
 

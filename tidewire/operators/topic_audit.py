@@ -73,7 +73,7 @@ def watermark_audit(records: DataFrame) -> DataFrame:
     placed = _LOG_ORDER.split(records.select(*COORDINATES, "record_time"))
     marked = _LOG_ORDER.look_back(placed, watermark=highest(F.col("record_time")))
     behind = whole_ms(F.unix_micros("watermark") - F.unix_micros("record_time"))
-    return marked.withColumn("behind_ms", F.greatest(behind, F.lit(0)))
+    return marked.select(*COORDINATES, "record_time", "watermark", F.greatest(behind, F.lit(0)).alias("behind_ms"))
 
 
 def distinct_seconds(records: DataFrame) -> DataFrame:

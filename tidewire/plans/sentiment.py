@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.models.lexicon import spread_polarity
+from tidewire.models.subjects import discover_subjects
 from tidewire.operators import sentiment
 from tidewire.operators.changes import usable_changes, without_repeats
 from tidewire.operators.decode import decode_json
@@ -68,3 +69,15 @@ def sentiment_edit_flips(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_lexicon_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarity scores for the lake's other words, as candidates for the keyword lists."""
     return spread_polarity(Dataset(spark, data_dir).table("lake_messages"))
+
+
+def message_subject_model(spark: SparkSession, data_dir: str, subjects: int = 8) -> DataFrame:
+    """Every stored message with its sentiment and one of the subjects that the lake's messages talk about."""
+    stored = Dataset(spark, data_dir).table("lake_messages")
+    messages = stored.select("commit_id", "event_id", "message").dropna(subset=["message"])
+    return sentiment.with_sentiment(discover_subjects(messages, subjects).assign(messages))
+
+
+def sentiment_by_subject(spark: SparkSession, data_dir: str, subjects: int = 8) -> DataFrame:
+    """The mix of sentiments within each of those subjects."""
+    return sentiment.sentiment_mix(message_subject_model(spark, data_dir, subjects), "subject", "subject_terms")

@@ -3,12 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidewire.functions.sentiment import sentiment
 from tidewire.models.emotion_model import EmotionModel
 from tidewire.operators.decode import as_json_records, valid_messages
-from tidewire.operators.sentiment import processing_stamps, sentiment_results
+from tidewire.operators.sentiment import processing_stamps, sentiment_results, with_sentiment
 from tidewire.sources.schemas import EMOTION_RESULT
 from tidewire.sources.topics import COORDINATES, Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings
@@ -49,8 +47,7 @@ def start_fanout(
     A batch is scored once, into the table, and the topics are fed from there. So after a stop between the
     outputs all three end up with the same records, even if the model was exchanged meanwhile.
     """
-    messages = valid_messages(source.stream(settings, committed_only=True), COORDINATES)
-    messages = messages.withColumn("sentiment", sentiment(F.col("message")))
+    messages = with_sentiment(valid_messages(source.stream(settings, committed_only=True), COORDINATES))
     table = LoadFolder(source.spark, table_path, f"{messages.schema.toDDL()}, emotion string")
 
     def write(batch: DataFrame, label: str) -> None:

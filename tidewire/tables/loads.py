@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewire.tables.formats import file_format
-from tidewire.workspace import empty
+from tidewire.workspace import empty, hadoop_path
 
 _LOAD = "load"
 _DIGITS = 10
@@ -88,9 +88,8 @@ class LoadFolder:
 
     def _glob(self, pattern: str):
         """The statuses, sorted by path, of what matches ``pattern`` in the folder."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        return path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
+        path, file_system = hadoop_path(self.spark, f"{self.path}/{pattern}")
+        return file_system.globStatus(path) or []
 
 
 def store_latest(rows: DataFrame, path: str) -> DataFrame:

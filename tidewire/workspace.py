@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system that holds it."""
+    context = spark.sparkContext
+    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file on any of Spark's file systems. An existing file is an error."""
+    located, file_system = hadoop_path(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute small ``rows`` once and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
