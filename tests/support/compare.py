@@ -35,8 +35,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     expected = run_sql(sql, data_dir)
+    assert may_be_empty or expected.num_rows > 0, "the tables give this query nothing to find"
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
 

@@ -68,7 +68,7 @@ def is_blank(text: Column) -> Column:
 
 def sentences(text: Column) -> Column:
     """``text`` cut at the white space that follows a full stop, exclamation mark or question mark."""
-    return F.split(text, f"(?U)(?<=[.!?])[{_SPACE}]+")
+    return F.split(text, f"(?U)[{_SPACE}](?<=[.!?][{_SPACE}])[{_SPACE}]*")
 
 
 def words_and_marks(text: Column) -> Column:

@@ -34,8 +34,11 @@ def publish_missing(messages: Topic, results: Topic, target: Topic, model: Emoti
 def label_files(files: Files, model: EmotionModel, path: str) -> DataFrame:
     """Append the labelled lines of the text files that the table at ``path`` lacks. Return the table."""
     table = LoadFolder(files.spark, path, "file_id bigint, line int, message string, emotion string")
-    lines = files.lines(format_by_name() == "text").join(table.read().select("file_id").distinct(), "file_id", "left_anti")
-    messages = lines.select("file_id", F.col("position").cast("int").alias("line"), strip(F.col("piece")).alias("message"))
+    loaded = table.read().select("file_id").distinct()
+    lines = files.lines(format_by_name() == "text").join(loaded, "file_id", "left_anti")
+    messages = lines.select(
+        "file_id", F.col("position").cast("int").alias("line"), strip(F.col("piece")).alias("message")
+    )
     table.append(model.label(messages), f"run{table.next_number()}")
     return table.read()
 
@@ -73,6 +76,7 @@ def train_and_test(events: DataFrame, cutoff: datetime, folder: str) -> tuple[Da
     model = train(events.where(earlier), f"{folder}/model")
     predictions = model.label(events.where(~earlier), "predicted").select("event_id", "emotion", "predicted")
     predictions = store_latest(predictions, f"{folder}/predictions")
-    report = store_latest(classification_report(predictions.withColumnRenamed("emotion", "published")), f"{folder}/report")
+    report = classification_report(predictions.withColumnRenamed("emotion", "published"))
+    report = store_latest(report, f"{folder}/report")
     logger.info("Accuracy, precision and recall on the held-out events are in %s/report", folder)
     return predictions, report

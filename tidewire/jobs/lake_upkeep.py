@@ -5,7 +5,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidewire.operators.decode import new_messages
 from tidewire.operators.lake import MAIN, STAGING, Lake, audit_branches, one_row_per_event
@@ -31,7 +30,7 @@ Audit = dict[str, BranchSize]
 
 def audit(lake: Lake) -> Audit:
     """The sizes of ``main`` and ``staging``."""
-    two_rows = audit_branches(lake).where(F.col("ref_name").isin(MAIN, STAGING)).collect()
+    two_rows = audit_branches(lake, (MAIN, STAGING)).collect()
     return {row.ref_name: BranchSize(row.row_count, row.distinct_values) for row in two_rows}
 
 
@@ -68,7 +67,7 @@ def compact_by_day(rows: DataFrame, commits: DataFrame, path: str) -> DataFrame:
     parquet = file_format("parquet")
     # Rebalancing merges small days and splits large ones, which gives files of even size.
     parquet.configure(compacted.hint("rebalance", "event_day").write).partitionBy("event_day").save(path)
-    return parquet.reader(rows.sparkSession, compacted.schema).load(path)
+    return parquet.read(rows.sparkSession, path, compacted.schema)
 
 
 def extract_table(database: Database, name: str, path: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Suggesting sentiment keywords by spreading the known ones' polarity through the texts that words share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
@@ -14,53 +16,55 @@ def spread_polarity(messages: DataFrame, passes: int = 5) -> DataFrame:
     """A ``positive`` and a ``negative`` score for every token that is not a keyword, and its number of texts.
 
     In each pass a distinct text takes the mean scores of its tokens, and then a token the mean scores of its
-    texts. Keywords keep theirs. Scores only travel between texts and tokens, so no word pairs are formed.
+    texts. Keywords keep theirs. Scores travel along text-token links, so no pairs of words are formed. The
+    links are reduced to two integers and partitioned by text once; after that a pass leaves them in place.
     """
-    if passes < 1:
-        raise ValueError("At least one pass is needed")
     distinct = messages.select("message").dropna().distinct()
     texts = materialize(
         distinct.select(
-            F.monotonically_increasing_id().alias("text_id"),
-            F.array_distinct(tokens(F.col("message"))).alias("tokens"),
+            F.monotonically_increasing_id().alias("text_id"), F.array_distinct(tokens(F.col("message"))).alias("tokens")
         )
     )
-    seed_shares = {
-        name: F.try_divide(F.size(F.array_intersect("tokens", F.lit(list(words)))), F.size("tokens"))
-        for name, words in _SEEDS.items()
-    }
-    scores = _token_means(texts.withColumns(seed_shares))
-    common = _common_tokens(scores)
-    for _ in range(passes - 1):
-        scores = _token_means(_text_means(texts, scores, common))
-    return scores.where(~F.col("token").isin(*POSITIVE_WORDS, *NEGATIVE_WORDS))
+    named_links = texts.select("text_id", F.explode("tokens").alias("token"))
+    vocabulary = checkpoint(
+        named_links.groupBy("token")
+        .agg(F.count("*").alias("texts"))
+        .withColumn("token_id", F.monotonically_increasing_id())
+    )
+    look_up = _lookup_join(vocabulary)
+    is_keyword = F.col("token").isin(*POSITIVE_WORDS, *NEGATIVE_WORDS)
+    seeds = {name: F.col("token").isin(*words).cast("double") for name, words in _SEEDS.items()}
+    means = [F.avg(name).alias(name) for name in _SEEDS]
 
+    links = look_up(named_links, vocabulary, "token").select("text_id", "token_id")
+    links = links.repartition("text_id").sortWithinPartitions("text_id").persist()
+    try:
+        scores = vocabulary.withColumns(seeds)
+        for _ in range(passes):
+            text_means = look_up(links, scores.drop("token"), "token_id").groupBy("text_id").agg(*means)
+            token_means = links.join(text_means.hint("merge"), "text_id").groupBy("token_id").agg(*means)
+            pinned = {name: F.when(is_keyword, seeds[name]).otherwise(F.col(name)) for name in _SEEDS}
+            scores = checkpoint(vocabulary.join(token_means, "token_id").withColumns(pinned))
+    finally:
+        links.unpersist()
+    return scores.where(~is_keyword).drop("token_id")
 
-def _token_means(texts: DataFrame) -> DataFrame:
-    is_seed = F.col("token").isin(*POSITIVE_WORDS, *NEGATIVE_WORDS)
-    means = (
-        F.when(is_seed, F.col("token").isin(*words).cast("double")).otherwise(F.avg(name)).alias(name)
-        for name, words in _SEEDS.items()
-    )
-    links = texts.select(F.explode("tokens").alias("token"), *_SEEDS)
-    return checkpoint(links.groupBy("token").agg(F.count("*").alias("texts"), *means))
 
+def _lookup_join(vocabulary: DataFrame) -> Callable[[DataFrame, DataFrame, str], DataFrame]:
+    """How to join links to a table with one row per token, given the size of the vocabulary.
 
-def _common_tokens(scores: DataFrame) -> Column | None:
-    """A condition that no more tokens meet than may be broadcast, or ``None`` if all of them may be."""
-    limit = max_broadcast_rows(scores.sparkSession)
-    vocabulary, links = scores.agg(F.count("*"), F.sum("texts")).first()
-    return None if vocabulary <= limit else F.col("texts") * limit >= links
+    A small one is broadcast. Of a large one only the common tokens are, which can't be more than the broadcast
+    limit; that leaves just the evenly spread rare ones to be shuffled.
+    """
+    limit = max_broadcast_rows(vocabulary.sparkSession)
+    size, link_count = vocabulary.agg(F.count("*"), F.sum("texts")).first()
 
+    def join(links: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        if size <= limit:
+            return links.join(F.broadcast(table), key)
+        is_common = F.col("texts") * limit >= link_count
+        common = F.broadcast(table.where(is_common))
+        rare = links.join(common, key, "left_anti").join(table.where(~is_common).hint("merge"), key)
+        return links.join(common, key).unionByName(rare)
 
-def _text_means(texts: DataFrame, scores: DataFrame, common: Column | None) -> DataFrame:
-    """Common tokens get their scores by broadcast, so only the evenly spread rare ones are shuffled."""
-    links = texts.select("text_id", F.explode("tokens").alias("token"))
-    if common is None:
-        scored = links.join(F.broadcast(scores), "token")
-    else:
-        frequent = F.broadcast(scores.where(common))
-        rare = links.join(frequent, "token", "left_anti").join(scores.where(~common).hint("merge"), "token")
-        scored = links.join(frequent, "token").unionByName(rare)
-    means = (F.avg(name).alias(name) for name in _SEEDS)
-    return scored.groupBy("text_id").agg(F.collect_list("token").alias("tokens"), *means)
+    return join

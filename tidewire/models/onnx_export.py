@@ -48,7 +48,8 @@ def _network(embeddings: np.ndarray, bias: np.ndarray) -> bytes:
     """The model as protocol buffers. The numbers are the field numbers of ``onnx.proto``."""
 
     def constant(name: str, values: np.ndarray) -> bytes:
-        return _message(*((1, size) for size in values.shape), (2, _FLOAT), (8, name), (9, values.astype("<f4").tobytes()))
+        data = values.astype("<f4").tobytes()
+        return _message(*((1, size) for size in values.shape), (2, _FLOAT), (8, name), (9, data))
 
     def port(name: str, element_type: int, *dimensions: str) -> bytes:
         shape = _message(*((1, _message((2, dimension))) for dimension in dimensions))

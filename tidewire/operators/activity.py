@@ -15,7 +15,9 @@ from tidewire.sources.topics import ARRIVAL_ORDER
 
 def sliding_sentiment(messages: DataFrame, length: str, slide: str) -> DataFrame:
     """Messages per sentiment in overlapping windows of event time, and the negative share of each."""
-    labelled = messages.select(from_epoch_ms(F.col("created_at")).alias("time"), sentiment(F.col("message")).alias("label"))
+    labelled = messages.select(
+        from_epoch_ms(F.col("created_at")).alias("time"), sentiment(F.col("message")).alias("label")
+    )
     counts = labelled.groupBy(F.window("time", length, slide)).agg(*sentiment_counts(F.col("label")))
     positive, negative, neutral = map(F.col, ("positive", "negative", "neutral"))
     return counts.select(

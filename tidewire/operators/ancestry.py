@@ -27,7 +27,8 @@ class Ancestry:
         self._commits = commits
         links = commits.orderBy(F.desc("committed_at"), "commit_id").select("commit_id", "parent_id")
         self._places = checkpoint(links.mapInArrow(_runs, ", ".join(f"{name} bigint" for name in _PLACE_COLUMNS)))
-        self._doublings = self._places.dropna(subset=["ancestor"]).count().bit_length()
+        self.size, links_between_runs = self._places.agg(F.count("*"), F.count("ancestor")).first()
+        self._doublings = links_between_runs.bit_length()
 
     def histories(self, heads: DataFrame, name: str) -> DataFrame:
         """For heads given as a ``name`` column and ``commit_id``, one such row per commit in their history."""
@@ -47,7 +48,7 @@ class Ancestry:
         return members.select(name, "commit_id").unionByName(entries).distinct()
 
     def totals(self, amounts: DataFrame) -> DataFrame:
-        """Per commit the ``depth`` of its history and the ``total`` of the ``amount`` column over it."""
+        """The log plus the ``depth`` of each commit's history and the ``total`` of ``amount`` over it."""
         unlogged = (
             self._places.select(F.col("ancestor").alias("commit_id"), F.col("ancestor").alias("run_id"))
             .dropna()
@@ -55,7 +56,8 @@ class Ancestry:
             .join(self._places, "commit_id", "left_anti")
         )
         own = self._places.unionByName(unlogged, allowMissingColumns=True).join(amounts, "commit_id", "left")
-        return self._accumulate(own.withColumns({"depth": F.lit(1), "total": F.zeroifnull("amount")}))
+        sums = self._accumulate(own.withColumns({"depth": F.lit(1), "total": F.zeroifnull("amount")}))
+        return self._commits.join(sums, "commit_id")
 
     def _accumulate(self, own: DataFrame) -> DataFrame:
         """Sum each placed commit's own ``depth`` and ``total`` along its history."""

@@ -1,5 +1,6 @@
 """Reading and auditing a lake table with snapshots and branches."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -11,7 +12,7 @@ from tidewire.functions.times import clock_time, from_epoch_ms, utc_date
 from tidewire.operators.ancestry import Ancestry
 from tidewire.operators.keys import distinct_among, first_per_key
 from tidewire.sources.schemas import MESSAGE
-from tidewire.workspace import broadcast_if_small, checkpoint, materialize
+from tidewire.workspace import broadcast_if_small, checkpoint, materialize, max_broadcast_rows
 
 MAIN = "main"
 STAGING = "staging"
@@ -45,8 +46,9 @@ class Lake:
         return self.branch_commits.where(F.col("ref_name") == branch).select("commit_id")
 
     def rows_of(self, commits: DataFrame) -> DataFrame:
-        """The rows that ``commits`` added."""
-        return self.rows.join(broadcast_if_small(commits.select("commit_id")), "commit_id", "left_semi")
+        """The rows that the distinct ``commits`` added, with any other columns of ``commits``."""
+        small = self.ancestry.size <= max_broadcast_rows(commits.sparkSession)
+        return self.rows.join(commits.hint("broadcast" if small else "merge"), "commit_id")
 
     def commit_sizes(self) -> DataFrame:
         """The ``row_count`` of each commit that has rows."""
@@ -61,7 +63,7 @@ def branch_heads(refs: DataFrame) -> DataFrame:
 def read_branch(lake: Lake, branch: str = MAIN) -> DataFrame:
     """The table as a branch shows it. An empty or unknown branch has no rows."""
     head = branch_heads(lake.refs.where(F.col("ref_name") == branch))
-    return lake.rows_of(lake.ancestry.histories(head, "ref_name"))
+    return lake.rows_of(lake.ancestry.histories(head, "ref_name").select("commit_id"))
 
 
 def read_increment(lake: Lake, branch: str, since: datetime, until: datetime) -> DataFrame:
@@ -73,7 +75,7 @@ def read_increment(lake: Lake, branch: str, since: datetime, until: datetime) ->
 
     histories = lake.ancestry.histories(head_at(since, True).unionByName(head_at(until, False)), "seen_before")
     commits = histories.groupBy("commit_id").agg(F.bool_or("seen_before").alias("seen_before"))
-    return lake.rows_of(commits.where(~F.col("seen_before")))
+    return lake.rows_of(commits.where(~F.col("seen_before")).select("commit_id"))
 
 
 def list_branches(lake: Lake) -> DataFrame:
@@ -93,20 +95,28 @@ def list_branches(lake: Lake) -> DataFrame:
     )
 
 
-def audit_branches(lake: Lake, distinct: str = "event_id") -> DataFrame:
-    """Each branch's ``row_count`` and its number of ``distinct_values`` in one column."""
-    counts = (
-        lake.rows.join(broadcast_if_small(lake.branch_commits), "commit_id")
-        .groupBy("ref_name")
-        .agg(F.count("*").alias("row_count"), F.count_distinct(distinct).alias("distinct_values"))
+def audit_branches(lake: Lake, branches: Sequence[str] = (MAIN, STAGING), distinct: str = "event_id") -> DataFrame:
+    """Each branch's ``row_count`` and its number of ``distinct_values`` in one column, from a single scan."""
+    flags = {branch: f"in_branch_{index}" for index, branch in enumerate(branches)}
+    commits = lake.branch_commits.groupBy("commit_id").agg(
+        *(F.bool_or(F.col("ref_name") == branch).alias(flag) for branch, flag in flags.items())
+    )
+    values = lake.rows_of(commits).groupBy(distinct).agg(*(F.count_if(flag).alias(flag) for flag in flags.values()))
+    sizes = (
+        F.struct(
+            F.lit(branch).alias("ref_name"),
+            F.zeroifnull(F.sum(flag)).alias("row_count"),
+            F.count_if(F.col(distinct).isNotNull() & (F.col(flag) > 0)).alias("distinct_values"),
+        )
+        for branch, flag in flags.items()
     )
-    return lake.refs.select("ref_name").distinct().join(counts, "ref_name", "left").fillna(0)
+    return values.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
 
 
 def commit_lineage(lake: Lake) -> DataFrame:
     """Each snapshot with its depth, the rows it added and the size of the table as of it."""
     added = checkpoint(lake.commit_sizes().withColumnRenamed("row_count", "amount"))
-    return lake.commits.join(lake.ancestry.totals(added), "commit_id").join(added, "commit_id", "left").select(
+    return lake.ancestry.totals(added).join(added, "commit_id", "left").select(
         "commit_id",
         "parent_id",
         "committed_at",
@@ -181,7 +191,8 @@ def abandoned_commits(lake: Lake) -> DataFrame:
 def one_row_per_event(rows: DataFrame, commits: DataFrame) -> DataFrame:
     """Each event's most recently committed row, and all rows without an event id, with their ``event_day``."""
     has_id = F.col("event_id").isNotNull()
-    timed = rows.where(has_id).join(broadcast_if_small(commits.select("commit_id", "committed_at")), "commit_id", "left")
+    commit_times = broadcast_if_small(commits.select("commit_id", "committed_at"))
+    timed = rows.where(has_id).join(commit_times, "commit_id", "left")
     ties = map(F.asc_nulls_last, ("commit_id", "created_at", "origin_id", "message"))
     newest = first_per_key(timed, ["event_id"], [F.desc_nulls_last("committed_at"), *ties])
     kept = newest.select(rows.columns).unionByName(rows.where(~has_id))

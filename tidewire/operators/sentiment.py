@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewire.functions.binding import as_columns, bind
-from tidewire.functions.json_values import json_string, json_type, json_value
+from tidewire.functions.binding import bind
+from tidewire.functions.json_values import json_type, json_value
 from tidewire.functions.sentiment import (
     ERROR,
     NEGATIVE,
@@ -18,8 +19,9 @@ from tidewire.functions.sentiment import (
 )
 from tidewire.functions.text import strip_punctuation, tokens_around
 from tidewire.functions.times import clock_time, from_epoch_ms, utc_date, utc_wall_clock
-from tidewire.operators.decode import with_payload_text
+from tidewire.operators.decode import decode_exact
 from tidewire.operators.sequences import KeyOrder, total
+from tidewire.sources.schemas import MESSAGE
 from tidewire.workspace import materialize
 
 # What a result shows as its message when the record had no payload.
@@ -43,20 +45,14 @@ def sentiment_results(records: DataFrame, clock: datetime | None = None) -> Data
     """
     text = F.col("payload_text")
 
-    def without_message(value: Column) -> Column:
-        mistyped = F.try_variant_get(value, "$.message", "variant").isNotNull()
-        unusable = text.isNull() | mistyped | (json_type(value) != "object")
-        return F.struct(F.coalesce(text, F.lit(_NULL_PAYLOAD_TEXT)).alias("message"), unusable.alias("unusable"))
-
-    def reading(value: Column) -> Column:
-        return bind(
-            json_string(value, "$.message"),
-            lambda message: F.when(
-                message.isNotNull(), F.struct(message.alias("message"), F.lit(False).alias("unusable"))
-            ).otherwise(without_message(value)),
-        )
+    def is_unusable(value: Column) -> Column:
+        return (json_type(value) != "object") | F.try_variant_get(value, "$.message", "variant").isNotNull()
 
-    messages = with_payload_text(records).select(as_columns(bind(json_value(text), reading)))
+    # Only the few payloads without a string message are parsed again, to learn what they are instead.
+    messages = decode_exact(records, StructType([MESSAGE["message"]]), keep=["payload_text"]).select(
+        F.coalesce("message", text, F.lit(_NULL_PAYLOAD_TEXT)).alias("message"),
+        F.when(F.col("message").isNull(), text.isNull() | bind(json_value(text), is_unusable)).alias("unusable"),
+    )
     label = F.when(F.col("unusable"), ERROR).otherwise(sentiment(F.col("message")))
     return messages.select("message", label.alias("sentiment"), *processing_stamps(clock))
 

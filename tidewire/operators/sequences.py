@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidewire.workspace import broadcast_if_small, checkpoint, materialize, min_slice_rows
 
 _SLICE = "_slice"
-_SLICES_PER_TASK = 8
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 8
 _MAX_SLICES = 100_000
 
 
@@ -69,10 +70,15 @@ class KeyOrder:
         if slices < 2:
             return rows
 
-        # About one sampled row per slice, so the cuts are bounded by _MAX_SLICES whatever the input's size.
-        sampled = rows.select(*self.keys, self._position().alias("_cut")).sample(slices / count, seed=0)
-        cuts = checkpoint(sampled.groupBy(*self.keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")))
-        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        # The sample, and so the broadcast, is bounded by _MAX_SLICES whatever the size of the input.
+        share = min(slices * _SAMPLES_PER_SLICE / count, 1.0)
+        sampled = rows.select(*self.keys, self._position().alias("_sample")).sample(share, seed=0)
+        samples = F.sort_array(F.collect_set("_sample"))
+        evenly_spaced = F.filter(samples, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+        cuts = checkpoint(sampled.groupBy(*self.keys).agg(evenly_spaced.alias("_cuts")).where(F.size("_cuts") > 0))
+        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+        if most_cuts is None:
+            return rows
 
         # A binary search for the number of cuts at or before each row. Keys without cuts get a null slice.
         rows = rows.join(F.broadcast(cuts), list(self.keys), "left")
@@ -85,19 +91,16 @@ class KeyOrder:
 
     def look_back(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add each running value, taken over the key's rows before the current one, to ``split`` rows."""
-        if _SLICE not in rows.columns:
-            before = _rows_before(self.keys, self.order)
-            carried = dict.fromkeys(columns, F.lit(None))
-        else:
-            before = _rows_before([*self.keys, _SLICE], self.order)
-            carried = {name: F.col(f"_carried_{name}") for name in columns}
-        local = rows.withColumns(
-            {name: running.in_window(running.value).over(before) for name, running in columns.items()}
+        sliced = _SLICE in rows.columns
+        before = _rows_before([*self.keys, _SLICE] if sliced else self.keys, self.order)
+        result = rows.withColumns({name: part.in_window(part.value).over(before) for name, part in columns.items()})
+        if sliced:
+            result = result.join(F.broadcast(self._carried(rows, columns)), [*self.keys, _SLICE], "left")
+        combined = (
+            part.combine(F.col(f"_carried_{name}") if sliced else F.lit(None), F.col(name)).alias(name)
+            for name, part in columns.items()
         )
-        if _SLICE in rows.columns:
-            local = local.join(F.broadcast(self._carried(rows, columns)), [*self.keys, _SLICE], "left")
-        combined = {name: running.combine(carried[name], F.col(name)) for name, running in columns.items()}
-        return local.withColumns(combined).select(*rows.columns, *columns)
+        return result.select(*rows.columns, *combined)
 
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """One row per slice of a long key, so at most two per cut: the values of the slices before it."""

@@ -86,6 +86,8 @@ def frequent_tokens(messages: DataFrame, min_share: float = 0.0015, max_error: f
             F.call_function("approx_top_k_accumulate", F.col("token"), tracked).alias("sketch"),
             F.count("*").alias("total"),
         )
+        # With a key, input without tokens gives no row. Spark can't combine an empty set of sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("total").alias("total"),

@@ -9,10 +9,12 @@ from tidewire.functions.times import UNIT_MS, floor_to, from_epoch_ms
 
 _OVERALL = "all"
 
-# Distinct counts from 2^14 buckets have a standard error of 0.8%.
+# A theta sketch of 2^14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
+# Unlike Spark's HyperLogLog sketch, it gives the same estimate in whatever order the values come.
 _DISTINCT_SKETCH_BITS = 14
 # Quantiles from a sketch of this size are off by less than 0.05% in rank.
 _QUANTILE_SKETCH_SIZE = 8192
+_LONGEST_DELAY_MS = 2**63 - 1
 
 
 def per_second(messages: DataFrame) -> DataFrame:
@@ -75,21 +77,29 @@ def spike_scores(messages: DataFrame, baseline_minutes: int = 60) -> DataFrame:
 
 def hourly_activity(messages: DataFrame) -> DataFrame:
     """Per hour, the row count and mergeable sketches of the distinct events and producers."""
+
+    def sketch(column: str) -> Column:
+        # The sketch skips empty strings, which are ids like any other here.
+        return F.theta_sketch_agg(F.concat(F.lit("#"), column), _DISTINCT_SKETCH_BITS)
+
     return (
         messages.withColumn("hour_start", _event_time("hour"))
         .dropna(subset=["hour_start"])
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_agg("event_id", _DISTINCT_SKETCH_BITS).alias("events"),
-            F.hll_sketch_agg("origin_id", _DISTINCT_SKETCH_BITS).alias("origins"),
+            sketch("event_id").alias("events"),
+            sketch("origin_id").alias("origins"),
         )
     )
 
 
 def distinct_activity(hourly: DataFrame) -> DataFrame:
     """Estimated distinct events and producers per hour, per day and overall, from ``hourly_activity`` alone."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in ("events", "origins"))
+    estimates = (
+        F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_SKETCH_BITS)).alias(name)
+        for name in ("events", "origins")
+    )
     return (
         _at_grains(hourly, "hour_start", ["hour", "day"])
         .groupBy("grain", "window_start")
@@ -104,17 +114,12 @@ def delay_ms() -> Column:
 
 def delay_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Estimated percentiles of the delay for each hour of record time. Each is a delay that occurred."""
+    delay = F.coalesce(delay_ms(), F.lit(_LONGEST_DELAY_MS))
     hours = messages.groupBy(floor_to(F.col("record_time"), "hour").alias("hour_start")).agg(
-        F.count("*").alias("records"),
-        F.count(delay_ms()).alias("delays"),
-        F.kll_sketch_agg_bigint(delay_ms(), _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        F.count("*").alias("records"), F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-
-    def quantile(percent: int) -> Column:
-        value = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
-        return F.when(F.col("delays") > 0, value).alias(f"p{percent}_ms")
-
-    return hours.select("hour_start", "records", *map(quantile, percents))
+    quantiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}_ms") for p in percents)
+    return hours.select("hour_start", "records", *quantiles)
 
 
 def _event_time(unit: str) -> Column:

@@ -72,7 +72,8 @@ steps AS (
         message := if('message' IN supplied, w.message, state.message),
         created_at := if('created_at' IN supplied, w.created_at, state.created_at),
         inserted_at := if(state IS NULL, written_at, state.inserted_at),
-        updated_at := CASE WHEN 'updated_at' IN supplied THEN if(w.updated_at = state.updated_at, written_at, w.updated_at)
+        updated_at := CASE WHEN 'updated_at' IN supplied
+                           THEN if(w.updated_at = state.updated_at, written_at, w.updated_at)
                            WHEN state IS NULL OR state.updated_at IS NOT NULL THEN written_at END
     )
     FROM steps s JOIN writes w ON w.event_id = s.event_id AND w.step = s.step + 1
@@ -93,7 +94,9 @@ SELECT row_number() OVER (ORDER BY updated_at NULLS LAST, event_id) AS row_no, (
 FROM db_messages
 """
 
-DECODE_CHANGES = f"SELECT partition_id, record_offset, action, seq, committed_at, {_flat(_TEXTS + _TIMES)} FROM {_EVENTS}"
+DECODE_CHANGES = f"""
+SELECT partition_id, record_offset, action, seq, committed_at, {_flat(_TEXTS + _TIMES)} FROM {_EVENTS}
+"""
 
 CHANGE_COUNTS = f"""
 SELECT count(*) AS records, count(*) FILTER (action = 'insert') AS insertions,

@@ -85,7 +85,9 @@ QUALIFY place <= 20
 EMOTION_TOKEN_MODEL = f"""
 WITH labelled AS MATERIALIZED (SELECT emotion, {tokens("message")} AS words FROM {_EVENTS}),
 classes AS (SELECT emotion, count(*) AS size, sum(len(words)) AS total FROM labelled GROUP BY emotion),
-counts AS (SELECT token, emotion, count(*) AS seen FROM (SELECT emotion, unnest(words) AS token FROM labelled) GROUP BY ALL),
+counts AS (
+    SELECT token, emotion, count(*) AS seen FROM (SELECT emotion, unnest(words) AS token FROM labelled) GROUP BY ALL
+),
 vocabulary AS (SELECT DISTINCT token FROM counts)
 SELECT token, emotion, coalesce(seen, 0) AS occurrences,
        ln((coalesce(seen, 0) + 1) / (total + (SELECT count(*) FROM vocabulary))) AS weight

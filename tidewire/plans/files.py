@@ -79,4 +79,5 @@ def _published(spark: SparkSession, data_dir: str, message_format: str, wanted:
     """Load files into a new topic and read it back, with the file and position that each record names."""
     topic = new_topic(spark, LINE_TOPIC)
     load_files(topic, Dataset(spark, data_dir).files, message_format, wanted)
-    return with_payload_text(topic.read()).select("*", header_value("file_id", "bigint"), header_value("position", "int"))
+    origin = header_value("file_id", "bigint"), header_value("position", "int")
+    return with_payload_text(topic.read()).select("*", *origin)

@@ -2,6 +2,9 @@
 
 from tidewire.plans.shared_sql import FILE_LINES, SPACE, is_json
 
+# A quote opens a quoted field only at the start of a record or after a comma.
+_CSV_RECORD = r'(?:,?(?:"[^"]*")+|[^\r\n])(?:,(?:"[^"]*")+|[^\r\n])*'
+
 INGEST_TEXT_LINES = f"SELECT file_id, text AS message FROM {FILE_LINES}"
 
 INGEST_NUMBERED_JSON = f"SELECT file_id, line, text FROM {FILE_LINES} WHERE file_name NOT LIKE '%.json'"
@@ -10,7 +13,7 @@ INGEST_FOLDER_STREAM = rf"""
 SELECT file_id, file_name, file_format,
        CASE WHEN rejected THEN 0
             WHEN file_format = 'json' THEN json_array_length(file_text)
-            WHEN file_format = 'csv' THEN greatest(len(regexp_extract_all(file_text, '(?:"[^"]*"|[^\r\n])+')) - 1, 0)
+            WHEN file_format = 'csv' THEN greatest(len(regexp_extract_all(file_text, '{_CSV_RECORD}')) - 1, 0)
             ELSE len(regexp_extract_all(file_text, '[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+')) END::BIGINT AS messages,
        strlen(file_text) AS file_size, rejected
 FROM (

@@ -70,7 +70,8 @@ def lake_write_audit_publish(spark: SparkSession, data_dir: str, split: datetime
         for step, audit in enumerate(audits, start=1)
         for branch, size in audit.items()
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(sizes), "step int, branch string, row_count bigint, event_ids bigint")
+    columns = "step int, branch string, row_count bigint, event_ids bigint"
+    return spark.createDataFrame(pa.Table.from_pylist(sizes), columns)
 
 
 def lake_branch_read(spark: SparkSession, data_dir: str, branch: str = lake.MAIN) -> DataFrame:
@@ -124,7 +125,8 @@ def lake_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_compact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake rewritten with one row per event and one partition per day."""
     data = Dataset(spark, data_dir)
-    return lake_upkeep.compact_by_day(data.table("lake_messages"), data.table("lake_commits"), new_folder(spark, "by-day"))
+    rows, commits = data.table("lake_messages"), data.table("lake_commits")
+    return lake_upkeep.compact_by_day(rows, commits, new_folder(spark, "by-day"))
 
 
 def relational_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ SELECT * FROM lake_messages WHERE commit_id IN (SELECT commit_id FROM history WH
 
 LAKE_INCREMENTAL_READ = f"""{_with_histories(f"{_main_head_at('2024-01-30')} UNION ALL {_main_head_at('2024-01-31')}")}
 SELECT * FROM lake_messages WHERE commit_id IN (
-    SELECT commit_id FROM history WHERE name = '2024-01-31' EXCEPT SELECT commit_id FROM history WHERE name = '2024-01-30'
+    SELECT commit_id FROM history WHERE name = '2024-01-31'
+    EXCEPT
+    SELECT commit_id FROM history WHERE name = '2024-01-30'
 )
 """
 
@@ -82,7 +84,9 @@ FROM lineage JOIN links USING (commit_id) WHERE committed_at IS NOT NULL
 """
 
 LAKE_AUDIT_STAGED = f"""{_with_histories()},
-published AS (SELECT DISTINCT event_id, true AS is_published FROM lake_messages JOIN history USING (commit_id) WHERE name = 'main')
+published AS (
+    SELECT DISTINCT event_id, true AS is_published FROM lake_messages JOIN history USING (commit_id) WHERE name = 'main'
+)
 SELECT waiting.commit_id, count(m.commit_id) AS row_count,
        count(m.commit_id) - count(event_id || origin_id || message || created_at) AS incomplete_rows,
        count(event_id) - count(DISTINCT event_id) AS repeated_rows, count(is_published) AS published_rows
@@ -107,7 +111,8 @@ SELECT ref_name, outcome, old_head, if(outcome = 'moved', staging_head, old_head
        if(outcome = 'moved', (SELECT row_count FROM sizes WHERE name = 'staging'), rows_before) AS rows_after
 FROM (
     SELECT *, CASE WHEN old_head IS NOT DISTINCT FROM staging_head THEN 'unchanged'
-                   WHEN old_head IS NULL OR old_head IN (SELECT commit_id FROM history WHERE name = 'staging') THEN 'moved'
+                   WHEN old_head IS NULL THEN 'moved'
+                   WHEN old_head IN (SELECT commit_id FROM history WHERE name = 'staging') THEN 'moved'
                    ELSE 'refused' END AS outcome
     FROM (
         SELECT name AS ref_name, commit_id AS old_head, row_count AS rows_before,

@@ -42,8 +42,7 @@ def sentiment_rolling_text(spark: SparkSession, data_dir: str, clock: datetime =
     folder = new_folder(spark, "sentiment-files")
     settings = catch_up(folder)
     results = enrich.sentiment_stream(Dataset(spark, data_dir).messages, settings, clock)
-    lines = to_rolling_text(results, f"{folder}/files", settings).run().read()
-    return decode_json(lines.toDF("payload"), SENTIMENT_RESULT[:2])
+    return to_rolling_text(results, f"{folder}/files", settings).run().read().select("message", "sentiment")
 
 
 def sentiment_by_origin_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ WITH keywords AS (
 ),
 sightings AS (
     SELECT words,
-           unnest(list_distinct([regexp_replace(word, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') FOR word IN words])) AS keyword
+           unnest(list_distinct([regexp_replace(w, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') FOR w IN words])) AS keyword
     FROM (SELECT {tokens("message")} AS words FROM lake_messages)
 )
 SELECT keyword, polarity, count(*) FILTER (keyword IN words) AS matched,
@@ -93,7 +93,8 @@ WITH links AS MATERIALIZED (
     FROM (SELECT message, row_number() OVER () AS text_id FROM (SELECT DISTINCT message FROM lake_messages))
 ),
 scores_0 AS (
-    SELECT DISTINCT token, (token IN {POSITIVE_LIST})::DOUBLE AS positive, (token IN {NEGATIVE_LIST})::DOUBLE AS negative
+    SELECT DISTINCT token, (token IN {POSITIVE_LIST})::DOUBLE AS positive,
+                    (token IN {NEGATIVE_LIST})::DOUBLE AS negative
     FROM links
 ),
 {",".join(map(_spreading_pass, range(1, 6)))}

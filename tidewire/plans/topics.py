@@ -84,10 +84,10 @@ def decode_avro_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message records, read back from an archive of JSON files and from one of Avro files."""
-    jobs = {}
+    topic, jobs = Dataset(spark, data_dir).messages, {}
     for stored_as in ("json", "avro"):
         folder = new_folder(spark, f"{stored_as}-archive")
-        jobs[stored_as] = start_archive(Dataset(spark, data_dir).messages, f"{folder}/files", stored_as, catch_up(folder))
+        jobs[stored_as] = start_archive(topic, f"{folder}/files", stored_as, catch_up(folder))
     archives = (job.run().read().select(F.lit(name).alias("file_format"), "*") for name, job in jobs.items())
     return reduce(DataFrame.union, archives)
 

@@ -2,7 +2,9 @@
 
 from tidewire.plans.shared_sql import ARRIVAL, decoded, from_ms, instant, integer_at, records, string_at, text_of
 
-_POSITIONS = "(SELECT consumer, partition_id, arg_max(next_offset, save_id) AS next_offset FROM saved_offsets GROUP BY ALL)"
+_POSITIONS = """(
+    SELECT consumer, partition_id, arg_max(next_offset, save_id) AS next_offset FROM saved_offsets GROUP BY ALL
+)"""
 _PLACES = f"(SELECT partition_id, record_offset, {instant('record_time')} AS record_time FROM message_topic)"
 
 TOPIC_BATCH_REPLAY = f"""

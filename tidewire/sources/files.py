@@ -55,7 +55,8 @@ class FileFolder(Files):
             schema="path string, modificationTime timestamp, length bigint, content binary",
             recursiveFileLookup=True,
         )
-        return files.select(*_identity(), F.col("length").alias("file_size"), utf8_text(F.col("content")).alias("file_text"))
+        text = utf8_text(F.col("content"))
+        return files.select(*_identity(), F.col("length").alias("file_size"), text.alias("file_text"))
 
     def lines(self, wanted):
         """Large files are read in blocks by many tasks, and their lines numbered across the blocks."""

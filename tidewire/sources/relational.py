@@ -29,7 +29,9 @@ class JdbcDatabase(Database):
 
     def table(self, name):
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        return self.spark.read.jdbc(self.url, qualified_name(name), predicates=list(self.predicates), properties=properties)
+        return self.spark.read.jdbc(
+            self.url, qualified_name(name), predicates=list(self.predicates), properties=properties
+        )
 
 
 @dataclass(frozen=True)

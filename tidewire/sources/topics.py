@@ -93,9 +93,9 @@ class KafkaTopic(Topic):
         return self._load(self.spark.read.options(**bounds), committed_only)
 
     def stream(self, settings, committed_only=False):
-        reader = self.spark.readStream.option("startingOffsets", settings.start)
+        reader = self.spark.readStream.options(startingOffsets=settings.start)
         if settings.consumer_group:
-            reader = reader.option("groupIdPrefix", settings.consumer_group)
+            reader = reader.options(groupIdPrefix=settings.consumer_group)
         return self._load(reader, committed_only)
 
     def _load(self, reader, committed_only: bool) -> DataFrame:

@@ -37,7 +37,9 @@ class SavedOffsets:
         self._saves.append(saves, label)
 
 
-def start_consumer(topic: Topic, consumer: str, offsets: SavedOffsets, path: str, settings: StreamSettings) -> RunningJob:
+def start_consumer(
+    topic: Topic, consumer: str, offsets: SavedOffsets, path: str, settings: StreamSettings
+) -> RunningJob:
     """Deliver to ``path`` the records that ``consumer`` has not read, and then save its new positions.
 
     A partition without a position, or with one that has expired, is read from its first record.

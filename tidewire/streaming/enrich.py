@@ -19,7 +19,9 @@ def sentiment_stream(source: Topic, settings: StreamSettings, clock: datetime |
     return sentiment_results(source.stream(settings).withWatermark("record_time", "0 seconds"), clock)
 
 
-def start_sentiment(source: Topic, target: Topic, settings: StreamSettings, clock: datetime | None = None) -> RunningJob:
+def start_sentiment(
+    source: Topic, target: Topic, settings: StreamSettings, clock: datetime | None = None
+) -> RunningJob:
     """Publish a sentiment result for every record of ``source``."""
     return to_topic(sentiment_stream(source, settings, clock), target, settings)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tidewire.operators.decode import decode_json
@@ -20,20 +21,23 @@ ICEBERG_PREFIX = "iceberg:"
 SCHEMA_FORMATS = {"json": (schemas.from_json_types, "parquet"), "avro": (schemas.from_field_list, "avro")}
 
 
-def start_lake_ingest(
-    topic: Topic, declared: Mapping | list, schema_format: str, output: str, settings: StreamSettings
-) -> RunningJob:
-    """Decode ``topic`` by a declared schema and commit each batch to the ``staging`` branch of a table.
-
-    ``output`` is the table's folder, or ``iceberg:catalog.namespace.table``. The table is created if absent.
-    """
+def open_lake_table(
+    spark: SparkSession, output: str, declared: Mapping | list, schema_format: str
+) -> BranchedTable | IcebergTable:
+    """The table in the folder ``output``, or named ``iceberg:catalog.namespace.table``, created if absent."""
     if schema_format not in SCHEMA_FORMATS:
         raise ValueError(f"Unknown schema format {schema_format!r}; expected one of {', '.join(SCHEMA_FORMATS)}")
     parse, stored_as = SCHEMA_FORMATS[schema_format]
-    schema = parse(declared)
     kind = IcebergTable if output.startswith(ICEBERG_PREFIX) else BranchedTable
-    table = kind(topic.spark, output.removeprefix(ICEBERG_PREFIX), schema, stored_as).create()
-    rows = decode_json(with_offset_metrics(topic.stream(settings)), schema)
+    return kind(spark, output.removeprefix(ICEBERG_PREFIX), parse(declared), stored_as).create()
+
+
+def start_lake_ingest(
+    topic: Topic, declared: Mapping | list, schema_format: str, output: str, settings: StreamSettings
+) -> RunningJob:
+    """Decode ``topic`` by a declared schema and commit each batch to the ``staging`` branch of ``output``."""
+    table = open_lake_table(topic.spark, output, declared, schema_format)
+    rows = decode_json(with_offset_metrics(topic.stream(settings)), table.schema)
     return RunningJob(settings.batch_writer(rows, table.stage).start(), lambda: table.read(STAGING))
 
 
@@ -42,4 +46,5 @@ def start_archive(
 ) -> RunningJob:
     """Append ``topic`` to a folder of files: its raw records, or with a ``schema`` their decoded fields."""
     records = topic.stream(settings)
-    return to_folder(records if schema is None else decode_json(records, schema, COORDINATES), path, settings, stored_as)
+    rows = records if schema is None else decode_json(records, schema, COORDINATES)
+    return to_folder(rows, path, settings, stored_as)

@@ -41,7 +41,8 @@ def start_answer_matching(
 
         # Bounds on record time let the scan skip the row groups of all but the neighbouring batches.
         def recorded_by(micros: int):
-            return F.col("record_time").between(*(F.timestamp_micros(F.lit(t)) for t in (first - within_ms * 1000, micros)))
+            bounds = (F.timestamp_micros(F.lit(bound)) for bound in (first - within_ms * 1000, micros))
+            return F.col("record_time").between(*bounds)
 
         earlier = seen.read([load for load in seen.loads() if load.label != label])
         related = new.union(earlier.join(new.select("event_id").distinct(), "event_id", "left_semi"))

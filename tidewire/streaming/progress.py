@@ -1,5 +1,6 @@
 """What each batch of a running job did."""
 
+import json
 from datetime import datetime
 
 import pyarrow as pa
@@ -40,14 +41,15 @@ def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     for progress in query.recentProgress:
         if "addBatch" in progress.durationMs:
             observed = progress.observedMetrics.get(_METRICS)
+            source = json.loads(progress.json)["sources"][0]
             batches.append(
                 {
                     "batch_id": progress.batchId,
                     "started_at": datetime.fromisoformat(progress.timestamp),
                     "input_rows": progress.numInputRows,
                     **(observed.asDict() if observed else {}),
-                    "start_position": progress.sources[0].startOffset,
-                    "end_position": progress.sources[0].endOffset,
+                    "start_position": source["startOffset"] and json.dumps(source["startOffset"]),
+                    "end_position": json.dumps(source["endOffset"]),
                     "duration_ms": progress.batchDuration,
                     "rows_per_second": progress.processedRowsPerSecond,
                 }

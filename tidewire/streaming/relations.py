@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tidewire.operators.decode import decode_typed
 from tidewire.sources.schemas import from_sql_types, identifier
 from tidewire.sources.topics import COORDINATES, open_topic
-from tidewire.streaming.runtime import RunningJob, StreamSettings, find_named, stop_named
-from tidewire.tables.formats import file_format
+from tidewire.streaming.runtime import RunningJob, StreamSettings, stop_named
+from tidewire.streaming.sinks import to_folder
 
 
 def create_source(
@@ -42,11 +42,8 @@ def create_sink(
     spark: SparkSession, source: str, sink: str, path: str, settings: StreamSettings, stored_as: str = "json"
 ) -> RunningJob:
     """Export the streaming relation ``source`` to append-only files. If ``sink`` is running, nothing changes."""
-    chosen = file_format(stored_as)
     name = _query_name(sink)
-    rows = spark.table(identifier(source))
-    query = find_named(spark, name) or chosen.configure(settings.writer(rows)).queryName(name).start(path)
-    return RunningJob(query, lambda: chosen.reader(spark, rows.schema).load(path))
+    return to_folder(spark.table(identifier(source)), path, settings, stored_as, name=name)
 
 
 def drop_sink(spark: SparkSession, sink: str) -> None:

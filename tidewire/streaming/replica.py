@@ -22,6 +22,7 @@ _ENTRY = (
     .add("row", STORED_MESSAGE)
 )
 _TOTALS = "origin_id string, messages bigint, texts bigint, characters bigint"
+_QUARANTINED = "partition_id bigint, record_offset bigint, payload binary"
 
 
 class Replica:
@@ -30,7 +31,7 @@ class Replica:
     def __init__(self, spark: SparkSession, folder: str, with_totals: bool = False):
         self._entries = KeyedTable(spark, f"{folder}/rows", [KEY], _ENTRY)
         self._totals = KeyedTable(spark, f"{folder}/totals", ["origin_id"], _TOTALS) if with_totals else None
-        self._quarantine = LoadFolder(spark, f"{folder}/quarantine", "partition_id bigint, record_offset bigint, payload binary")
+        self._quarantine = LoadFolder(spark, f"{folder}/quarantine", _QUARANTINED)
 
     def start(self, snapshot: DataFrame, changes: Topic, settings: StreamSettings) -> RunningJob:
         """Load ``snapshot`` unless the replica exists, then follow ``changes``."""
@@ -45,9 +46,8 @@ class Replica:
             return
         unusable = F.col(KEY).isNull()
         events = with_change_key(decode_changes(records, keep=[*COORDINATES, "payload"]))
-        events = materialize(
-            events.select(KEY, "seq", *COORDINATES, row_after().alias("row"), F.when(unusable, F.col("payload")).alias("payload"))
-        )
+        events = events.withColumns({"row": row_after(), "payload": F.when(unusable, F.col("payload"))})
+        events = materialize(events.select(*_ENTRY.names, "payload"))
         self._quarantine.append(events.where(unusable).select(*COORDINATES, "payload"), label)
 
         winners = self._newer_than_stored(events.where(~unusable).select(_ENTRY.names))

@@ -20,12 +20,15 @@ def start_validation(topic: Topic, path: str, settings: StreamSettings) -> Runni
     """
     is_valid = F.col("status") == "valid"
     checked = check_messages(topic.stream(settings)).withColumns(
-        {"payload": F.when(~is_valid, F.col("payload")), **{name: F.when(is_valid, F.col(name)) for name in MESSAGE.names}}
+        {name: F.when(is_valid, F.col(name)) for name in MESSAGE.names}
+        | {"payload": F.when(~is_valid, F.col("payload"))}
     )
     return to_folder(checked, path, settings, partition_by=["status"])
 
 
-def start_late_split(topic: Topic, path: str, settings: StreamSettings, tolerance_ms: int = UNIT_MS["minute"]) -> RunningJob:
+def start_late_split(
+    topic: Topic, path: str, settings: StreamSettings, tolerance_ms: int = UNIT_MS["minute"]
+) -> RunningJob:
     """Write each committed message under a ``route``: late, ahead or on_time against its record time."""
     recorded = F.unix_millis("record_time")
     route = (
@@ -34,7 +37,8 @@ def start_late_split(topic: Topic, path: str, settings: StreamSettings, toleranc
         .otherwise("on_time")
     )
     messages = valid_messages(topic.stream(settings, committed_only=True), keep=ARRIVAL_ORDER)
-    return to_folder(messages.withColumns({"delay_ms": delay_ms(), "route": route}), path, settings, partition_by=["route"])
+    routed = messages.withColumns({"delay_ms": delay_ms(), "route": route})
+    return to_folder(routed, path, settings, partition_by=["route"])
 
 
 def start_change_routing(topic: Topic, path: str, settings: StreamSettings) -> RunningJob:

@@ -1,28 +1,33 @@
 """Where streams are written: folders, catalog tables and topics."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidewire.functions.json_values import encode_json
 from tidewire.operators.decode import as_json_records
 from tidewire.sources.schemas import qualified_name
 from tidewire.sources.topics import Topic
-from tidewire.streaming.runtime import RunningJob, StreamSettings
+from tidewire.streaming.runtime import RunningJob, StreamSettings, find_named
 from tidewire.tables.formats import file_format
 
 
 def to_folder(
-    rows: DataFrame, path: str, settings: StreamSettings, stored_as: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    settings: StreamSettings,
+    stored_as: str = "parquet",
+    partition_by: Sequence[str] = (),
+    name: str | None = None,
 ) -> RunningJob:
-    """Append ``rows`` to files, each exactly once. In ``text`` files a row is one line of JSON."""
-    chosen = file_format(stored_as)
-    stored = rows.select(encode_json("*").alias("value")) if chosen.source == "text" else rows
-    query = chosen.configure(settings.writer(stored)).partitionBy(*partition_by).start(path)
-    return RunningJob(query, lambda: chosen.reader(rows.sparkSession, stored.schema).load(path).select(stored.columns))
+    """Append ``rows`` to files, each exactly once. If a query called ``name`` is running, it is left to it."""
+    spark, chosen = rows.sparkSession, file_format(stored_as)
+    query = find_named(spark, name) if name else None
+    if query is None:
+        writer = chosen.configure(settings.writer(chosen.storable(rows)))
+        query = writer.partitionBy(*partition_by).start(path, queryName=name)
+    return RunningJob(query, lambda: chosen.read(spark, path, rows.schema).select(rows.columns))
 
 
 def to_rolling_text(rows: DataFrame, path: str, settings: StreamSettings, max_bytes: int = 128 << 20) -> RunningJob:
@@ -42,9 +47,10 @@ def to_rolling_text(rows: DataFrame, path: str, settings: StreamSettings, max_by
             yield batch.append_column("part", pa.array(parts, pa.int32()))
 
     # Spark can only limit a file's rows, but it starts a new file for every value of a partition column.
-    parts = rows.select(encode_json("*").alias("value")).mapInArrow(number_parts, "value string, part int")
-    query = settings.writer(parts).format("text").partitionBy("part").start(path)
-    return RunningJob(query, lambda: rows.sparkSession.read.text(path).select("value"))
+    text = file_format("text")
+    parts = text.storable(rows).mapInArrow(number_parts, "value string, part int")
+    query = text.configure(settings.writer(parts)).partitionBy("part").start(path)
+    return RunningJob(query, lambda: text.read(rows.sparkSession, path, rows.schema))
 
 
 def to_table(

@@ -80,7 +80,8 @@ def origin_status(
 ) -> RunningJob:
     """Each producer's activity and last message, and whether it has gone silent."""
     origins = activity.origin_activity(_committed_messages(topic, settings))
-    return create_view(name, origins, ["origin_id"], path, settings, partial(activity.flag_silent, silence_ms=silence_ms))
+    present = partial(activity.flag_silent, silence_ms=silence_ms)
+    return create_view(name, origins, ["origin_id"], path, settings, present)
 
 
 def origin_sessions(
@@ -88,7 +89,8 @@ def origin_sessions(
 ) -> RunningJob:
     """Each producer's sessions, open ones included. A late message can extend a session or join two."""
     pieces = activity.session_pieces(_committed_messages(topic, settings), gap_ms)
-    return create_view(name, pieces, ["origin_id", "stretch"], path, settings, partial(activity.sessions, gap_ms=gap_ms))
+    present = partial(activity.sessions, gap_ms=gap_ms)
+    return create_view(name, pieces, ["origin_id", "stretch"], path, settings, present)
 
 
 def closed_seconds(
@@ -99,7 +101,8 @@ def closed_seconds(
     Later messages are not counted. Those from clocks more than ``max_ahead_ms`` ahead are left out, since one
     of them would close every open second.
     """
-    messages = _committed_messages(topic, settings).where(F.col("created_at") <= F.unix_millis("record_time") + max_ahead_ms)
+    plausible = F.col("created_at") <= F.unix_millis("record_time") + max_ahead_ms
+    messages = _committed_messages(topic, settings).where(plausible)
     # Spark's watermark starts at 1970, so earlier times are tracked as 1970 in order not to be late at once.
     timed = messages.select(
         floor_to(from_epoch_ms(F.col("created_at")), "second").alias("window_start"),

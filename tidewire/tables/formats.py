@@ -1,12 +1,14 @@
-"""File formats, with the options under which their files read back without loss."""
+"""File formats, set up so that any rows read back from their files without loss."""
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
+from tidewire.functions.json_values import encode_json
 from tidewire.functions.times import EXACT_TIME_OPTIONS
 
 
@@ -16,14 +18,56 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in types that the format can hold."""
+        return rows
+
     def configure(self, writer):
-        """Set up a batch or stream writer for this format."""
+        """Set up a batch or stream writer of ``storable`` rows."""
         return writer.format(self.source).options(**self.write_options)
 
-    def reader(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrameReader:
-        """A reader for files of this format."""
-        reader = spark.read.format(self.source).options(**self.read_options)
-        return reader if schema is None else reader.schema(schema)
+    def read(self, spark: SparkSession, path: str | list[str], schema: StructType | None, **options) -> DataFrame:
+        """The rows in the files, in the ``schema`` that they had before they were made storable."""
+        return spark.read.load(path, self.source, schema, **self.read_options, **options)
+
+
+class _Csv(FileFormat):
+    """Holds bytes as base64 and nested values as JSON."""
+
+    def storable(self, rows):
+        def flat(column: StructField) -> Column:
+            if isinstance(column.dataType, BinaryType):
+                return F.base64(column.name)
+            return F.col(column.name) if _fits_csv(column) else F.to_json(column.name, EXACT_TIME_OPTIONS)
+
+        return rows.select([flat(column).alias(column.name) for column in rows.schema])
+
+    def read(self, spark, path, schema, **options):
+        def restored(column: StructField) -> Column:
+            if isinstance(column.dataType, BinaryType):
+                return F.unbase64(column.name)
+            if _fits_csv(column):
+                return F.col(column.name)
+            return F.from_json(column.name, column.dataType, EXACT_TIME_OPTIONS)
+
+        flat = [column if _fits_csv(column) else StructField(column.name, StringType()) for column in schema]
+        stored = super().read(spark, path, StructType(flat), **options)
+        return stored.select([restored(column).alias(column.name) for column in schema])
+
+
+class _Text(FileFormat):
+    """Holds each row as one line of JSON."""
+
+    def storable(self, rows):
+        return rows.select(encode_json("*").alias("value"))
+
+    def read(self, spark, path, schema, **options):
+        lines = super().read(spark, path, None, **options)
+        return lines.select(F.from_json("value", schema, EXACT_TIME_OPTIONS).alias("row")).select("row.*")
+
+
+def _fits_csv(column: StructField) -> bool:
+    return isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, BinaryType)
 
 
 # RFC 4180: quotes are doubled, nothing is trimmed, null is an empty field and empty text is "".
@@ -44,8 +88,8 @@ FORMATS = {
     # Spark ships this class, but only the optional Avro package registers its short name.
     "avro": FileFormat("org.apache.spark.sql.avro.AvroFileFormat"),
     "json": FileFormat("json", {**EXACT_TIME_OPTIONS, "ignoreNullFields": "false"}, EXACT_TIME_OPTIONS),
-    "csv": FileFormat("csv", _CSV, _CSV_READ),
-    "text": FileFormat("text"),
+    "csv": _Csv("csv", _CSV, _CSV_READ),
+    "text": _Text("text"),
 }
 
 

@@ -14,6 +14,7 @@ from tidewire.workspace import empty, hadoop_path
 _LOAD = "load"
 _DIGITS = 10
 _ANY_LOAD = f"{_LOAD}={'?' * _DIGITS}-"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -52,27 +53,23 @@ class LoadFolder:
         found = self._glob(f"{_ANY_LOAD}*")
         return _load_at(found[len(found) - 1].getPath()).number + 1 if found else 0
 
-    def append(self, rows: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> bool:
+    def append(self, rows: DataFrame, label: str) -> bool:
         """Write ``rows`` unless a load with this label is there. Return whether they were written."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self.has(label):
             return False
-        (
-            file_format(self.stored_as)
-            .configure(rows.write)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*partition_by)
-            .save(f"{self.path}/{_LOAD}={self.next_number():0{_DIGITS}d}-{label}")
-        )
+        chosen = file_format(self.stored_as)
+        writer = chosen.configure(chosen.storable(rows).write).option(_MARK_SUCCESS, "true")
+        writer.save(f"{self.path}/{_LOAD}={self.next_number():0{_DIGITS}d}-{label}")
         return True
 
     def read(self, loads: list[Load] | None = None, number_column: str | None = None) -> DataFrame:
         """The rows of ``loads``, by default of all that are finished now, with their load's number if asked."""
         loads = self.loads() if loads is None else loads
         if loads:
-            reader = file_format(self.stored_as).reader(self.spark, self.schema).option("basePath", self.path)
-            rows = reader.load([load.path for load in loads])
+            paths = [load.path for load in loads]
+            rows = file_format(self.stored_as).read(self.spark, paths, self.schema, basePath=self.path)
         elif self.schema is not None:
             rows = empty(self.spark, self.schema)
         else:
