@@ -3,7 +3,9 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from tidewire.operators.changes import usable_changes
 from tidewire.operators.decode import labelled_events, new_messages, valid_messages
 from tidewire.operators.sentiment import sentiment_results
 from tidewire.plans.dataset import Dataset
-from tidewire.workspace import SHARED_FOLDER_SETTING, broadcast_if_small, materialize, shared_folder
+from tidewire.workspace import SHARED_FOLDER_SETTING, broadcast_if_small, materialize, shared_folder, temporary_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -69,6 +71,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_tables_made_in_a_temporary_block_are_removed(spark):
+    def file_of_new_table() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = file_of_new_table()
+    with temporary_tables():
+        inside = file_of_new_table()
+        assert inside.exists()
+    assert [path.exists() for path in (before, inside, file_of_new_table())] == [True, False, True]
+
+
 def test_the_shared_folder_is_the_one_that_the_session_names():
     session = MagicMock()
     session.conf = {SHARED_FOLDER_SETTING: "hdfs://cluster/shared/"}

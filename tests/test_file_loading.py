@@ -109,6 +109,23 @@ def test_line_numbers_hold_across_the_blocks_of_a_large_file(spark, configure, t
     assert_same_rows(published, [(number, str(number)) for number in range(1, 5001)] * 2)
 
 
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        ("rows.csv", "number\n" + "".join(f"{number}\n" for number in range(1, 100_001))),
+        ("rows.json", json.dumps([{"number": str(number)} for number in range(1, 100_001)])),
+    ],
+    ids=["csv", "json"],
+)
+def test_the_records_of_one_large_file_are_shared_out(spark, tmp_path, name, text):
+    topic = new_topic(spark, "rows")
+    report = load_files(topic, FileFolder(spark, write_files(tmp_path, {name: text})), name.partition(".")[2])
+    published = rows_of(topic.read().select("partition_id", header_value("position"), "payload"))
+    assert report.messages == len({position for _, position, _ in published}) == 100_000
+    assert all(json.loads(payload) == {"number": position} for _, position, payload in published)
+    assert len({partition for partition, _, _ in published}) == spark.sparkContext.defaultParallelism
+
+
 def test_arriving_files_are_loaded_once(spark, tmp_path):
     topic = new_topic(spark, "mixed")
     for arrival in ({"a+b %20.txt": "x\n\ny", "cut.json": "[1,"}, {"rows.csv": "h\n1\n", "items.json": "[null]"}, {}):

@@ -4,6 +4,7 @@ import json
 import math
 import sys
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.odd_tables import AVRO_PAYLOADS, BROKEN_PAYLOADS, TEXTS
-from tests.support.records import evaluate
+from tests.support.records import evaluate, message
 from tidewire.functions import avro, csv_text, emotions, json_values, text, times
 from tidewire.functions.sentiment import sentiment
-from tidewire.sources.schemas import MESSAGE
+from tidewire.sources.schemas import MESSAGE, NUMBERED_LINE, STORED_MESSAGE
 
 # One Spark job checks a whole list of values, so a few long lists go further than many short ones.
 few_long_lists = settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
+csv_fields = st.sampled_from(["", "a", "b", " a\\", '""', '"a,""b"""', '"\r\n"'])
+
 
 def many(values):
     return st.lists(values, min_size=100, max_size=100)
@@ -131,13 +134,22 @@ def test_a_very_long_csv_field_is_read_whole(spark):
 @given(many(st.tuples(st.integers(-(2**31), 2**31 - 1), st.text(max_size=5), st.sampled_from([1, 40, 9000]))))
 def test_avro_lines_round_trip(spark, drawn):
     records = [{"line": line, "text": piece * repeats} for line, piece, repeats in drawn]
-    encoded = evaluate(spark, lambda r: avro.encode_line(r["line"], r["text"]), records, "struct<line:int,text:string>")
+    encoded = evaluate(spark, partial(avro.encode_avro, schema=NUMBERED_LINE), records, NUMBERED_LINE.simpleString())
     assert encoded == [plain.avro_line(**record) for record in records]
-    assert evaluate(spark, avro.decode_line, encoded, "binary") == records
+    assert evaluate(spark, partial(avro.decode_avro, schema=NUMBERED_LINE), encoded, "binary") == records
+
+
+def test_avro_longs_use_all_64_bits(spark):
+    records = [message("é", number, "", "o") for number in (0, -1, 63, 64, 2**62, -(2**62), 2**63 - 1, -(2**63))]
+    encoded = evaluate(spark, partial(avro.encode_avro, schema=MESSAGE), records, MESSAGE.simpleString())
+    assert encoded == [b"\x04\xc3\xa9" + plain.avro_line(record["created_at"], "") + b"\x02o" for record in records]
+    assert evaluate(spark, partial(avro.decode_avro, schema=MESSAGE), encoded, "binary") == records
+    with pytest.raises(ValueError, match="created_at"):
+        avro.avro_schema("cdc", STORED_MESSAGE)
 
 
 def test_corrupt_avro_gives_null(spark):
-    decoded = evaluate(spark, avro.decode_line, AVRO_PAYLOADS, "binary")
+    decoded = evaluate(spark, partial(avro.decode_avro, schema=NUMBERED_LINE), AVRO_PAYLOADS, "binary")
     assert decoded[0] == {"line": 1, "text": "hi"}
     assert [one and tuple(one.values()) for one in decoded] == list(map(plain.parse_avro_line, AVRO_PAYLOADS))
 
@@ -146,7 +158,7 @@ def test_corrupt_avro_gives_null(spark):
     ("topic", "name"), [("my-topic", "my_topic"), ("9x", "_9x"), ("---", "_"), (".a..1b.", "a._1b"), ("café", "caf")]
 )
 def test_avro_record_names(topic, name):
-    assert avro.line_schema(topic)["name"] == name
+    assert avro.avro_schema(topic, NUMBERED_LINE)["name"] == name
 
 
 @pytest.mark.usefixtures("as_if_large")

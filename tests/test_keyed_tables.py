@@ -1,7 +1,7 @@
 """Stored tables, upserts, change capture and backfills."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tests.support import odd_tables as odd
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.plans import SQL
-from tests.support.records import frame
+from tests.support.records import frame, send
 from tidewire.jobs.backfill import backfill, backfilled_rows
 from tidewire.jobs.keyed_writes import upsert
 from tidewire.operators import changes
 from tidewire.operators.upsert import changes_from_writes
 from tidewire.plans.dataset import Dataset, new_topic
+from tidewire.sources.topics import FolderTopic
 from tidewire.tables.keyed import KeyedTable
 from tidewire.tables.loads import LoadFolder
 
@@ -118,9 +119,17 @@ def test_a_diff_of_two_snapshots_equals_the_net_changes(spark, odd_tables):
     assert_same_rows(changes.diff_tables(old, new, ["event_id"]), changes.net_changes(old, log))
 
 
+def test_only_the_first_delivery_of_a_change_says_when_it_was_committed(spark, empty_tables, tmp_path):
+    change = {"action": "insert", "seq": 1, "after": {"event_id": "e"}}
+    send(tmp_path, change | {"committed_at": T3.isoformat()}, change | {"committed_at": T1.isoformat()})
+    log = changes.usable_changes(FolderTopic(spark, "cdc", str(tmp_path)).read())
+    table = Dataset(spark, empty_tables).table("db_messages")
+    assert [changes.table_as_of(table, log, time).count() for time in (T2, T3)] == [0, 1]
+
+
 def test_a_time_with_a_zone_cannot_be_compared_with_commit_times(spark):
     with pytest.raises(ValueError, match="zone"):
-        changes.table_as_of(spark.range(0), spark.range(0), (T1 + timedelta(days=1)).astimezone())
+        changes.table_as_of(spark.range(0), spark.range(0), T1.astimezone())
 
 
 def test_a_backfill_resumes_among_tied_and_null_cursors(spark, odd_tables, tmp_path):

@@ -119,6 +119,14 @@ def test_ingest_writes_zstd_parquet_or_avro_to_staging_only(spark, tmp_path):
     assert avro.read_bytes().startswith(b"Obj\x01")
 
 
+def test_a_topic_of_binary_avro_can_be_ingested(spark, tmp_path):
+    send(tmp_path / "in", plain.avro_line(1, "hi"), b"\x02")
+    topic, output = FolderTopic(spark, "lines", str(tmp_path / "in")), str(tmp_path / "table")
+    declared = [{"name": "line", "type": "int"}, {"name": "text", "type": "string"}]
+    staged = start_lake_ingest(topic, declared, "avro-binary", output, catch_up(output)).run().read()
+    assert_same_rows(staged, [(1, "hi"), (None, None)])
+
+
 def test_a_compacted_day_can_be_read_alone(spark, odd_tables, tmp_path):
     lake = Dataset(spark, odd_tables).lake()
     compacted = lake_upkeep.compact_by_day(lake.rows, lake.commits, str(tmp_path / "days"))

@@ -45,11 +45,10 @@ def test_a_model_without_weights_gives_the_first_emotion(spark, empty_tables):
     assert_same_rows(labelled, [("hi", "anger"), ("", "anger")])
 
 
-@pytest.mark.parametrize("batch_size", [1, 64])
-def test_an_exported_network_labels_the_stream_like_its_table(spark, odd_tables, tmp_path, batch_size):
-    folder = str(tmp_path / f"network-{batch_size}")
-    export_weights(Dataset(spark, odd_tables).table("emotion_weights"), folder)
-    published = emotions.emotion_inference_stream(spark, odd_tables, NeuralModel(spark, folder, batch_size))
+@pytest.mark.parametrize("options", [{}, {"batch_size": 1, "max_broadcast_bytes": 0}], ids=["broadcast", "mounted"])
+def test_an_exported_network_labels_the_stream_like_its_table(spark, odd_tables, tmp_path, options):
+    export_weights(Dataset(spark, odd_tables).table("emotion_weights"), str(tmp_path))
+    published = emotions.emotion_inference_stream(spark, odd_tables, NeuralModel(spark, str(tmp_path), **options))
     assert_matches_sql(published, SQL["emotion_inference_stream"], odd_tables)
 
 

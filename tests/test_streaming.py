@@ -80,6 +80,9 @@ def test_a_view_is_current_after_each_batch_and_ends_when_dropped(spark, topic,
     job.query.processAllAvailable()
     assert rows_of(spark.table("per_second")) == [(second(1), 6, 3), (second(20), 1, 1), (None, 1, 1)]
 
+    assert_same_rows(relations.export_snapshot(spark, "per_second", f"{out}-export"), job.read())
+    assert any(name.startswith("rocksdb") for name in job.query.lastProgress.stateOperators[0].customMetrics)
+
     views.drop_view(spark, "per_second")
     assert not job.query.isActive
     assert not spark.catalog.tableExists("per_second")

@@ -1,22 +1,23 @@
-"""Bare Avro values of the record ``{line: int, text: string}``.
+"""Bare Avro values, without container or prefix, for records of strings, ints and longs.
 
-The record is two zigzag varints and some UTF-8 bytes, so plain expressions do and the optional Avro package
-is not needed.
+Such a record is a row of zigzag varints and UTF-8 bytes, so plain expressions do and the optional Avro package is
+not needed. Unlike ``from_avro``, the decoder also notices bytes that are left over.
 """
 
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidewire.functions.binding import bind
 from tidewire.functions.text import utf8_text
 
-_INT_BYTES = 5
-_LONG_BYTES = 10
+_AVRO_TYPES = {StringType(): "string", IntegerType(): "int", LongType(): "long"}
 
-# In hex: the line number's varint, then the length's. A length needs five bytes at most; more are padding.
-_TWO_VARINTS = r"\A((?:[89A-F].){0,4}[0-7].)((?:[89A-F].){0,4}[0-7].|(?:[89A-F].){5}(?:80){0,4}00)"
+# In hex: up to nine bytes of seven bits each, or nine and then the 64th bit.
+_VARINT = r"\A(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
+_VARINT_BYTES = 10
 
 
 def record_name(topic: str) -> str:
@@ -25,46 +26,77 @@ def record_name(topic: str) -> str:
     return ".".join(re.sub(r"\A(?=\d)", "_", part) for part in parts if part) or "_"
 
 
-def line_schema(topic: str) -> dict:
-    """The Avro schema that readers of a topic of numbered lines need."""
-    fields = [{"name": "line", "type": "int"}, {"name": "text", "type": "string"}]
+def avro_schema(topic: str, schema: StructType) -> dict:
+    """The Avro schema that readers of a topic of such records need."""
+    fields = [{"name": field.name, "type": _avro_type(field)} for field in schema]
     return {"type": "record", "name": record_name(topic), "fields": fields}
 
 
-def encode_line(line: Column, text: Column) -> Column:
-    """One numbered line as Avro bytes, without container or prefix."""
-    return F.concat(_to_varint(line), _to_varint(F.octet_length(text)), text.cast("binary"))
+def encode_avro(record: Column, schema: StructType) -> Column:
+    """A struct as Avro bytes. The schema has no unions, so a null field gives null."""
+    parts = []
+    for field in schema:
+        value = record[field.name].cast(field.dataType)
+        if _avro_type(field) == "string":
+            parts += [_to_varint(F.octet_length(value)), value.cast("binary")]
+        else:
+            parts.append(_to_varint(value))
+    return F.concat(*parts)
 
 
-def decode_line(payload: Column) -> Column:
-    """A struct of ``line`` and ``text`` if ``payload`` is exactly one such record, else null."""
+def decode_avro(payload: Column, schema: StructType) -> Column:
+    """A struct of the fields if ``payload`` is exactly one such record, else null."""
 
-    def fields(varints: Column) -> Column:
-        line, length = _from_varint(varints[0]), _from_varint(varints[1])
-        start = F.shiftright(F.length(varints[0]) + F.length(varints[1]), 1)
-        whole = (start > 0) & line.between(-(2**31), 2**31 - 1) & (start + length == F.length(payload))
-        text = utf8_text(F.substr(payload, start + 1))
-        return F.when(whole, F.struct(line.cast("int").alias("line"), text.alias("text")))
+    def read_on(position: Column, values: list[Column]) -> Column:
+        if len(values) == len(schema):
+            return F.when(position == F.length(payload), F.struct(*values).cast(schema))
+        field = schema[len(values)]
 
-    head = F.hex(F.substring(payload, 1, _INT_BYTES + _LONG_BYTES))
-    return bind(F.array(*(F.regexp_extract(head, _TWO_VARINTS, group) for group in (1, 2))), fields)
+        def with_varint(varint: Column) -> Column:
+            number, end = varint["number"], position + varint["bytes"]
+            if _avro_type(field) == "string":
+                text = utf8_text(F.substr(payload, end + 1, number))
+                return F.when(number.between(0, F.length(payload) - end), read_on(end + number, [*values, text]))
+            fitting = number.try_cast(field.dataType)
+            return F.when(fitting.isNotNull(), read_on(end, [*values, fitting]))
+
+        return bind(_varint_at(payload, position), with_varint)
+
+    return read_on(F.lit(0), [])
+
+
+def _avro_type(field: StructField) -> str:
+    if field.dataType not in _AVRO_TYPES:
+        raise ValueError(f"Field {field.name!r} is {field.dataType.simpleString()}; expected string, int or bigint")
+    return _AVRO_TYPES[field.dataType]
 
 
 def _to_varint(number: Column) -> Column:
+    def encode(zigzag: Column) -> Column:
+        digits = F.lit("01")
+        for index in reversed(range(_VARINT_BYTES - 1)):
+            rest = F.shiftrightunsigned(zigzag, 7 * index)
+            continued = F.concat(F.hex(rest.bitwiseAND(0x7F) + 0x80), digits)
+            digits = F.when(rest.between(0, 0x7F), F.lpad(F.hex(rest), 2, "0")).otherwise(continued)
+        return F.unhex(digits)
+
     wide = number.cast("bigint")
-    zigzag = F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63))
-    digits = []
-    for index in range(_INT_BYTES):
-        rest = F.shiftright(zigzag, 7 * index)
-        byte = F.lpad(F.hex(F.when(rest > 0x7F, rest.bitwiseAND(0x7F) + 0x80).otherwise(rest)), 2, "0")
-        digits.append(F.when(rest > 0, byte) if index else byte)
-    return F.unhex(F.concat_ws("", *digits))
-
-
-def _from_varint(digits: Column) -> Column:
-    def group(index: int) -> Column:
-        byte = F.conv(F.substring(digits, 2 * index + 1, 2), 16, 10).cast("bigint")
-        return F.shiftleft(F.coalesce(byte, F.lit(0)).bitwiseAND(0x7F), 7 * index)
-
-    zigzag = sum(group(index) for index in range(_INT_BYTES))
-    return bind(zigzag, lambda bits: F.shiftright(bits, 1).bitwiseXOR(-bits.bitwiseAND(1)))
+    return bind(F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63)), encode)
+
+
+def _varint_at(payload: Column, position: Column) -> Column:
+    """The ``number`` that starts after ``position`` bytes and how many ``bytes`` it takes; null if it is cut off."""
+
+    def decode(digits: Column) -> Column:
+        def shift_in(bits: Column, index: Column) -> Column:
+            byte = F.conv(F.substr(digits, 2 * index - 1, F.lit(2)), 16, 10).cast("bigint")
+            return F.shiftleft(bits, 7).bitwiseOR(byte.bitwiseAND(0x7F))
+
+        def unzigzag(bits: Column) -> Column:
+            return F.shiftrightunsigned(bits, 1).bitwiseXOR(-bits.bitwiseAND(1))
+
+        size = F.shiftright(F.length(digits), 1)
+        number = F.aggregate(F.sequence(size, F.lit(1)), F.lit(0).cast("bigint"), shift_in, unzigzag)
+        return F.when(size > 0, F.struct(number.alias("number"), size.alias("bytes")))
+
+    return bind(F.regexp_extract(F.hex(F.substr(payload, position + 1, F.lit(_VARINT_BYTES))), _VARINT, 0), decode)

@@ -7,12 +7,13 @@ from tidewire.operators.changes import KEY, READ, as_change_records, decode_chan
 from tidewire.operators.sequences import number_rows
 from tidewire.sources.topics import Topic
 from tidewire.tables.loads import LoadFolder
-from tidewire.workspace import materialize
+from tidewire.workspace import materialize, temporary_tables
 
 # The rows per batch by which consumers of the change topic count.
 BATCH_ROWS = 10
 
 
+@temporary_tables()
 def backfill(
     table: DataFrame, topic: Topic, cursor_path: str, rows_per_step: int = 100_000_000, max_steps: int | None = None
 ) -> int:

@@ -20,17 +20,19 @@ from tidewire.sources.files import Files
 from tidewire.sources.schemas import EMOTION_RESULT
 from tidewire.sources.topics import Topic
 from tidewire.tables.loads import LoadFolder, store_latest
-from tidewire.workspace import materialize
+from tidewire.workspace import materialize, temporary_tables
 
 logger = logging.getLogger(__name__)
 
 
+@temporary_tables()
 def publish_missing(messages: Topic, results: Topic, target: Topic, model: EmotionModel) -> int:
     """Score the committed messages that have no record in ``results``. Return how many went to ``target``."""
     missing = new_messages(messages.read(committed_only=True), known=answered_events(results.read()))
     return target.publish(as_json_records(model.label(missing).select(EMOTION_RESULT.names)))
 
 
+@temporary_tables()
 def label_files(files: Files, model: EmotionModel, path: str) -> DataFrame:
     """Append the labelled lines of the text files that the table at ``path`` lacks. Return the table."""
     table = LoadFolder(files.spark, path, "file_id bigint, line int, message string, emotion string")
@@ -49,6 +51,7 @@ def training_examples(records: DataFrame) -> DataFrame:
     return labelled.where(F.col("message").isNotNull() & F.col("emotion").isin(*EMOTIONS))
 
 
+@temporary_tables()
 def train(examples: DataFrame, path: str) -> TokenWeightModel:
     """Learn a classifier, store it as the newest model at ``path`` and return it as stored."""
     store_latest(learn_weights(examples), path)
@@ -66,6 +69,7 @@ def load_trained(spark: SparkSession, path: str) -> TokenWeightModel:
     return TokenWeightModel(LoadFolder(spark, path).read_latest(), context=None)
 
 
+@temporary_tables()
 def train_and_test(events: DataFrame, cutoff: datetime, folder: str) -> tuple[DataFrame, DataFrame]:
     """Train on the events recorded before ``cutoff`` and predict the rest.
 

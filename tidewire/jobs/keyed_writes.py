@@ -9,11 +9,12 @@ from tidewire.operators.changes import as_change_records
 from tidewire.operators.upsert import changes_from_writes, final_rows, table_schema
 from tidewire.sources.topics import Topic
 from tidewire.tables.keyed import KeyedTable
-from tidewire.workspace import empty, materialize
+from tidewire.workspace import empty, materialize, temporary_tables
 
 _THROUGH = "through"
 
 
+@temporary_tables()
 def upsert(
     path: str,
     writes: DataFrame,

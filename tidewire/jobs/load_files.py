@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.functions.avro import line_schema
+from tidewire.functions.avro import avro_schema
 from tidewire.functions.headers import make_headers
 from tidewire.operators import file_messages
 from tidewire.sources.files import Files
+from tidewire.sources.schemas import NUMBERED_LINE
 from tidewire.sources.topics import Topic
+from tidewire.workspace import temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +29,7 @@ class LoadReport:
     avro_schema: dict | None = None
 
 
+@temporary_tables()
 def load_files(topic: Topic, files: Files, message_format: str = "text", wanted: Column | None = None) -> LoadReport:
     """Publish the content of ``files``, or of those whose ``file_name`` is ``wanted``, as keyless messages.
 
@@ -53,7 +56,7 @@ def load_files(topic: Topic, files: Files, message_format: str = "text", wanted:
         messages=publish_file_messages(topic, messages),
         file_bytes=chosen.agg(F.zeroifnull(F.sum("file_size"))).first()[0],
         rejected=file_messages.file_report(chosen.where(is_array)).where("rejected").select("file_id", "file_name"),
-        avro_schema=line_schema(topic.name) if message_format == "avro" else None,
+        avro_schema=avro_schema(topic.name, NUMBERED_LINE) if message_format == "avro" else None,
     )
     logger.info("Sent %d messages from %d bytes of files to %s", report.messages, report.file_bytes, topic.name)
     return report

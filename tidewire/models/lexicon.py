@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
 from tidewire.functions.text import tokens
-from tidewire.workspace import checkpoint, materialize, max_broadcast_rows
+from tidewire.workspace import checkpoint, materialize, max_broadcast_rows, temporary_tables
 
 _SEEDS = {"positive": POSITIVE_WORDS, "negative": NEGATIVE_WORDS}
 
 
+@temporary_tables()
 def spread_polarity(messages: DataFrame, passes: int = 5) -> DataFrame:
     """A ``positive`` and a ``negative`` score for every token that is not a keyword, and its number of texts.
 

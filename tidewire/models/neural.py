@@ -1,12 +1,11 @@
 """A pretrained neural text classifier, run on the executors with ONNX Runtime."""
 
-import os
 from collections.abc import Iterator, Sequence
 from importlib.util import find_spec
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +20,8 @@ class NeuralModel(EmotionModel):
     """A sequence classifier from a folder with ``model.onnx`` and ``tokenizer.json``.
 
     The network takes ``input_ids`` and ``attention_mask``, and perhaps ``token_type_ids``, and gives one logit
-    per emotion in alphabetical order. Spark copies the folder to each executor once, under its last name, so
-    two models in one session need different folder names. ``providers`` selects the CPU or a GPU.
+    per emotion in alphabetical order. A model of up to ``max_broadcast_bytes`` is sent to the executors; a larger
+    one must be mounted on each at the same path. ``providers`` selects the CPU or a GPU.
     """
 
     def __init__(
@@ -32,16 +31,21 @@ class NeuralModel(EmotionModel):
         batch_size: int = 64,
         context: int = CONTEXT_TOKENS,
         providers: Sequence[str] = ("CPUExecutionProvider",),
+        max_broadcast_bytes: int = 512 << 20,
     ):
         missing = [package for package in ("onnxruntime", "tokenizers") if find_spec(package) is None]
         if missing:
             raise ImportError(f"A neural model needs {' and '.join(missing)}; install tidewire[neural]")
-        spark.sparkContext.addFile(folder.rstrip("/"), recursive=True)
-        name = os.path.basename(folder.rstrip("/"))
+        paths = [f"{folder}/{NETWORK_FILE}", f"{folder}/{TOKENIZER_FILE}"]
+        files = [spark.read.format("binaryFile").load(path) for path in paths]
+        shared = None
+        if sum(file.select("length").first()[0] for file in files) <= max_broadcast_bytes:
+            shared = spark.sparkContext.broadcast([bytes(file.select("content").first()[0]) for file in files])
 
         @F.arrow_udf("array<float>")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            network = _Network(SparkFiles.get(name), context, providers)
+            contents = shared.value if shared else [Path(path).read_bytes() for path in paths]
+            network = _Network(*contents, context, providers)
             for texts in batches:
                 logits = network.logits(texts.fill_null("").to_pylist(), batch_size)
                 yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(EMOTIONS), logits.ravel())
@@ -57,17 +61,17 @@ class NeuralModel(EmotionModel):
 class _Network:
     """One task's tokenizer and inference session."""
 
-    def __init__(self, folder: str, context: int, providers: Sequence[str]):
+    def __init__(self, network: bytes, tokenizer: bytes, context: int, providers: Sequence[str]):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
         self._padding = (self._tokenizer.padding or {}).get("pad_id", 0)
         self._tokenizer.no_padding()
         self._tokenizer.enable_truncation(context)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(os.path.join(folder, NETWORK_FILE), options, list(providers))
+        self._session = onnxruntime.InferenceSession(network, options, list(providers))
 
     def logits(self, texts: list[str], batch_size: int) -> np.ndarray:
         """Score texts of similar length together, so that one long text doesn't pad a whole batch."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.sentiment import NEGATIVE, NEGATIVE_WORDS, NEUTRAL, POSITIVE, POSITIVE_WORDS, sentiment_counts
 from tidewire.functions.text import distinct_words
-from tidewire.workspace import materialize
+from tidewire.workspace import materialize, temporary_tables
 
 NO_SUBJECT = 0
 
@@ -56,6 +56,7 @@ class Subjects:
         return assigned.withColumn("subject_terms", F.get(F.lit(["", *self.terms()]), F.col("subject")))
 
 
+@temporary_tables()
 def discover_subjects(
     messages: DataFrame, count: int = 8, vocabulary_size: int = 4000, min_texts: int = 5, passes: int = 5
 ) -> Subjects:

@@ -35,7 +35,10 @@ def as_change_records(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def decode_changes(records: DataFrame, row: StructType = STORED_MESSAGE, keep: Kept = COORDINATES) -> DataFrame:
-    """One row per record with the envelope's fields. What can't be read is null and spoils nothing else."""
+    """One row per record with the envelope's fields. What can't be read is null and spoils nothing else.
+
+    The key of the changed row is added, and is null unless the event has a known action and a ``seq``.
+    """
     times = [field.name for field in row if isinstance(field.dataType, TimestampNTZType)]
     as_sent = StructType([StructField(f.name, StringType()) if f.name in times else f for f in row])
     types = (StringType(), LongType(), StringType(), as_sent, as_sent)
@@ -45,8 +48,11 @@ def decode_changes(records: DataFrame, row: StructType = STORED_MESSAGE, keep: K
         fields = ((parse_wall_clock(image[n]) if n in times else image[n]).alias(n) for n in row.names)
         return F.when(image.isNotNull(), F.struct(*fields))
 
+    action = F.col("action")
+    subject = F.when(action == DELETE, F.col("before")).when(action.isin(INSERT, UPDATE, READ), F.col("after"))
     return decoded.withColumns(
         {
+            KEY: F.when(F.col("seq").isNotNull(), subject[KEY]),
             "committed_at": parse_wall_clock(F.col("committed_at")),
             "before": with_times(F.col("before")),
             "after": with_times(F.col("after")),
@@ -54,16 +60,9 @@ def decode_changes(records: DataFrame, row: StructType = STORED_MESSAGE, keep: K
     )
 
 
-def with_change_key(events: DataFrame) -> DataFrame:
-    """Decoded events plus the key of the row they change, null for an event that is not a usable change."""
-    action = F.col("action")
-    key = F.when(action == DELETE, F.col("before")[KEY]).when(action.isin(INSERT, UPDATE, READ), F.col("after")[KEY])
-    return events.withColumn(KEY, F.when(F.col("seq").isNotNull(), key))
-
-
 def usable_changes(records: DataFrame, row: StructType = STORED_MESSAGE) -> DataFrame:
     """The records with a known action, a ``seq`` and a key, repeated deliveries included."""
-    return with_change_key(decode_changes(records, row)).dropna(subset=[KEY])
+    return decode_changes(records, row).dropna(subset=[KEY])
 
 
 def without_repeats(changes: DataFrame) -> DataFrame:
@@ -120,7 +119,8 @@ def table_as_of(table: DataFrame, changes: DataFrame, time: datetime) -> DataFra
     """``table`` after the changes committed up to ``time``, a time without zone on the database's clock."""
     if time.tzinfo is not None:
         raise ValueError("Commit times have no zone, so the time to compare them with must have none")
-    return apply_changes(table, changes.where(F.col("committed_at") <= F.lit(str(time)).cast("timestamp_ntz")))
+    committed = F.col("committed_at") <= F.lit(str(time)).cast("timestamp_ntz")
+    return apply_changes(table, without_repeats(changes).where(committed))
 
 
 def net_changes(table: DataFrame, changes: DataFrame) -> DataFrame:

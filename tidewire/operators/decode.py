@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from tidewire.functions.avro import decode_line
+from tidewire.functions.avro import decode_avro
 from tidewire.functions.binding import as_columns, bind
 from tidewire.functions.emotions import EMOTIONS
 from tidewire.functions.json_values import encode_json, exact_object, json_value, leading_object
 from tidewire.functions.text import utf8_text
 from tidewire.functions.times import from_epoch_ms
 from tidewire.operators.keys import first_per_key
-from tidewire.sources.schemas import EMOTION_RESULT, MESSAGE
+from tidewire.sources.schemas import EMOTION_RESULT, MESSAGE, NUMBERED_LINE
 from tidewire.sources.topics import ARRIVAL_ORDER, COORDINATES
 
 Kept = Sequence[Column | str]
@@ -48,6 +48,11 @@ def decode_exact(records: DataFrame, schema: StructType, keep: Kept = ()) -> Dat
     return with_payload_text(records).select(*keep, as_columns(exact_object(F.col(_TEXT), schema)))
 
 
+def decode_binary(records: DataFrame, schema: StructType, keep: Kept = ()) -> DataFrame:
+    """Like ``decode_json``, for payloads that are bare Avro records. A corrupt one gives null in all fields."""
+    return records.select(*keep, as_columns(decode_avro(F.col("payload"), schema)))
+
+
 def valid_messages(records: DataFrame, keep: Kept = ()) -> DataFrame:
     """The records that hold a message with all four fields in their types."""
     return decode_exact(records, MESSAGE, keep).dropna(subset=MESSAGE.names)
@@ -110,5 +115,5 @@ def check_messages(records: DataFrame) -> DataFrame:
 
 def decode_avro_lines(records: DataFrame) -> DataFrame:
     """Every record with its ``line`` and ``text``. For a corrupt one they are null and ``decoded`` is false."""
-    lines = records.select(*COORDINATES, as_columns(decode_line(F.col("payload"))))
+    lines = decode_binary(records, NUMBERED_LINE, COORDINATES)
     return lines.select(*COORDINATES, F.col("line").isNotNull().alias("decoded"), "line", "text")

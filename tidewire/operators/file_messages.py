@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.functions.avro import encode_line
+from tidewire.functions.avro import encode_avro
+from tidewire.functions.binding import as_columns
 from tidewire.functions.csv_text import csv_columns, csv_object, csv_records
 from tidewire.functions.json_values import encode_json, json_elements
 from tidewire.functions.text import lines, strip
 from tidewire.sources.files import cut
+from tidewire.sources.schemas import NUMBERED_LINE
 
 
 def format_by_name() -> Column:
@@ -23,19 +25,18 @@ def text_messages(file_lines: DataFrame) -> DataFrame:
 
 def numbered_json_messages(file_lines: DataFrame) -> DataFrame:
     """Each line as the JSON object ``{line, text}``."""
-    return _messages(file_lines, encode_json(F.col("position").alias("line"), strip(F.col("piece")).alias("text")))
+    return _messages(_numbered(file_lines), encode_json(*NUMBERED_LINE.names))
 
 
 def numbered_avro_messages(file_lines: DataFrame) -> DataFrame:
     """Each line as the Avro record ``{line, text}``."""
-    stripped = file_lines.withColumn("piece", strip(F.col("piece")))
-    return _messages(stripped, encode_line(F.col("position").cast("int"), F.col("piece")))
+    return _messages(_numbered(file_lines), encode_avro(F.struct(*NUMBERED_LINE.names), NUMBERED_LINE))
 
 
 def csv_messages(files: DataFrame) -> DataFrame:
     """Each record after a file's header, as a JSON object of strings keyed by that header."""
-    parsed = files.select("file_id", F.explode(F.array(csv_records(F.col("file_text")))).alias("records"))
-    headed = parsed.withColumn("columns", csv_columns(F.get("records", 0)))
+    records = as_columns(F.struct(csv_records(F.col("file_text")).alias("records")))
+    headed = files.select("file_id", "file_size", records).withColumn("columns", csv_columns(F.get("records", 0)))
     rows = cut(headed, F.slice("records", 2, F.size("records")), "columns")
     return _messages(rows, F.to_json(csv_object(F.col("columns"), F.col("piece"))))
 
@@ -70,5 +71,9 @@ def file_report(files: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(file_lines: DataFrame) -> DataFrame:
+    return file_lines.withColumns({"line": F.col("position"), "text": strip(F.col("piece"))})
+
+
 def _messages(pieces: DataFrame, payload: Column) -> DataFrame:
     return pieces.select("file_id", F.col("position").cast("bigint"), payload.cast("binary").alias("payload"))

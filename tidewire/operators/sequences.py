@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidewire.workspace import broadcast_if_small, checkpoint, materialize, min_slice_rows
 
 _SLICE = "_slice"
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
+_MIN_SLICES_PER_KEY = 4
 _SAMPLES_PER_SLICE = 8
 _MAX_SLICES = 100_000
 
@@ -67,7 +68,7 @@ class KeyOrder:
         count = rows.count()
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         slices = min(count // min_slice_rows(spark), tasks * _SLICES_PER_TASK, _MAX_SLICES)
-        if slices < 2:
+        if slices < _MIN_SLICES_PER_KEY:
             return rows
 
         # The sample, and so the broadcast, is bounded by _MAX_SLICES whatever the size of the input.
@@ -75,7 +76,8 @@ class KeyOrder:
         sampled = rows.select(*self.keys, self._position().alias("_sample")).sample(share, seed=0)
         samples = F.sort_array(F.collect_set("_sample"))
         evenly_spaced = F.filter(samples, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-        cuts = checkpoint(sampled.groupBy(*self.keys).agg(evenly_spaced.alias("_cuts")).where(F.size("_cuts") > 0))
+        cuts = sampled.groupBy(*self.keys).agg(evenly_spaced.alias("_cuts"))
+        cuts = checkpoint(cuts.where(F.size("_cuts") >= _MIN_SLICES_PER_KEY))
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
         if most_cuts is None:
             return rows

@@ -33,7 +33,7 @@ def change_capture_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data, topic = Dataset(spark, data_dir), new_topic(spark, CHANGE_TOPIC)
     upsert(new_folder(spark, "keyed-table"), data.table("db_writes"), [KEY], data.table("db_messages"), topic)
     events = changes.decode_changes(topic.read())
-    return events.select("seq", "action", "committed_at", f"after.{KEY}", *image_columns(_VALUE_COLUMNS))
+    return events.select("seq", "action", "committed_at", KEY, *image_columns(_VALUE_COLUMNS))
 
 
 def change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

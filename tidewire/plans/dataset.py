@@ -5,9 +5,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewire.functions.emotions import EMOTIONS
 from tidewire.models.token_weights import TokenWeightModel
 from tidewire.operators.lake import Lake
 from tidewire.sources.files import FileTable
+from tidewire.sources.schemas import SAVED_OFFSET, STORED_MESSAGE
 from tidewire.sources.topics import FolderTopic
 from tidewire.workspace import new_folder
 
@@ -20,6 +22,21 @@ LINE_TOPIC = "text_lines"
 # The time that plans stamp on their results by default, so that two runs give the same rows.
 PLAN_CLOCK = datetime(2024, 2, 1, tzinfo=UTC)
 
+# The columns that plans read from each table that is neither a topic nor the table of files.
+TABLE_SCHEMAS = {
+    "lake_messages": "commit_id bigint, event_id string, origin_id string, message string, created_at bigint",
+    "lake_commits": "commit_id bigint, parent_id bigint, committed_at timestamp",
+    "lake_refs": "move_id bigint, ref_name string, commit_id bigint, moved_at timestamp",
+    "saved_offsets": SAVED_OFFSET,
+    "db_messages": STORED_MESSAGE,
+    "db_writes": (
+        "write_id bigint, written_at timestamp_ntz, rolled_back boolean, supplied array<string>, "
+        "event_id string, origin_id string, message string, created_at bigint, updated_at timestamp_ntz"
+    ),
+    "emotion_weights": ", ".join(["token string", *(f"{emotion} int" for emotion in EMOTIONS)]),
+    "documents": "doc_id bigint, text string",
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -30,7 +47,7 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     @property
     def messages(self) -> FolderTopic:

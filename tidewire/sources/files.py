@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tidewire.functions.text import lines, utf8_text
 from tidewire.operators.sequences import number_in_blocks
 from tidewire.sources.topics import as_stream_path
-from tidewire.workspace import spread
+
+LARGE_FILE_BYTES = 512 << 10
 
 
 class Files(ABC):
@@ -66,10 +67,19 @@ class FileFolder(Files):
         return number_in_blocks(blocks.where(wanted).drop("file_name"), ["file_id"], "block", "position")
 
 
-def cut(files: DataFrame, pieces: Column, *keep: Column | str) -> DataFrame:
-    """One row of ``file_id``, ``position`` from 1 and ``piece`` per element of the array ``pieces``."""
-    rows = files.select("file_id", *keep, F.posexplode(pieces).alias("position", "piece"))
-    return spread(rows.withColumn("position", F.col("position") + 1))
+def cut(files: DataFrame, pieces: Column, *keep: str) -> DataFrame:
+    """One row of ``file_id``, ``position`` from 1 and ``piece`` per element of the array ``pieces``.
+
+    A large file's pieces are shared out over all cores. Those of small files stay where they were read.
+    """
+
+    def pieces_of(chosen: Column) -> DataFrame:
+        rows = files.where(chosen).select("file_id", *keep, F.posexplode(pieces).alias("position", "piece"))
+        return rows.withColumn("position", F.col("position") + 1)
+
+    is_large = F.col("file_size") > LARGE_FILE_BYTES
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return pieces_of(~is_large).union(pieces_of(is_large).repartition(cores))
 
 
 def _identity() -> list[Column]:

@@ -37,6 +37,14 @@ STORED_MESSAGE = (
     .add("inserted_at", T.TimestampNTZType())
     .add("updated_at", T.TimestampNTZType())
 )
+SAVED_OFFSET = (
+    T.StructType()
+    .add("save_id", T.LongType())
+    .add("consumer", T.StringType())
+    .add("partition_id", T.LongType())
+    .add("next_offset", T.LongType())
+    .add("saved_at", T.TimestampType())
+)
 
 # The type names that each kind of declaration accepts. A JSON "number" is a 64-bit integer.
 _JSON_TYPES = {"string": T.StringType(), "number": T.LongType(), "timestamp": T.TimestampType()}

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators.topic_audit import current_positions
+from tidewire.sources.schemas import SAVED_OFFSET
 from tidewire.sources.topics import RECORD, Topic, end_positions, from_positions
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.tables.loads import LoadFolder
 
-_SAVES = "save_id bigint, consumer string, partition_id bigint, next_offset bigint, saved_at timestamp"
-
 
 class SavedOffsets:
     """A log of positions at ``path``, which continues the ``earlier`` log if one is given."""
 
     def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
-        self._saves = LoadFolder(spark, path, _SAVES)
+        self._saves = LoadFolder(spark, path, SAVED_OFFSET)
         self._earlier = earlier
 
     def read(self) -> DataFrame:

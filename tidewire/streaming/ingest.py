@@ -1,11 +1,12 @@
 """Landing a topic in the lake or in an archive of files."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidewire.operators.decode import decode_json
+from tidewire.operators.decode import decode_binary, decode_json
 from tidewire.operators.lake import STAGING
 from tidewire.sources import schemas
 from tidewire.sources.topics import COORDINATES, Topic
@@ -17,8 +18,19 @@ from tidewire.tables.iceberg import IcebergTable
 
 ICEBERG_PREFIX = "iceberg:"
 
-# Per schema format: how its declaration is read, and how its table is stored. Payloads are JSON in both.
-SCHEMA_FORMATS = {"json": (schemas.from_json_types, "parquet"), "avro": (schemas.from_field_list, "avro")}
+
+class SchemaFormat(NamedTuple):
+    parse: Callable[[Mapping | list], StructType]
+    decode: Callable[[DataFrame, StructType], DataFrame]
+    stored_as: str
+
+
+# With "avro" the schema is a field list and the table is Avro, but the payloads are still JSON.
+SCHEMA_FORMATS = {
+    "json": SchemaFormat(schemas.from_json_types, decode_json, "parquet"),
+    "avro": SchemaFormat(schemas.from_field_list, decode_json, "avro"),
+    "avro-binary": SchemaFormat(schemas.from_field_list, decode_binary, "avro"),
+}
 
 
 def open_lake_table(
@@ -27,9 +39,9 @@ def open_lake_table(
     """The table in the folder ``output``, or named ``iceberg:catalog.namespace.table``, created if absent."""
     if schema_format not in SCHEMA_FORMATS:
         raise ValueError(f"Unknown schema format {schema_format!r}; expected one of {', '.join(SCHEMA_FORMATS)}")
-    parse, stored_as = SCHEMA_FORMATS[schema_format]
+    chosen = SCHEMA_FORMATS[schema_format]
     kind = IcebergTable if output.startswith(ICEBERG_PREFIX) else BranchedTable
-    return kind(spark, output.removeprefix(ICEBERG_PREFIX), parse(declared), stored_as).create()
+    return kind(spark, output.removeprefix(ICEBERG_PREFIX), chosen.parse(declared), chosen.stored_as).create()
 
 
 def start_lake_ingest(
@@ -37,7 +49,7 @@ def start_lake_ingest(
 ) -> RunningJob:
     """Decode ``topic`` by a declared schema and commit each batch to the ``staging`` branch of ``output``."""
     table = open_lake_table(topic.spark, output, declared, schema_format)
-    rows = decode_json(with_offset_metrics(topic.stream(settings)), table.schema)
+    rows = SCHEMA_FORMATS[schema_format].decode(with_offset_metrics(topic.stream(settings)), table.schema)
     return RunningJob(settings.batch_writer(rows, table.stage).start(), lambda: table.read(STAGING))
 
 

@@ -10,6 +10,7 @@ from tidewire.sources.schemas import from_sql_types, identifier
 from tidewire.sources.topics import COORDINATES, open_topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings, stop_named
 from tidewire.streaming.sinks import to_folder
+from tidewire.tables.loads import store_latest
 
 
 def create_source(
@@ -51,5 +52,10 @@ def drop_sink(spark: SparkSession, sink: str) -> None:
     stop_named(spark, _query_name(sink))
 
 
+def export_snapshot(spark: SparkSession, source: str, path: str, stored_as: str = "json") -> DataFrame:
+    """Export a live view as it stands now, since rows that change can't be appended. Earlier exports stay."""
+    return store_latest(spark.table(identifier(source)), path, stored_as)
+
+
 def _query_name(sink: str) -> str:
     return f"sink_{identifier(sink)}"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tidewire.operators.changes import KEY, as_changes, deciding_changes, decode_changes, row_after, with_change_key
+from tidewire.operators.changes import KEY, as_changes, deciding_changes, decode_changes, row_after
 from tidewire.sources.schemas import STORED_MESSAGE
 from tidewire.sources.topics import COORDINATES, Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings
@@ -45,7 +45,7 @@ class Replica:
         if self._entries.has(label):
             return
         unusable = F.col(KEY).isNull()
-        events = with_change_key(decode_changes(records, keep=[*COORDINATES, "payload"]))
+        events = decode_changes(records, keep=[*COORDINATES, "payload"])
         events = events.withColumns({"row": row_after(), "payload": F.when(unusable, F.col("payload"))})
         events = materialize(events.select(*_ENTRY.names, "payload"))
         self._quarantine.append(events.where(unusable).select(*COORDINATES, "payload"), label)

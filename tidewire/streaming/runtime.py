@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewire.workspace import temporary_tables
+
 # State that grows with the input belongs on disk and not in the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +54,8 @@ class StreamSettings:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if query_id is None:
                 raise RuntimeError("The query's id is not visible; PYSPARK_PIN_THREAD must not be turned off")
-            write(batch, f"{query_id}-{batch_id}")
+            with temporary_tables():
+                write(batch, f"{query_id}-{batch_id}")
 
         return self.writer(rows).foreachBatch(write_labelled)
 

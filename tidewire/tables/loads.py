@@ -89,9 +89,9 @@ class LoadFolder:
         return file_system.globStatus(path) or []
 
 
-def store_latest(rows: DataFrame, path: str) -> DataFrame:
+def store_latest(rows: DataFrame, path: str, stored_as: str = "parquet") -> DataFrame:
     """Make ``rows`` the current version of the table at ``path`` and return them as stored."""
-    versions = LoadFolder(rows.sparkSession, path, rows.schema)
+    versions = LoadFolder(rows.sparkSession, path, rows.schema, stored_as)
     versions.append(rows, uuid.uuid4().hex)
     return versions.read_latest()
 

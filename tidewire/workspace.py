@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS_SETTING = "spark.tidewire.maxBroadcastRows"
 MIN_SLICE_ROWS_SETTING = "spark.tidewire.minSliceRows"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have to be sent to every executor."""
@@ -18,8 +23,8 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def min_slice_rows(spark: SparkSession) -> int:
-    """The number of rows below which one key's sequence is not worth cutting into slices."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "100000"))
+    """The fewest rows that are worth a slice of their own when a long key is cut up."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "25000"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,9 +70,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
+    if (cleanup := _cleanup.get()) is not None:
+        written, file_system = hadoop_path(spark, path)
+        cleanup.callback(file_system.delete, written, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``materialize`` wrote in it. No result may still need them."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow ``rows`` and mark them for a broadcast join if they are few; else the join shuffles."""
     rows = checkpoint(rows)
@@ -84,6 +100,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def empty(spark: SparkSession, schema) -> DataFrame:
+def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
