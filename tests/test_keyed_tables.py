@@ -35,7 +35,7 @@ def test_a_failed_load_is_invisible_and_can_be_retried(spark, tmp_path):
     with pytest.raises(PySparkException):
         folder.append(spark.range(9).select(F.expr("10 div (id - 5)").alias("id")), "second")
     unfinished = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{tmp_path}/load=0000000007-second")
+    unfinished.parquet(f"{tmp_path}/load_id=0000000007-second")
     assert rows_of(folder.read()) == [(0,)]
     assert folder.append(spark.range(1, 2), "second")
     assert_same_rows(folder.read(number_column="number"), [(0, 0), (1, 8)])

@@ -10,12 +10,14 @@ import pytest
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.odd_tables import AVRO_PAYLOADS
 from tests.support.records import NOON, frame, message, send
 from tidewire.jobs import lake_upkeep
 from tidewire.jobs.lake_upkeep import AuditError, BranchSize, write_audit_publish
 from tidewire.operators.ancestry import Ancestry
 from tidewire.operators.lake import list_branches
 from tidewire.plans.dataset import Dataset
+from tidewire.plans.lake import lake_ingest_binary_avro
 from tidewire.sources.relational import ExportedDatabase
 from tidewire.sources.schemas import MESSAGE
 from tidewire.sources.topics import FolderTopic
@@ -119,12 +121,9 @@ def test_ingest_writes_zstd_parquet_or_avro_to_staging_only(spark, tmp_path):
     assert avro.read_bytes().startswith(b"Obj\x01")
 
 
-def test_a_topic_of_binary_avro_can_be_ingested(spark, tmp_path):
-    send(tmp_path / "in", plain.avro_line(1, "hi"), b"\x02")
-    topic, output = FolderTopic(spark, "lines", str(tmp_path / "in")), str(tmp_path / "table")
-    declared = [{"name": "line", "type": "int"}, {"name": "text", "type": "string"}]
-    staged = start_lake_ingest(topic, declared, "avro-binary", output, catch_up(output)).run().read()
-    assert_same_rows(staged, [(1, "hi"), (None, None)])
+def test_a_topic_of_binary_avro_can_be_ingested(spark, odd_tables):
+    expected = [plain.parse_avro_line(payload) or (None, None) for payload in AVRO_PAYLOADS]
+    assert_same_rows(lake_ingest_binary_avro(spark, odd_tables), expected)
 
 
 def test_a_compacted_day_can_be_read_alone(spark, odd_tables, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.records import frame
 from tidewire.operators.sequences import KeyOrder, highest, latest, number_rows, total
+from tidewire.workspace import materialize
 
 ORDER = KeyOrder(["key"], ["time", "name"])
 
@@ -49,6 +50,16 @@ def test_no_slice_of_a_hot_key_outweighs_a_task(skewed, as_if_large):
     assert max(Counter(rows_of(sliced)).values()) < 4000 / 8
 
 
+def test_the_plan_stays_small_with_thousands_of_slices(spark, configure, capsys):
+    configure({"spark.tidewire.minSliceRows": 8, "spark.sql.shuffle.partitions": 2000})
+    rows = spark.range(300_000).select(F.lit("hot").alias("key"), F.col("id").alias("time"), F.lit("").alias("name"))
+    counted = ORDER.look_back(ORDER.split(materialize(rows)), earlier=total(F.lit(1)))
+    twice = ORDER.look_back(counted, previous=latest(F.col("earlier")))
+    twice.explain()
+    assert len(capsys.readouterr().out) < 50_000
+    assert twice.where("earlier != time OR previous != time - 1").isEmpty()
+
+
 def test_small_or_even_inputs_are_left_alone(spark, skewed, configure):
     assert ORDER.split(skewed) is skewed
     configure({"spark.tidewire.minSliceRows": 2})

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewire.functions.emotions import EMOTIONS
 from tidewire.functions.text import strip
@@ -17,7 +16,7 @@ from tidewire.operators.decode import answered_events, as_json_records, decode_e
 from tidewire.operators.emotions import classification_report
 from tidewire.operators.file_messages import format_by_name
 from tidewire.sources.files import Files
-from tidewire.sources.schemas import EMOTION_RESULT
+from tidewire.sources.schemas import EMOTION_RESULT, only
 from tidewire.sources.topics import Topic
 from tidewire.tables.loads import LoadFolder, store_latest
 from tidewire.workspace import materialize, temporary_tables
@@ -47,7 +46,7 @@ def label_files(files: Files, model: EmotionModel, path: str) -> DataFrame:
 
 def training_examples(records: DataFrame) -> DataFrame:
     """The ``message`` and ``emotion`` of every record that has both."""
-    labelled = decode_exact(records, StructType([EMOTION_RESULT["message"], EMOTION_RESULT["emotion"]]))
+    labelled = decode_exact(records, only(EMOTION_RESULT, "message", "emotion"))
     return labelled.where(F.col("message").isNotNull() & F.col("emotion").isin(*EMOTIONS))
 
 
@@ -61,7 +60,7 @@ def train(examples: DataFrame, path: str) -> TokenWeightModel:
 def train_once(examples: DataFrame, path: str) -> TokenWeightModel:
     """The model at ``path``, trained first if there is none, so that a restarted job keeps its model."""
     spark = examples.sparkSession
-    return load_trained(spark, path) if LoadFolder(spark, path).loads() else train(examples, path)
+    return load_trained(spark, path) if LoadFolder(spark, path).has() else train(examples, path)
 
 
 def load_trained(spark: SparkSession, path: str) -> TokenWeightModel:

@@ -32,8 +32,8 @@ def upsert(
     table = KeyedTable(spark, path, keys)
     table.create(empty(spark, table_schema(writes)) if initial is None else initial)
 
-    applied = [int(label.removeprefix(_THROUGH)) for label in table.labels() if label.startswith(_THROUGH)]
-    pending = writes.where(F.col("write_id") > max(applied)) if applied else writes
+    applied = table.last_label(f"{_THROUGH}*")
+    pending = writes.where(F.col("write_id") > int(applied.removeprefix(_THROUGH))) if applied else writes
     last = pending.agg(F.max("write_id")).first()[0]
     if last is None:
         return table

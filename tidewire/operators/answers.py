@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.times import whole_ms
-from tidewire.operators.sequences import KeyOrder, latest, total
+from tidewire.operators.sequences import KeyOrder, highest, total
 from tidewire.sources.topics import COORDINATES
 from tidewire.workspace import materialize
 
@@ -12,28 +12,27 @@ from tidewire.workspace import materialize
 _DEADLINE, _ANSWER, _SENT = range(3)
 
 
-def match_answers(messages: DataFrame, answers: DataFrame, within_ms: int) -> DataFrame:
-    """Per message record, its ``answers`` within ``within_ms`` and the ``latency_ms`` of the first.
+def match_answers(sightings: DataFrame, within_us: int) -> DataFrame:
+    """Per message record, its ``answers`` within ``within_us`` and the ``latency_ms`` of the first.
 
-    Both inputs have ``event_id`` and ``record_time``. A join would pair every repeat of a message with every
-    repeat of its answer. Instead each event's timeline is walked backward once: the answers to a message are
-    those passed between its deadline and the moment it was sent.
+    ``sightings`` are records with ``event_id``, ``recorded_us`` and ``is_answer``. A join would pair every repeat of
+    a message with every repeat of its answer. Instead each event's timeline is walked backward once: the answers to
+    a message are those passed between its deadline and the moment it was sent.
     """
-    now = F.unix_micros("record_time")
 
-    def mark(kind: int, micros: Column) -> Column:
-        return F.struct((-micros).alias("time_back"), F.lit(kind).alias("kind"))
+    def mark(kind: int, after_us: int = 0) -> Column:
+        return F.struct((-F.col("recorded_us") - after_us).alias("time_back"), F.lit(kind).alias("kind"))
 
-    spans = F.array(mark(_SENT, now), mark(_DEADLINE, now + within_ms * 1000))
-    timeline = messages.select("event_id", *COORDINATES, F.inline(spans)).unionByName(
-        answers.select("event_id", F.inline(F.array(mark(_ANSWER, now)))), allowMissingColumns=True
+    marks = F.when(F.col("is_answer"), F.array(mark(_ANSWER))).otherwise(
+        F.array(mark(_SENT), mark(_DEADLINE, within_us))
     )
-    backward = KeyOrder(["event_id"], ["time_back", "kind", "tie"])
+    timeline = materialize(sightings.select("event_id", *COORDINATES, F.inline(marks)))
+    backward = KeyOrder(["event_id"], ["time_back", "kind", *COORDINATES])
     is_answer, is_sent = F.col("kind") == _ANSWER, F.col("kind") == _SENT
     walked = backward.look_back(
-        backward.split(materialize(timeline.withColumn("tie", F.monotonically_increasing_id()))),
+        backward.split(timeline),
         passed=total(is_answer.cast("int")),
-        nearest=latest(F.when(is_answer, F.col("time_back"))),
+        nearest=highest(F.when(is_answer, F.col("time_back"))),
     )
     matched = walked.where(~is_answer).groupBy(*COORDINATES, "event_id").agg(
         (F.max("passed") - F.min("passed")).alias("answers"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tidewire.functions.json_values import encode_json
-from tidewire.functions.times import parse_wall_clock
+from tidewire.functions.times import floor_to, parse_wall_clock, utc_wall_clock, whole_ms
 from tidewire.operators.decode import Kept, decode_exact
 from tidewire.operators.keys import first_per_key
 from tidewire.operators.sequences import KeyOrder, latest
@@ -110,6 +110,20 @@ def change_counts(records: DataFrame, table: DataFrame) -> DataFrame:
     return totals.withColumn("table_rows", table.agg(F.count("*")).scalar())
 
 
+def delivery_report(events: DataFrame) -> DataFrame:
+    """Per hour of ``record_time``: decoded events by action, and how long after their commit they arrived."""
+    usable = F.col(KEY).isNotNull()
+    arrived = utc_wall_clock(F.col("record_time"))
+    lag_ms = F.when(usable, whole_ms(F.timestamp_diff("microsecond", "committed_at", arrived)))
+    actions = (INSERT, UPDATE, DELETE, READ)
+    return events.groupBy(floor_to(F.col("record_time"), "hour").alias("hour_start")).agg(
+        *(F.count_if(usable & (F.col("action") == action)).alias(f"{action}s") for action in actions),
+        F.count_if(~usable).alias("unusable"),
+        F.avg(lag_ms).alias("mean_lag_ms"),
+        F.max(lag_ms).alias("max_lag_ms"),
+    )
+
+
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """``table`` after all ``changes``, in whatever order they arrived."""
     return deciding_changes(_log(table, changes)).where(F.col("action") != DELETE).select("after.*")

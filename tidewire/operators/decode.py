@@ -13,7 +13,7 @@ from tidewire.functions.json_values import encode_json, exact_object, json_value
 from tidewire.functions.text import utf8_text
 from tidewire.functions.times import from_epoch_ms
 from tidewire.operators.keys import first_per_key
-from tidewire.sources.schemas import EMOTION_RESULT, MESSAGE, NUMBERED_LINE
+from tidewire.sources.schemas import EMOTION_RESULT, MESSAGE, NUMBERED_LINE, only
 from tidewire.sources.topics import ARRIVAL_ORDER, COORDINATES
 
 Kept = Sequence[Column | str]
@@ -84,7 +84,7 @@ def labelled_events(records: DataFrame) -> DataFrame:
 
 def answered_events(records: DataFrame, keep: Kept = ()) -> DataFrame:
     """The ``event_id`` of every record that names one, whatever its other fields."""
-    return decode_exact(records, StructType([MESSAGE["event_id"]]), keep).dropna(subset=["event_id"])
+    return decode_exact(records, only(MESSAGE, "event_id"), keep).dropna(subset=["event_id"])
 
 
 def check_messages(records: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewire.functions.binding import bind
 from tidewire.functions.json_values import json_type, json_value
@@ -21,7 +20,7 @@ from tidewire.functions.text import strip_punctuation, tokens_around
 from tidewire.functions.times import clock_time, from_epoch_ms, utc_date, utc_wall_clock
 from tidewire.operators.decode import decode_exact
 from tidewire.operators.sequences import KeyOrder, total
-from tidewire.sources.schemas import MESSAGE
+from tidewire.sources.schemas import MESSAGE, only
 from tidewire.workspace import materialize
 
 # What a result shows as its message when the record had no payload.
@@ -49,7 +48,7 @@ def sentiment_results(records: DataFrame, clock: datetime | None = None) -> Data
         return (json_type(value) != "object") | F.try_variant_get(value, "$.message", "variant").isNotNull()
 
     # Only the few payloads without a string message are parsed again, to learn what they are instead.
-    messages = decode_exact(records, StructType([MESSAGE["message"]]), keep=["payload_text"]).select(
+    messages = decode_exact(records, only(MESSAGE, "message"), keep=["payload_text"]).select(
         F.coalesce("message", text, F.lit(_NULL_PAYLOAD_TEXT)).alias("message"),
         F.when(F.col("message").isNull(), text.isNull() | bind(json_value(text), is_unusable)).alias("unusable"),
     )

@@ -82,14 +82,15 @@ class KeyOrder:
         if most_cuts is None:
             return rows
 
-        # A binary search for the number of cuts at or before each row. Keys without cuts get a null slice.
+        # A binary search for the number of cuts at or before each row. Short keys get a null slice.
         rows = rows.join(F.broadcast(cuts), list(self.keys), "left")
         rows = rows.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
         for bit in reversed(range(most_cuts.bit_length())):
             further = F.col(_SLICE) + (1 << bit)
             passed = F.get("_cuts", further - 1) <= self._position()
             rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return rows.drop("_cuts")
+        # Behind a generator the search is safe from the optimizer, which would unfold it to exponential size.
+        return rows.drop("_cuts").withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
     def look_back(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add each running value, taken over the key's rows before the current one, to ``split`` rows."""
@@ -105,7 +106,7 @@ class KeyOrder:
         return result.select(*rows.columns, *combined)
 
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """One row per slice of a long key, so at most two per cut: the values of the slices before it."""
+        """One row per slice of a long key, so about one per cut: the values of the slices before it."""
         summaries = (
             rows.where(F.col(_SLICE).isNotNull())
             .groupBy(*self.keys, _SLICE)

@@ -9,7 +9,7 @@ from tidewire.functions.text import utf8_text
 from tidewire.functions.times import floor_to, from_epoch_ms, whole_ms
 from tidewire.operators.decode import decode_json, with_payload_text
 from tidewire.operators.sequences import KeyOrder, highest, latest
-from tidewire.sources.schemas import MESSAGE
+from tidewire.sources.schemas import MESSAGE, only
 from tidewire.sources.topics import ARRIVAL_ORDER, COORDINATES
 from tidewire.workspace import broadcast_if_small
 
@@ -78,7 +78,7 @@ def watermark_audit(records: DataFrame) -> DataFrame:
 
 def distinct_seconds(records: DataFrame) -> DataFrame:
     """The seconds that hold messages on the ``record`` clock and on the ``event`` clock, in order."""
-    timed = decode_json(records, StructType([MESSAGE["created_at"]]), keep=["record_time"])
+    timed = decode_json(records, only(MESSAGE, "created_at"), keep=["record_time"])
     seconds = timed.select(
         floor_to(F.col("record_time"), "second").alias("record"),
         floor_to(from_epoch_ms(F.col("created_at")), "second").alias("event"),

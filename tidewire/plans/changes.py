@@ -9,7 +9,7 @@ from tidewire.jobs.keyed_writes import upsert
 from tidewire.operators import changes
 from tidewire.operators.changes import KEY, image_columns, usable_changes
 from tidewire.plans.dataset import CHANGE_TOPIC, Dataset, new_topic
-from tidewire.sources.schemas import STORED_MESSAGE
+from tidewire.sources.schemas import STORED_MESSAGE, only
 from tidewire.sources.topics import COORDINATES
 from tidewire.streaming.replica import Replica
 from tidewire.streaming.routing import start_change_routing
@@ -55,6 +55,12 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_counts(data.changes.read(), data.table("db_messages"))
 
 
+def change_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change topic's hourly throughput, and how far it runs behind the database."""
+    records = Dataset(spark, data_dir).changes.read()
+    return changes.delivery_report(changes.decode_changes(records, only(STORED_MESSAGE, KEY), keep=["record_time"]))
+
+
 def change_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change stream, read back from its three routes."""
     folder = new_folder(spark, "change-routes")

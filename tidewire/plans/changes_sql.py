@@ -24,7 +24,8 @@ def _flat(fields: tuple[str, ...]) -> str:
 _ROW = f"struct_pack({', '.join(_TEXTS + _TIMES)})"
 
 _EVENTS = f"""(
-    SELECT partition_id, record_offset, payload_text, {string_at("action")} AS action, {integer_at("seq")} AS seq,
+    SELECT partition_id, record_offset, record_time, payload_text,
+           {string_at("action")} AS action, {integer_at("seq")} AS seq,
            {_time_at("committed_at")} AS committed_at, {_image("before")} AS before, {_image("after")} AS after
     FROM {records("change_topic")}
 )"""
@@ -109,6 +110,21 @@ SELECT count(*) AS records, count(*) FILTER (action = 'insert') AS insertions,
 FROM {_EVENTS}
 """
 
+CHANGE_DELIVERY_REPORT = f"""
+SELECT date_trunc('hour', record_time) AS hour_start,
+       count(*) FILTER (kind = 'insert') AS inserts, count(*) FILTER (kind = 'update') AS updates,
+       count(*) FILTER (kind = 'delete') AS deletes, count(*) FILTER (kind = 'read') AS reads,
+       count(*) FILTER (kind IS NULL) AS unusable, avg(lag_ms) AS mean_lag_ms, max(lag_ms) AS max_lag_ms
+FROM (
+    SELECT record_time,
+           CASE WHEN seq IS NOT NULL AND action IN ('insert', 'update', 'read', 'delete')
+                AND if(action = 'delete', before.event_id, after.event_id) IS NOT NULL THEN action END AS kind,
+           if(kind IS NULL, NULL, (epoch_us(record_time) - epoch_us(committed_at)) // 1000) AS lag_ms
+    FROM {_EVENTS}
+)
+GROUP BY hour_start
+"""
+
 CHANGE_ROUTING = f"""
 SELECT partition_id, record_offset,
        CASE action WHEN 'insert' THEN 'inserts' WHEN 'delete' THEN 'deletions' ELSE 'other' END AS route,

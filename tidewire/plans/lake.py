@@ -25,6 +25,7 @@ _MESSAGE_FIELD_LIST = [
     {"name": "created_at", "type": "long"},
     {"name": "id", "type": "string"},
 ]
+_LINE_FIELD_LIST = [{"name": "line", "type": "int"}, {"name": "text", "type": "string"}]
 
 SECOND_LOAD_START = datetime(2024, 1, 31, 12, tzinfo=UTC)
 INCREMENT_START = datetime(2024, 1, 30, tzinfo=UTC)
@@ -43,6 +44,12 @@ def lake_ingest_field_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_lake_ingest(topic, _MESSAGE_FIELD_LIST, "avro", f"{folder}/table", catch_up(folder)).run().read()
 
 
+def lake_ingest_binary_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the topic of numbered lines, whose payloads are Avro themselves."""
+    topic, folder = Dataset(spark, data_dir).lines, new_folder(spark, "ingest")
+    return start_lake_ingest(topic, _LINE_FIELD_LIST, "avro-binary", f"{folder}/table", catch_up(folder)).run().read()
+
+
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, offsets, duration and throughput for each timed batch of an ingest job, until it has caught up."""
     topic, folder = Dataset(spark, data_dir).messages, new_folder(spark, "ingest")

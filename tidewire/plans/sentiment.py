@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewire.models.lexicon import spread_polarity
 from tidewire.models.subjects import discover_subjects
@@ -13,7 +12,7 @@ from tidewire.operators import sentiment
 from tidewire.operators.changes import usable_changes, without_repeats
 from tidewire.operators.decode import decode_json
 from tidewire.plans.dataset import PLAN_CLOCK, SENTIMENT_TOPIC, Dataset, new_topic
-from tidewire.sources.schemas import SENTIMENT_RESULT, STORED_MESSAGE
+from tidewire.sources.schemas import SENTIMENT_RESULT, STORED_MESSAGE, only
 from tidewire.streaming import enrich
 from tidewire.streaming.runtime import catch_up
 from tidewire.streaming.sinks import to_rolling_text, to_table
@@ -63,7 +62,7 @@ def sentiment_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_edit_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """How edits in the change topic moved messages between sentiments."""
-    needed = StructType([STORED_MESSAGE["event_id"], STORED_MESSAGE["message"]])
+    needed = only(STORED_MESSAGE, "event_id", "message")
     return sentiment.edit_flips(without_repeats(usable_changes(Dataset(spark, data_dir).changes.read(), needed)))
 
 

@@ -77,6 +77,11 @@ _SQL_TYPES = {
 }
 
 
+def only(schema: T.StructType, *names: str) -> T.StructType:
+    """The named fields of ``schema``. A decoder skips the others."""
+    return T.StructType([schema[name] for name in names])
+
+
 def identifier(name: str) -> str:
     """``name`` if it is a plain identifier, and so safe in SQL text and in paths."""
     if not (isinstance(name, str) and re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name)):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewire.streaming.runtime import StreamSettings
 from tidewire.tables.loads import LoadFolder
-from tidewire.workspace import broadcast_if_small, empty
+from tidewire.workspace import broadcast_if_small, empty, path_exists
 
 RECORD_TYPES = {
     "partition_id": "bigint",
@@ -130,9 +130,10 @@ class KafkaTopic(Topic):
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """A topic held as Parquet: one file, or a folder that gains files. A finished send is never repeated.
+    """A topic held as Parquet: one file, or a folder that gains files.
 
-    An ``aborted`` column, where the files have one, marks the records of aborted transactions.
+    A finished send is never repeated, though one that broke off while its files appeared can be. An ``aborted``
+    column, where the files have one, marks the records of aborted transactions.
     """
 
     spark: SparkSession
@@ -141,7 +142,7 @@ class FolderTopic(Topic):
     files_per_batch: int | None = None
 
     def read(self, start=None, end=None, committed_only=False):
-        if not LoadFolder(self.spark, self.path).exists():
+        if not path_exists(self.spark, self.path):
             return empty(self.spark, RECORD)
         records = self._load(self.spark.read, self.path, committed_only)
         offset = F.col("record_offset")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.times import UNIT_MS
 from tidewire.operators.answers import match_answers
 from tidewire.operators.decode import answered_events, valid_messages
-from tidewire.sources.topics import ARRIVAL_ORDER, COORDINATES, Topic
+from tidewire.sources.topics import COORDINATES, Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.tables.keyed import KeyedTable
 from tidewire.tables.loads import LoadFolder
@@ -24,30 +24,24 @@ def start_answer_matching(
     So the result is whole after every batch, whichever stream runs ahead.
     """
     spark = messages.spark
-    sent = valid_messages(messages.stream(settings, committed_only=True), ARRIVAL_ORDER)
-    answered = answered_events(results.stream(settings), ARRIVAL_ORDER)
-    sightings = sent.select("event_id", *ARRIVAL_ORDER, F.lit(False).alias("is_answer")).unionByName(
-        answered.withColumn("is_answer", F.lit(True))
-    )
+    # Kept as a number, since Spark's default Parquet timestamps have no statistics to skip row groups by.
+    keep = [*COORDINATES, F.unix_micros("record_time").alias("recorded_us")]
+    sent = valid_messages(messages.stream(settings, committed_only=True), keep).withColumn("is_answer", F.lit(False))
+    answered = answered_events(results.stream(settings), keep).withColumn("is_answer", F.lit(True))
+    sightings = answered.union(sent.select(answered.columns))
     seen = LoadFolder(spark, f"{folder}/seen", sightings.schema)
     matches = KeyedTable(spark, f"{folder}/matches", COORDINATES, _MATCHES)
+    time, within_us = F.col("recorded_us"), within_ms * 1000
 
     def update(batch: DataFrame, label: str) -> None:
         seen.append(batch, label)
         new = seen.read(seen.loads(label))
-        first, last = new.agg(F.unix_micros(F.min("record_time")), F.unix_micros(F.max("record_time"))).first()
+        first, last = new.agg(F.min(time), F.max(time)).first()
         if first is None:
             return
-
-        # Bounds on record time let the scan skip the row groups of all but the neighbouring batches.
-        def recorded_by(micros: int):
-            bounds = (F.timestamp_micros(F.lit(bound)) for bound in (first - within_ms * 1000, micros))
-            return F.col("record_time").between(*bounds)
-
         earlier = seen.read([load for load in seen.loads() if load.label != label])
-        related = new.union(earlier.join(new.select("event_id").distinct(), "event_id", "left_semi"))
-        affected = related.where(~F.col("is_answer") & recorded_by(last))
-        answers = related.where(F.col("is_answer") & recorded_by(last + within_ms * 1000))
-        matches.upsert(match_answers(affected, answers, within_ms), label)
+        nearby = earlier.where(time.between(first - within_us, last + within_us))
+        related = new.unionByName(nearby.join(new.select("event_id").distinct(), "event_id", "left_semi"))
+        matches.upsert(match_answers(related.where(F.col("is_answer") | (time <= last)), within_us), label)
 
     return RunningJob(settings.batch_writer(sightings, update).start(), matches.read)

@@ -37,12 +37,13 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it exists."""
-        if not self._folder.loads():
+        if not self._folder.has():
             self._folder.append(rows, f"{_SNAPSHOT}first")
 
-    def labels(self) -> list[str]:
-        """The labels of the writes so far, oldest first."""
-        return [load.label.removeprefix(_CHANGES) for load in self._folder.loads(f"{_CHANGES}*")]
+    def last_label(self, pattern: str = "*") -> str | None:
+        """The label of the newest write that matches a glob pattern, if any."""
+        writes = self._folder.newest_first(f"{_CHANGES}{pattern}")
+        return next((load.label.removeprefix(_CHANGES) for load in writes), None)
 
     def has(self, label: str) -> bool:
         return self._folder.has(f"{_CHANGES}{label}")
@@ -72,6 +73,9 @@ class KeyedTable:
 
     def _current_loads(self) -> list[Load]:
         """The last snapshot and the loads after it."""
-        loads = self._folder.loads()
-        snapshots = [index for index, load in enumerate(loads) if load.label.startswith(_SNAPSHOT)]
-        return loads[max(snapshots, default=0) :]
+        loads = []
+        for load in self._folder.newest_first():
+            loads.append(load)
+            if load.label.startswith(_SNAPSHOT):
+                break
+        return loads[::-1]

@@ -2,18 +2,19 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewire.tables.formats import file_format
-from tidewire.workspace import empty, hadoop_path
+from tidewire.workspace import empty, hadoop_path, path_exists
 
-_LOAD = "load"
+_LOAD = "load_id"
 _DIGITS = 10
-_ANY_LOAD = f"{_LOAD}={'?' * _DIGITS}-"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -26,7 +27,7 @@ class Load:
 
 @dataclass(frozen=True)
 class LoadFolder:
-    """An append-only table with one partition, ``load=<number>-<label>``, per write.
+    """An append-only table with one partition, ``load_id=<number>-<label>``, per write.
 
     A load counts once Spark has put its ``_SUCCESS`` marker, and a label is written at most once. So a failed
     write is never read, a retried one adds nothing, and no file is renamed or removed. There must be only one
@@ -38,20 +39,20 @@ class LoadFolder:
     schema: StructType | str | None = None
     stored_as: str = "parquet"
 
-    def exists(self) -> bool:
-        return bool(self._glob(""))
-
     def loads(self, label: str = "*") -> list[Load]:
         """The finished loads whose label matches a glob pattern, oldest first."""
-        return [_load_at(marker.getPath().getParent()) for marker in self._glob(f"{_ANY_LOAD}{label}/_SUCCESS")]
+        return list(self.newest_first(label))[::-1]
+
+    def newest_first(self, label: str = "*") -> Iterator[Load]:
+        """The same from the other end. Markers are checked one by one, so stopping early saves the rest."""
+        return (load for load in self._attempts(label) if path_exists(self.spark, f"{load.path}/_SUCCESS"))
 
-    def has(self, label: str) -> bool:
-        return bool(self.loads(label))
+    def has(self, label: str = "*") -> bool:
+        return any(self.newest_first(label))
 
     def next_number(self) -> int:
         """The number of the next load. An unfinished load keeps its number and its files."""
-        found = self._glob(f"{_ANY_LOAD}*")
-        return _load_at(found[len(found) - 1].getPath()).number + 1 if found else 0
+        return next((load.number + 1 for load in self._attempts("*")), 0)
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Write ``rows`` unless a load with this label is there. Return whether they were written."""
@@ -81,12 +82,15 @@ class LoadFolder:
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest load, for a table that each load replaces."""
-        return self.read(self.loads()[-1:])
+        return self.read(list(islice(self.newest_first(), 1)))
 
-    def _glob(self, pattern: str):
-        """The statuses, sorted by path, of what matches ``pattern`` in the folder."""
-        path, file_system = hadoop_path(self.spark, f"{self.path}/{pattern}")
-        return file_system.globStatus(path) or []
+    def _attempts(self, label: str) -> Iterator[Load]:
+        """Loads, finished or not, newest first. Hadoop returns a glob's matches sorted by path."""
+        pattern, file_system = hadoop_path(self.spark, f"{self.path}/{_LOAD}={'?' * _DIGITS}-{label}")
+        for status in reversed(file_system.globStatus(pattern) or []):
+            path = status.getPath().toString()
+            number, _, found_label = path.rpartition(f"/{_LOAD}=")[2].partition("-")
+            yield Load(int(number), found_label, path)
 
 
 def store_latest(rows: DataFrame, path: str, stored_as: str = "parquet") -> DataFrame:
@@ -94,9 +98,3 @@ def store_latest(rows: DataFrame, path: str, stored_as: str = "parquet") -> Data
     versions = LoadFolder(rows.sparkSession, path, rows.schema, stored_as)
     versions.append(rows, uuid.uuid4().hex)
     return versions.read_latest()
-
-
-def _load_at(folder) -> Load:
-    path = folder.toString()
-    number, _, label = path.rpartition(f"/{_LOAD}=")[2].partition("-")
-    return Load(int(number), label, path)

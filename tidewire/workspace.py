@@ -52,6 +52,11 @@ def hadoop_path(spark: SparkSession, path: str):
     return located, located.getFileSystem(context._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    located, file_system = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file on any of Spark's file systems. An existing file is an error."""
     located, file_system = hadoop_path(spark, path)
