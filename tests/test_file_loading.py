@@ -1,6 +1,7 @@
 """Loading files and text columns into topics."""
 
 import json
+import random
 import re
 
 import pytest
@@ -88,6 +89,20 @@ def test_a_folder_loads_like_the_table(spark, odd_tables, tmp_path, message_form
     assert_same_rows(*outcomes)
 
 
+def test_csv_files_too_large_for_one_task_are_put_together_from_lines(spark, as_if_large, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 4001, "spark.sql.files.openCostInBytes": 1})
+    rng = random.Random(5)
+    fields = ["", "a", '5" nail', '""', '"a,b"', '"\n"', '"""\r\n\n"","', '"x\n"",""\ny"']
+    long_text = "\n".join(",".join(rng.choices(fields, k=rng.randrange(5))) for _ in range(2000))
+    texts = {name: text for name, text in FILES.items() if name.endswith(".csv")} | {"long.csv": f"a,b,c\n{long_text}"}
+    topic = new_topic(spark, "rows")
+    load_files(topic, FileFolder(spark, write_files(tmp_path, texts), max_whole_csv_bytes=20), "csv")
+    published = rows_of(topic.read().select(header_value("position", "int"), "payload"))
+    objects = (row for text in texts.values() for row in enumerate(plain.csv_objects(text), start=1))
+    expected = [(position, sorted(fields.items())) for position, fields in objects]
+    assert_same_rows([(position, sorted(json.loads(payload).items())) for position, payload in published], expected)
+
+
 def test_files_that_are_no_array_are_reported_and_the_rest_is_loaded(spark, tmp_path):
     folder = write_files(tmp_path, {"good.json": "[1, 2]", "bad one.json": "{}"})
     report = load_files(new_topic(spark, "items"), FileFolder(spark, folder), "json")

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +158,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     sub = add(_plan, _result_options, data="folder of <table>.parquet tables")
-    sub.add_argument("name", choices=sorted(all_plans()), metavar="name", help="one of: %(choices)s")
+    sub.add_argument("name", choices=all_plans(), metavar="name", help="one of the plans below")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n{_as_paragraph(plan.__doc__)}" for name, plan in all_plans().items())
     sub = add(_query, _topic_options, _result_options, sql="a query that names the topic as a table")
     sub.add_argument("--schema", type=json.loads, required=True, help='such as {"message": "VARCHAR"}')
     sub = add(_load, _topic_options, files="a file or a folder")
@@ -187,6 +190,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _as_paragraph(text: str) -> str:
+    return textwrap.indent(textwrap.fill(" ".join(text.split()), 96), "    ")
+
+
 def _topic_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--topic", required=required)
     parser.add_argument("--kind", choices=TOPIC_KINDS, default="kafka", help="what holds the topics")

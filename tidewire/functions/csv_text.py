@@ -11,7 +11,9 @@ from tidewire.functions.binding import bind
 
 SURPLUS_FIELD = "null"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
+# A quote is special only at the start of a field.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}")?+[^,\n]*+'
 
 
 def csv_records(text: Column) -> Column:
@@ -20,6 +22,11 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(unified, F.lit(rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts with ``line`` goes on in the next line."""
+    return line.rlike(rf"\A(?:(?!{_OPEN_FIELD}\z){_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of one record, unquoted and untrimmed."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

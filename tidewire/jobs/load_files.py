@@ -45,7 +45,7 @@ def load_files(topic: Topic, files: Files, message_format: str = "text", wanted:
         case "avro":
             messages = file_messages.numbered_avro_messages(files.lines(wanted))
         case "csv":
-            messages = file_messages.csv_messages(chosen)
+            messages = file_messages.csv_messages(files.csv_rows(wanted))
         case "json":
             elements = file_messages.json_array_messages(chosen.where(is_array))
             messages = elements.union(file_messages.numbered_json_messages(files.lines(wanted & ~is_array)))

@@ -1,14 +1,13 @@
-"""From files to message payloads. Every function gives ``file_id``, ``position`` and ``payload``."""
+"""From files to message payloads. Messages have ``file_id``, ``position`` and ``payload``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.avro import encode_avro
-from tidewire.functions.binding import as_columns
-from tidewire.functions.csv_text import csv_columns, csv_object, csv_records
+from tidewire.functions.csv_text import csv_object, csv_records
 from tidewire.functions.json_values import encode_json, json_elements
 from tidewire.functions.text import lines, strip
-from tidewire.sources.files import cut
+from tidewire.operators.file_pieces import csv_rows_of_files, cut
 from tidewire.sources.schemas import NUMBERED_LINE
 
 
@@ -33,11 +32,8 @@ def numbered_avro_messages(file_lines: DataFrame) -> DataFrame:
     return _messages(_numbered(file_lines), encode_avro(F.struct(*NUMBERED_LINE.names), NUMBERED_LINE))
 
 
-def csv_messages(files: DataFrame) -> DataFrame:
-    """Each record after a file's header, as a JSON object of strings keyed by that header."""
-    records = as_columns(F.struct(csv_records(F.col("file_text")).alias("records")))
-    headed = files.select("file_id", "file_size", records).withColumn("columns", csv_columns(F.get("records", 0)))
-    rows = cut(headed, F.slice("records", 2, F.size("records")), "columns")
+def csv_messages(rows: DataFrame) -> DataFrame:
+    """Each CSV row as a JSON object of strings, keyed by its file's header."""
     return _messages(rows, F.to_json(csv_object(F.col("columns"), F.col("piece"))))
 
 
@@ -50,7 +46,8 @@ def mixed_messages(files: DataFrame) -> DataFrame:
     """Each file's messages in the format that its name suggests."""
     kind = format_by_name()
     text = text_messages(cut(files.where(kind == "text"), lines(F.col("file_text"))))
-    return text.union(csv_messages(files.where(kind == "csv"))).union(json_array_messages(files.where(kind == "json")))
+    csv = csv_messages(csv_rows_of_files(files.where(kind == "csv")))
+    return text.union(csv).union(json_array_messages(files.where(kind == "json")))
 
 
 def file_report(files: DataFrame) -> DataFrame:

@@ -45,6 +45,16 @@ def highest(value: Column) -> Running:
     return Running(value, in_window=F.max, in_slice=lambda values, _: F.max(values), combine=F.greatest)
 
 
+def earliest(value: Column) -> Running:
+    """The first ``value`` that is not null. Wrap it in a struct for a null to count."""
+    return Running(
+        value,
+        in_window=lambda values: F.first(values, ignorenulls=True),
+        in_slice=lambda values, position: F.min_by(values, F.when(values.isNotNull(), position)),
+        combine=F.coalesce,
+    )
+
+
 def latest(value: Column) -> Running:
     """The last ``value`` that is not null. Wrap it in a struct for a null to count."""
     return Running(
@@ -105,6 +115,19 @@ class KeyOrder:
         )
         return result.select(*rows.columns, *combined)
 
+    def look_back_switch(self, rows: DataFrame, name: str, if_off: Column, if_on: Column) -> DataFrame:
+        """Add the state before each row of a switch that starts off and that every row sets by how it finds it.
+
+        A row whose ``if_off`` and ``if_on`` agree settles the switch alone. After it, each row with a true
+        ``if_off`` flips the switch and any other leaves it. That turns a row-by-row rule into two running counts.
+        Null counts as false.
+        """
+        if_off, if_on = if_off.eqNullSafe(True), if_on.eqNullSafe(True)
+        counted = self.look_back(rows, _flips=total(if_off.cast("int")))
+        counted = self.look_back(counted, _flips_when_settled=highest(F.when(if_off == if_on, F.col("_flips"))))
+        since_settled = F.col("_flips") - F.zeroifnull("_flips_when_settled")
+        return counted.select(*rows.columns, (since_settled.bitwiseAND(1) == 1).alias(name))
+
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """One row per slice of a long key, so about one per cut: the values of the slices before it."""
         summaries = (

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 from tidewire.functions.times import whole_seconds
 from tidewire.operators.changes import INSERT, UPDATE
 from tidewire.operators.keys import first_per_key
-from tidewire.operators.sequences import KeyOrder, latest, total
+from tidewire.operators.sequences import KeyOrder, earliest, latest
 from tidewire.workspace import materialize
 
 AUDIT_COLUMNS = ("inserted_at", "updated_at")
@@ -42,6 +42,7 @@ def changes_from_writes(table: DataFrame, writes: DataFrame, keys: Sequence[str]
     steps = in_order.split(materialize(_steps(table, writes, keys, settable)))
     steps = in_order.look_back(
         steps,
+        _first=earliest(F.struct("inserted_at")),
         _previous=latest(F.struct("written_at", "updated_at")),
         **{f"_last_{name}": latest(F.col(name)) for name in settable},
     )
@@ -100,9 +101,7 @@ def _with_audit_times(steps: DataFrame, in_order: KeyOrder) -> DataFrame:
     """Settle ``inserted_at``, and add ``updated_at`` before and after each step.
 
     Each step proposes an ``updated_at`` and is refreshed to its ``written_at`` if the row has that value
-    already. The row has either the previous proposal or, if that step was refreshed, its ``written_at``. So a
-    proposal that equals both or neither settles the outcome alone. After it, each repeat of the previous
-    proposal flips the outcome and any other step keeps it. That turns a row-by-row rule into running counts.
+    already. What the row has depends on whether the previous step was refreshed in its turn.
     """
 
     def proposal(supplied: Column, written_at: Column) -> Column:
@@ -112,18 +111,11 @@ def _with_audit_times(steps: DataFrame, in_order: KeyOrder) -> DataFrame:
     previous_time = F.col("_previous.written_at")
     previous = proposal(F.col("_previous.updated_at"), previous_time)
     proposed = proposal(F.col("updated_at"), F.col("written_at"))
-    repeats = F.coalesce(proposed == previous, F.lit(False))
-    settles = repeats == F.coalesce(proposed == previous_time, F.lit(False))
-
-    creation = F.when(F.col("_previous").isNull(), F.struct("inserted_at"))
-    steps = in_order.look_back(steps, _repeats=total(repeats.cast("int")), _creation=latest(creation))
-    steps = in_order.look_back(steps, _repeats_when_settled=latest(F.when(settles, F.col("_repeats"))))
-
-    was_refreshed = (F.col("_repeats") - F.col("_repeats_when_settled")).bitwiseAND(1) == 1
-    updated_before = F.when(was_refreshed, previous_time).otherwise(previous)
+    steps = in_order.look_back_switch(steps, "_refreshed", if_off=proposed == previous, if_on=proposed == previous_time)
+    updated_before = F.when(F.col("_refreshed"), previous_time).otherwise(previous)
     return steps.withColumns(
         {
-            "inserted_at": F.coalesce(creation, F.col("_creation"))["inserted_at"],
+            "inserted_at": F.coalesce("_first", F.struct("inserted_at"))["inserted_at"],
             "_updated_before": updated_before,
             "_updated": F.when(proposed == updated_before, F.col("written_at")).otherwise(proposed),
         }

@@ -23,13 +23,20 @@ _VALUE_COLUMNS = [name for name in STORED_MESSAGE.names if name != KEY]
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table as stored after its log of writes."""
+    """The keyed table as stored after its log of writes.
+
+    The result is that of running the writes one by one: partial updates, rollbacks and audit times included.
+    """
     data = Dataset(spark, data_dir)
     return upsert(new_folder(spark, "keyed-table"), data.table("db_writes"), [KEY], data.table("db_messages")).read()
 
 
 def change_capture_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change events published while the log of writes was applied."""
+    """The change events published while the log of writes was applied.
+
+    There is one event per committed write, with the row before and after it, so consumers also see what was
+    overwritten.
+    """
     data, topic = Dataset(spark, data_dir), new_topic(spark, CHANGE_TOPIC)
     upsert(new_folder(spark, "keyed-table"), data.table("db_writes"), [KEY], data.table("db_messages"), topic)
     events = changes.decode_changes(topic.read())
@@ -37,64 +44,97 @@ def change_capture_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table's rows as a backfill published them, numbered in cursor order."""
+    """The keyed table's rows as a backfill published them, numbered in cursor order.
+
+    Gives a new consumer the rows from before the feed began. The cursor lets a stopped run go on.
+    """
     topic = new_topic(spark, CHANGE_TOPIC)
     backfill(Dataset(spark, data_dir).table("db_messages"), topic, new_folder(spark, "backfill-cursor"))
     return backfilled_rows(topic.read())
 
 
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the change topic in typed columns."""
+    """Every record of the change topic in typed columns.
+
+    For looking into the feed. A field that can't be read is null and leaves the others intact.
+    """
     events = changes.decode_changes(Dataset(spark, data_dir).changes.read())
     return events.select(*COORDINATES, "action", "seq", "committed_at", *image_columns(STORED_MESSAGE.names))
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change topic's counts beside the keyed table's size."""
+    """The change topic's counts beside the keyed table's size.
+
+    A quick check that the feed and the table tell the same story.
+    """
     data = Dataset(spark, data_dir)
     return changes.change_counts(data.changes.read(), data.table("db_messages"))
 
 
 def change_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change topic's hourly throughput, and how far it runs behind the database."""
+    """The change topic's hourly throughput, and how far it runs behind the database.
+
+    Delivery lag is the least by which any replica is out of date.
+    """
     records = Dataset(spark, data_dir).changes.read()
     return changes.delivery_report(changes.decode_changes(records, only(STORED_MESSAGE, KEY), keep=["record_time"]))
 
 
 def change_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change stream, read back from its three routes."""
+    """The change stream, read back from its three routes.
+
+    Consumers that care only for inserts or only for deletions can read just those. No record is dropped.
+    """
     folder = new_folder(spark, "change-routes")
     return start_change_routing(Dataset(spark, data_dir).changes, f"{folder}/routes", catch_up(folder)).run().read()
 
 
 def change_apply_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A replica of the keyed table that has caught up with the change stream."""
+    """A replica of the keyed table that has caught up with the change stream.
+
+    The highest ``seq`` decides each row, so late and repeated events do no harm. Broken ones are quarantined.
+    """
     return _caught_up_replica(spark, data_dir, with_totals=False).rows()
 
 
 def change_maintained_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and characters per producer, as kept up to date from the change stream."""
+    """Messages and characters per producer, as kept up to date from the change stream.
+
+    An update or a delete takes back what the old row added, so the totals never need the whole table again.
+    """
     return _caught_up_replica(spark, data_dir, with_totals=True).origin_totals()
 
 
 def change_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history of every version of every keyed row."""
+    """The stored history of every version of every keyed row.
+
+    Each version says which changes began and ended it, for audits and for joins as of a time.
+    """
     return store_latest(changes.version_history(*_snapshot_and_changes(spark, data_dir)), new_folder(spark, "history"))
 
 
 def keyed_table_as_of(spark: SparkSession, data_dir: str, time: datetime = AS_OF) -> DataFrame:
-    """The keyed table as it stood at ``time``."""
+    """The keyed table as it stood at ``time``.
+
+    Goes by when changes were committed and not by when they arrived.
+    """
     return changes.table_as_of(*_snapshot_and_changes(spark, data_dir), time)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The net difference that all changes make to the snapshot."""
+    """The net difference that all changes make to the snapshot.
+
+    The fewest statements that bring an old copy up to date. Changes that cancel out give nothing.
+    """
     net = changes.net_changes(*_snapshot_and_changes(spark, data_dir))
     return net.select(KEY, "action", *image_columns(_VALUE_COLUMNS))
 
 
 def change_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that betray a lost event before them."""
+    """The changes that betray a lost event before them.
+
+    A gap in the feed is otherwise invisible. It shows when a change doesn't fit the row that the log left.
+    """
     return changes.chain_problems(*_snapshot_and_changes(spark, data_dir))
 
 

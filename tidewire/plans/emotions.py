@@ -25,14 +25,20 @@ HOLDOUT_START = datetime(2024, 1, 31, 16, tzinfo=UTC)
 
 
 def emotion_inference_stream(spark: SparkSession, data_dir: str, model: EmotionModel | None = None) -> DataFrame:
-    """The results that the message stream publishes with ``model``, by default the table of token weights."""
+    """The results that the message stream publishes with ``model``, by default the table of token weights.
+
+    Only committed, valid messages are scored. They pass unchanged, with the emotion added.
+    """
     data, settings = Dataset(spark, data_dir), catch_up(new_folder(spark, "emotions"))
     job = start_emotions(data.messages, new_topic(spark, EMOTION_TOPIC), model or data.emotion_model(), settings)
     return decode_json(job.run().read(), EMOTION_RESULT)
 
 
 def emotion_learned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results that the message stream publishes with a classifier learned from the emotion topic."""
+    """The results that the message stream publishes with a classifier learned from the emotion topic.
+
+    A light stand-in for the model that gave those labels. It is stored first, so a restart serves the same one.
+    """
     data, folder = Dataset(spark, data_dir), new_folder(spark, "learned-emotions")
     model = emotion_jobs.train_once(emotion_jobs.training_examples(data.emotions.read()), f"{folder}/model")
     job = start_emotions(data.messages, new_topic(spark, EMOTION_TOPIC), model, catch_up(folder), with_coordinates=True)
@@ -42,7 +48,10 @@ def emotion_learned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_enrich_fanout(spark: SparkSession, data_dir: str, clock: datetime = PLAN_CLOCK) -> DataFrame:
-    """The lake table of a job that gives each message both labels and also feeds two topics."""
+    """The lake table of a job that gives each message both labels and also feeds two topics.
+
+    One job reads and scores the stream once for all three outputs, and keeps them in step.
+    """
     data, folder = Dataset(spark, data_dir), new_folder(spark, "fanout")
     topics = new_topic(spark, SENTIMENT_TOPIC), new_topic(spark, EMOTION_TOPIC)
     job = start_fanout(data.messages, *topics, f"{folder}/table", data.emotion_model(), catch_up(folder), clock)
@@ -50,71 +59,107 @@ def stream_enrich_fanout(spark: SparkSession, data_dir: str, clock: datetime = P
 
 
 def emotion_backfill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results published for the messages that the emotion topic never answered."""
+    """The results published for the messages that the emotion topic never answered.
+
+    Closes the gaps that an outage of the inference job left. Each event is scored once.
+    """
     data, target = Dataset(spark, data_dir), new_topic(spark, EMOTION_TOPIC)
     emotion_jobs.publish_missing(data.messages, data.emotions, target, data.emotion_model())
     return decode_json(target.read(), EMOTION_RESULT)
 
 
 def emotion_score_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored message's emotion, with the logits and the confidence behind it."""
+    """Every stored message's emotion, with the logits and the confidence behind it.
+
+    Low confidence marks labels not to rely on, and ``truncated`` the messages longer than the model reads.
+    """
     data = Dataset(spark, data_dir)
     messages = data.table("lake_messages").select("commit_id", "event_id", "message").dropna(subset=["message"])
     return data.emotion_model().explain(messages).drop("message")
 
 
 def file_emotions_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake table of the text files' lines with their emotions."""
+    """The lake table of the text files' lines with their emotions.
+
+    Labels files without a topic in between. Files that the table holds already are skipped.
+    """
     data = Dataset(spark, data_dir)
     return emotion_jobs.label_files(data.files, data.emotion_model(), new_folder(spark, "file-emotions"))
 
 
 def emotion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The emotion topic's records per label as sent, and in all."""
+    """The emotion topic's records per label as sent, and in all.
+
+    Labels aren't cleaned, so misspelt and missing ones show up, and the total equals the number of records.
+    """
     topic = Dataset(spark, data_dir).emotions
     return emotions.emotion_counts(create_source(spark, topic.name, {"emotion": "VARCHAR"}, "folder", topic.path))
 
 
 def sentiment_emotion_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyword sentiment against the published emotion of the same events."""
+    """Keyword sentiment against the published emotion of the same events.
+
+    Shows how far the cheap keyword rule can stand in for the model.
+    """
     return emotions.sentiment_crosstab(_events(spark, data_dir))
 
 
 def emotion_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published labels against those of the table of token weights."""
+    """The published labels against those of the table of token weights.
+
+    A confusion table, to see what switching models would change.
+    """
     events = _events(spark, data_dir).withColumnRenamed("emotion", "published")
     return emotions.confusion(Dataset(spark, data_dir).emotion_model().label(events, "predicted"))
 
 
 def emotion_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How producers' emotions follow one another."""
+    """How producers' emotions follow one another.
+
+    For each emotion, the probability of every emotion in the same producer's next event.
+    """
     return emotions.transitions(_events(spark, data_dir))
 
 
 def emotion_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty tokens most typical of each published emotion."""
+    """The twenty tokens most typical of each published emotion.
+
+    Makes visible what the labelling model reacts to.
+    """
     return typical_terms(_events(spark, data_dir))
 
 
 def emotion_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored naive Bayes weights of every token under every published emotion."""
+    """The stored naive Bayes weights of every token under every published emotion.
+
+    A model that can be read as a table. The rows of the empty token hold the priors.
+    """
     return store_latest(token_statistics(_events(spark, data_dir)), new_folder(spark, "token-model"))
 
 
 def emotion_classifier_holdout(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
-    """Predictions for the events from ``cutoff`` on, by a classifier that saw only the earlier ones."""
+    """Predictions for the events from ``cutoff`` on, by a classifier that saw only the earlier ones.
+
+    Splitting by time, and not at random, tests the classifier as it would be used.
+    """
     predictions, _ = emotion_jobs.train_and_test(_events(spark, data_dir), cutoff, new_folder(spark, "holdout"))
     return predictions
 
 
 def emotion_classifier_report(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
-    """That classifier's precision and recall per emotion, and its accuracy."""
+    """The held-out precision and recall per emotion, and the accuracy, of a classifier trained before ``cutoff``.
+
+    Accuracy alone would hide that rare emotions are missed.
+    """
     _, report = emotion_jobs.train_and_test(_events(spark, data_dir), cutoff, new_folder(spark, "holdout"))
     return report
 
 
 def origin_emotion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Producers in four segments by their mix of emotions."""
+    """Producers in four segments by their mix of emotions.
+
+    A large distance marks a producer that fits no segment well.
+    """
     return segment_origins(_events(spark, data_dir))
 
 

@@ -20,30 +20,45 @@ from tidewire.workspace import new_folder, spread
 
 
 def ingest_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file's stripped lines, as published."""
+    """Every file's stripped lines, as published.
+
+    The plainest way to get text into a topic. Blank and repeated lines are messages like any other.
+    """
     return _published(spark, data_dir, "text").select("file_id", F.col("payload_text").alias("message"))
 
 
 def ingest_numbered_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered lines of all but the JSON files, as published in JSON."""
+    """The numbered lines of all but the JSON files, as published in JSON.
+
+    The number lets a consumer restore a file's order, which the topic's partitions don't keep.
+    """
     records = _published(spark, data_dir, "json", format_by_name() != "json")
     return decode_json(records, NUMBERED_LINE, keep=["file_id"])
 
 
 def ingest_numbered_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file's numbered lines, as published in Avro."""
+    """Every file's numbered lines, as published in Avro.
+
+    The compact form of numbered lines, for consumers that know the schema.
+    """
     return _published(spark, data_dir, "avro").select("file_id", F.col("position").alias("line"), "payload")
 
 
 def ingest_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field of the objects that were published for the rows of the CSV files."""
+    """Each field of the objects that were published for the rows of the CSV files.
+
+    Each file brings its own header, so files of different shapes can share a topic. All values stay text.
+    """
     fields = F.explode(F.from_json("payload_text", "map<string,string>")).alias("field_name", "field_value")
     records = _published(spark, data_dir, "csv", format_by_name() == "csv")
     return records.select("file_id", F.col("position").alias("row_no"), fields)
 
 
 def ingest_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements of the JSON files' arrays, as published."""
+    """The elements of the JSON files' arrays, as published.
+
+    Scalars and nulls are messages too. A file that isn't exactly one array is reported and skipped.
+    """
     records = _published(spark, data_dir, "json", format_by_name() == "json")
     return records.withColumn("element", F.parse_json("payload_text")).select(
         "file_id",
@@ -55,14 +70,20 @@ def ingest_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and bytes per file, after streaming files of all formats into one topic."""
+    """Messages and bytes per file, after streaming files of all formats into one topic.
+
+    The receipt for a drop folder: every file has a row, even one that was rejected.
+    """
     folder = new_folder(spark, "file-arrivals")
     files = Dataset(spark, data_dir).files
     return start_file_loading(files, new_topic(spark, LINE_TOPIC), f"{folder}/report", catch_up(folder)).run().read()
 
 
 def publish_text_messages(spark: SparkSession, data_dir: str, clock: datetime = PLAN_CLOCK) -> DataFrame:
-    """The documents, as published in the shape of message events."""
+    """The documents, as published in the shape of message events.
+
+    This feeds existing text to the streaming jobs. Each event gets its own id and all share one producer.
+    """
     topic = new_topic(spark, MESSAGE_TOPIC)
     documents = Dataset(spark, data_dir).table("documents").select("doc_id", "text")
     publish_texts(topic, spread(documents), text="text", key="doc_id", clock=clock)
@@ -70,7 +91,10 @@ def publish_text_messages(spark: SparkSession, data_dir: str, clock: datetime =
 
 
 def sentence_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents' sentences, each as a list of words and punctuation marks."""
+    """The documents' sentences, each as a list of words and punctuation marks.
+
+    For analyses that need more than splitting on white space. Case is kept and no character but white space is lost.
+    """
     documents = Dataset(spark, data_dir).table("documents").select("doc_id", "text")
     return sentence_tokens(spread(documents), keep=["doc_id"])
 

@@ -33,25 +33,37 @@ INCREMENT_END = datetime(2024, 1, 31, tzinfo=UTC)
 
 
 def lake_ingest_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging branch of a new Parquet table after the message topic was streamed into it."""
+    """The staging branch of a new Parquet table after the message topic was streamed into it.
+
+    Every record becomes a row, readable or not, and main stays empty until someone has audited them.
+    """
     topic, folder = Dataset(spark, data_dir).messages, new_folder(spark, "ingest")
     return start_lake_ingest(topic, _MESSAGE_TYPES, "json", f"{folder}/table", catch_up(folder)).run().read()
 
 
 def lake_ingest_field_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for a table that is declared by a field list and stored as Avro."""
+    """The staging branch of an Avro table, declared by a field list, after the message topic was streamed into it.
+
+    The payloads are still JSON; only the declaration and the storage differ.
+    """
     topic, folder = Dataset(spark, data_dir).messages, new_folder(spark, "ingest")
     return start_lake_ingest(topic, _MESSAGE_FIELD_LIST, "avro", f"{folder}/table", catch_up(folder)).run().read()
 
 
 def lake_ingest_binary_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the topic of numbered lines, whose payloads are Avro themselves."""
+    """The staging branch of a new table after the topic of Avro lines was streamed into it.
+
+    A corrupt record becomes a row of nulls, so that the audit can count it.
+    """
     topic, folder = Dataset(spark, data_dir).lines, new_folder(spark, "ingest")
     return start_lake_ingest(topic, _LINE_FIELD_LIST, "avro-binary", f"{folder}/table", catch_up(folder)).run().read()
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, offsets, duration and throughput for each timed batch of an ingest job, until it has caught up."""
+    """Rows, offsets, duration and throughput for each timed batch of an ingest job, until it has caught up.
+
+    A job keeps up as long as its batches take less time than their interval.
+    """
     topic, folder = Dataset(spark, data_dir).messages, new_folder(spark, "ingest")
     paced = replace(topic, files_per_batch=spark.sparkContext.defaultParallelism)
     settings = StreamSettings(f"{folder}/checkpoint", interval_seconds=0.2)
@@ -64,7 +76,10 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_write_audit_publish(spark: SparkSession, data_dir: str, split: datetime = SECOND_LOAD_START) -> DataFrame:
-    """Both branches' sizes as the records before ``split``, and then the rest, are staged and published."""
+    """Both branches' sizes as the records before ``split``, and then the rest, are staged and published.
+
+    Steps 1 and 3 are the audits after staging, and steps 2 and 4 those after publishing.
+    """
     records = Dataset(spark, data_dir).messages.read()
     table = BranchedTable(spark, new_folder(spark, "audited-table"), MESSAGE).create()
     early = F.col("record_time") < F.lit(split)
@@ -82,7 +97,10 @@ def lake_write_audit_publish(spark: SparkSession, data_dir: str, split: datetime
 
 
 def lake_branch_read(spark: SparkSession, data_dir: str, branch: str = lake.MAIN) -> DataFrame:
-    """The lake's rows as one branch shows them."""
+    """The lake's rows as one branch shows them.
+
+    Only the commits in the branch's history count, so staged and abandoned loads stay out of main.
+    """
     return lake.read_branch(Dataset(spark, data_dir).lake(), branch)
 
 
@@ -93,51 +111,78 @@ def lake_incremental_read(
     since: datetime = INCREMENT_START,
     until: datetime = INCREMENT_END,
 ) -> DataFrame:
-    """The rows that were published to a branch between two times."""
+    """The rows that were published to a branch between two times.
+
+    Lets a downstream job pick up what is new since its last run, whatever the rows' own times.
+    """
     return lake.read_increment(Dataset(spark, data_dir).lake(), branch, since, until)
 
 
 def lake_list_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's branches with their heads and sizes."""
+    """The lake's branches with their heads and sizes.
+
+    The first look at a table: how far each branch has come, and how many snapshots there are in all.
+    """
     return lake.list_branches(Dataset(spark, data_dir).lake())
 
 
 def lake_commit_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot's depth, and the table's size as of it."""
+    """Every snapshot's depth, and the table's size as of it.
+
+    Helps to choose a snapshot to go back to. Side lines don't count toward each other.
+    """
     return lake.commit_lineage(Dataset(spark, data_dir).lake())
 
 
 def lake_audit_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Findings for each commit that waits in staging."""
+    """Findings for each commit that waits in staging.
+
+    What to know before publishing: rows with missing fields, repeats, and events that main has already.
+    """
     return lake.audit_staged(Dataset(spark, data_dir).lake())
 
 
 def lake_abandoned_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commits that no branch reaches, and the events that would go with them."""
+    """The commits that no branch reaches, and the events that would go with them.
+
+    A dry run for cleaning up. Nothing is removed.
+    """
     return lake.abandoned_commits(Dataset(spark, data_dir).lake())
 
 
 def lake_fast_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What happened to each branch when staging was published to all, in a working copy of the lake."""
+    """What happened to each branch when staging was published to all, in a working copy of the lake.
+
+    A branch that has diverged is refused, since moving it would take rows away.
+    """
     before = Dataset(spark, data_dir).lake()
     return lake.fast_forward_report(before, _working_copy(spark, before).fast_forward(audited=before))
 
 
 def lake_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that a replay of the message topic adds to a working copy of the lake."""
+    """The events that a replay of the message topic adds to a working copy of the lake.
+
+    Safe to repeat: an event that the lake holds on any branch is not added again.
+    """
     data = Dataset(spark, data_dir)
     return lake_upkeep.merge_new_events(data.messages, _working_copy(spark, data.lake()))
 
 
 def lake_compact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake rewritten with one row per event and one partition per day."""
+    """The lake rewritten with one row per event and one partition per day.
+
+    The raw table has many small commits and repeats. This copy is the one to query.
+    """
     data = Dataset(spark, data_dir)
     rows, commits = data.table("lake_messages"), data.table("lake_commits")
     return lake_upkeep.compact_by_day(rows, commits, new_folder(spark, "by-day"))
 
 
 def relational_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table, read back from its copy in the lake."""
+    """The keyed table, read back from its copy in the lake.
+
+    Takes analytical reads off the database. Values, nulls and times are copied unchanged.
+    """
     return lake_upkeep.extract_table(ExportedDatabase(spark, data_dir), "db_messages", new_folder(spark, "extract"))
 
 

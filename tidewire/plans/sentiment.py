@@ -20,14 +20,20 @@ from tidewire.workspace import new_folder
 
 
 def sentiment_stream(spark: SparkSession, data_dir: str, clock: datetime = PLAN_CLOCK) -> DataFrame:
-    """The sentiment results that the message stream publishes."""
+    """The sentiment results that the message stream publishes.
+
+    Every record gets one: a payload that can't be scored is labelled Error, so the counts of both topics agree.
+    """
     settings = catch_up(new_folder(spark, "sentiment"), consumer_group="sentiment")
     job = enrich.start_sentiment(Dataset(spark, data_dir).messages, new_topic(spark, SENTIMENT_TOPIC), settings, clock)
     return decode_json(job.run().read(), SENTIMENT_RESULT)
 
 
 def sentiment_lake_append(spark: SparkSession, data_dir: str, clock: datetime = PLAN_CLOCK) -> DataFrame:
-    """Messages and characters per label in the catalog table that the sentiment stream fills."""
+    """Messages and characters per label in the catalog table that the sentiment stream fills.
+
+    The table keeps the results for SQL after the topic has dropped them. Each run uses a namespace of its own.
+    """
     folder = new_folder(spark, "sentiment-table")
     settings = catch_up(folder)
     results = enrich.sentiment_stream(Dataset(spark, data_dir).messages, settings, clock)
@@ -38,7 +44,10 @@ def sentiment_lake_append(spark: SparkSession, data_dir: str, clock: datetime =
 
 
 def sentiment_rolling_text(spark: SparkSession, data_dir: str, clock: datetime = PLAN_CLOCK) -> DataFrame:
-    """The sentiment results, read back from rolling text files."""
+    """The sentiment results, read back from rolling text files.
+
+    Each result is one line of JSON and the files are of limited size, which suits log tools.
+    """
     folder = new_folder(spark, "sentiment-files")
     settings = catch_up(folder)
     results = enrich.sentiment_stream(Dataset(spark, data_dir).messages, settings, clock)
@@ -46,38 +55,59 @@ def sentiment_rolling_text(spark: SparkSession, data_dir: str, clock: datetime =
 
 
 def sentiment_by_origin_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's daily mix of sentiments in the lake."""
+    """Each producer's daily mix of sentiments in the lake.
+
+    Net sentiment runs from -1 to 1, so that producers of any size can be compared.
+    """
     return sentiment.daily_mix(Dataset(spark, data_dir).table("lake_messages"))
 
 
 def sentiment_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each keyword matches, meets the other list or is hidden by punctuation."""
+    """How often each keyword matches, meets the other list or is hidden by punctuation.
+
+    Shows what the whole-token rule and the rule that negative wins cost, before anyone edits the lists.
+    """
     return sentiment.keyword_report(Dataset(spark, data_dir).table("lake_messages"))
 
 
 def sentiment_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of three or more negative messages from one producer."""
+    """The runs of three or more negative messages from one producer.
+
+    One negative message means little; a run points to an incident. Repeated and incomplete rows are left out first.
+    """
     return sentiment.negative_streaks(Dataset(spark, data_dir).table("lake_messages"))
 
 
 def sentiment_edit_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How edits in the change topic moved messages between sentiments."""
+    """How edits in the change topic moved messages between sentiments.
+
+    Tells how often a label that was given at first sight has since gone stale.
+    """
     needed = only(STORED_MESSAGE, "event_id", "message")
     return sentiment.edit_flips(without_repeats(usable_changes(Dataset(spark, data_dir).changes.read(), needed)))
 
 
 def sentiment_lexicon_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polarity scores for the lake's other words, as candidates for the keyword lists."""
+    """Polarity scores for the lake's other words, as candidates for the keyword lists.
+
+    A word scores high if it keeps company with known keywords, directly or through other words.
+    """
     return spread_polarity(Dataset(spark, data_dir).table("lake_messages"))
 
 
 def message_subject_model(spark: SparkSession, data_dir: str, subjects: int = 8) -> DataFrame:
-    """Every stored message with its sentiment and one of the subjects that the lake's messages talk about."""
+    """Every stored message with its sentiment and one of the subjects that the lake's messages talk about.
+
+    The subjects are found without labels and named by their commonest words. Subject 0 means that none fits.
+    """
     stored = Dataset(spark, data_dir).table("lake_messages")
     messages = stored.select("commit_id", "event_id", "message").dropna(subset=["message"])
     return sentiment.with_sentiment(discover_subjects(messages, subjects).assign(messages))
 
 
 def sentiment_by_subject(spark: SparkSession, data_dir: str, subjects: int = 8) -> DataFrame:
-    """The mix of sentiments within each of those subjects."""
+    """The mix of sentiments within each subject that the lake's messages talk about.
+
+    Tells what people are unhappy about, and not only how many are.
+    """
     return sentiment.sentiment_mix(message_subject_model(spark, data_dir, subjects), "subject", "subject_terms")

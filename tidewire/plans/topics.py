@@ -18,50 +18,77 @@ from tidewire.workspace import new_folder
 
 
 def topic_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole message topic, with keys and payloads as text."""
+    """The whole message topic, with keys and payloads as text.
+
+    For looking at what was really sent. Aborted records are included, and no position is saved.
+    """
     return topic_audit.readable_records(Dataset(spark, data_dir).messages.read())
 
 
 def topic_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten and last five records of the emotion topic."""
+    """The first ten and last five records of the emotion topic.
+
+    A quick check that a result topic started well and is still being fed. Each side counts from its own end.
+    """
     return topic_audit.head_and_tail(Dataset(spark, data_dir).emotions.read())
 
 
 def topic_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's size in records and in offsets."""
+    """Each topic's size in records and in offsets.
+
+    Depth is the span of offsets, which is what a broker can tell cheaply. It exceeds the records where there are gaps.
+    """
     data = Dataset(spark, data_dir)
     topics = (data.messages, data.emotions, data.changes, data.lines)
     return topic_audit.topic_depths(reduce(DataFrame.union, (topic.read() for topic in topics)))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges that the message topic lacks, with the times on either side."""
+    """The offset ranges that the message topic lacks, with the times on either side.
+
+    When a reader reports lost data, this says where and roughly when. One row per unbroken run of missing offsets.
+    """
     return topic_audit.offset_gaps(Dataset(spark, data_dir).messages.read())
 
 
 def topic_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each message record falls behind its partition's zero-delay watermark."""
+    """How far each message record falls behind its partition's zero-delay watermark.
+
+    Shows how much delay a stateful job on record time would have to allow in order to lose nothing.
+    """
     return topic_audit.watermark_audit(Dataset(spark, data_dir).messages.read())
 
 
 def distinct_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds that hold messages, by record time and by event time."""
+    """The seconds that hold messages, by record time and by event time.
+
+    The event seconds are the keys that the per-second view must have; the record seconds show when producers ran.
+    """
     return topic_audit.distinct_seconds(Dataset(spark, data_dir).messages.read())
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that message payloads really have, against the declared ones."""
+    """The fields and types that message payloads really have, against the declared ones.
+
+    One row per field and JSON type, with when it was first and last seen, so that drift can be dated.
+    """
     return topic_audit.schema_profile(Dataset(spark, data_dir).messages.read(), MESSAGE)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each reader is behind in each partition of the message topic."""
+    """How far each reader is behind in each partition of the message topic.
+
+    A reader that never saved a position has everything unread. Offsets that expired before it came are lost.
+    """
     data = Dataset(spark, data_dir)
     return topic_audit.consumer_lag(data.messages.read(), data.table("saved_offsets"))
 
 
 def topic_resume_from_offsets(spark: SparkSession, data_dir: str, consumer: str = "lake") -> DataFrame:
-    """The records that a stopped reader gets when it starts again from its saved positions."""
+    """The records that a stopped reader gets when it starts again from its saved positions.
+
+    The new positions go to a working copy of the log, after the records were delivered.
+    """
     data, folder = Dataset(spark, data_dir), new_folder(spark, "consumer")
     offsets = SavedOffsets(spark, f"{folder}/offsets", earlier=data.table("saved_offsets"))
     job = start_consumer(data.messages, consumer, offsets, f"{folder}/delivered", catch_up(folder))
@@ -69,21 +96,30 @@ def topic_resume_from_offsets(spark: SparkSession, data_dir: str, consumer: str
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message record's status, after valid and quarantined records were written apart."""
+    """Each message record's status, after valid and quarantined records were written apart.
+
+    Strict jobs skip bad records without a word. This keeps them, with the reason, so that producers can be put right.
+    """
     folder = new_folder(spark, "validation")
     job = routing.start_validation(Dataset(spark, data_dir).messages, f"{folder}/records", catch_up(folder))
     return job.run().read().select(*COORDINATES, "status", "bad_fields")
 
 
 def decode_avro_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic of Avro lines, decoded, with corrupt records flagged."""
+    """The topic of Avro lines, decoded, with corrupt records flagged.
+
+    One row per record: a damaged one neither stops the stream nor goes missing.
+    """
     folder = new_folder(spark, "lines")
     job = routing.start_line_decoding(Dataset(spark, data_dir).lines, f"{folder}/lines", catch_up(folder))
     return job.run().read()
 
 
 def topic_archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw message records, read back from an archive of JSON files and from one of Avro files."""
+    """The raw message records, read back from an archive of JSON files and from one of Avro files.
+
+    An archive outlives the topic's retention and can be decoded again under a later schema, so it keeps every byte.
+    """
     topic, jobs = Dataset(spark, data_dir).messages, {}
     for stored_as in ("json", "avro"):
         folder = new_folder(spark, f"{stored_as}-archive")
@@ -93,7 +129,10 @@ def topic_archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded message topic, read back from CSV files."""
+    """The decoded message topic, read back from CSV files.
+
+    For tools that read nothing else. Quotes, line breaks and outer spaces survive, and null stays apart from empty.
+    """
     folder = new_folder(spark, "csv-export")
     job = start_archive(Dataset(spark, data_dir).messages, f"{folder}/files", "csv", catch_up(folder), MESSAGE)
     return job.run().read()

@@ -10,33 +10,51 @@ from tidewire.workspace import new_folder
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's volume per minute, hour and day, and overall."""
+    """The lake's volume per minute, hour and day, and overall.
+
+    One table for every zoom level of a dashboard. Producers are counted exactly at each grain.
+    """
     return volume.rollup(_stored_messages(spark, data_dir))
 
 
 def volume_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's volume scored against the hour before it."""
+    """Each minute's volume scored against the hour before it.
+
+    A high z-score is a rush. Empty minutes count as zero in the baseline.
+    """
     return volume.spike_scores(_stored_messages(spark, data_dir))
 
 
 def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct events and producers, answered from stored hourly summaries."""
+    """Estimated distinct events and producers, answered from stored hourly summaries.
+
+    Exact distinct counts can't be added up. These summaries can, so longer periods need no second scan.
+    """
     hourly = volume.hourly_activity(_stored_messages(spark, data_dir))
     return volume.distinct_activity(store_latest(hourly, new_folder(spark, "hourly-activity")))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the tail of the message topic's delays, per hour."""
+    """The median and the tail of the message topic's delays, per hour.
+
+    The delay from creation to record time tells how long a watermark has to wait.
+    """
     return volume.delay_quantiles(valid_messages(Dataset(spark, data_dir).messages.read(), keep=["record_time"]))
 
 
 def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's most frequent tokens with estimated counts."""
+    """The lake's most frequent tokens with estimated counts.
+
+    Finds the words that matter, and candidates for a stop list, without counting the long tail.
+    """
     return terms.frequent_tokens(_stored_messages(spark, data_dir))
 
 
 def trending_terms_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tokens that grew most in each hour."""
+    """The ten tokens that grew most in each hour.
+
+    Growth is damped, so that a token's first few uses don't top the list.
+    """
     return terms.trending_terms(_stored_messages(spark, data_dir))
 
 

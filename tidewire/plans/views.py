@@ -22,7 +22,10 @@ _EMOTION_COLUMNS = {
 
 
 def typed_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message topic, queried in SQL as a typed relation."""
+    """The message topic, queried in SQL as a typed relation.
+
+    For ad hoc questions. Every record is a row, with null in the fields that it lacks.
+    """
     topic = Dataset(spark, data_dir).messages
     relations.create_source(spark, topic.name, _MESSAGE_COLUMNS, "folder", topic.path)
     return spark.sql(
@@ -32,7 +35,10 @@ def typed_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed emotion relation, read back from its export as JSON files."""
+    """The typed emotion relation, read back from its export as JSON files.
+
+    Hands the stream to object storage as it comes. Files are only ever added.
+    """
     topic, folder = Dataset(spark, data_dir).emotions, new_folder(spark, "export")
     settings = catch_up(folder)
     relations.create_source(spark, topic.name, _EMOTION_COLUMNS, "folder", topic.path, settings)
@@ -41,51 +47,78 @@ def view_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_per_second_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and characters per second of event time."""
+    """Messages and characters per second of event time.
+
+    The platform's pulse. A late record still updates its second, and the counts add up to the topic's records.
+    """
     return _caught_up(views.messages_per_second, Dataset(spark, data_dir).messages, "messages_per_second")
 
 
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment counts over five-minute windows that start every minute."""
+    """Sentiment counts over five-minute windows that start every minute.
+
+    Overlapping windows smooth the negative share enough to alert on it.
+    """
     return _caught_up(views.sliding_sentiment, Dataset(spark, data_dir).messages, "sliding_sentiment")
 
 
 def stream_emotion_minute_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of emotions per minute of event time."""
+    """The mix of emotions per minute of event time.
+
+    For a dashboard: each emotion's share of its minute, with the commonest marked.
+    """
     return _caught_up(views.emotion_mix, Dataset(spark, data_dir).emotions, "emotion_mix")
 
 
 def stream_origin_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's activity and last message, with the silent ones flagged."""
+    """Each producer's activity and last message, with the silent ones flagged.
+
+    Silence is measured against the newest record and not the wall clock, so a paused job raises no false alarm.
+    """
     return _caught_up(views.origin_status, Dataset(spark, data_dir).messages, "origin_status")
 
 
 def stream_origin_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's sessions of activity."""
+    """Each producer's sessions of activity.
+
+    A pause of more than a minute of event time ends a session. Sessions that are still open are included.
+    """
     return _caught_up(views.origin_sessions, Dataset(spark, data_dir).messages, "origin_sessions")
 
 
 def stream_bounded_second_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per second, for the seconds that a ten-minute watermark has closed."""
+    """Messages per second, for the seconds that a ten-minute watermark has closed.
+
+    For consumers that can't take revisions. The price of final counts and limited state is that late records are lost.
+    """
     folder = new_folder(spark, "closed-seconds")
     return views.closed_seconds(Dataset(spark, data_dir).messages, f"{folder}/seconds", catch_up(folder)).run().read()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message stream without repeated deliveries."""
+    """The message stream without repeated deliveries.
+
+    Producers retry, so messages come twice. Two are the same if all four fields are, however the JSON was laid out.
+    """
     topic, folder = Dataset(spark, data_dir).messages, new_folder(spark, "distinct-messages")
     return routing.start_deduplication(topic, f"{folder}/messages", catch_up(folder)).run().read()
 
 
 def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's delay, and whether it was routed as late, ahead or on time."""
+    """Each message's delay, and whether it was routed as late, ahead or on time.
+
+    Keeps stragglers and wrong clocks away from windowed jobs without throwing them away.
+    """
     topic, folder = Dataset(spark, data_dir).messages, new_folder(spark, "late-split")
     routed = routing.start_late_split(topic, f"{folder}/routes", catch_up(folder)).run().read()
     return routed.select(*COORDINATES, "event_id", "delay_ms", "route")
 
 
 def stream_result_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's answers in the emotion stream, and how long the first took."""
+    """Each message's answers in the emotion stream, and how long the first took.
+
+    An answer counts if it comes within ten minutes. Messages without one show where inference fell behind.
+    """
     data, folder = Dataset(spark, data_dir), new_folder(spark, "answers")
     return start_answer_matching(data.messages, data.emotions, folder, catch_up(folder)).run().read()
 

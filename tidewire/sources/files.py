@@ -7,23 +7,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import lines, utf8_text
+from tidewire.operators.file_pieces import csv_rows_of_files, csv_rows_of_lines, cut
 from tidewire.operators.sequences import number_in_blocks
 from tidewire.sources.topics import as_stream_path
 
-LARGE_FILE_BYTES = 512 << 10
-
 
 class Files(ABC):
+    """``wanted`` is always a condition on ``file_name`` and ``file_size``."""
+
     spark: SparkSession
+    path: str
 
     @abstractmethod
     def read(self, streaming: bool = False) -> DataFrame:
         """One row per file: ``file_id``, ``file_name``, ``file_size`` in bytes and ``file_text``."""
 
     def lines(self, wanted: Column) -> DataFrame:
-        """``file_id``, ``position`` from 1 and ``piece`` for each line of the files whose name is ``wanted``."""
+        """Each line of the ``wanted`` files, as ``file_id``, ``position`` from 1 and ``piece``."""
         return cut(self.read().where(wanted), lines(F.col("file_text")))
 
+    def csv_rows(self, wanted: Column) -> DataFrame:
+        """The same for each CSV record after a file's header, with that header's ``columns``."""
+        return csv_rows_of_files(self.read().where(wanted))
+
+    def _load(self, streaming: bool, **options) -> DataFrame:
+        if streaming:
+            return self.spark.readStream.load(as_stream_path(self.path), **options)
+        return self.spark.read.load(self.path, **options)
+
 
 @dataclass(frozen=True)
 class FileTable(Files):
@@ -33,8 +44,7 @@ class FileTable(Files):
     path: str
 
     def read(self, streaming=False):
-        reader, path = (self.spark.readStream, as_stream_path(self.path)) if streaming else (self.spark.read, self.path)
-        files = reader.schema("file_id bigint, file_name string, file_text string").parquet(path)
+        files = self._load(streaming, format="parquet", schema="file_id bigint, file_name string, file_text string")
         return files.withColumn("file_size", F.octet_length("file_text").cast("bigint"))
 
 
@@ -47,42 +57,32 @@ class FileFolder(Files):
 
     spark: SparkSession
     path: str
+    max_whole_csv_bytes: int = 64 << 20
 
     def read(self, streaming=False):
-        reader, path = (self.spark.readStream, as_stream_path(self.path)) if streaming else (self.spark.read, self.path)
-        files = reader.load(
-            path,
-            format="binaryFile",
-            schema="path string, modificationTime timestamp, length bigint, content binary",
-            recursiveFileLookup=True,
-        )
-        text = utf8_text(F.col("content"))
-        return files.select(*_identity(), F.col("length").alias("file_size"), text.alias("file_text"))
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        files = self._load(streaming, format="binaryFile", schema=schema, recursiveFileLookup=True)
+        return files.select(*_file_columns(), utf8_text(F.col("content")).alias("file_text"))
 
     def lines(self, wanted):
         """Large files are read in blocks by many tasks, and their lines numbered across the blocks."""
         blocks = self.spark.read.text(self.path, recursiveFileLookup=True).select(
-            *_identity(), F.col("_metadata.file_block_start").alias("block"), utf8_text(F.col("value")).alias("piece")
+            *_file_columns(),
+            F.col("_metadata.file_block_start").alias("block"),
+            utf8_text(F.col("value")).alias("piece"),
         )
-        return number_in_blocks(blocks.where(wanted).drop("file_name"), ["file_id"], "block", "position")
-
-
-def cut(files: DataFrame, pieces: Column, *keep: str) -> DataFrame:
-    """One row of ``file_id``, ``position`` from 1 and ``piece`` per element of the array ``pieces``.
-
-    A large file's pieces are shared out over all cores. Those of small files stay where they were read.
-    """
-
-    def pieces_of(chosen: Column) -> DataFrame:
-        rows = files.where(chosen).select("file_id", *keep, F.posexplode(pieces).alias("position", "piece"))
-        return rows.withColumn("position", F.col("position") + 1)
+        return number_in_blocks(blocks.where(wanted).drop("file_name", "file_size"), ["file_id"], "block", "position")
 
-    is_large = F.col("file_size") > LARGE_FILE_BYTES
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return pieces_of(~is_large).union(pieces_of(is_large).repartition(cores))
+    def csv_rows(self, wanted):
+        """Files above ``max_whole_csv_bytes`` are read as lines, so that no task has to hold one."""
+        too_large = F.col("file_size") > self.max_whole_csv_bytes
+        rows = super().csv_rows(wanted & ~too_large)
+        if self.read().where(wanted & too_large).isEmpty():
+            return rows
+        return rows.unionByName(csv_rows_of_lines(self.lines(wanted & too_large)))
 
 
-def _identity() -> list[Column]:
+def _file_columns() -> list[Column]:
     # The name is percent-encoded as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return [F.xxhash64("_metadata.file_path").alias("file_id"), name.alias("file_name")]
+    return [F.xxhash64("_metadata.file_path").alias("file_id"), name.alias("file_name"), F.col("_metadata.file_size")]
