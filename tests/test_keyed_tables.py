@@ -57,6 +57,18 @@ def test_keyed_rows_are_replaced_across_compactions(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_a_few_changes_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2), dict.fromkeys(range(100), -1)
+    table.create(frame(spark, expected.items(), "id int, step int"))
+    snapshot_files = set(table.read().inputFiles())
+    for step, key in enumerate([5, 200, 5, 6]):
+        table.upsert(frame(spark, [(key, step)], "id int, step int"), f"s{step}")
+        expected[key] = step
+    assert_same_rows(table.read(), list(expected.items()))
+    assert snapshot_files < set(table.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
 def test_upsert_creates_a_table_with_a_composite_key(spark, tmp_path):
     everything = ["origin_id", "message", "created_at"]
     writes = [

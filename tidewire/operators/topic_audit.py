@@ -125,6 +125,7 @@ def consumer_lag(records: DataFrame, saved_offsets: DataFrame) -> DataFrame:
         F.count("*").alias("records"),
         F.min("record_time").alias("oldest"),
     )
+    # Repeated per partition and not per record, so this grows only with the report itself.
     consumers = saved_offsets.agg(F.collect_set("consumer")).scalar()
     never_saved = F.col("next_offset").isNull()
     return (

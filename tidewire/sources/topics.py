@@ -77,7 +77,8 @@ class Topic(ABC):
 class KafkaTopic(Topic):
     """A Kafka topic, with at-least-once sends. Spark's Kafka connector must be on the class path.
 
-    ``options`` go to the connector: credentials, ``minPartitions``, ``maxOffsetsPerTrigger`` and so on.
+    ``options`` go to the connector: credentials, ``minPartitions``, ``maxOffsetsPerTrigger`` and so on. The
+    connector wants the offsets that bound a replay for every partition.
     """
 
     spark: SparkSession

@@ -26,7 +26,10 @@ _QUARANTINED = "partition_id bigint, record_offset bigint, payload binary"
 
 
 class Replica:
-    """The stored replica in ``folder``, its quarantine and, if ``with_totals``, its totals per producer."""
+    """The stored replica in ``folder``, its quarantine and, if ``with_totals``, its totals per producer.
+
+    Totals follow only the batches applied with ``with_totals``, so once it is on it has to stay on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, with_totals: bool = False):
         self._entries = KeyedTable(spark, f"{folder}/rows", [KEY], _ENTRY)

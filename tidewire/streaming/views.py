@@ -27,7 +27,8 @@ def create_view(
     """Keep a streaming ``aggregate`` current at ``path``, and readable in SQL as ``name`` through ``present``.
 
     An earlier view of that name is dropped first. There is no watermark, so a record updates its group however
-    late it is. Each batch stores only the groups that it changed.
+    late it is. Each batch stores only the groups that it changed, so ``path`` and the checkpoint belong together:
+    keep both to resume a view, and take new ones to redefine it.
     """
     spark = aggregate.sparkSession
     drop_view(spark, name)

@@ -11,14 +11,18 @@ from tidewire.tables.loads import Load, LoadFolder
 
 _SNAPSHOT = "snapshot."
 _CHANGES = "changes."
+_MERGED = "merged."
 _LOAD_NUMBER = "_load_number"
 
+# The changes, as a share of the snapshot's rows, that are worth rewriting the snapshot for.
+_REWRITE_SHARE = 0.1
+
 
 class KeyedTable:
     """A Parquet snapshot plus the rows changed since, so that a write costs as much as what it changes.
 
-    After ``compact_after`` writes the changes are folded into a new snapshot. Nothing is overwritten, so a
-    reader or a failed writer never disturbs the table. Null is a key like any other.
+    After ``compact_after`` writes the changes are merged, and once they are large, folded into a new snapshot.
+    Nothing is overwritten, so neither a write nor its failure disturbs a reader. Null is a key like any other.
     """
 
     def __init__(
@@ -53,17 +57,20 @@ class KeyedTable:
         if not self._folder.append(rows, f"{_CHANGES}{label}"):
             return False
         if len(self._current_loads()) > self.compact_after:
-            self._folder.append(self.read(), f"{_SNAPSHOT}{label}")
+            self._compact(label)
         return True
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or only its rows whose key is in ``wanted``."""
+        return self._newest_rows(self._current_loads(), wanted)
+
+    def _newest_rows(self, loads: list[Load], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the last load that has it. The first load is the large one, so it isn't ranked."""
 
-        def rows_of(loads: list[Load]) -> DataFrame:
-            rows = self._folder.read(loads, _LOAD_NUMBER)
+        def rows_of(some: list[Load]) -> DataFrame:
+            rows = self._folder.read(some, _LOAD_NUMBER)
             return rows if wanted is None else with_keys_in(rows, wanted, self.keys)
 
-        loads = self._current_loads()
         rows = rows_of(loads[:1])
         if len(loads) > 1:
             changes = rows_of(loads[1:])
@@ -71,11 +78,21 @@ class KeyedTable:
             rows = without_keys_in(rows, changes, self.keys).unionByName(newest)
         return rows.drop(_LOAD_NUMBER)
 
+    def _compact(self, label: str) -> None:
+        first, *later = loads = self._current_loads()
+        changes_are_few = self._folder.read(later).count() < _REWRITE_SHARE * self._folder.read([first]).count()
+        if first.label.startswith(_SNAPSHOT) and changes_are_few:
+            self._folder.append(self._newest_rows(later), f"{_MERGED}{label}")
+        else:
+            self._folder.append(self._newest_rows(loads), f"{_SNAPSHOT}{label}")
+
     def _current_loads(self) -> list[Load]:
-        """The last snapshot and the loads after it."""
+        """The last snapshot, the last merged changes after it, and the changes after those."""
         loads = []
         for load in self._folder.newest_first():
             loads.append(load)
-            if load.label.startswith(_SNAPSHOT):
+            if load.label.startswith(_MERGED):
+                loads.append(next(self._folder.newest_first(f"{_SNAPSHOT}*")))
+            if not load.label.startswith(_CHANGES):
                 break
         return loads[::-1]
