@@ -2,6 +2,7 @@
 
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
 from io import StringIO
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -10,12 +11,20 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support.compare import assert_same_rows
 from tests.support.plans import PLANS
 from tidewire.operators.changes import usable_changes
 from tidewire.operators.decode import labelled_events, new_messages, valid_messages
 from tidewire.operators.sentiment import sentiment_results
 from tidewire.plans.dataset import Dataset
-from tidewire.workspace import SHARED_FOLDER_SETTING, broadcast_if_small, materialize, shared_folder, temporary_tables
+from tidewire.workspace import (
+    SHARED_FOLDER_SETTING,
+    broadcast_if_small,
+    materialize,
+    shared_folder,
+    tasks_for_small_table,
+    temporary_tables,
+)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -67,6 +76,17 @@ def test_a_broadcast_depends_on_the_counted_size(spark, as_if_large, rows, join)
     assert join in plan_of(spark.range(100).join(broadcast_if_small(spark.range(rows)), "id"))
 
 
+@pytest.mark.parametrize(("size", "shared_out"), [(1000, False), (1 << 20, True), (1 << 30, False)])
+def test_only_tables_of_a_few_megabytes_are_shuffled_to_use_more_cores(spark, tmp_path, size, shared_out):
+    with (tmp_path / "sparse").open("wb") as file:
+        file.truncate(size)
+    assert (tasks_for_small_table(spark, str(tmp_path)) is not None) == shared_out
+
+
+def test_a_topic_that_is_shared_out_keeps_its_records(data):
+    assert_same_rows(replace(data.messages, tasks=3).read(), data.messages.read())
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -11,7 +11,7 @@ from tidewire.operators.lake import Lake
 from tidewire.sources.files import FileTable
 from tidewire.sources.schemas import SAVED_OFFSET, STORED_MESSAGE
 from tidewire.sources.topics import FolderTopic
-from tidewire.workspace import new_folder
+from tidewire.workspace import new_folder, tasks_for_small_table
 
 MESSAGE_TOPIC = "message"
 SENTIMENT_TOPIC = "sentiment_analysis"
@@ -40,8 +40,11 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """With ``parses_text``, topics and ``texts`` that are too small to keep all cores busy are shared out."""
+
     spark: SparkSession
     folder: str
+    parses_text: bool = True
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -49,21 +52,26 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def texts(self, name: str) -> DataFrame:
+        """A table whose text is about to be split or searched."""
+        tasks = self._tasks(name)
+        return self.table(name).repartition(tasks) if tasks else self.table(name)
+
     @property
     def messages(self) -> FolderTopic:
-        return FolderTopic(self.spark, MESSAGE_TOPIC, self.path("message_topic"))
+        return self._topic(MESSAGE_TOPIC, "message_topic")
 
     @property
     def emotions(self) -> FolderTopic:
-        return FolderTopic(self.spark, EMOTION_TOPIC, self.path("emotion_topic"))
+        return self._topic(EMOTION_TOPIC, "emotion_topic")
 
     @property
     def changes(self) -> FolderTopic:
-        return FolderTopic(self.spark, CHANGE_TOPIC, self.path("change_topic"))
+        return self._topic(CHANGE_TOPIC, "change_topic")
 
     @property
     def lines(self) -> FolderTopic:
-        return FolderTopic(self.spark, LINE_TOPIC, self.path("line_topic"))
+        return self._topic(LINE_TOPIC, "line_topic")
 
     @property
     def files(self) -> FileTable:
@@ -75,6 +83,12 @@ class Dataset:
     def emotion_model(self) -> TokenWeightModel:
         return TokenWeightModel(self.table("emotion_weights"))
 
+    def _topic(self, topic: str, name: str) -> FolderTopic:
+        return FolderTopic(self.spark, topic, self.path(name), tasks=self._tasks(name))
+
+    def _tasks(self, name: str) -> int | None:
+        return tasks_for_small_table(self.spark, self.path(name)) if self.parses_text else None
+
 
 def new_topic(spark: SparkSession, name: str) -> FolderTopic:
     """An empty topic in the shared folder."""

@@ -16,7 +16,7 @@ from tidewire.plans.dataset import LINE_TOPIC, MESSAGE_TOPIC, PLAN_CLOCK, Datase
 from tidewire.sources.schemas import MESSAGE, NUMBERED_LINE
 from tidewire.streaming.file_arrivals import start_file_loading
 from tidewire.streaming.runtime import catch_up
-from tidewire.workspace import new_folder, spread
+from tidewire.workspace import new_folder
 
 
 def ingest_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def publish_text_messages(spark: SparkSession, data_dir: str, clock: datetime =
     This feeds existing text to the streaming jobs. Each event gets its own id and all share one producer.
     """
     topic = new_topic(spark, MESSAGE_TOPIC)
-    documents = Dataset(spark, data_dir).table("documents").select("doc_id", "text")
-    publish_texts(topic, spread(documents), text="text", key="doc_id", clock=clock)
+    documents = Dataset(spark, data_dir).texts("documents")
+    publish_texts(topic, documents, text="text", key="doc_id", clock=clock)
     return decode_json(topic.read(), MESSAGE, keep=[header_value("doc_id", "bigint")])
 
 
@@ -95,8 +95,8 @@ def sentence_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For analyses that need more than splitting on white space. Case is kept and no character but white space is lost.
     """
-    documents = Dataset(spark, data_dir).table("documents").select("doc_id", "text")
-    return sentence_tokens(spread(documents), keep=["doc_id"])
+    documents = Dataset(spark, data_dir).texts("documents")
+    return sentence_tokens(documents, keep=["doc_id"])
 
 
 def _published(spark: SparkSession, data_dir: str, message_format: str, wanted: Column | None = None) -> DataFrame:

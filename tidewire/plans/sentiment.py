@@ -59,7 +59,7 @@ def sentiment_by_origin_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Net sentiment runs from -1 to 1, so that producers of any size can be compared.
     """
-    return sentiment.daily_mix(Dataset(spark, data_dir).table("lake_messages"))
+    return sentiment.daily_mix(Dataset(spark, data_dir).texts("lake_messages"))
 
 
 def sentiment_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def sentiment_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shows what the whole-token rule and the rule that negative wins cost, before anyone edits the lists.
     """
-    return sentiment.keyword_report(Dataset(spark, data_dir).table("lake_messages"))
+    return sentiment.keyword_report(Dataset(spark, data_dir).texts("lake_messages"))
 
 
 def sentiment_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def message_subject_model(spark: SparkSession, data_dir: str, subjects: int = 8)
 
     The subjects are found without labels and named by their commonest words. Subject 0 means that none fits.
     """
-    stored = Dataset(spark, data_dir).table("lake_messages")
+    stored = Dataset(spark, data_dir).texts("lake_messages")
     messages = stored.select("commit_id", "event_id", "message").dropna(subset=["message"])
     return sentiment.with_sentiment(discover_subjects(messages, subjects).assign(messages))
 

@@ -22,7 +22,7 @@ def topic_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For looking at what was really sent. Aborted records are included, and no position is saved.
     """
-    return topic_audit.readable_records(Dataset(spark, data_dir).messages.read())
+    return topic_audit.readable_records(Dataset(spark, data_dir, parses_text=False).messages.read())
 
 
 def topic_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def topic_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A quick check that a result topic started well and is still being fed. Each side counts from its own end.
     """
-    return topic_audit.head_and_tail(Dataset(spark, data_dir).emotions.read())
+    return topic_audit.head_and_tail(Dataset(spark, data_dir, parses_text=False).emotions.read())
 
 
 def topic_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def topic_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Depth is the span of offsets, which is what a broker can tell cheaply. It exceeds the records where there are gaps.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, parses_text=False)
     topics = (data.messages, data.emotions, data.changes, data.lines)
     return topic_audit.topic_depths(reduce(DataFrame.union, (topic.read() for topic in topics)))
 
@@ -48,7 +48,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     When a reader reports lost data, this says where and roughly when. One row per unbroken run of missing offsets.
     """
-    return topic_audit.offset_gaps(Dataset(spark, data_dir).messages.read())
+    return topic_audit.offset_gaps(Dataset(spark, data_dir, parses_text=False).messages.read())
 
 
 def topic_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def topic_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shows how much delay a stateful job on record time would have to allow in order to lose nothing.
     """
-    return topic_audit.watermark_audit(Dataset(spark, data_dir).messages.read())
+    return topic_audit.watermark_audit(Dataset(spark, data_dir, parses_text=False).messages.read())
 
 
 def distinct_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A reader that never saved a position has everything unread. Offsets that expired before it came are lost.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, parses_text=False)
     return topic_audit.consumer_lag(data.messages.read(), data.table("saved_offsets"))
 
 
@@ -89,7 +89,7 @@ def topic_resume_from_offsets(spark: SparkSession, data_dir: str, consumer: str
 
     The new positions go to a working copy of the log, after the records were delivered.
     """
-    data, folder = Dataset(spark, data_dir), new_folder(spark, "consumer")
+    data, folder = Dataset(spark, data_dir, parses_text=False), new_folder(spark, "consumer")
     offsets = SavedOffsets(spark, f"{folder}/offsets", earlier=data.table("saved_offsets"))
     job = start_consumer(data.messages, consumer, offsets, f"{folder}/delivered", catch_up(folder))
     return with_payload_text(job.run().read()).select(*COORDINATES, "record_time", "payload_text")
@@ -120,7 +120,7 @@ def topic_archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An archive outlives the topic's retention and can be decoded again under a later schema, so it keeps every byte.
     """
-    topic, jobs = Dataset(spark, data_dir).messages, {}
+    topic, jobs = Dataset(spark, data_dir, parses_text=False).messages, {}
     for stored_as in ("json", "avro"):
         folder = new_folder(spark, f"{stored_as}-archive")
         jobs[stored_as] = start_archive(topic, f"{folder}/files", stored_as, catch_up(folder))

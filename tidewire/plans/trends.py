@@ -14,7 +14,7 @@ def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One table for every zoom level of a dashboard. Producers are counted exactly at each grain.
     """
-    return volume.rollup(_stored_messages(spark, data_dir))
+    return volume.rollup(Dataset(spark, data_dir).table("lake_messages"))
 
 
 def volume_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def volume_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A high z-score is a rush. Empty minutes count as zero in the baseline.
     """
-    return volume.spike_scores(_stored_messages(spark, data_dir))
+    return volume.spike_scores(Dataset(spark, data_dir).table("lake_messages"))
 
 
 def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exact distinct counts can't be added up. These summaries can, so longer periods need no second scan.
     """
-    hourly = volume.hourly_activity(_stored_messages(spark, data_dir))
+    hourly = volume.hourly_activity(Dataset(spark, data_dir).table("lake_messages"))
     return volume.distinct_activity(store_latest(hourly, new_folder(spark, "hourly-activity")))
 
 
@@ -47,7 +47,7 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Finds the words that matter, and candidates for a stop list, without counting the long tail.
     """
-    return terms.frequent_tokens(_stored_messages(spark, data_dir))
+    return terms.frequent_tokens(Dataset(spark, data_dir).texts("lake_messages"))
 
 
 def trending_terms_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,4 @@ def trending_terms_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Growth is damped, so that a token's first few uses don't top the list.
     """
-    return terms.trending_terms(_stored_messages(spark, data_dir))
-
-
-def _stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).table("lake_messages")
+    return terms.trending_terms(Dataset(spark, data_dir).texts("lake_messages"))

@@ -134,13 +134,15 @@ class FolderTopic(Topic):
     """A topic held as Parquet: one file, or a folder that gains files.
 
     A finished send is never repeated, though one that broke off while its files appeared can be. An ``aborted``
-    column, where the files have one, marks the records of aborted transactions.
+    column, where the files have one, marks the records of aborted transactions. With ``tasks``, the records are
+    shared out to that many after they are read.
     """
 
     spark: SparkSession
     name: str
     path: str
     files_per_batch: int | None = None
+    tasks: int | None = None
 
     def read(self, start=None, end=None, committed_only=False):
         if not path_exists(self.spark, self.path):
@@ -169,7 +171,8 @@ class FolderTopic(Topic):
         records = reader.schema(f"{RECORD}, aborted boolean").option("recursiveFileLookup", True).parquet(path)
         if committed_only:
             records = records.where(~F.col("aborted").eqNullSafe(True))
-        return records.drop("aborted")
+        records = records.drop("aborted")
+        return records.repartition(self.tasks) if self.tasks else records
 
     def _send(self, records, label):
         folder = LoadFolder(self.spark, self.path)

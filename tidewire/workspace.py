@@ -97,12 +97,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out ``rows`` ahead of costly work if they come from fewer files than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores)
-    return rows
+def tasks_for_small_table(spark: SparkSession, path: str) -> int | None:
+    """How many tasks to share a table out to before costly work on each row, or ``None`` to leave it as read.
+
+    Spark gives every task at least 4 MB, so a table of a few megabytes leaves most cores idle. Larger tables
+    are split well enough by the scan, and smaller ones aren't worth a shuffle.
+    """
+    located, file_system = hadoop_path(spark, path)
+    megabytes = file_system.getContentSummary(located).getLength() / 2**20
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores, int(4 * megabytes)) if 1 <= megabytes < 2 * cores else None
 
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
