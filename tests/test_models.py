@@ -25,7 +25,7 @@ from tidewire.plans.dataset import Dataset
 SPACES = [chr(code) for code in range(0x3100) if chr(code).isspace()] + ["​", "᠎", "﻿"]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.parametrize("broadcast_limit", [0, 5, 1000])
 @pytest.mark.parametrize("context", [512, None])
 def test_logits_sum_token_weights(spark, configure, odd_tables, broadcast_limit, context):
     configure({"spark.tidewire.maxBroadcastRows": broadcast_limit, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def make_headers(*columns: str) -> Column:
-    """One header per column, named after it and holding its value as text."""
+    """A ``headers`` column with one header per column, named after it and holding its value as text."""
     return F.array(
         *(
             F.struct(
@@ -13,7 +13,7 @@ def make_headers(*columns: str) -> Column:
             )
             for name in columns
         )
-    )
+    ).alias("headers")
 
 
 def header_value(name: str, data_type: str = "string") -> Column:

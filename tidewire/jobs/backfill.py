@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.functions.headers import header_value, make_headers
 from tidewire.operators.changes import KEY, READ, as_change_records, decode_changes
 from tidewire.operators.sequences import number_rows
 from tidewire.sources.topics import Topic
@@ -19,47 +20,48 @@ def backfill(
 ) -> int:
     """Publish the rows after the saved cursor as ``read`` events, and return how many were sent.
 
-    Cursor order is ``updated_at``, nulls last, then the key. An event's ``seq`` is its row's number in that
-    order. The cursor is saved after every step of ``rows_per_step`` rows, so a stopped run goes on from there;
-    ``max_steps`` stops one on purpose.
+    Cursor order is ``updated_at``, nulls last, then the key. A header gives each row's number in that order,
+    and ``seq`` is 0 so that any real change to the row wins. The cursor is saved after every step of
+    ``rows_per_step`` rows, so a stopped run goes on from there; ``max_steps`` stops one on purpose.
     """
     cursors = LoadFolder(table.sparkSession, cursor_path)
     rows = table.select(F.struct("*").alias("after"), _cursor().alias("cursor"))
     done = 0
-    if cursors.loads():
+    if cursors.has():
         saved = cursors.read_latest()
-        done = saved.first().seq
+        done = saved.first().row_no
         rows = rows.where(F.col("cursor") > saved.select("cursor").scalar())
 
-    numbered = number_rows(rows, [F.col(f"cursor.{name}") for name in rows.schema["cursor"].dataType.names], "seq")
-    numbered = numbered.withColumn("seq", F.col("seq") + done)
+    numbered = number_rows(rows, [F.col(f"cursor.{name}") for name in rows.schema["cursor"].dataType.names], "row_no")
+    numbered = numbered.withColumn("row_no", F.col("row_no") + done)
     end = done + numbered.count()
     starts = range(done, end, rows_per_step)[:max_steps]
     if len(starts) > 1:
-        # Stored in order of seq, so that each step reads only its own row groups.
+        # Stored in order of row_no, so that each step reads only its own row groups.
         numbered = materialize(numbered)
 
     sent = 0
     for start in starts:
         last = min(start + rows_per_step, end)
         label = f"backfill-{start + 1}-{last}"
-        events = numbered.where(F.col("seq").between(start + 1, last)).withColumns(
+        events = numbered.where(F.col("row_no").between(start + 1, last)).withColumns(
             {
                 "action": F.lit(READ),
+                "seq": F.lit(0),
                 "committed_at": F.col("after.updated_at"),
                 "before": F.lit(None).cast(table.schema),
             }
         )
-        sent += topic.publish(as_change_records(events, [KEY]), label)
-        cursors.append(numbered.where(F.col("seq") == last).select("seq", "cursor"), label)
+        sent += topic.publish(as_change_records(events, [KEY], keep=[make_headers("row_no")]), label)
+        cursors.append(numbered.where(F.col("row_no") == last).select("row_no", "cursor"), label)
     return sent
 
 
 def backfilled_rows(records: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """The rows that a backfill published, with their ``row_no`` and ``batch_no``."""
-    batch = F.call_function("div", F.col("seq") - 1, F.lit(batch_rows)) + 1
-    events = decode_changes(records).where(F.col("action") == READ)
-    return events.select(F.col("seq").alias("row_no"), batch.alias("batch_no"), "action", "after.*")
+    batch = F.call_function("div", F.col("row_no") - 1, F.lit(batch_rows)) + 1
+    events = decode_changes(records, keep=[header_value("row_no", "bigint")]).where(F.col("action") == READ)
+    return events.select("row_no", batch.alias("batch_no"), "action", "after.*")
 
 
 def _cursor() -> Column:

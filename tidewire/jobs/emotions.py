@@ -14,7 +14,7 @@ from tidewire.models.naive_bayes import learn_weights
 from tidewire.models.token_weights import TokenWeightModel
 from tidewire.operators.decode import answered_events, as_json_records, decode_exact, new_messages
 from tidewire.operators.emotions import classification_report
-from tidewire.operators.file_messages import format_by_name
+from tidewire.operators.file_messages import format_by_name, summarize_files
 from tidewire.sources.files import Files
 from tidewire.sources.schemas import EMOTION_RESULT, only
 from tidewire.sources.topics import Topic
@@ -36,7 +36,9 @@ def label_files(files: Files, model: EmotionModel, path: str) -> DataFrame:
     """Append the labelled lines of the text files that the table at ``path`` lacks. Return the table."""
     table = LoadFolder(files.spark, path, "file_id bigint, line int, message string, emotion string")
     loaded = table.read().select("file_id").distinct()
-    lines = files.lines(format_by_name() == "text").join(loaded, "file_id", "left_anti")
+    is_text = format_by_name() == "text"
+    lines = files.lines(is_text, summarize_files(files.read().where(is_text)).tasks)
+    lines = lines.join(loaded, "file_id", "left_anti")
     messages = lines.select(
         "file_id", F.col("position").cast("int").alias("line"), strip(F.col("piece")).alias("message")
     )

@@ -39,22 +39,26 @@ def load_files(topic: Topic, files: Files, message_format: str = "text", wanted:
     wanted = F.lit(True) if wanted is None else wanted
     chosen = files.read().where(wanted)
     is_array = F.lit(message_format == "json") & (file_messages.format_by_name() == "json")
+    summary = file_messages.summarize_files(chosen)
     match message_format:
         case "text":
-            messages = file_messages.text_messages(files.lines(wanted))
+            messages = file_messages.text_messages(files.lines(wanted, summary.tasks))
         case "avro":
-            messages = file_messages.numbered_avro_messages(files.lines(wanted))
+            messages = file_messages.numbered_avro_messages(files.lines(wanted, summary.tasks))
         case "csv":
-            messages = file_messages.csv_messages(files.csv_rows(wanted))
+            messages = file_messages.csv_messages(files.csv_rows(wanted, summary.tasks))
         case "json":
-            elements = file_messages.json_array_messages(chosen.where(is_array))
-            messages = elements.union(file_messages.numbered_json_messages(files.lines(wanted & ~is_array)))
+            # A constant false condition spares the scan for a kind of file that isn't there.
+            arrays = chosen.where(is_array & F.lit("json" in summary.formats))
+            lines = files.lines(wanted & ~is_array & F.lit(summary.formats != {"json"}), summary.tasks)
+            elements = file_messages.json_array_messages(arrays, summary.tasks)
+            messages = elements.union(file_messages.numbered_json_messages(lines))
         case _:
             raise ValueError(f"Unknown format {message_format!r}; expected one of {', '.join(MESSAGE_FORMATS)}")
 
     report = LoadReport(
         messages=publish_file_messages(topic, messages),
-        file_bytes=chosen.agg(F.zeroifnull(F.sum("file_size"))).first()[0],
+        file_bytes=summary.total_bytes,
         rejected=file_messages.file_report(chosen.where(is_array)).where("rejected").select("file_id", "file_name"),
         avro_schema=avro_schema(topic.name, NUMBERED_LINE) if message_format == "avro" else None,
     )
@@ -64,4 +68,4 @@ def load_files(topic: Topic, files: Files, message_format: str = "text", wanted:
 
 def publish_file_messages(topic: Topic, messages: DataFrame, label: str | None = None) -> int:
     """Publish payloads with headers that name their file and their position in it."""
-    return topic.publish(messages.withColumn("headers", make_headers("file_id", "position")), label)
+    return topic.publish(messages.select("payload", make_headers("file_id", "position")), label)

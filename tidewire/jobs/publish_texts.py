@@ -27,5 +27,5 @@ def publish_texts(
         F.md5(F.concat_ws(":", F.lit(origin_id), F.col(key).cast("string"))).alias("event_id"),
         F.lit(origin_id).alias("origin_id"),
     )
-    topic.publish(rows.select(payload.alias("payload"), make_headers(key).alias("headers")))
+    topic.publish(rows.select(payload.alias("payload"), make_headers(key)))
     return origin_id

@@ -1,12 +1,14 @@
 """Suggesting sentiment keywords by spreading the known ones' polarity through the texts that words share."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
 from tidewire.functions.text import tokens
+from tidewire.operators.keys import common_keys, join_large_lookup
 from tidewire.workspace import checkpoint, materialize, max_broadcast_rows, temporary_tables
 
 _SEEDS = {"positive": POSITIVE_WORDS, "negative": NEGATIVE_WORDS}
@@ -52,20 +54,7 @@ def spread_polarity(messages: DataFrame, passes: int = 5) -> DataFrame:
 
 
 def _lookup_join(vocabulary: DataFrame) -> Callable[[DataFrame, DataFrame, str], DataFrame]:
-    """How to join links to a table with one row per token, given the size of the vocabulary.
-
-    A small one is broadcast. Of a large one only the common tokens are, which can't be more than the broadcast
-    limit; that leaves just the evenly spread rare ones to be shuffled.
-    """
-    limit = max_broadcast_rows(vocabulary.sparkSession)
-    size, link_count = vocabulary.agg(F.count("*"), F.sum("texts")).first()
-
-    def join(links: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        if size <= limit:
-            return links.join(F.broadcast(table), key)
-        is_common = F.col("texts") * limit >= link_count
-        common = F.broadcast(table.where(is_common))
-        rare = links.join(common, key, "left_anti").join(table.where(~is_common).hint("merge"), key)
-        return links.join(common, key).unionByName(rare)
-
-    return join
+    """How to join links to a table with one row per token, given the size of the vocabulary."""
+    if vocabulary.count() <= max_broadcast_rows(vocabulary.sparkSession):
+        return lambda links, table, key: links.join(F.broadcast(table), key)
+    return partial(join_large_lookup, common=checkpoint(common_keys(vocabulary, "texts")))

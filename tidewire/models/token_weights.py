@@ -13,10 +13,13 @@ from pyspark.sql.types import IntegralType
 from tidewire.functions.emotions import EMOTIONS, confidence, top_emotion
 from tidewire.functions.text import tokens
 from tidewire.models.emotion_model import CONTEXT_TOKENS, EmotionModel
-from tidewire.workspace import materialize, max_broadcast_rows
+from tidewire.operators.keys import common_keys, join_large_lookup
+from tidewire.workspace import checkpoint, materialize, max_broadcast_rows
 
 BIAS_TOKEN = ""
 
+_SAMPLE_SHARE = 0.01
+
 
 class TokenWeightModel(EmotionModel):
     """Sums the weights of a message's tokens, plus those of ``BIAS_TOKEN`` once.
@@ -56,18 +59,17 @@ class TokenWeightModel(EmotionModel):
         )
 
     def _joined_logits(self, messages: DataFrame) -> DataFrame:
-        """Score by a shuffle join, in which adaptive execution splits the partitions of common tokens."""
+        """Score by a join. A sample tells which tokens are common; it affects the balance and not the result."""
         numbered = materialize(messages.withColumn("_row", F.monotonically_increasing_id()))
         read = F.coalesce(tokens(F.col("message")), F.array())
         if self._context is not None:
             read = F.slice(read, 1, self._context)
-        logits = (
-            numbered.select("_row", F.explode(F.array_append(read, BIAS_TOKEN)).alias("token"))
-            .join(self._weights.hint("merge"), "token", "left")
-            .groupBy("_row")
-            .agg(F.array(*(F.zeroifnull(F.sum(emotion)) for emotion in EMOTIONS)).alias("logits"))
-        )
-        return numbered.join(logits, "_row").drop("_row")
+        links = numbered.select("_row", F.explode(F.array_append(read, BIAS_TOKEN)).alias("token"))
+        counts = checkpoint(links.sample(_SAMPLE_SHARE, seed=0).groupBy("token").count())
+        weighted = join_large_lookup(links, self._weights, "token", checkpoint(common_keys(counts, "count")))
+        sums = weighted.groupBy("_row").agg(F.array(*map(F.sum, EMOTIONS)).alias("logits"))
+        zeros = F.array_repeat(F.lit(0), len(EMOTIONS))
+        return numbered.join(sums, "_row", "left").withColumn("logits", F.coalesce("logits", zeros)).drop("_row")
 
 
 def _scorer(shared: Broadcast, context: int | None, number: str) -> Callable[[Column], Column]:

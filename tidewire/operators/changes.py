@@ -27,11 +27,11 @@ ENVELOPE = ("action", "seq", "committed_at", "before", "after")
 _ACTION_ONLY = StructType().add("action", StringType())
 
 
-def as_change_records(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def as_change_records(changes: DataFrame, keys: Sequence[str], keep: Kept = ()) -> DataFrame:
     """Each change as a JSON record. The row's key is the record's, which keeps a row's changes together."""
     row = F.coalesce("after", "before")
     key = F.concat_ws(":", *(row[name].cast("string") for name in keys))
-    return changes.select(key.alias("record_key"), encode_json(*ENVELOPE).alias("payload"))
+    return changes.select(key.alias("record_key"), encode_json(*ENVELOPE).alias("payload"), *keep)
 
 
 def decode_changes(records: DataFrame, row: StructType = STORED_MESSAGE, keep: Kept = COORDINATES) -> DataFrame:

@@ -1,5 +1,7 @@
 """From files to message payloads. Messages have ``file_id``, ``position`` and ``payload``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,27 @@ from tidewire.functions.text import lines, strip
 from tidewire.operators.file_pieces import csv_rows_of_files, cut
 from tidewire.sources.schemas import NUMBERED_LINE
 
+# One task gets through a file of this size sooner than a shuffle could help.
+_QUICK_FILE_BYTES = 512 << 10
+
+
+@dataclass(frozen=True)
+class FileSummary:
+    """``tasks`` is set if one file is so large a part of the whole that its pieces should be shared out."""
+
+    total_bytes: int
+    formats: frozenset[str]
+    tasks: int | None
+
+
+def summarize_files(files: DataFrame) -> FileSummary:
+    total, largest, formats = files.agg(
+        F.zeroifnull(F.sum("file_size")), F.zeroifnull(F.max("file_size")), F.collect_set(format_by_name())
+    ).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    lopsided = largest > max(_QUICK_FILE_BYTES, total / (4 * cores))
+    return FileSummary(total, frozenset(formats), cores if lopsided else None)
+
 
 def format_by_name() -> Column:
     """A file's format by the ending of ``file_name``: csv, json or else text."""
@@ -37,17 +60,17 @@ def csv_messages(rows: DataFrame) -> DataFrame:
     return _messages(rows, F.to_json(csv_object(F.col("columns"), F.col("piece"))))
 
 
-def json_array_messages(files: DataFrame) -> DataFrame:
+def json_array_messages(files: DataFrame, tasks: int | None) -> DataFrame:
     """Each element of a file that is one JSON array. Any other file gives nothing."""
-    return _messages(cut(files, json_elements(F.col("file_text"))), F.col("piece"))
+    return _messages(cut(files, json_elements(F.col("file_text")), tasks), F.col("piece"))
 
 
 def mixed_messages(files: DataFrame) -> DataFrame:
     """Each file's messages in the format that its name suggests."""
-    kind = format_by_name()
-    text = text_messages(cut(files.where(kind == "text"), lines(F.col("file_text"))))
-    csv = csv_messages(csv_rows_of_files(files.where(kind == "csv")))
-    return text.union(csv).union(json_array_messages(files.where(kind == "json")))
+    kind, tasks = format_by_name(), summarize_files(files).tasks
+    text = text_messages(cut(files.where(kind == "text"), lines(F.col("file_text")), tasks))
+    csv = csv_messages(csv_rows_of_files(files.where(kind == "csv"), tasks))
+    return text.union(csv).union(json_array_messages(files.where(kind == "json"), tasks))
 
 
 def file_report(files: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cutting files into pieces. Every function gives ``file_id``, ``position`` from 1 and ``piece``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,29 +10,19 @@ from tidewire.functions.csv_text import csv_columns, csv_records, ends_inside_qu
 from tidewire.operators.sequences import KeyOrder, total
 from tidewire.workspace import broadcast_if_small, materialize
 
-_LARGE_FILE_BYTES = 512 << 10
-
-
-def cut(files: DataFrame, pieces: Column, *keep: str) -> DataFrame:
-    """One row per element of the array ``pieces``.
-
-    A large file's pieces are shared out over all cores. Those of small files stay where they were read.
-    """
-
-    def pieces_of(chosen: Column) -> DataFrame:
-        rows = files.where(chosen).select("file_id", *keep, F.posexplode(pieces).alias("position", "piece"))
-        return rows.withColumn("position", F.col("position") + 1)
 
-    is_large = F.col("file_size") > _LARGE_FILE_BYTES
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return pieces_of(~is_large).union(pieces_of(is_large).repartition(cores))
+def cut(files: DataFrame, pieces: Column, tasks: int | None, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of the array ``pieces``, shared out to ``tasks`` or left where its file was read."""
+    rows = files.select("file_id", *keep, F.posexplode(pieces).alias("position", "piece"))
+    rows = rows.withColumn("position", F.col("position") + 1)
+    return rows.repartition(tasks) if tasks else rows
 
 
-def csv_rows_of_files(files: DataFrame) -> DataFrame:
+def csv_rows_of_files(files: DataFrame, tasks: int | None) -> DataFrame:
     """The CSV records that follow the header of each ``file_text``, with that header's ``columns``."""
     records = as_columns(F.struct(csv_records(F.col("file_text")).alias("records")))
-    headed = files.select("file_id", "file_size", records).withColumn("columns", csv_columns(F.get("records", 0)))
-    return cut(headed, F.slice("records", 2, F.size("records")), "columns")
+    headed = files.select("file_id", records).withColumn("columns", csv_columns(F.get("records", 0)))
+    return cut(headed, F.slice("records", 2, F.size("records")), tasks, keep=["columns"])
 
 
 def csv_rows_of_lines(file_lines: DataFrame) -> DataFrame:

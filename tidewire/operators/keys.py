@@ -46,6 +46,21 @@ def distinct_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.distinct().join(wanted.distinct(), key)
 
 
+def common_keys(counts: DataFrame, count: str) -> DataFrame:
+    """The rows with so large a share of all ``count`` that there can't be more of them than may be broadcast."""
+    return counts.where(F.col(count) * max_broadcast_rows(counts.sparkSession) >= counts.agg(F.sum(count)).scalar())
+
+
+def join_large_lookup(rows: DataFrame, table: DataFrame, key: str, common: DataFrame) -> DataFrame:
+    """Join skewed ``rows`` to a ``table`` with one row per key that is too large to broadcast.
+
+    Its rows for the ``common_keys`` are broadcast, which leaves only the evenly spread rare keys to be shuffled.
+    """
+    common = F.broadcast(common.select(key))
+    frequent = rows.join(F.broadcast(table.join(common, key, "left_semi")), key)
+    return frequent.unionByName(rows.join(common, key, "left_anti").join(table.hint("merge"), key))
+
+
 def share_within(counts: str, *keys: str) -> Column:
     """A row's part of its key's total, for tables that are already aggregated to a few rows per key."""
     return F.col(counts) / F.sum(counts).over(Window.partitionBy(*keys))

@@ -13,7 +13,11 @@ from tidewire.sources.topics import as_stream_path
 
 
 class Files(ABC):
-    """``wanted`` is always a condition on ``file_name`` and ``file_size``."""
+    """A set of files.
+
+    ``wanted`` is a condition on ``file_name`` and ``file_size``. With ``tasks``, the pieces of files that were read
+    whole are shared out to that many.
+    """
 
     spark: SparkSession
     path: str
@@ -22,13 +26,13 @@ class Files(ABC):
     def read(self, streaming: bool = False) -> DataFrame:
         """One row per file: ``file_id``, ``file_name``, ``file_size`` in bytes and ``file_text``."""
 
-    def lines(self, wanted: Column) -> DataFrame:
+    def lines(self, wanted: Column, tasks: int | None = None) -> DataFrame:
         """Each line of the ``wanted`` files, as ``file_id``, ``position`` from 1 and ``piece``."""
-        return cut(self.read().where(wanted), lines(F.col("file_text")))
+        return cut(self.read().where(wanted), lines(F.col("file_text")), tasks)
 
-    def csv_rows(self, wanted: Column) -> DataFrame:
+    def csv_rows(self, wanted: Column, tasks: int | None = None) -> DataFrame:
         """The same for each CSV record after a file's header, with that header's ``columns``."""
-        return csv_rows_of_files(self.read().where(wanted))
+        return csv_rows_of_files(self.read().where(wanted), tasks)
 
     def _load(self, streaming: bool, **options) -> DataFrame:
         if streaming:
@@ -64,7 +68,7 @@ class FileFolder(Files):
         files = self._load(streaming, format="binaryFile", schema=schema, recursiveFileLookup=True)
         return files.select(*_file_columns(), utf8_text(F.col("content")).alias("file_text"))
 
-    def lines(self, wanted):
+    def lines(self, wanted, tasks=None):
         """Large files are read in blocks by many tasks, and their lines numbered across the blocks."""
         blocks = self.spark.read.text(self.path, recursiveFileLookup=True).select(
             *_file_columns(),
@@ -73,10 +77,10 @@ class FileFolder(Files):
         )
         return number_in_blocks(blocks.where(wanted).drop("file_name", "file_size"), ["file_id"], "block", "position")
 
-    def csv_rows(self, wanted):
+    def csv_rows(self, wanted, tasks=None):
         """Files above ``max_whole_csv_bytes`` are read as lines, so that no task has to hold one."""
         too_large = F.col("file_size") > self.max_whole_csv_bytes
-        rows = super().csv_rows(wanted & ~too_large)
+        rows = super().csv_rows(wanted & ~too_large, tasks)
         if self.read().where(wanted & too_large).isEmpty():
             return rows
         return rows.unionByName(csv_rows_of_lines(self.lines(wanted & too_large)))

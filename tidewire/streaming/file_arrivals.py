@@ -16,7 +16,11 @@ def start_file_loading(files: Files, topic: Topic, report_path: str, settings: S
     reports = LoadFolder(files.spark, report_path, file_report(arrivals).schema)
 
     def load(batch: DataFrame, label: str) -> None:
-        publish_file_messages(topic, mixed_messages(batch), label)
-        reports.append(file_report(batch), label)
+        batch.persist()
+        try:
+            publish_file_messages(topic, mixed_messages(batch), label)
+            reports.append(file_report(batch), label)
+        finally:
+            batch.unpersist()
 
     return RunningJob(settings.batch_writer(arrivals, load).start(), reports.read)
