@@ -79,7 +79,8 @@ def test_delay_quantiles(spark, tables):
 
 def test_quantiles_beyond_the_size_of_the_sketch(spark):
     created_at = NOON_MS - F.col("id") * F.col("id")
-    messages = spark.range(500_000).select(F.lit(NOON).alias("record_time"), created_at.alias("created_at"))
+    numbers = spark.range(500_000, numPartitions=260)
+    messages = numbers.select(F.lit(NOON).alias("record_time"), created_at.alias("created_at"))
     ((_, _, *estimates),) = rows_of(volume.delay_quantiles(messages))
     assert_quantiles(estimates, np.arange(500_000) ** 2)
 

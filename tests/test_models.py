@@ -2,10 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.processors import TemplateProcessing
 
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -14,7 +20,7 @@ from tests.support.plans import SQL
 from tests.support.records import NOON, frame
 from tidewire.functions.emotions import EMOTIONS
 from tidewire.jobs import emotions as jobs
-from tidewire.models.neural import NeuralModel
+from tidewire.models.neural import Network, NeuralModel
 from tidewire.models.onnx_export import export_weights
 from tidewire.models.subjects import NO_SUBJECT, discover_subjects
 from tidewire.models.token_weights import TokenWeightModel
@@ -52,6 +58,23 @@ def test_an_exported_network_labels_the_stream_like_its_table(spark, odd_tables,
     assert_matches_sql(published, SQL["emotion_inference_stream"], odd_tables)
 
 
+def test_a_network_gets_padded_batches_with_its_special_tokens(monkeypatch):
+    vocabulary = {"<s>": 0, "<pad>": 1, "</s>": 2, "<unk>": 3, "hi": 4}
+    tokenizer = Tokenizer(WordLevel(vocabulary, "<unk>"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    tokenizer.post_processor = TemplateProcessing(single="<s> $A </s>", special_tokens=[("<s>", 0), ("</s>", 2)])
+    tokenizer.enable_padding(pad_id=1, length=100)
+    session = MagicMock()
+    session.get_inputs.return_value = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask")]
+    session.run.return_value = [np.eye(2, len(EMOTIONS))]
+    monkeypatch.setattr("onnxruntime.InferenceSession", lambda *_: session)
+
+    logits = Network(b"", tokenizer.to_str().encode(), context=4, providers=[]).logits(["hi there hi hi", ""], 8)
+    fed = {name: values.tolist() for name, values in session.run.call_args.args[1].items()}
+    assert fed == {"input_ids": [[0, 2, 1, 1], [0, 4, 3, 2]], "attention_mask": [[1, 1, 0, 0], [1, 1, 1, 1]]}
+    assert logits.argmax(axis=1).tolist() == [1, 0]
+
+
 def test_labelling_files_again_adds_no_rows(spark, odd_tables, tmp_path):
     data = Dataset(spark, odd_tables)
     for _ in range(2):

@@ -45,7 +45,7 @@ class NeuralModel(EmotionModel):
         @F.arrow_udf("array<float>")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             contents = shared.value if shared else [Path(path).read_bytes() for path in paths]
-            network = _Network(*contents, context, providers)
+            network = Network(*contents, context, providers)
             for texts in batches:
                 logits = network.logits(texts.fill_null("").to_pylist(), batch_size)
                 yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(EMOTIONS), logits.ravel())
@@ -58,7 +58,7 @@ class NeuralModel(EmotionModel):
         return messages.repartition(cores).withColumn("logits", self._score("message"))
 
 
-class _Network:
+class Network:
     """One task's tokenizer and inference session."""
 
     def __init__(self, network: bytes, tokenizer: bytes, context: int, providers: Sequence[str]):

@@ -61,6 +61,11 @@ def join_large_lookup(rows: DataFrame, table: DataFrame, key: str, common: DataF
     return frequent.unionByName(rows.join(common, key, "left_anti").join(table.hint("merge"), key))
 
 
+def task_group(tasks: int = 256) -> Column:
+    """A grouping key for merging sketches in two levels, so that no task receives one from every other task."""
+    return F.floor(F.spark_partition_id() / tasks).alias("task_group")
+
+
 def share_within(counts: str, *keys: str) -> Column:
     """A row's part of its key's total, for tables that are already aggregated to a few rows per key."""
     return F.col(counts) / F.sum(counts).over(Window.partitionBy(*keys))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from tidewire.functions.emotions import EMOTIONS
 from tidewire.functions.text import is_blank, sentences, tokens, words_and_marks
 from tidewire.functions.times import UNIT_MS, floor_to, from_epoch_ms
-from tidewire.operators.keys import top_per_key
+from tidewire.operators.keys import task_group, top_per_key
 
 # A frequent-items sketch that tracks k items is off by at most this many times N / k.
 _SKETCH_ERROR_FACTOR = 3.5
-_TASKS_PER_MERGE = 256
 
 
 def sentence_tokens(documents: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
@@ -71,17 +70,15 @@ def trending_terms(messages: DataFrame, count: int = 10, damping: int = 5) -> Da
 def frequent_tokens(messages: DataFrame, min_share: float = 0.0015, max_error: float = 0.0004) -> DataFrame:
     """The tokens estimated to make up ``min_share`` of all occurrences, each within ``max_error`` of them.
 
-    Every task fills one sketch of fixed size, so the long tail of rare tokens is never shuffled. The sketches
-    are merged in two levels to keep the last task small.
+    Every task fills one sketch of fixed size, so the long tail of rare tokens is never shuffled.
     """
     if not 0 < max_error < min_share:
         raise ValueError("max_error must be positive and below min_share")
     tracked = F.lit(math.ceil(_SKETCH_ERROR_FACTOR / max_error))
     candidates = F.lit(math.ceil(1 / (min_share - max_error)))
-    group = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("group")
     merged = (
         messages.select(F.explode(tokens(F.col("message"))).alias("token"))
-        .groupBy(group)
+        .groupBy(task_group())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("token"), tracked).alias("sketch"),
             F.count("*").alias("total"),

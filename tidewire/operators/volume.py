@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.times import UNIT_MS, floor_to, from_epoch_ms
+from tidewire.operators.keys import task_group
 
 _OVERALL = "all"
 
@@ -85,26 +86,20 @@ def hourly_activity(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("hour_start", _event_time("hour"))
         .dropna(subset=["hour_start"])
-        .groupBy("hour_start")
+        .groupBy("hour_start", task_group())
         .agg(
             F.count("*").alias("row_count"),
             sketch("event_id").alias("events"),
             sketch("origin_id").alias("origins"),
         )
+        .transform(_merge_activity, "hour_start")
     )
 
 
 def distinct_activity(hourly: DataFrame) -> DataFrame:
     """Estimated distinct events and producers per hour, per day and overall, from ``hourly_activity`` alone."""
-    estimates = (
-        F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_SKETCH_BITS)).alias(name)
-        for name in ("events", "origins")
-    )
-    return (
-        _at_grains(hourly, "hour_start", ["hour", "day"])
-        .groupBy("grain", "window_start")
-        .agg(F.zeroifnull(F.sum("row_count")).alias("row_count"), *estimates)
-    )
+    merged = _merge_activity(_at_grains(hourly, "hour_start", ["hour", "day"]), "grain", "window_start")
+    return merged.withColumns({name: F.theta_sketch_estimate(name) for name in ("events", "origins")})
 
 
 def delay_ms() -> Column:
@@ -115,13 +110,21 @@ def delay_ms() -> Column:
 def delay_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Estimated percentiles of the delay for each hour of record time. Each is a delay that occurred."""
     delay = F.coalesce(delay_ms(), F.lit(_LONGEST_DELAY_MS))
-    hours = messages.groupBy(floor_to(F.col("record_time"), "hour").alias("hour_start")).agg(
-        F.count("*").alias("records"), F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE).alias("sketch")
+    hours = (
+        messages.groupBy(floor_to(F.col("record_time"), "hour").alias("hour_start"), task_group())
+        .agg(F.count("*").alias("records"), F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("hour_start")
+        .agg(F.sum("records").alias("records"), F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
     quantiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}_ms") for p in percents)
     return hours.select("hour_start", "records", *quantiles)
 
 
+def _merge_activity(summaries: DataFrame, *keys: str) -> DataFrame:
+    sketches = (F.theta_union_agg(name, _DISTINCT_SKETCH_BITS).alias(name) for name in ("events", "origins"))
+    return summaries.groupBy(*keys).agg(F.zeroifnull(F.sum("row_count")).alias("row_count"), *sketches)
+
+
 def _event_time(unit: str) -> Column:
     return floor_to(from_epoch_ms(F.col("created_at")), unit)
 
