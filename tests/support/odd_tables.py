@@ -23,8 +23,8 @@ TEXTS = [
     "so\tsad",
     "awful",
     "bad bad day",
-    "sad news　today\x1fagain and\x85again",
-    "go​od ＧＯＯＤ Café 😀",
+    "sad\u00a0news\u3000today\x1fagain\u2028and\x85again",
+    "go\u200bod ＧＯＯＤ Café 😀",
     "ﬁ sad",
     "😀 sad",
     "",
@@ -73,7 +73,7 @@ BROKEN_PAYLOADS = [
     '{"message":"a","event_id":{"a":tru},"created_at":1}',
     '{"message":"a","event_id":"\t}',
     f" \n{_SOUND}\r\n",
-    f"﻿{_SOUND}",
+    f"\ufeff{_SOUND}",
     f"[{_SOUND}]",
     _SOUND[:-1],
     _SOUND[:40],
@@ -97,7 +97,7 @@ BROKEN_PAYLOADS = [
 FILES = {
     "plain.txt": " a \n\nb",
     "endings.log": "one\r\ntwo\rthree\n\r\n",
-    "spaces and+plus%20.txt": " sad news\x0bhere　\n\x1f\n",
+    "spaces and+plus%20.txt": "\u00a0sad\u2028news\x0bhere\u3000\n\x1f\n",
     "empty.txt": "",
     "blank.txt": "\n",
     "long.txt": "é" * 9000 + "\n" + "day\n" * 130,
@@ -128,7 +128,8 @@ AVRO_PAYLOADS = [
     None,
 ]
 
-DOCUMENTS = [None, "Dr. Who isn't here!  Really?\nYes... 3.14 élan_2. ", "no\nend", "?! . x.　😀😀", *TEXTS]
+DOCUMENTS = [None, "Dr. Who isn't here!  Really?\nYes... 3.14\u00a0e\u0301lan_2. ", *TEXTS]
+DOCUMENTS += ["no\nend", "?! . x.\u3000😀😀"]
 
 
 def write_odd_tables(folder: Path, empty: bool = False) -> str:

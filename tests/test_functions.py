@@ -62,7 +62,7 @@ def test_sentiment_matches_whole_tokens_and_negative_wins(spark):
         "unhappy": "Neutral",
         "unhappy yet happy": "Positive",
         "so sad": "Negative",
-        "sad​": "Neutral",
+        "sad\u200b": "Neutral",
         "": "Neutral",
         None: None,
     }

@@ -28,7 +28,7 @@ from tidewire.operators.emotions import classification_report
 from tidewire.plans import emotions, sentiment
 from tidewire.plans.dataset import Dataset
 
-SPACES = [chr(code) for code in range(0x3100) if chr(code).isspace()] + ["​", "᠎", "﻿"]
+SPACES = [chr(code) for code in range(0x3100) if chr(code).isspace()] + ["\u200b", "\u180e", "\ufeff"]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 5, 1000])

@@ -21,7 +21,10 @@ from tidewire.tables.loads import LoadFolder
 from tidewire.workspace import checkpoint
 
 _REF_COLUMNS = ["move_id", "ref_name", "commit_id", "moved_at"]
-_HEADS = "move_id bigint, ref_name string, commit_id bigint, moved_at timestamp, parent_id bigint, is_commit boolean"
+
+# ``cause`` says why a branch moved in this write, and is null for a head that is only carried along.
+_HEADS = "move_id bigint, ref_name string, commit_id bigint, moved_at timestamp, parent_id bigint, cause string"
+_CREATE, _COMMIT, _PUBLISH = "create", "commit", "publish"
 
 
 class DivergedBranchError(RuntimeError):
@@ -49,22 +52,24 @@ class BranchedTable:
     def create(self) -> "BranchedTable":
         """Give a new table its branches: the base's, or an empty ``main`` and ``staging``."""
         if self._base:
-            refs = self._base.refs
+            refs = branch_heads(self._base.refs)
         else:
             refs = self.spark.range(1).select(
                 F.posexplode(F.lit([MAIN, STAGING])).alias("move_id", "ref_name"),
                 F.current_timestamp().alias("moved_at"),
+                F.lit(_CREATE).alias("cause"),
             )
-        self._write_heads(refs, "create")
+        self._write_heads(refs, _CREATE)
         return self
 
     def snapshot(self) -> Lake:
         """The table as it is now. Later commits and moves don't show in it."""
         moves = self._heads.loads()
-        log = self._heads.read(moves).distinct()
+        log = self._heads.read(moves).dropna(subset=["cause"])
         committed = {move.label for move in moves}
         rows = self._rows.read([load for load in self._rows.loads() if load.label in committed])
-        commits = log.where("is_commit").select("commit_id", "parent_id", F.col("moved_at").alias("committed_at"))
+        commits = log.where(F.col("cause") == _COMMIT)
+        commits = commits.select("commit_id", "parent_id", F.col("moved_at").alias("committed_at"))
         refs = log.select(_REF_COLUMNS)
         if self._base:
             base = self._base
@@ -85,13 +90,13 @@ class BranchedTable:
             return False
         commit_id = F.lit(int.from_bytes(hashlib.sha256(label.encode()).digest()[:8]) >> 1).cast("bigint")
         self._rows.append(rows.to(self.schema).select(commit_id.alias("commit_id"), "*"), label)
-        move = self._heads.read_latest().agg(
+        move = self._current_heads().agg(
             (F.zeroifnull(F.max("move_id")) + 1).alias("move_id"),
             F.lit(STAGING).alias("ref_name"),
             commit_id.alias("commit_id"),
             F.current_timestamp().alias("moved_at"),
             F.max(F.when(F.col("ref_name") == STAGING, F.col("commit_id"))).alias("parent_id"),
-            F.lit(True).alias("is_commit"),
+            F.lit(_COMMIT).alias("cause"),
         )
         return self._write_heads(move, label)
 
@@ -109,20 +114,25 @@ class BranchedTable:
 
     def fast_forward(self, branches: Column | None = None, audited: Lake | None = None) -> DataFrame:
         """Publish to all branches, or those that match a condition, at once. Return each one's outcome."""
-        outcomes = fast_forward_outcomes(audited or self.snapshot(), targets=self._heads.read_latest())
+        outcomes = fast_forward_outcomes(audited or self.snapshot(), targets=self._current_heads())
         outcomes = checkpoint(outcomes if branches is None else outcomes.where(branches))
         moved = outcomes.where(F.col("outcome") == MOVED)
         if not moved.isEmpty():
-            last_move = self._heads.read_latest().agg(F.max("move_id")).scalar()
+            last_move = self._current_heads().agg(F.max("move_id")).scalar()
             moves = moved.select(
                 (last_move + 1 + F.monotonically_increasing_id()).alias("move_id"),
                 "ref_name",
                 F.col("new_head").alias("commit_id"),
                 F.current_timestamp().alias("moved_at"),
+                F.lit(_PUBLISH).alias("cause"),
             )
-            self._write_heads(moves, f"publish-{uuid.uuid4().hex}")
+            self._write_heads(moves, f"{_PUBLISH}-{uuid.uuid4().hex}")
         return outcomes
 
+    def _current_heads(self) -> DataFrame:
+        """One row per branch, in one partition so that working on them takes no shuffle."""
+        return self._heads.read_latest().select(_REF_COLUMNS).coalesce(1)
+
     def _write_heads(self, moves: DataFrame, label: str) -> bool:
-        known = self._heads.read_latest().unionByName(moves, allowMissingColumns=True)
-        return self._heads.append(branch_heads(known), label)
+        known = self._current_heads().unionByName(moves, allowMissingColumns=True)
+        return self._heads.append(branch_heads(known.coalesce(1)), label)
