@@ -13,7 +13,8 @@ from tests.support.records import NOON, frame, send
 from tidewire.functions.headers import header_value
 from tidewire.sources import schemas
 from tidewire.sources.relational import JdbcDatabase, hex_key_ranges
-from tidewire.sources.topics import RECORD_TYPES, FolderTopic, KafkaTopic, open_topic
+from tidewire.sources.schemas import RECORD_TYPES
+from tidewire.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tidewire.streaming.runtime import StreamSettings, catch_up
 from tidewire.streaming.sinks import to_folder
 

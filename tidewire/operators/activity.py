@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.sentiment import sentiment, sentiment_counts
 from tidewire.functions.times import floor_to, from_epoch_ms
 from tidewire.operators.keys import share_within
-from tidewire.sources.topics import ARRIVAL_ORDER
+from tidewire.sources.schemas import ARRIVAL_ORDER
 
 
 def sliding_sentiment(messages: DataFrame, length: str, slide: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.times import whole_ms
 from tidewire.operators.sequences import KeyOrder, highest, total
-from tidewire.sources.topics import COORDINATES
+from tidewire.sources.schemas import COORDINATES
 from tidewire.workspace import materialize
 
 # Marks on an event's timeline, in the order in which a walk back in time must meet them when they tie.

@@ -16,8 +16,7 @@ from tidewire.functions.times import floor_to, parse_wall_clock, utc_wall_clock,
 from tidewire.operators.decode import Kept, decode_exact
 from tidewire.operators.keys import first_per_key
 from tidewire.operators.sequences import KeyOrder, latest
-from tidewire.sources.schemas import STORED_MESSAGE
-from tidewire.sources.topics import COORDINATES
+from tidewire.sources.schemas import COORDINATES, STORED_MESSAGE
 from tidewire.workspace import materialize
 
 KEY = "event_id"

@@ -13,8 +13,7 @@ from tidewire.functions.json_values import encode_json, exact_object, json_value
 from tidewire.functions.text import utf8_text
 from tidewire.functions.times import from_epoch_ms
 from tidewire.operators.keys import first_per_key
-from tidewire.sources.schemas import EMOTION_RESULT, MESSAGE, NUMBERED_LINE, only
-from tidewire.sources.topics import ARRIVAL_ORDER, COORDINATES
+from tidewire.sources.schemas import ARRIVAL_ORDER, COORDINATES, EMOTION_RESULT, MESSAGE, NUMBERED_LINE, only
 
 Kept = Sequence[Column | str]
 

@@ -9,8 +9,7 @@ from tidewire.functions.text import utf8_text
 from tidewire.functions.times import floor_to, from_epoch_ms, whole_ms
 from tidewire.operators.decode import decode_json, with_payload_text
 from tidewire.operators.sequences import KeyOrder, highest, latest
-from tidewire.sources.schemas import MESSAGE, only
-from tidewire.sources.topics import ARRIVAL_ORDER, COORDINATES
+from tidewire.sources.schemas import ARRIVAL_ORDER, COORDINATES, MESSAGE, only
 from tidewire.workspace import broadcast_if_small
 
 _LOG_ORDER = KeyOrder(["partition_id"], ["record_offset"])

@@ -9,8 +9,7 @@ from tidewire.jobs.keyed_writes import upsert
 from tidewire.operators import changes
 from tidewire.operators.changes import KEY, image_columns, usable_changes
 from tidewire.plans.dataset import CHANGE_TOPIC, Dataset, new_topic
-from tidewire.sources.schemas import STORED_MESSAGE, only
-from tidewire.sources.topics import COORDINATES
+from tidewire.sources.schemas import COORDINATES, STORED_MESSAGE, only
 from tidewire.streaming.replica import Replica
 from tidewire.streaming.routing import start_change_routing
 from tidewire.streaming.runtime import catch_up

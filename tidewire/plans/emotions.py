@@ -13,8 +13,7 @@ from tidewire.operators import emotions
 from tidewire.operators.decode import decode_json, labelled_events
 from tidewire.operators.terms import typical_terms
 from tidewire.plans.dataset import EMOTION_TOPIC, PLAN_CLOCK, SENTIMENT_TOPIC, Dataset, new_topic
-from tidewire.sources.schemas import EMOTION_RESULT
-from tidewire.sources.topics import COORDINATES
+from tidewire.sources.schemas import COORDINATES, EMOTION_RESULT
 from tidewire.streaming.enrich import start_emotions, start_fanout
 from tidewire.streaming.relations import create_source
 from tidewire.streaming.runtime import catch_up

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import topic_audit
 from tidewire.operators.decode import with_payload_text
 from tidewire.plans.dataset import Dataset
-from tidewire.sources.schemas import MESSAGE
-from tidewire.sources.topics import COORDINATES
+from tidewire.sources.schemas import COORDINATES, MESSAGE
 from tidewire.streaming import routing
 from tidewire.streaming.consumers import SavedOffsets, start_consumer
 from tidewire.streaming.ingest import start_archive

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.plans.dataset import Dataset
-from tidewire.sources.topics import COORDINATES, Topic
+from tidewire.sources.schemas import COORDINATES
+from tidewire.sources.topics import Topic
 from tidewire.streaming import relations, routing, views
 from tidewire.streaming.latency import start_answer_matching
 from tidewire.streaming.runtime import RunningJob, catch_up

@@ -12,25 +12,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.sources.schemas import RECORD, RECORD_TYPES
 from tidewire.streaming.runtime import StreamSettings
 from tidewire.tables.loads import LoadFolder
 from tidewire.workspace import broadcast_if_small, empty, path_exists
 
-RECORD_TYPES = {
-    "partition_id": "bigint",
-    "record_offset": "bigint",
-    "topic": "string",
-    "record_time": "timestamp",
-    "record_key": "binary",
-    "payload": "binary",
-    "headers": "array<struct<header_key:string,header_value:binary>>",
-}
-RECORD = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
-
-# The columns that identify a record, and those that put the records of a whole topic in order.
-COORDINATES = ("partition_id", "record_offset")
-ARRIVAL_ORDER = ("record_time", *COORDINATES)
-
 Offsets = Mapping[int, int]
 
 # ``monotonically_increasing_id`` numbers the rows of a task in this many low bits.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators.topic_audit import current_positions
-from tidewire.sources.schemas import SAVED_OFFSET
-from tidewire.sources.topics import RECORD, Topic, end_positions, from_positions
+from tidewire.sources.schemas import RECORD, SAVED_OFFSET
+from tidewire.sources.topics import Topic, end_positions, from_positions
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.tables.loads import LoadFolder
 

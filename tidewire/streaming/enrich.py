@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from tidewire.models.emotion_model import EmotionModel
 from tidewire.operators.decode import as_json_records, valid_messages
 from tidewire.operators.sentiment import processing_stamps, sentiment_results, with_sentiment
-from tidewire.sources.schemas import EMOTION_RESULT
-from tidewire.sources.topics import COORDINATES, Topic
+from tidewire.sources.schemas import COORDINATES, EMOTION_RESULT
+from tidewire.sources.topics import Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.streaming.sinks import to_topic
 from tidewire.tables.loads import LoadFolder

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from tidewire.operators.decode import decode_binary, decode_json
 from tidewire.operators.lake import STAGING
 from tidewire.sources import schemas
-from tidewire.sources.topics import COORDINATES, Topic
+from tidewire.sources.schemas import COORDINATES
+from tidewire.sources.topics import Topic
 from tidewire.streaming.progress import with_offset_metrics
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.streaming.sinks import to_folder

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tidewire.functions.times import UNIT_MS
 from tidewire.operators.answers import match_answers
 from tidewire.operators.decode import answered_events, valid_messages
-from tidewire.sources.topics import COORDINATES, Topic
+from tidewire.sources.schemas import COORDINATES
+from tidewire.sources.topics import Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.tables.keyed import KeyedTable
 from tidewire.tables.loads import LoadFolder

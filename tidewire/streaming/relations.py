@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators.decode import decode_typed
-from tidewire.sources.schemas import from_sql_types, identifier
-from tidewire.sources.topics import COORDINATES, open_topic
+from tidewire.sources.schemas import COORDINATES, from_sql_types, identifier
+from tidewire.sources.topics import open_topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings, stop_named
 from tidewire.streaming.sinks import to_folder
 from tidewire.tables.loads import store_latest

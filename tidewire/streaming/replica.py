@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tidewire.operators.changes import KEY, as_changes, deciding_changes, decode_changes, row_after
-from tidewire.sources.schemas import STORED_MESSAGE
-from tidewire.sources.topics import COORDINATES, Topic
+from tidewire.sources.schemas import COORDINATES, STORED_MESSAGE
+from tidewire.sources.topics import Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.tables.keyed import KeyedTable
 from tidewire.tables.loads import LoadFolder

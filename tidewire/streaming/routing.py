@@ -6,8 +6,8 @@ from tidewire.functions.times import UNIT_MS
 from tidewire.operators.changes import route_changes
 from tidewire.operators.decode import check_messages, decode_avro_lines, valid_messages
 from tidewire.operators.volume import delay_ms
-from tidewire.sources.schemas import MESSAGE
-from tidewire.sources.topics import ARRIVAL_ORDER, Topic
+from tidewire.sources.schemas import ARRIVAL_ORDER, MESSAGE
+from tidewire.sources.topics import Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings, start_updates
 from tidewire.streaming.sinks import to_folder
 from tidewire.tables.loads import LoadFolder

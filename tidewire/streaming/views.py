@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tidewire.functions.times import UNIT_MS, floor_to, from_epoch_ms
 from tidewire.operators import activity, volume
 from tidewire.operators.decode import decode_typed, emotion_results, valid_messages
-from tidewire.sources.schemas import from_sql_types, identifier
-from tidewire.sources.topics import ARRIVAL_ORDER, Topic
+from tidewire.sources.schemas import ARRIVAL_ORDER, from_sql_types, identifier
+from tidewire.sources.topics import Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings, start_updates, stop_named
 from tidewire.streaming.sinks import to_folder
 from tidewire.tables.keyed import KeyedTable
