@@ -27,13 +27,18 @@ class Ancestry:
         self._commits = commits
         links = commits.orderBy(F.desc("committed_at"), "commit_id").select("commit_id", "parent_id")
         self._places = checkpoint(links.mapInArrow(_runs, ", ".join(f"{name} bigint" for name in _PLACE_COLUMNS)))
-        self.size, links_between_runs = self._places.agg(F.count("*"), F.count("ancestor")).first()
+        leaves_run = (F.col("position") == 0) & F.col("ancestor").isNotNull()
+        self.size, links_between_runs = self._places.agg(F.count("*"), F.count_if(leaves_run)).first()
         self._doublings = links_between_runs.bit_length()
 
     def histories(self, heads: DataFrame, name: str) -> DataFrame:
-        """For heads given as a ``name`` column and ``commit_id``, one such row per commit in their history."""
+        """For heads given as a ``name`` column and ``commit_id``, one such row per commit in their history.
+
+        Doubling finds the commits at which a history enters a run; the older part of that run then belongs to it.
+        """
         entries = heads.select(name, "commit_id").dropna(subset=["commit_id"])
         hops = self._places.select("commit_id", "ancestor").dropna()
+        found = None
         for _ in range(self._doublings):
             reached = entries.join(hops, "commit_id").select(name, F.col("ancestor").alias("commit_id"))
             entries = entries.unionByName(reached)
@@ -42,6 +47,9 @@ class Ancestry:
             if hops.isEmpty():
                 break
             entries = checkpoint(entries.distinct())
+            found_before, found = found, entries.count()
+            if found == found_before:
+                break
 
         entered = entries.join(self._places, "commit_id").groupBy(name, "run_id").agg(F.max("position").alias("entry"))
         members = self._places.join(entered, "run_id").where(F.col("position") <= F.col("entry"))
