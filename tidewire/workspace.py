@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
@@ -72,9 +72,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute large ``rows`` once, as a Parquet table, so that later passes read only their columns."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    return materialize_result(lambda: rows)
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it materialized on the way."""
+    with temporary_tables():
+        rows = compute()
+        spark = rows.sparkSession
+        path = new_folder(spark, "rows")
+        rows.write.parquet(path)
     if (cleanup := _cleanup.get()) is not None:
         written, file_system = hadoop_path(spark, path)
         cleanup.callback(file_system.delete, written, True)
