@@ -5,15 +5,30 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 """
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import importance, language_id, sentence_pieces, toxicity
+from tidewire.llm import (
+    embedding_dedup,
+    importance,
+    jaccard_join,
+    language_id,
+    mixing,
+    sentence_pieces,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
+from tidewire.llm.nearest_neighbours import nearest_neighbours
 from tidewire.llm.piece_models import PieceModel
 from tidewire.llm.training import is_held_out, with_label
+from tidewire.llm.warc_reader import read_archives
+from tidewire.workspace import new_folder
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+QUERY_EVERY = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +76,48 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return judged.select("doc_id", held_out, "score", predicted, "threshold", "flagged")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93 or more, its group, and whether it stays."""
+    return embedding_dedup.link_near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all other vectors, by inner product, for each vector whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC files in the shared folder, and returns what reading those tells about each page."""
+    archives = new_folder(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), archives, datetime.now(UTC))
+    return warc.index_pages(read_archives(spark, archives)).drop("file", "offset")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group among documents that share 80% of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_join.label_near_duplicates(documents).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 or more bytes of earlier text, and a digest of what is left."""
+    marked = suffix_dedup.mark_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return marked.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document, and the shards they go to, if sources weigh 1, 2, 3 in turn."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    planned = mixing.plan_mix(documents, mixing.cycling_weights(documents))
+    taken = (F.col("size") * F.size("shards")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "shards")
