@@ -22,7 +22,7 @@ class GraphSearch:
     """A query keeps the ``beam`` best nodes it has seen, and starts from its own vector and ``entries`` fixed ones."""
 
     neighbours: int = 20
-    beam: int = 100
+    beam: int = 256
     entries: int = 4
     descent: Descent = Descent()
 

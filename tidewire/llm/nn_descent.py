@@ -32,7 +32,7 @@ class Descent:
 
     degree: int = 40
     offer_size: int = 6
-    settled: float = 0.15
+    settled: float = 0.3
     max_passes: int = 20
     seed: int = 0
 
