@@ -18,14 +18,16 @@ from tidewire.operators.keys import top_per_key
 LISTS = "owner long, code binary, nodes array<long>, scores array<float>, fresh array<boolean>, floor float"
 OFFERS = "owner long, nodes array<long>, scores array<float>"
 
+_LARGEST_NORM = np.finfo(np.float32).max / 2
+
 
 def start_lists(vectors: DataFrame, dimensions: int) -> DataFrame:
     """An empty list for each ``owner`` and ``embedding``. The code is the direction in half precision and the norm."""
 
     def encode(embeddings: pa.Array) -> Columns:
         codes = np.empty(len(embeddings), _code_type(dimensions))
-        units, codes["norm"] = directions(embeddings, max(dimensions, pc.max(embeddings.value_lengths()).as_py()))
-        codes["direction"] = units[:, :dimensions]
+        units, norms = directions(embeddings, max(dimensions, pc.max(embeddings.value_lengths()).as_py()))
+        codes["direction"], codes["norm"] = units[:, :dimensions], np.minimum(norms, _LARGEST_NORM)
         return [binary_array(codes.view(np.uint8), codes.itemsize * np.arange(len(codes) + 1))]
 
     coded = add_columns(vectors, encode, "code binary", F.col("embedding"))
