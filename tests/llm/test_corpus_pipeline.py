@@ -12,7 +12,7 @@ ALPHABETS = {"xx": "abcdefgh", "yy": "stuvwxyz"}
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     clean = [(n, prose(n, 150, ALPHABETS[lang]), lang, f"s{n % 3}", None) for n, lang in enumerate(["xx", "yy"] * 15)]
     original, own_words = clean[0][1], prose(99, 150, ALPHABETS["xx"])
-    planted = [(40, None), (41, ""), (42, "12 34"), (43, original), (44, original + " ab"), (45, own_words + original[:400])]
+    planted = enumerate([None, "", "12 34", original, original + " ab", own_words + original[:400]], start=40)
     rows = [*clean, clean[1], *((*row, None, None, 0) for row in planted), (None, prose(98, 9, "stuv"), "yy", "s0", 0)]
     docs, seen = with_clashes(table(spark, rows, DOCUMENTS), "score", "kept"), {}
     columns = docs.columns
@@ -30,7 +30,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     taken = Counter(row.source for row in seen["source_mixing"])
     assert taken[None] == 3 and taken["s0"] < taken["s1"] < taken["s2"]
     assert ids["sentence_pieces"] == ids["source_mixing"]
-    assert all(row.text == texts[row.doc_id] and row.shard == "extra" for row in decode(docs, load_tokenizer()).collect())
+    decoded = decode(docs, load_tokenizer()).collect()
+    assert all(row.text == texts[row.doc_id] and row.shard == "extra" for row in decoded)
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):

@@ -11,7 +11,8 @@ from tidewire.llm.importance import fit_importance_model, resample, weigh
 
 
 def test_weights_equal_the_ratio_of_plainly_counted_models(spark):
-    raw, target, buckets = ["Good text, good words.", "spam spam!! buy", "good spam", ""], ["good text", "words"], 1 << 18
+    raw, target = ["Good text, good words.", "spam spam!! buy", "good spam", ""], ["good text", "words"]
+    buckets = 1 << 18
 
     def grams(text: str) -> list:
         words = re.findall(r"\w+|[^\w\s]+", text.lower())
@@ -34,7 +35,8 @@ def test_rows_are_drawn_in_proportion_to_their_weight(spark):
     model = fit_importance_model(documents, table(spark, list(enumerate("aaab"))), prior_per_bucket=1e-9)
     drawn = resample(documents, model, 1000).where("selected").collect()
     assert sorted(row.draw_rank for row in drawn) == list(range(1, 1001))
-    assert np.mean([row.doc_id % 2 == 0 for row in drawn]) == pytest.approx(0.75, abs=0.05)
+    # A text is one word and one pair. Each makes "a" three times as likely as "b", so it weighs nine times as much.
+    assert np.mean([row.doc_id % 2 == 0 for row in drawn]) == pytest.approx(0.9, abs=0.03)
     assert sorted(drawn) == sorted(resample(documents.repartition(5), model, 1000).where("selected").collect())
 
 

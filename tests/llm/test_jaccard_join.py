@@ -19,7 +19,8 @@ SMALL_SETS = st.lists(st.sets(st.integers(0, 15)), min_size=1, max_size=10)
 def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
     def shingles(text: str | None) -> set:
         split = (text or "").encode().lower().split()
-        return {tuple(split[start : start + join.words]) for start in range(max(len(split) - join.words + 1, bool(split)))}
+        starts = range(max(len(split) - join.words + 1, bool(split)))
+        return {tuple(split[start : start + join.words]) for start in starts}
 
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
     pairs = combinations([row for row in range(len(rows)) if sets[row]], 2)
@@ -65,8 +66,9 @@ def test_families_of_texts_that_drift_apart(spark, join):
 def test_odd_rows_and_the_edge_of_the_threshold(spark, as_if_large):
     base, long = words(1, 104), prose(2, 400_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, " \n"), (5, "One  Two"), (6, "one\ttwo "), (7, "É"), (8, "é")]
-    rows += [(None, "one two"), (None, "alone"), (9, "twice"), (9, "twice"), (9, "one\xa0two"), (10, long), (11, long + " x")]
-    rows += [(12, " ".join(base)), (13, " ".join(base[:84])), (14, " ".join(base[-83:])), (15, "ha " * 5), (16, "ha " * 99)]
+    rows += [(None, "one two"), (None, "alone"), (9, "twice"), (9, "twice"), (9, "one\xa0two")]
+    rows += [(10, long), (11, long + " x"), (15, "ha " * 5), (16, "ha " * 99)]
+    rows += [(12, " ".join(base)), (13, " ".join(base[:84])), (14, " ".join(base[-83:]))]
     assert_exact(spark, rows, JaccardJoin())
 
 

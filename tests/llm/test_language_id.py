@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, table, with_clashes
 from tidewire.llm import plans
-from tidewire.llm.language_id import LONGEST_GRAM, gram_counts, identify_languages, keep_identified, train_language_model
+from tidewire.llm.language_id import (
+    LONGEST_GRAM,
+    gram_counts,
+    identify_languages,
+    keep_identified,
+    train_language_model,
+)
 from tidewire.llm.softmax import Ftrl, fit_temperature, softmax
 
 LABELLED = "doc_id long, text string, lang string"
@@ -31,7 +37,8 @@ def test_held_out_documents_are_told_apart(spark, medium_tables):
 def test_held_out_labels_have_no_effect(spark, small_tables, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     changed = {"lang": F.when(held_out, "xx").otherwise(F.col("lang")), "source": F.lit("other")}
-    plans.read_table(spark, small_tables, "documents").withColumns(changed).write.parquet(f"{tmp_path}/documents.parquet")
+    documents = plans.read_table(spark, small_tables, "documents")
+    documents.withColumns(changed).write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (sorted(plans.document_languages(spark, folder).collect()) for folder in (small_tables, tmp_path))
     assert before == after
 
@@ -47,7 +54,7 @@ def test_odd_rows(spark, model):
 
     kept = keep_identified(documents, model)
     assert kept.columns == documents.columns
-    assert [(row.doc_id, row.score) for row in kept.orderBy("doc_id").collect()] == [(n, "extra") for n in (None, 4, 5, 5)]
+    assert kept.select("doc_id", "score").orderBy("doc_id").collect() == [(n, "extra") for n in (None, 4, 5, 5)]
     assert keep_identified(documents, model, min_score=1).isEmpty()
 
 

@@ -42,7 +42,7 @@ def assert_on_target(result, rows: list[tuple]) -> None:
     assert sum(map(len, members.values())) == len(rows)
     for source, target in plain_targets(sizes).items():
         own = members[source]
-        assert all(row.source_size == sizes[source] and row.target == pytest.approx(float(target), 1e-12) for row in own)
+        assert all((row.source_size, row.target) == pytest.approx((sizes[source], float(target)), 1e-12) for row in own)
         assert abs(sum(row.size * len(row.shards) for row in own) - target) <= max(row.size for row in own) / 2
         copies = [len(row.shards) for row in own]
         assert max(copies) <= min(3, min(copies) + 1)
@@ -58,7 +58,7 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
 def test_the_tree_deals_every_slot_once_and_fills_shards_evenly(spark):
     quotas = [(1, 0, 5000), (2, 0, 1), (3, 0, 1999)]
-    roots = spark.createDataFrame([(0, quotas)], "tree long, quotas array<struct<pool: long, first: long, blocks: long>>")
+    roots = table(spark, [(0, quotas)], "tree long, quotas array<struct<pool: long, first: long, blocks: long>>")
     dealt = deal_quotas(roots, shards=70, seed=1).collect()
     for pool, _, blocks in quotas:
         slots = [slot for row in dealt if row.pool == pool for slot in range(row.first, row.first + row.blocks)]

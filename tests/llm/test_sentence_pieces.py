@@ -29,7 +29,7 @@ def unigram_file(pieces: list[Piece]) -> bytes:
     def nested(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    entries = (nested(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]) for text, score, kind in pieces)
+    entries = (nested(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces)
     return b"".join(nested(1, entry) for entry in entries) + nested(2, b"\x18\1\x98\2\1") + nested(3, b"\x18\1\x20\0")
 
 
@@ -89,4 +89,5 @@ def test_ids_that_no_text_gives_are_decoded_too(spark, tokenizer):
 
 def test_all_documents_make_the_round_trip(spark, small_tables):
     result = plans.document_pieces(spark, small_tables)
-    assert result.where("round_trip and n_tokens > 0").count() == plans.read_table(spark, small_tables, "documents").count()
+    documents = plans.read_table(spark, small_tables, "documents")
+    assert result.where("round_trip and n_tokens > 0").count() == documents.count()

@@ -15,6 +15,8 @@ from tidewire.llm import plans
 from tidewire.llm.sorted_runs import Run, merge_with_loser_tree, sort_order
 from tidewire.llm.suffix_dedup import RepeatSearch, mark_repeats, remove_repeats
 
+FOUR_BYTES = st.lists(st.sampled_from([0, 1, 255]), min_size=4, max_size=4)
+
 
 def brute_force(documents, window: int) -> list[tuple]:
     """Id, text, removed spans and kept bytes of each row, by looking every window up in a set."""
@@ -37,11 +39,11 @@ def assert_exact(documents, search: RepeatSearch) -> None:
     assert_same_rows(found, brute_force(documents, search.window))
 
 
-@given(st.lists(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=4, max_size=4), min_size=1), min_size=1, max_size=9))
+@given(st.lists(st.lists(FOUR_BYTES, min_size=1), min_size=1, max_size=9))
 @settings(deadline=None)
 def test_merging_gives_the_sorted_strings_their_prefixes_and_their_fields(runs):
     matrices = [np.array(run, np.uint8) for run in runs]
-    merged = Run.merge([Run.of_rows(strings, strings.astype(np.int64), sort_order(strings)).pack() for strings in matrices])
+    merged = Run.merge([Run.of_rows(rows, rows.astype(np.int64), sort_order(rows)).pack() for rows in matrices])
     expected = sorted(string for run in runs for string in run)
     assert merged.strings.tolist() == merged.fields.tolist() == expected
     assert merged.shared.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([[], *expected], expected)]

@@ -31,7 +31,8 @@ def test_gradients_agree_with_differences():
 
 
 def test_wide_filters_learn_the_order_of_words():
-    texts = [rows_of_text(f"{prose(n, 2, 'ab')} {['dog bites', 'bites dog'][n % 2]} {prose(-n, 2, 'ab')}") for n in range(900)]
+    phrases = ["dog bites", "bites dog"]
+    texts = [rows_of_text(f"{prose(n, 2, 'ab')} {phrases[n % 2]} {prose(1000 + n, 2, 'ab')}") for n in range(900)]
     model = TextCnn(CnnSettings(epochs=12, embedding_rate=0.1))
     model.fit(texts[:800], np.arange(800) % 2)
     assert np.mean([(model.score(texts[n]) >= 0.5) == n % 2 for n in range(800, 900)]) >= 0.95

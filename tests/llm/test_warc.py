@@ -16,11 +16,13 @@ NOON = datetime(2024, 1, 31, 12, tzinfo=UTC)
 
 
 def record(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: two\r\n lines\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: two\r\n lines\r\ncontent-length: %d\r\n\r\n" % len(block)
+    return header + block + b"\r\n\r\n"
 
 
 def payloads(spark, path, **options) -> list[bytes]:
-    return [bytes(row.payload) for row in read_archives(spark, str(path), **options).orderBy("file", "offset").collect()]
+    records = read_archives(spark, str(path), **options).orderBy("file", "offset")
+    return [bytes(row.payload) for row in records.collect()]
 
 
 def test_all_pages_come_back(spark, medium_tables):
@@ -53,7 +55,7 @@ def test_odd_pages_come_back(spark, tmp_path, as_if_large, split_bytes):
     assert_same_rows(found, facts)
 
 
-@pytest.mark.parametrize("pack", [bytes, lambda content: gzip.compress(content, compresslevel=0)], ids=["plain", "gzip"])
+@pytest.mark.parametrize("pack", [bytes, lambda content: gzip.compress(content, 0)], ids=["plain", "gzip"])
 def test_records_inside_payloads_are_not_records(spark, tmp_path, pack):
     # The last decoy of the second block ends where that record does, so it has a real record as its successor.
     blocks = [b"first", pack(record(b"decoy")) * 4 + record(b"joins the chain")[:-4], b"", *[b"WARC/1.0\r\n" * 3] * 6]
