@@ -1,7 +1,7 @@
 """Saving a table of token weights as a model folder that ``NeuralModel``, or any ONNX runtime, can serve.
 
 The network is an embedding lookup and a masked sum. It gives the same labels as the table, which makes it a
-known answer for checking a cluster's neural serving before a large model goes in.
+known answer for testing neural serving.
 """
 
 import numpy as np

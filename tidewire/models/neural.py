@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from importlib.util import find_spec
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.emotions import EMOTIONS
 from tidewire.models.emotion_model import CONTEXT_TOKENS, EmotionModel
+from tidewire.sources.storage import locate
 
 NETWORK_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
@@ -20,8 +20,8 @@ class NeuralModel(EmotionModel):
     """A sequence classifier from a folder with ``model.onnx`` and ``tokenizer.json``.
 
     The network takes ``input_ids`` and ``attention_mask``, and perhaps ``token_type_ids``, and gives one logit
-    per emotion in alphabetical order. A model of up to ``max_broadcast_bytes`` is sent to the executors; a larger
-    one must be mounted on each at the same path. ``providers`` selects the CPU or a GPU.
+    per emotion in alphabetical order. Tasks read the files themselves, so the folder must be on storage that all
+    executors share. ``providers`` selects the CPU or a GPU.
     """
 
     def __init__(
@@ -31,20 +31,18 @@ class NeuralModel(EmotionModel):
         batch_size: int = 64,
         context: int = CONTEXT_TOKENS,
         providers: Sequence[str] = ("CPUExecutionProvider",),
-        max_broadcast_bytes: int = 512 << 20,
     ):
         missing = [package for package in ("onnxruntime", "tokenizers") if find_spec(package) is None]
         if missing:
             raise ImportError(f"A neural model needs {' and '.join(missing)}; install tidewire[neural]")
-        paths = [f"{folder}/{NETWORK_FILE}", f"{folder}/{TOKENIZER_FILE}"]
-        files = [spark.read.format("binaryFile").load(path) for path in paths]
-        shared = None
-        if sum(file.select("length").first()[0] for file in files) <= max_broadcast_bytes:
-            shared = spark.sparkContext.broadcast([bytes(file.select("content").first()[0]) for file in files])
+        files = [locate(spark, f"{folder}/{name}") for name in (NETWORK_FILE, TOKENIZER_FILE)]
 
         @F.arrow_udf("array<float>")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            contents = shared.value if shared else [Path(path).read_bytes() for path in paths]
+            contents = []
+            for file_system, path in files:
+                with file_system.open_input_file(path) as file:
+                    contents.append(file.read())
             network = Network(*contents, context, providers)
             for texts in batches:
                 logits = network.logits(texts.fill_null("").to_pylist(), batch_size)
