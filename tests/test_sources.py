@@ -14,7 +14,7 @@ from tidewire.functions.headers import header_value
 from tidewire.sources import schemas
 from tidewire.sources.relational import JdbcDatabase, hex_key_ranges
 from tidewire.sources.schemas import RECORD_TYPES
-from tidewire.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tidewire.sources.topics import FolderTopic, KafkaTopic, end_positions, open_topic
 from tidewire.streaming.runtime import StreamSettings, catch_up
 from tidewire.streaming.sinks import to_folder
 
@@ -72,6 +72,8 @@ def test_a_folder_topic_numbers_records_and_skips_a_repeated_send(spark, tmp_pat
     records = topic.read()
     assert records.count() == records.select("partition_id", "record_offset").distinct().count() == 40
     assert rows_of(records.select("topic", "record_key").distinct()) == [("numbers", None)]
+    topic.publish(payloads.repartition(5))
+    assert end_positions(topic.read()).agg(F.sum("next_offset")).first()[0] == 60
 
 
 def test_starting_at_latest_skips_only_what_was_there_at_first(spark, tmp_path):

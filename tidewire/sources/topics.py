@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewire.sources.schemas import RECORD, RECORD_TYPES
 from tidewire.streaming.runtime import StreamSettings
+from tidewire.tables.journal import Journal
 from tidewire.tables.loads import LoadFolder
 from tidewire.workspace import broadcast_if_small, empty, path_exists
 
@@ -162,16 +163,32 @@ class FolderTopic(Topic):
 
     def _send(self, records, label):
         folder = LoadFolder(self.spark, self.path)
+        ends = F.expr(f"array({', '.join(map('{}L'.format, self._end_offsets(folder)))})").cast("array<bigint>")
         row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
         placed = records.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (row_in_task + (folder.next_number() << _ROW_BITS)).alias("record_offset"),
+            (F.zeroifnull(F.get(ends, F.spark_partition_id())) + row_in_task).alias("record_offset"),
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("record_time"),
             "*",
         )
         return folder.append(placed, label)
 
+    def _end_offsets(self, folder: LoadFolder) -> list[int]:
+        """Each partition's next offset. They are noted down, so a send reads only the offsets of the one before it."""
+        if not path_exists(self.spark, self.path):
+            return []
+        journal, sends = Journal(self.spark, f"{self.path}/_ends"), folder.attempts()
+        noted = journal.latest() or {"sends": None, "ends": []}
+        ends = dict(enumerate(noted["ends"]))
+        if paths := [self.path] if noted["sends"] is None else [send.path for send in sends[noted["sends"] :]]:
+            records = self.spark.read.schema(RECORD).parquet(*paths, recursiveFileLookup=True)
+            for partition, end in end_positions(records).collect():
+                ends[partition] = max(end, ends.get(partition, 0))
+            noted = {"sends": len(sends), "ends": [ends.get(number, 0) for number in range(max(ends, default=-1) + 1)]}
+            journal.append(noted)
+        return noted["ends"]
+
 
 TOPIC_KINDS = {"kafka": KafkaTopic, "folder": FolderTopic}
 

@@ -10,7 +10,8 @@ from tidewire.sources.schemas import COORDINATES
 from tidewire.sources.topics import Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.tables.keyed import KeyedTable
-from tidewire.tables.loads import LoadFolder
+from tidewire.tables.loads import Load, LoadFolder
+from tidewire.workspace import materialize
 
 _MATCHES = "partition_id bigint, record_offset bigint, event_id string, answers bigint, latency_ms bigint"
 
@@ -35,13 +36,19 @@ def start_answer_matching(
     time, within_us = F.col("recorded_us"), within_ms * 1000
 
     def update(batch: DataFrame, label: str) -> None:
-        seen.append(batch, label)
-        new = seen.read(seen.loads(label))
+        new = materialize(batch)
         first, last = new.agg(F.min(time), F.max(time)).first()
         if first is None:
             return
-        earlier = seen.read([load for load in seen.loads() if load.label != label])
-        nearby = earlier.where(time.between(first - within_us, last + within_us))
+        # A load's label ends in its range of times, so only the loads near a batch are ever opened.
+        seen.append(new, f"{label}.{first}.{last}")
+        since, until = first - within_us, last + within_us
+
+        def is_near(load: Load) -> bool:
+            batch_label, start, end = load.label.rsplit(".", 2)
+            return batch_label != label and int(start) <= until and int(end) >= since and seen.is_finished(load)
+
+        nearby = seen.read(list(filter(is_near, seen.attempts()))).where(time.between(since, until))
         related = new.unionByName(nearby.join(new.select("event_id").distinct(), "event_id", "left_semi"))
         matches.upsert(match_answers(related.where(F.col("is_answer") | (time <= last)), within_us), label)
 

@@ -2,16 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewire.tables.formats import file_format
-from tidewire.workspace import empty, hadoop_path, path_exists
+from tidewire.workspace import empty, matching_names, path_exists
 
 _LOAD = "load_id"
 _DIGITS = 10
@@ -41,28 +41,42 @@ class LoadFolder:
 
     def loads(self, label: str = "*") -> list[Load]:
         """The finished loads whose label matches a glob pattern, oldest first."""
-        return list(self.newest_first(label))[::-1]
+        return self._matching(f"{label}/_SUCCESS")
+
+    def attempts(self, label: str = "*") -> list[Load]:
+        """The same with the unfinished ones, from one listing that doesn't look into any load."""
+        return self._matching(label)
+
+    def is_finished(self, load: Load) -> bool:
+        return path_exists(self.spark, f"{load.path}/_SUCCESS")
 
     def newest_first(self, label: str = "*") -> Iterator[Load]:
-        """The same from the other end. Markers are checked one by one, so stopping early saves the rest."""
-        return (load for load in self._attempts(label) if path_exists(self.spark, f"{load.path}/_SUCCESS"))
+        """The finished loads from the other end. Markers are checked one by one, for callers that stop early."""
+        return filter(self.is_finished, reversed(self.attempts(label)))
 
     def has(self, label: str = "*") -> bool:
         return any(self.newest_first(label))
 
-    def next_number(self) -> int:
-        """The number of the next load. An unfinished load keeps its number and its files."""
-        return next((load.number + 1 for load in self._attempts("*")), 0)
-
-    def append(self, rows: DataFrame, label: str) -> bool:
-        """Write ``rows`` unless a load with this label is there. Return whether they were written."""
+    def append(
+        self,
+        rows: DataFrame,
+        label: str,
+        partition_by: Sequence[str] = (),
+        save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.save,
+    ) -> bool:
+        """Write ``rows`` unless a load with this label is there. Return whether they were written.
+
+        An unfinished load keeps its number and its files.
+        """
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if self.has(label):
+        attempts = self.attempts()
+        if any(load.label == label and self.is_finished(load) for load in attempts):
             return False
         chosen = file_format(self.stored_as)
-        writer = chosen.configure(chosen.storable(rows).write).option(_MARK_SUCCESS, "true")
-        writer.save(f"{self.path}/{_LOAD}={self.next_number():0{_DIGITS}d}-{label}")
+        writer = chosen.configure(chosen.storable(rows).write).option(_MARK_SUCCESS, "true").partitionBy(*partition_by)
+        number = attempts[-1].number + 1 if attempts else 0
+        save(writer, f"{self.path}/{_LOAD}={number:0{_DIGITS}d}-{label}")
         return True
 
     def read(self, loads: list[Load] | None = None, number_column: str | None = None) -> DataFrame:
@@ -84,13 +98,12 @@ class LoadFolder:
         """The rows of the newest load, for a table that each load replaces."""
         return self.read(list(islice(self.newest_first(), 1)))
 
-    def _attempts(self, label: str) -> Iterator[Load]:
-        """Loads, finished or not, newest first. Hadoop returns a glob's matches sorted by path."""
-        pattern, file_system = hadoop_path(self.spark, f"{self.path}/{_LOAD}={'?' * _DIGITS}-{label}")
-        for status in reversed(file_system.globStatus(pattern) or []):
-            path = status.getPath().toString()
-            number, _, found_label = path.rpartition(f"/{_LOAD}=")[2].partition("-")
-            yield Load(int(number), found_label, path)
+    def _matching(self, pattern: str) -> list[Load]:
+        loads = []
+        for name in matching_names(self.spark, self.path, f"{_LOAD}={'?' * _DIGITS}-{pattern}"):
+            number, _, label = name.removeprefix(f"{_LOAD}=").partition("-")
+            loads.append(Load(int(number), label, f"{self.path}/{name}"))
+        return loads
 
 
 def store_latest(rows: DataFrame, path: str, stored_as: str = "parquet") -> DataFrame:

@@ -1,5 +1,6 @@
 """The cluster's shared folder, and the size checks that decide how a DataFrame is moved."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -40,6 +41,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def second_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but with none of this one's views and streams."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -57,6 +68,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted plain names in ``folder`` under which a glob pattern finds something.
+
+    The matches cross from the JVM as one text, since a call for each would take seconds for a few thousand.
+    """
+    located, file_system = hadoop_path(spark, f"{folder}/{pattern}")
+    if not (found := file_system.globStatus(located)):
+        return []
+    apache = spark.sparkContext._jvm.org.apache
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+    below = "/[^/,]+" * pattern.count("/")
+    return sorted(re.findall(rf"/([\w=.-]+){below}(?=,[\w+.-]+:/|}}\Z)", listed))
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file on any of Spark's file systems. An existing file is an error."""
     located, file_system = hadoop_path(spark, path)
