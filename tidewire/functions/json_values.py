@@ -5,9 +5,12 @@ JSON. To know that nothing follows, the text is parsed as the first element of a
 is the text's own hash: the parser reaches that seal only if the text is exactly one value.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from tidewire.functions.binding import bind
 from tidewire.functions.times import EXACT_TIME_OPTIONS
@@ -23,6 +26,13 @@ _STRICT = {
 # What ``from_json`` leaves in a string field when the value there was not a string.
 _MAYBE_NOT_A_STRING = r'\A(?:[\[{]|(?:true|false|[-+.0-9eE]++|"-?Infinity")\z)'
 
+# From the end of the last match, past strings and anything else, to the next number. Numbers are put between marks.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+.0-9eE]*+)'
+_OPENS, _CLOSES = "<number 5f0c9e7ab1d24683>", "</number 5f0c9e7ab1d24683>"
+
+# JSON's name for a type, by the first character of a value.
+_TYPES_BY_START = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+
 # JSON's name for a type, by the start of Spark's name for it. Any other type is a number.
 _JSON_TYPES = {"STRI": "string", "OBJE": "object", "ARRA": "array", "BOOL": "boolean", "VOID": "null"}
 
@@ -45,9 +55,12 @@ def json_value(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The type of a variant: string, number, boolean, null, array or object."""
-    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 4))
-    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
+    return _type_name(F.substring(F.schema_of_variant(value), 1, 4), _JSON_TYPES)
+
+
+def type_of_json(text: Column) -> Column:
+    """The same for text that is one JSON value with nothing before it."""
+    return _type_name(F.substring(text, 1, 1), _TYPES_BY_START)
 
 
 def json_string(value: Column, path: str) -> Column:
@@ -56,32 +69,19 @@ def json_string(value: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
 
 
-def json_elements(text: Column) -> Column:
-    """The JSON text of each element if ``text`` is exactly one array, else null.
-
-    Each element is parsed on its own, so the array may be larger than the largest variant.
-    """
-    seal = F.xxhash64(text)
-    schema = StructType.fromDDL(f"pair array<array<variant>>, {_FLAWED} string")
-
-    def unseal(parsed: Column) -> Column:
-        sealed = F.get(F.get(parsed["pair"], 1), 0).try_cast("bigint") == seal
-        elements = F.transform(F.get(parsed["pair"], 0), lambda element: F.to_json(element))
-        return F.when(sealed & parsed[_FLAWED].isNull(), elements)
-
-    return bind(F.from_json(_join('{"pair":[', text, ",[", seal, "]]}"), schema, _STRICT), unseal)
-
-
 def leading_object(text: Column, schema: StructType) -> Column:
     """The fields of the complete JSON object that ``text`` starts with, or null without one.
 
     This is the forgiving reading that ingest uses. A value that does not fit its field gives null, except
-    that a string field takes the JSON text of any value.
+    that a string, also a nested one, takes the JSON text of any value. Numbers in it keep their spelling.
     """
 
     def fields(parsed: Column) -> Column:
         chosen = F.struct(*(parsed[name].alias(name) for name in schema.names))
-        return F.when(_well_formed(parsed, text), chosen)
+        # Spark rounds the numbers that it turns into text, so those rare rows are parsed again with theirs quoted.
+        quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_OPENS}$2{_CLOSES}"'), schema, _STRICT)
+        respelled = bind(quoted, lambda marked: _respell(parsed, marked, schema))
+        return F.when(_well_formed(parsed, text), F.when(_doubtful(parsed, schema), respelled).otherwise(chosen))
 
     flagged = StructType([*schema, StructField(_FLAWED, StringType())])
     return bind(F.from_json(text, flagged, _STRICT), fields)
@@ -109,6 +109,30 @@ def _well_formed(parsed: Column, text: Column) -> Column:
     return parsed[_FLAWED].isNull() | F.try_parse_json(text).isNotNull()
 
 
+def _doubtful(value: Column, kind: DataType) -> Column:
+    """Whether some string in ``value`` may have been another type in the text."""
+    if isinstance(kind, StructType):
+        return reduce(operator.or_, (_doubtful(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _doubtful(element, kind.elementType))
+    return value.rlike(_MAYBE_NOT_A_STRING) if isinstance(kind, StringType) else F.lit(False)
+
+
+def _respell(value: Column, marked: Column, kind: DataType) -> Column:
+    """``value`` with its strings taken from ``marked``, the reading with quoted numbers."""
+    if isinstance(kind, StructType):
+        fields = (_respell(value[field.name], marked[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element, place: _respell(element, F.get(marked, place), kind.elementType))
+    return F.regexp_replace(marked, f'"?{_OPENS}|{_CLOSES}"?', "") if isinstance(kind, StringType) else value
+
+
+def _type_name(start: Column, names: dict[str, str]) -> Column:
+    named = F.try_element_at(F.create_map(*(F.lit(name) for pair in names.items() for name in pair)), start)
+    return F.when(start.isNotNull(), F.coalesce(named, F.lit("number")))
+
+
 def _typed(fields: Column, schema: StructType, text: Column, path: str) -> Column:
     """Null the string fields that held another type. Only the rare doubtful ones cost a second parse."""
     checked = []
