@@ -3,8 +3,10 @@
 import json
 import random
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
@@ -89,24 +91,95 @@ def test_a_folder_loads_like_the_table(spark, odd_tables, tmp_path, message_form
     assert_same_rows(*outcomes)
 
 
-def test_csv_files_too_large_for_one_task_are_put_together_from_lines(spark, as_if_large, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": 4001, "spark.sql.files.openCostInBytes": 1})
+def test_csv_files_too_large_for_one_task_are_put_together_from_lines(spark, as_if_large, tmp_path):
     rng = random.Random(5)
     fields = ["", "a", '5" nail', '""', '"a,b"', '"\n"', '"""\r\n\n"","', '"x\n"",""\ny"']
     long_text = "\n".join(",".join(rng.choices(fields, k=rng.randrange(5))) for _ in range(2000))
     texts = {name: text for name, text in FILES.items() if name.endswith(".csv")} | {"long.csv": f"a,b,c\n{long_text}"}
     topic = new_topic(spark, "rows")
-    load_files(topic, FileFolder(spark, write_files(tmp_path, texts), max_whole_csv_bytes=20), "csv")
+    load_files(topic, FileFolder(spark, write_files(tmp_path, texts), block_bytes=4001), "csv")
     published = rows_of(topic.read().select(header_value("position", "int"), "payload"))
     objects = (row for text in texts.values() for row in enumerate(plain.csv_objects(text), start=1))
     expected = [(position, sorted(fields.items())) for position, fields in objects]
     assert_same_rows([(position, sorted(json.loads(payload).items())) for position, payload in published], expected)
 
 
-def test_files_that_are_no_array_are_reported_and_the_rest_is_loaded(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", [2, 1 << 20])
+def test_a_byte_order_mark_is_no_part_of_a_header_at_any_size(spark, tmp_path, block_bytes):
+    topic = new_topic(spark, "rows")
+    load_files(topic, FileFolder(spark, write_files(tmp_path, {"a.csv": '\ufeff"a,1",b\r\n1,2'}), block_bytes), "csv")
+    assert rows_of(topic.read().select("payload")) == [(b'{"a,1":"1","b":"2"}',)]
+
+
+def test_every_file_of_a_folder_is_loaded_whatever_its_name_or_size(spark, tmp_path):
+    write_files(tmp_path / "in", {"_notes.txt": "a", ".b.txt": "b", "empty.txt": "", "empty.json": ""})
+    write_files(tmp_path / "in/_below", {"c.txt": "c\n" * 9, ".c.txt.crc": "a checksum"})
+    folder, topic = FileFolder(spark, str(tmp_path / "in"), block_bytes=5), new_topic(spark, "mixed")
+    assert load_files(new_topic(spark, "lines"), folder).messages == 11
+    job = start_file_loading(folder, topic, str(tmp_path / "report"), catch_up(str(tmp_path))).run()
+    expected = [("_notes.txt", 1, False), (".b.txt", 1, False), ("c.txt", 9, False)]
+    expected += [("empty.txt", 0, False), ("empty.json", 0, True)]
+    assert_same_rows(job.read().select("file_name", "messages", "rejected"), expected)
+
+
+def test_a_file_that_arrives_during_a_stop_is_not_taken_for_sent(spark, tmp_path):
+    topic = new_topic(spark, "lines")
+
+    def run(arrival):
+        folder = FileFolder(spark, write_files(tmp_path / "in", arrival))
+        return start_file_loading(folder, topic, str(tmp_path / "report"), catch_up(str(tmp_path))).run()
+
+    with patch("tidewire.streaming.file_arrivals.file_report", None), pytest.raises(StreamingQueryException):
+        run({"a.txt": "a"})
+    run({"b.txt": "b"})
+    assert_same_rows(run({}).read().select("file_name"), [("a.txt",), ("b.txt",)])
+    assert_same_rows(topic.read().select("payload"), [(b"a",), (b"b",)])
+
+
+def test_json_values_are_published_as_they_are_written(spark, tmp_path):
+    spelled = {"1" * 43: "number", "1e999": "number", '{"a":1,"a":2}': "object", "false": "boolean"}
+    stored = [(1, "a.json", f"[{','.join(spelled)}]")]
+    table = frame(spark, stored, "file_id long, file_name string, file_text string")
+    table.write.parquet(f"{tmp_path}/source_files.parquet")
+    published = files.ingest_json_array(spark, str(tmp_path)).orderBy("element_no")
+    assert rows_of(published.select("payload", "element_type")) == list(spelled.items())
+
+
+def test_avro_by_a_field_list(spark, odd_tables):
+    def laid_out(number: int, line: str) -> bytes:
+        return plain.avro_line(0, line)[1:] + b"\2" + plain.avro_line(number, "")
+
+    assert laid_out(1, "hi").hex() == "046869020200"
+    texts = stored_files(odd_tables)
+    numbered = ((file_id, *line) for file_id, text in texts for line in enumerate(plain.lines(text), start=1))
+    expected = [(file_id, number, laid_out(number, line)) for file_id, number, line in numbered]
+    assert_same_rows(files.ingest_avro_field_list(spark, odd_tables), expected)
+
+
+@pytest.mark.parametrize(
+    "types",
+    [
+        {"line": "int"},
+        {"line": "string", "text": "string"},
+        {"line": "int", "text": ["null", "long"]},
+        {"line": ["int", "long"], "text": "string"},
+        {"line": "int", "text": "string", "note": "string"},
+        {"line": "int", "text": "string", "note": ["null", "double"]},
+    ],
+    ids=str,
+)
+def test_a_field_list_that_cannot_hold_the_lines_sends_nothing(spark, odd_tables, types):
+    topic, fields = new_topic(spark, "lines"), [{"name": name, "type": kind} for name, kind in types.items()]
+    with pytest.raises(ValueError):
+        load_files(topic, Dataset(spark, odd_tables).files, "avro", fields=fields)
+    assert topic.read().isEmpty()
+
+
+def test_files_that_are_no_array_are_reported_and_the_rest_is_loaded(spark, tmp_path, caplog):
     folder = write_files(tmp_path, {"good.json": "[1, 2]", "bad one.json": "{}"})
     report = load_files(new_topic(spark, "items"), FileFolder(spark, folder), "json")
     assert (report.messages, rows_of(report.rejected.select("file_name"))) == (2, [("bad one.json",)])
+    assert "bad one.json" in caplog.text
 
 
 def test_an_unknown_format_is_rejected(spark, odd_tables):
@@ -114,11 +187,10 @@ def test_an_unknown_format_is_rejected(spark, odd_tables):
         load_files(new_topic(spark, "items"), Dataset(spark, odd_tables).files, "yaml")
 
 
-def test_line_numbers_hold_across_the_blocks_of_a_large_file(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": 2001, "spark.sql.files.openCostInBytes": 1})
+def test_line_numbers_hold_across_the_blocks_of_a_large_file(spark, tmp_path):
     text = "".join(f"{number}{('\n', '\r\n', '\r')[number % 3]}" for number in range(1, 5001))
     topic = new_topic(spark, "lines")
-    load_files(topic, FileFolder(spark, write_files(tmp_path, {"a.txt": text, "b.txt": text})), "json")
+    load_files(topic, FileFolder(spark, write_files(tmp_path, {"a.txt": text, "b.txt": text}), block_bytes=201), "json")
     assert topic.read().select("partition_id").distinct().count() > 1
     published = [tuple(json.loads(payload).values()) for (payload,) in rows_of(topic.read().select("payload"))]
     assert_same_rows(published, [(number, str(number)) for number in range(1, 5001)] * 2)

@@ -5,16 +5,18 @@ import math
 import sys
 from datetime import UTC, date, datetime
 from functools import partial
+from io import StringIO
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import plain
 from tests.support.odd_tables import AVRO_PAYLOADS, BROKEN_PAYLOADS, TEXTS
 from tests.support.records import evaluate, message
-from tidewire.functions import avro, csv_text, emotions, json_values, text, times
+from tidewire.functions import avro, csv_text, emotions, json_arrays, json_values, text, times
 from tidewire.functions.sentiment import sentiment
 from tidewire.sources.schemas import MESSAGE, NUMBERED_LINE, STORED_MESSAGE
 
@@ -24,6 +26,20 @@ few_long_lists = settings(max_examples=4, deadline=None, derandomize=True, suppr
 csv_fields = st.sampled_from(["", "a", "b", " a\\", '""', '"a,""b"""', '"\r\n"'])
 
 
+def elements(text: str, chunk_size: int) -> list[str] | None:
+    try:
+        return list(json_arrays.element_texts(StringIO(text), chunk_size))
+    except ValueError:
+        return None
+
+
+def encode_avro(record, schema):
+    """A struct in the Avro types that match its own."""
+    fields = [{"name": field.name, "type": field.dataType.typeName().replace("integer", "int")} for field in schema]
+    strings = {field["name"]: record[field["name"]] for field in fields if field["type"] == "string"}
+    return avro.encode_fields(fields, strings, {name: record[name] for name in schema.names if name not in strings})
+
+
 def many(values):
     return st.lists(values, min_size=100, max_size=100)
 
@@ -77,11 +93,34 @@ def test_only_exactly_one_value_is_json(spark, texts):
 
     def kinds(value):
         as_object = json_values.exact_object(value, MESSAGE)
-        found = json_values.json_value(value), as_object, json_values.json_elements(value)
-        return F.array(*(one.isNotNull() for one in found))
+        return F.array(json_values.json_value(value).isNotNull(), as_object.isNotNull())
 
-    expected = [[value is not plain.NOT_JSON, isinstance(value, dict), isinstance(value, list)] for value in values]
+    expected = [[value is not plain.NOT_JSON, isinstance(value, dict)] for value in values]
     assert dict(zip(texts, evaluate(spark, kinds, texts))) == dict(zip(texts, expected))
+    assert [elements(text or "", 3) is not None for text in texts] == [isinstance(value, list) for value in values]
+
+
+@pytest.mark.parametrize("chunk_size", [1, 5, 1000])
+def test_array_elements_keep_their_spelling(chunk_size):
+    spelled = ["1" * 43, "1e-999", "1e999", "-0.10", "9" * 5000]
+    spelled += ['{"a":1, "a":2}', '"\\u00e9 ], \\" ' + "x" * 99 + '"', "[ ]"]
+    assert elements(" [" + " ,\n".join(spelled) + "]\r\n", chunk_size) == spelled
+    # Broken on purpose.
+    for text in ("[1,]", "[NaN]", "[-Infinity]", "[01]", "[1.]", '["a\tb"]', "[1] 2", "[" * 100_000, f"[1 2{'':99}]"):
+        assert elements(text, chunk_size) is None
+
+
+def test_nested_fields_are_read_one_by_one(spark):
+    schema = StructType.fromDDL("retry boolean, tags array<string>, client struct<kind: string>, last string")
+    expected = {
+        '{"retry":true,"tags":[1e999,null,"a",[1.10]],"client":{"kind":2.50},"last":"z"}': (
+            [True, ["1e999", None, "a", "[1.10]"], {"kind": "2.50"}, "z"]
+        ),
+        '{"retry":"true","tags":{"last":"y"},"client":[{"kind":"k"}],"last":"z"}': [None, None, None, "z"],
+        '{"retry":[1],"tags":"a","client":"","last":7}': [None, None, None, "7"],
+    }
+    found = evaluate(spark, partial(json_values.leading_object, schema=schema), expected)
+    assert [list(fields.values()) for fields in found] == list(expected.values())
 
 
 @pytest.mark.parametrize(
@@ -91,7 +130,10 @@ def test_only_exactly_one_value_is_json(spark, texts):
         ('{"message":"m","created_at":1.5}', ("m", None), ("m", None)),
         ('{"message":"12","created_at":"12"}', ("12", None), ("12", None)),
         ('{"message":5,"created_at":-0}', ("5", 0), (None, 0)),
-        ('{"message":1e999}', ('"Infinity"', None), (None, None)),
+        ('{"message":1e999}', ("1e999", None), (None, None)),
+        ('{"created_at":7,"message":12345678901234567890.125} 1 "', ("12345678901234567890.125", 7), None),
+        ('{"message":{"a":[1e-999,"2.0 \\" 3"]}}', ('{"a":[1e-999,"2.0 \\" 3"]}', None), (None, None)),
+        ('{"message":"[1.50]"}', ("[1.50]", None), ("[1.50]", None)),
         ('{"message":"m"} and more', ("m", None), None),
         ('{"message":"m","created_at":12', None, None),
         ("not json", None, None),
@@ -134,18 +176,18 @@ def test_a_very_long_csv_field_is_read_whole(spark):
 @given(many(st.tuples(st.integers(-(2**31), 2**31 - 1), st.text(max_size=5), st.sampled_from([1, 40, 9000]))))
 def test_avro_lines_round_trip(spark, drawn):
     records = [{"line": line, "text": piece * repeats} for line, piece, repeats in drawn]
-    encoded = evaluate(spark, partial(avro.encode_avro, schema=NUMBERED_LINE), records, NUMBERED_LINE.simpleString())
+    encoded = evaluate(spark, partial(encode_avro, schema=NUMBERED_LINE), records, NUMBERED_LINE.simpleString())
     assert encoded == [plain.avro_line(**record) for record in records]
     assert evaluate(spark, partial(avro.decode_avro, schema=NUMBERED_LINE), encoded, "binary") == records
 
 
 def test_avro_longs_use_all_64_bits(spark):
     records = [message("é", number, "", "o") for number in (0, -1, 63, 64, 2**62, -(2**62), 2**63 - 1, -(2**63))]
-    encoded = evaluate(spark, partial(avro.encode_avro, schema=MESSAGE), records, MESSAGE.simpleString())
+    encoded = evaluate(spark, partial(encode_avro, schema=MESSAGE), records, MESSAGE.simpleString())
     assert encoded == [b"\x04\xc3\xa9" + plain.avro_line(record["created_at"], "") + b"\x02o" for record in records]
     assert evaluate(spark, partial(avro.decode_avro, schema=MESSAGE), encoded, "binary") == records
     with pytest.raises(ValueError, match="created_at"):
-        avro.avro_schema("cdc", STORED_MESSAGE)
+        avro.decode_avro(F.col("payload"), STORED_MESSAGE)
 
 
 def test_corrupt_avro_gives_null(spark):
@@ -158,7 +200,7 @@ def test_corrupt_avro_gives_null(spark):
     ("topic", "name"), [("my-topic", "my_topic"), ("9x", "_9x"), ("---", "_"), (".a..1b.", "a._1b"), ("café", "caf")]
 )
 def test_avro_record_names(topic, name):
-    assert avro.avro_schema(topic, NUMBERED_LINE)["name"] == name
+    assert avro.avro_schema(topic, [])["name"] == name
 
 
 @pytest.mark.usefixtures("as_if_large")

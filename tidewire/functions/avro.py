@@ -5,6 +5,7 @@ not needed. Unlike ``from_avro``, the decoder also notices bytes that are left o
 """
 
 import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidewire.functions.binding import bind
 from tidewire.functions.text import utf8_text
+from tidewire.sources.schemas import identifier
 
 _AVRO_TYPES = {StringType(): "string", IntegerType(): "int", LongType(): "long"}
 
@@ -26,21 +28,37 @@ def record_name(topic: str) -> str:
     return ".".join(re.sub(r"\A(?=\d)", "_", part) for part in parts if part) or "_"
 
 
-def avro_schema(topic: str, schema: StructType) -> dict:
-    """The Avro schema that readers of a topic of such records need."""
-    fields = [{"name": field.name, "type": _avro_type(field)} for field in schema]
-    return {"type": "record", "name": record_name(topic), "fields": fields}
+def avro_schema(topic: str, fields: Sequence[Mapping]) -> dict:
+    """The Avro schema that readers of a topic of records with these fields need."""
+    return {"type": "record", "name": record_name(topic), "fields": list(fields)}
 
 
-def encode_avro(record: Column, schema: StructType) -> Column:
-    """A struct as Avro bytes. The schema has no unions, so a null field gives null."""
+def encode_fields(fields: Sequence[Mapping], strings: Mapping[str, Column], integers: Mapping[str, Column]) -> Column:
+    """Values that aren't null as Avro bytes, laid out by a field list. Its other fields are null.
+
+    A type is int, long or string, alone or in a union with null. A list that can't hold the values is refused.
+    """
+    if not (isinstance(fields, Sequence) and all(isinstance(field, Mapping) for field in fields)):
+        raise ValueError("A field list must be a list of objects with a name and a type")
+    names = [identifier(field.get("name")) for field in fields]
+    if len(set(names)) < len(names) or not {*strings, *integers} <= set(names):
+        raise ValueError(f"A field list needs {' and '.join([*integers, *strings])}, and no name twice")
+
     parts = []
-    for field in schema:
-        value = record[field.name].cast(field.dataType)
-        if _avro_type(field) == "string":
-            parts += [_to_varint(F.octet_length(value)), value.cast("binary")]
-        else:
-            parts.append(_to_varint(value))
+    for name, field in zip(names, fields):
+        is_union = isinstance(field.get("type"), list)
+        branches = ["null" if kind is None else kind for kind in field["type"]] if is_union else [field.get("type")]
+        kind, *others = [kind for kind in branches if kind != "null"] or [None]
+        fitting = ["string"] if name in strings else ["int", "long"] if name in integers else list(_AVRO_TYPES.values())
+        chosen = kind if name in {*strings, *integers} else "null"
+        if others or len(branches) > 2 or kind not in fitting or chosen not in branches:
+            raise ValueError(f"Field {name!r} can't hold its values as {field.get('type')!r}")
+        if is_union:
+            parts.append(F.lit(bytes([2 * branches.index(chosen)])))
+        if name in strings:
+            parts += [_to_varint(F.octet_length(strings[name])), strings[name].cast("binary")]
+        elif name in integers:
+            parts.append(_to_varint(integers[name].cast(kind)))
     return F.concat(*parts)
 
 

@@ -1,6 +1,7 @@
 """Batch work with emotion models: filling gaps, labelling files, training and testing."""
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +36,12 @@ def publish_missing(messages: Topic, results: Topic, target: Topic, model: Emoti
 def label_files(files: Files, model: EmotionModel, path: str) -> DataFrame:
     """Append the labelled lines of the text files that the table at ``path`` lacks. Return the table."""
     table = LoadFolder(files.spark, path, "file_id bigint, line int, message string, emotion string")
-    loaded = table.read().select("file_id").distinct()
-    is_text = format_by_name() == "text"
-    lines = files.lines(is_text, summarize_files(files.read().where(is_text)).tasks)
-    lines = lines.join(loaded, "file_id", "left_anti")
+    new = files.current().where(format_by_name() == "text").without(table.read())
+    lines = new.lines(summarize_files(new.rows).tasks)
     messages = lines.select(
         "file_id", F.col("position").cast("int").alias("line"), strip(F.col("piece")).alias("message")
     )
-    table.append(model.label(messages), f"run{table.next_number()}")
+    table.append(model.label(messages), uuid.uuid4().hex)
     return table.read()
 
 

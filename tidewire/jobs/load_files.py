@@ -1,6 +1,7 @@
 """Loading files into a topic."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,15 +10,16 @@ from pyspark.sql import functions as F
 from tidewire.functions.avro import avro_schema
 from tidewire.functions.headers import make_headers
 from tidewire.operators import file_messages
-from tidewire.sources.files import Files
-from tidewire.sources.schemas import NUMBERED_LINE
+from tidewire.sources.files import Files, FileSet
 from tidewire.sources.topics import Topic
-from tidewire.workspace import temporary_tables
+from tidewire.workspace import checkpoint, empty, materialize, temporary_tables
 
 logger = logging.getLogger(__name__)
 
 MESSAGE_FORMATS = ("text", "json", "csv", "avro")
 
+_NAMES_LOGGED = 20
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -30,37 +32,44 @@ class LoadReport:
 
 
 @temporary_tables()
-def load_files(topic: Topic, files: Files, message_format: str = "text", wanted: Column | None = None) -> LoadReport:
+def load_files(
+    topic: Topic,
+    files: Files,
+    message_format: str = "text",
+    wanted: Column | None = None,
+    fields: Sequence[dict] = file_messages.LINE_FIELDS,
+) -> LoadReport:
     """Publish the content of ``files``, or of those whose ``file_name`` is ``wanted``, as keyless messages.
 
-    ``text`` sends each stripped line, and ``avro`` each line with its number. ``csv`` sends each row as an
-    object. ``json`` sends the elements of ``.json`` files and the numbered lines of all others.
+    ``text`` sends each stripped line, and ``avro`` each line with its number, laid out by ``fields``. ``csv`` sends
+    each row as an object. ``json`` sends the elements of ``.json`` files and the numbered lines of all others.
     """
-    wanted = F.lit(True) if wanted is None else wanted
-    chosen = files.read().where(wanted)
-    is_array = F.lit(message_format == "json") & (file_messages.format_by_name() == "json")
-    summary = file_messages.summarize_files(chosen)
+    chosen = files.current().where(F.lit(True) if wanted is None else wanted)
+    summary = file_messages.summarize_files(chosen.rows)
+    rejected = empty(files.spark, "file_id bigint, file_name string")
     match message_format:
         case "text":
-            messages = file_messages.text_messages(files.lines(wanted, summary.tasks))
+            messages = file_messages.text_messages(chosen.lines(summary.tasks))
         case "avro":
-            messages = file_messages.numbered_avro_messages(files.lines(wanted, summary.tasks))
+            messages = file_messages.numbered_avro_messages(chosen, summary.tasks, fields)
         case "csv":
-            messages = file_messages.csv_messages(files.csv_rows(wanted, summary.tasks))
+            messages = file_messages.csv_messages(chosen.csv_rows(summary.tasks))
+        case "json" if "json" not in summary.formats:
+            messages = file_messages.numbered_json_messages(chosen.lines(summary.tasks))
         case "json":
-            # A constant false condition spares the scan for a kind of file that isn't there.
-            arrays = chosen.where(is_array & F.lit("json" in summary.formats))
-            lines = files.lines(wanted & ~is_array & F.lit(summary.formats != {"json"}), summary.tasks)
-            elements = file_messages.json_array_messages(arrays, summary.tasks)
-            messages = elements.union(file_messages.numbered_json_messages(lines))
+            is_array = file_messages.format_by_name() == "json"
+            messages, rejected = _cut_arrays(chosen.where(is_array), summary.tasks)
+            if summary.formats != {"json"}:
+                lines = chosen.where(~is_array).lines(summary.tasks)
+                messages = messages.union(file_messages.numbered_json_messages(lines))
         case _:
             raise ValueError(f"Unknown format {message_format!r}; expected one of {', '.join(MESSAGE_FORMATS)}")
 
     report = LoadReport(
         messages=publish_file_messages(topic, messages),
         file_bytes=summary.total_bytes,
-        rejected=file_messages.file_report(chosen.where(is_array)).where("rejected").select("file_id", "file_name"),
-        avro_schema=avro_schema(topic.name, NUMBERED_LINE) if message_format == "avro" else None,
+        rejected=rejected,
+        avro_schema=avro_schema(topic.name, fields) if message_format == "avro" else None,
     )
     logger.info("Sent %d messages from %d bytes of files to %s", report.messages, report.file_bytes, topic.name)
     return report
@@ -68,4 +77,16 @@ def load_files(topic: Topic, files: Files, message_format: str = "text", wanted:
 
 def publish_file_messages(topic: Topic, messages: DataFrame, label: str | None = None) -> int:
     """Publish payloads with headers that name their file and their position in it."""
-    return topic.publish(messages.select("payload", make_headers("file_id", "position")), label)
+    accepted = messages.where(F.col("position").isNotNull())
+    return topic.publish(accepted.select("payload", make_headers("file_id", "position")), label)
+
+
+def _cut_arrays(arrays: FileSet, tasks: int | None) -> tuple[DataFrame, DataFrame]:
+    """The messages of JSON files, and the files that were rejected, which are also logged."""
+    messages = materialize(file_messages.json_array_messages(arrays.json_elements(tasks)))
+    refused = messages.where(F.col("position").isNull())
+    rejected = checkpoint(arrays.rows.select("file_id", "file_name").join(refused, "file_id", "left_semi"))
+    if count := rejected.count():
+        names = [row.file_name for row in rejected.take(_NAMES_LOGGED)]
+        logger.warning("Skipped %d files that aren't exactly one JSON array, such as %s", count, ", ".join(names))
+    return messages, rejected

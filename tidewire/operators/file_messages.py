@@ -1,17 +1,27 @@
-"""From files to message payloads. Messages have ``file_id``, ``position`` and ``payload``."""
+"""From files to message payloads.
 
+Messages have ``file_id``, ``position`` and ``payload``. A row without a position stands for a rejected file.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.functions.avro import encode_avro
-from tidewire.functions.csv_text import csv_object, csv_records
-from tidewire.functions.json_values import encode_json, json_elements
-from tidewire.functions.text import lines, strip
-from tidewire.operators.file_pieces import csv_rows_of_files, cut
+from tidewire.functions.avro import encode_fields
+from tidewire.functions.csv_text import csv_object
+from tidewire.functions.json_values import encode_json
+from tidewire.functions.text import strip
+from tidewire.sources.files import FileSet
 from tidewire.sources.schemas import NUMBERED_LINE
 
+LINE_FIELDS = ({"name": "line", "type": "int"}, {"name": "text", "type": "string"})
+FILE_REPORT = (
+    "file_id bigint, file_name string, file_format string, messages bigint, file_size bigint, rejected boolean"
+)
+
 # One task gets through a file of this size sooner than a shuffle could help.
 _QUICK_FILE_BYTES = 512 << 10
 
@@ -50,9 +60,10 @@ def numbered_json_messages(file_lines: DataFrame) -> DataFrame:
     return _messages(_numbered(file_lines), encode_json(*NUMBERED_LINE.names))
 
 
-def numbered_avro_messages(file_lines: DataFrame) -> DataFrame:
-    """Each line as the Avro record ``{line, text}``."""
-    return _messages(_numbered(file_lines), encode_avro(F.struct(*NUMBERED_LINE.names), NUMBERED_LINE))
+def numbered_avro_messages(files: FileSet, tasks: int | None, fields: Sequence[dict] = LINE_FIELDS) -> DataFrame:
+    """Each line as an Avro record with these ``fields``: ``line``, ``text``, and null in any other."""
+    payload = encode_fields(fields, strings={"text": F.col("text")}, integers={"line": F.col("line")})
+    return _messages(_numbered(files.lines(tasks)), payload)
 
 
 def csv_messages(rows: DataFrame) -> DataFrame:
@@ -60,34 +71,33 @@ def csv_messages(rows: DataFrame) -> DataFrame:
     return _messages(rows, F.to_json(csv_object(F.col("columns"), F.col("piece"))))
 
 
-def json_array_messages(files: DataFrame, tasks: int | None) -> DataFrame:
-    """Each element of a file that is one JSON array. Any other file gives nothing."""
-    return _messages(cut(files, json_elements(F.col("file_text")), tasks), F.col("piece"))
+def json_array_messages(elements: DataFrame) -> DataFrame:
+    """Each element as its file spells it."""
+    return _messages(elements, F.col("piece"))
 
 
-def mixed_messages(files: DataFrame) -> DataFrame:
+def mixed_messages(files: FileSet) -> DataFrame:
     """Each file's messages in the format that its name suggests."""
-    kind, tasks = format_by_name(), summarize_files(files).tasks
-    text = text_messages(cut(files.where(kind == "text"), lines(F.col("file_text")), tasks))
-    csv = csv_messages(csv_rows_of_files(files.where(kind == "csv"), tasks))
-    return text.union(csv).union(json_array_messages(files.where(kind == "json"), tasks))
-
-
-def file_report(files: DataFrame) -> DataFrame:
-    """Per file, what ``mixed_messages`` makes of it. A JSON file that is no array is ``rejected``."""
-    kind, text = format_by_name(), F.col("file_text")
-    count = (
-        F.when(kind == "csv", F.greatest(F.array_size(csv_records(text)) - 1, F.lit(0)))
-        .when(kind == "json", F.array_size(json_elements(text)))
-        .otherwise(F.array_size(lines(text)))
-    )
-    return files.withColumn("messages", count.cast("bigint")).select(
+    summary = summarize_files(files.rows)
+    readers = {
+        "text": lambda some: text_messages(some.lines(summary.tasks)),
+        "csv": lambda some: csv_messages(some.csv_rows(summary.tasks)),
+        "json": lambda some: json_array_messages(some.json_elements(summary.tasks)),
+    }
+    kinds = sorted(summary.formats) or ["text"]
+    return reduce(DataFrame.union, (readers[kind](files.where(format_by_name() == kind)) for kind in kinds))
+
+
+def file_report(files: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each file with the number of its ``messages``. A JSON file that is no array is ``rejected``."""
+    counts = messages.groupBy("file_id").agg(F.count("position").alias("messages"))
+    return files.join(counts, "file_id", "left").select(
         "file_id",
         "file_name",
-        kind.alias("file_format"),
+        format_by_name().alias("file_format"),
         F.zeroifnull("messages").alias("messages"),
         "file_size",
-        F.col("messages").isNull().alias("rejected"),
+        F.col("messages").eqNullSafe(0).alias("rejected"),
     )
 
 

@@ -1,14 +1,21 @@
 """Cutting files into pieces. Every function gives ``file_id``, ``position`` from 1 and ``piece``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
+from typing import TextIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.binding import as_columns
 from tidewire.functions.csv_text import csv_columns, csv_records, ends_inside_quotes
+from tidewire.functions.json_arrays import element_texts
 from tidewire.operators.sequences import KeyOrder, total
-from tidewire.workspace import broadcast_if_small, materialize
+from tidewire.workspace import materialize
+
+_PIECES = pa.struct({"file_id": pa.int64(), "position": pa.int64(), "piece": pa.string()})
+_PIECES_PER_BATCH = 2000
 
 
 def cut(files: DataFrame, pieces: Column, tasks: int | None, keep: Sequence[str] = ()) -> DataFrame:
@@ -18,6 +25,32 @@ def cut(files: DataFrame, pieces: Column, tasks: int | None, keep: Sequence[str]
     return rows.repartition(tasks) if tasks else rows
 
 
+def array_elements(files: DataFrame, open_text: Callable[[str], TextIO], tasks: int | None) -> DataFrame:
+    """The elements of the files that are one JSON array, and one row of nulls for each that is not.
+
+    ``files`` has the id and what ``open_text`` needs. A file is streamed twice, first to check it, so that none
+    has to fit into memory and a broken one gives no element at all.
+    """
+
+    def pieces(file_id: int, source: str) -> Iterator[tuple]:
+        try:
+            with open_text(source) as file:
+                all(element_texts(file))
+        except ValueError:
+            yield file_id, None, None
+        else:
+            with open_text(source) as file:
+                yield from ((file_id, *element) for element in enumerate(element_texts(file), start=1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (piece for batch in batches for file in batch.to_pylist() for piece in pieces(*file.values()))
+        while some := list(islice(found, _PIECES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _PIECES))
+
+    rows = files.mapInArrow(run, "file_id bigint, position bigint, piece string")
+    return rows.repartition(tasks) if tasks else rows
+
+
 def csv_rows_of_files(files: DataFrame, tasks: int | None) -> DataFrame:
     """The CSV records that follow the header of each ``file_text``, with that header's ``columns``."""
     records = as_columns(F.struct(csv_records(F.col("file_text")).alias("records")))
@@ -43,4 +76,5 @@ def csv_rows_of_lines(file_lines: DataFrame) -> DataFrame:
         )
     )
     headers = records.where(F.col("position") == 0).select("file_id", csv_columns(line).alias("columns"))
-    return records.where(F.col("position") > 0).join(broadcast_if_small(headers), "file_id")
+    # Headers can be wide, so it is left to Spark to broadcast them by their size in bytes.
+    return records.where(F.col("position") > 0).join(materialize(headers), "file_id")

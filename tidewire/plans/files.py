@@ -1,23 +1,30 @@
 """Plans that turn files and text columns into messages."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.headers import header_value
-from tidewire.functions.json_values import json_string, json_type
+from tidewire.functions.json_values import type_of_json
 from tidewire.jobs.load_files import load_files
 from tidewire.jobs.publish_texts import publish_texts
-from tidewire.operators.decode import decode_json, with_payload_text
+from tidewire.operators.decode import decode_exact, decode_json, with_payload_text
 from tidewire.operators.file_messages import format_by_name
 from tidewire.operators.terms import sentence_tokens
 from tidewire.plans.dataset import LINE_TOPIC, MESSAGE_TOPIC, PLAN_CLOCK, Dataset, new_topic
-from tidewire.sources.schemas import MESSAGE, NUMBERED_LINE
+from tidewire.sources.schemas import MESSAGE, NUMBERED_LINE, only
 from tidewire.streaming.file_arrivals import start_file_loading
 from tidewire.streaming.runtime import catch_up
 from tidewire.workspace import new_folder
 
+_ANNOTATED_LINE = (
+    {"name": "text", "type": "string"},
+    {"name": "line", "type": ["null", "long"]},
+    {"name": "note", "type": ["null", "string"]},
+)
+
 
 def ingest_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's stripped lines, as published.
@@ -44,6 +51,15 @@ def ingest_numbered_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, "avro").select("file_id", F.col("position").alias("line"), "payload")
 
 
+def ingest_avro_field_list(spark: SparkSession, data_dir: str, fields: Sequence[dict] = _ANNOTATED_LINE) -> DataFrame:
+    """Every file's numbered lines, as published in Avro records that follow the caller's field list.
+
+    For a topic whose consumers have fixed the order and types of its fields. Fields that a line can't fill are null.
+    """
+    records = _published(spark, data_dir, "avro", fields=fields)
+    return records.select("file_id", F.col("position").alias("line"), "payload")
+
+
 def ingest_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field of the objects that were published for the rows of the CSV files.
 
@@ -60,11 +76,11 @@ def ingest_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     Scalars and nulls are messages too. A file that isn't exactly one array is reported and skipped.
     """
     records = _published(spark, data_dir, "json", format_by_name() == "json")
-    return records.withColumn("element", F.parse_json("payload_text")).select(
+    return decode_exact(records, only(MESSAGE, "message"), keep=["file_id", "position", "payload_text"]).select(
         "file_id",
         F.col("position").alias("element_no"),
-        json_type(F.col("element")).alias("element_type"),
-        json_string(F.col("element"), "$.message").alias("message"),
+        type_of_json(F.col("payload_text")).alias("element_type"),
+        "message",
         F.col("payload_text").alias("payload"),
     )
 
@@ -99,9 +115,11 @@ def sentence_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentence_tokens(documents, keep=["doc_id"])
 
 
-def _published(spark: SparkSession, data_dir: str, message_format: str, wanted: Column | None = None) -> DataFrame:
+def _published(
+    spark: SparkSession, data_dir: str, message_format: str, wanted: Column | None = None, **options
+) -> DataFrame:
     """Load files into a new topic and read it back, with the file and position that each record names."""
     topic = new_topic(spark, LINE_TOPIC)
-    load_files(topic, Dataset(spark, data_dir).files, message_format, wanted)
+    load_files(topic, Dataset(spark, data_dir).files, message_format, wanted, **options)
     origin = header_value("file_id", "bigint"), header_value("position", "int")
     return with_payload_text(topic.read()).select("*", *origin)

@@ -1,43 +1,75 @@
 """Files waiting to be loaded: in a folder, or one per row of a table."""
 
+import codecs
+import io
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import Self
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import lines, utf8_text
-from tidewire.operators.file_pieces import csv_rows_of_files, csv_rows_of_lines, cut
+from tidewire.operators.file_pieces import array_elements, csv_rows_of_files, csv_rows_of_lines, cut
 from tidewire.operators.sequences import number_in_blocks
+from tidewire.sources.storage import entries, locate, whole_lines
 from tidewire.sources.topics import as_stream_path
+from tidewire.tables.loads import LoadFolder
+from tidewire.workspace import checkpoint, materialize
 
+_TABLE = "file_id bigint, file_name string, file_text string"
+_ENTRIES = "path string, file_size bigint"
+_LISTING = "file_id bigint, file_name string, file_size bigint, path string"
 
-class Files(ABC):
-    """A set of files.
 
-    ``wanted`` is a condition on ``file_name`` and ``file_size``. With ``tasks``, the pieces of files that were read
-    whole are shared out to that many.
+@dataclass(frozen=True)
+class FileSet(ABC):
+    """Certain files. ``rows`` has their ``file_id``, ``file_name`` and ``file_size`` in bytes.
+
+    Pieces come as ``file_id``, ``position`` from 1 and ``piece``. With ``tasks``, the pieces of files that one task
+    cut up are shared out to that many.
     """
 
-    spark: SparkSession
-    path: str
+    rows: DataFrame
+
+    def where(self, wanted: Column) -> Self:
+        return replace(self, rows=self.rows.where(wanted))
+
+    def without(self, known: DataFrame) -> Self:
+        return replace(self, rows=self.rows.join(known.select("file_id").distinct(), "file_id", "left_anti"))
+
+    @abstractmethod
+    def lines(self, tasks: int | None = None) -> DataFrame:
+        """Each line."""
 
     @abstractmethod
-    def read(self, streaming: bool = False) -> DataFrame:
-        """One row per file: ``file_id``, ``file_name``, ``file_size`` in bytes and ``file_text``."""
+    def csv_rows(self, tasks: int | None = None) -> DataFrame:
+        """Each CSV record after a file's header, with that header's ``columns``."""
 
-    def lines(self, wanted: Column, tasks: int | None = None) -> DataFrame:
-        """Each line of the ``wanted`` files, as ``file_id``, ``position`` from 1 and ``piece``."""
-        return cut(self.read().where(wanted), lines(F.col("file_text")), tasks)
+    @abstractmethod
+    def json_elements(self, tasks: int | None = None) -> DataFrame:
+        """Each element of a file that is one JSON array. Any other file gives one row without a position."""
 
-    def csv_rows(self, wanted: Column, tasks: int | None = None) -> DataFrame:
-        """The same for each CSV record after a file's header, with that header's ``columns``."""
-        return csv_rows_of_files(self.read().where(wanted), tasks)
 
-    def _load(self, streaming: bool, **options) -> DataFrame:
-        if streaming:
-            return self.spark.readStream.load(as_stream_path(self.path), **options)
-        return self.spark.read.load(self.path, **options)
+class Files(ABC):
+    """A place where files arrive."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def current(self) -> FileSet:
+        """The files that are there now."""
+
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """A stream that has a batch whenever files may have arrived."""
+
+    @abstractmethod
+    def arrived(self, batch: DataFrame, label: str, state_path: str) -> FileSet | None:
+        """The new files of a batch of that stream, the same ones if the batch is replayed."""
 
 
 @dataclass(frozen=True)
@@ -47,46 +79,119 @@ class FileTable(Files):
     spark: SparkSession
     path: str
 
-    def read(self, streaming=False):
-        files = self._load(streaming, format="parquet", schema="file_id bigint, file_name string, file_text string")
-        return files.withColumn("file_size", F.octet_length("file_text").cast("bigint"))
+    def current(self):
+        return _Texts(_with_size(self.spark.read.schema(_TABLE).parquet(self.path)))
+
+    def stream(self):
+        return _with_size(self.spark.readStream.schema(_TABLE).parquet(as_stream_path(self.path)))
+
+    def arrived(self, batch, label, state_path):
+        return _Texts(materialize(batch))
 
 
 @dataclass(frozen=True)
 class FileFolder(Files):
-    """A file, or the files in and below a folder. A file's id is a hash of its path.
+    """A file, or all files in and below a folder, whatever their name or size. A file's id is a hash of its path.
 
-    Spark lists neither empty files nor names that start with ``_`` or ``.``.
+    Files are UTF-8, and a byte order mark at the start is not part of the text. Lines are read ``block_bytes`` at
+    a time. No name marks a file as unfinished, so write new files elsewhere and move them in.
     """
 
     spark: SparkSession
     path: str
-    max_whole_csv_bytes: int = 64 << 20
-
-    def read(self, streaming=False):
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        files = self._load(streaming, format="binaryFile", schema=schema, recursiveFileLookup=True)
-        return files.select(*_file_columns(), utf8_text(F.col("content")).alias("file_text"))
-
-    def lines(self, wanted, tasks=None):
-        """Large files are read in blocks by many tasks, and their lines numbered across the blocks."""
-        blocks = self.spark.read.text(self.path, recursiveFileLookup=True).select(
-            *_file_columns(),
-            F.col("_metadata.file_block_start").alias("block"),
-            utf8_text(F.col("value")).alias("piece"),
-        )
-        return number_in_blocks(blocks.where(wanted).drop("file_name", "file_size"), ["file_id"], "block", "position")
-
-    def csv_rows(self, wanted, tasks=None):
-        """Files above ``max_whole_csv_bytes`` are read as lines, so that no task has to hold one."""
-        too_large = F.col("file_size") > self.max_whole_csv_bytes
-        rows = super().csv_rows(wanted & ~too_large, tasks)
-        if self.read().where(wanted & too_large).isEmpty():
-            return rows
-        return rows.unionByName(csv_rows_of_lines(self.lines(wanted & too_large)))
-
-
-def _file_columns() -> list[Column]:
-    # The name is percent-encoded as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return [F.xxhash64("_metadata.file_path").alias("file_id"), name.alias("file_name"), F.col("_metadata.file_size")]
+    block_bytes: int = 8 << 20
+
+    def current(self):
+        file_system, root = locate(self.spark, self.path)
+        return _Stored(checkpoint(_list_files(self.spark, file_system, root)), file_system, self.block_bytes)
+
+    def stream(self):
+        # Spark's file stream hides some names and all empty files, so this only ticks and each batch looks itself.
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+    def arrived(self, batch, label, state_path):
+        file_system, root = locate(self.spark, self.path)
+        claims = LoadFolder(self.spark, state_path, _LISTING)
+        if not claims.has(label):
+            new = materialize(_list_files(self.spark, file_system, root).join(claims.read(), "file_id", "left_anti"))
+            if new.isEmpty():
+                return None
+            claims.append(new, label)
+        return _Stored(claims.read(claims.loads(label)), file_system, self.block_bytes)
+
+
+class _Texts(FileSet):
+    def lines(self, tasks=None):
+        return cut(self.rows, lines(F.col("file_text")), tasks)
+
+    def csv_rows(self, tasks=None):
+        return csv_rows_of_files(self.rows, tasks)
+
+    def json_elements(self, tasks=None):
+        return array_elements(self.rows.select("file_id", "file_text"), io.StringIO, tasks)
+
+
+@dataclass(frozen=True)
+class _Stored(FileSet):
+    file_system: fs.FileSystem
+    block_bytes: int
+
+    def lines(self, tasks=None):
+        file_system, block_bytes = self.file_system, self.block_bytes
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                _, start, path, size = block.to_pylist()[0].values()
+                with file_system.open_input_file(path) as file:
+                    content = whole_lines(file, start, start + block_bytes, size)
+                content = content if start else content.removeprefix(codecs.BOM_UTF8)
+                yield block.select(["file_id", "block"]).append_column("content", pa.array([content]))
+
+        start = F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(block_bytes))).alias("block")
+        blocks = self.rows.where(F.col("file_size") > 0).select("file_id", start, "path", "file_size")
+        contents = blocks.repartition(self._readers()).mapInArrow(read, "file_id bigint, block bigint, content binary")
+        pieces = contents.select("file_id", "block", F.explode(lines(utf8_text(F.col("content")))).alias("piece"))
+        return number_in_blocks(pieces, ["file_id"], "block", "position")
+
+    def csv_rows(self, tasks=None):
+        rows = csv_rows_of_lines(self.lines())
+        return rows.repartition(tasks) if tasks else rows
+
+    def json_elements(self, tasks=None):
+        file_system = self.file_system
+
+        def open_text(path: str) -> io.TextIOWrapper:
+            return io.TextIOWrapper(file_system.open_input_file(path), "utf-8-sig", errors="replace", newline="")
+
+        return array_elements(self.rows.select("file_id", "path").repartition(self._readers()), open_text, tasks)
+
+    def _readers(self) -> int:
+        """A task for every few blocks, and one for each core if there are enough files."""
+        files, total = self.rows.agg(F.count("*"), F.zeroifnull(F.sum("file_size"))).first()
+        blocks, cores = total // self.block_bytes, self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(blocks // 16, min(files + blocks, cores), 1)
+
+
+def _with_size(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_size", F.octet_length("file_text").cast("bigint"))
+
+
+def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> DataFrame:
+    """One task lists the top folder, and its subfolders are shared out. A folder's size is null."""
+
+    def open_folders(rows: DataFrame, recursive: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.drop_null()
+                for folder in batch.filter(batch["file_size"].is_null())["path"].to_pylist():
+                    found = entries(file_system, folder, recursive)
+                    listed = [{"path": entry.path, "file_size": entry.size} for entry in found]
+                    yield pa.RecordBatch.from_pylist(listed, batch.schema)
+
+        return rows.mapInArrow(run, _ENTRIES)
+
+    start = spark.range(1, numPartitions=1).select(F.lit(root), F.lit(None).cast("bigint")).toDF("path", "file_size")
+    top = open_folders(start, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    files = open_folders(top, recursive=True).dropna()
+    return files.select(F.xxhash64("path").alias("file_id"), name, "file_size", "path")

@@ -3,24 +3,22 @@
 from pyspark.sql import DataFrame
 
 from tidewire.jobs.load_files import publish_file_messages
-from tidewire.operators.file_messages import file_report, mixed_messages
+from tidewire.operators.file_messages import FILE_REPORT, file_report, mixed_messages
 from tidewire.sources.files import Files
 from tidewire.sources.topics import Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.tables.loads import LoadFolder
+from tidewire.workspace import materialize
 
 
 def start_file_loading(files: Files, topic: Topic, report_path: str, settings: StreamSettings) -> RunningJob:
     """Publish each new file once, as text, CSV or JSON by its name, and report its messages and bytes."""
-    arrivals = files.read(streaming=True)
-    reports = LoadFolder(files.spark, report_path, file_report(arrivals).schema)
+    reports = LoadFolder(files.spark, report_path, FILE_REPORT)
 
     def load(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            publish_file_messages(topic, mixed_messages(batch), label)
-            reports.append(file_report(batch), label)
-        finally:
-            batch.unpersist()
+        if new := files.arrived(batch, label, f"{settings.checkpoint}/files"):
+            messages = materialize(mixed_messages(new))
+            publish_file_messages(topic, messages, label)
+            reports.append(file_report(new.rows, messages), label)
 
-    return RunningJob(settings.batch_writer(arrivals, load).start(), reports.read)
+    return RunningJob(settings.batch_writer(files.stream(), load).start(), reports.read)

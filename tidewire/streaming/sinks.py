@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -38,13 +39,15 @@ def to_rolling_text(rows: DataFrame, path: str, settings: StreamSettings, max_by
     def number_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = filled = 0
         for batch in batches:
-            parts = []
-            for size in pc.add(pc.binary_length(batch["value"]), 1).to_pylist():
-                if filled and filled + size > max_bytes:
+            before = np.concatenate([[0], np.cumsum(pc.binary_length(batch["value"]).to_numpy() + 1)])
+            parts, start = np.empty(len(batch), np.int32), 0
+            while start < len(batch):
+                fitting = np.searchsorted(before, before[start] + max_bytes - filled, "right") - 1
+                end = max(fitting, start if filled else start + 1)
+                parts[start:end], filled, start = part, filled + before[end] - before[start], end
+                if start < len(batch):
                     part, filled = part + 1, 0
-                filled += size
-                parts.append(part)
-            yield batch.append_column("part", pa.array(parts, pa.int32()))
+            yield batch.append_column("part", pa.array(parts))
 
     # Spark can only limit a file's rows, but it starts a new file for every value of a partition column.
     text = file_format("text")
