@@ -3,28 +3,34 @@
 import random
 from datetime import timedelta
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import AVRO_PAYLOADS
 from tests.support.records import NOON, frame, message, send
 from tidewire.jobs import lake_upkeep
-from tidewire.jobs.lake_upkeep import AuditError, BranchSize, write_audit_publish
+from tidewire.jobs.lake_upkeep import BranchSize, publish_passing, write_audit_publish
 from tidewire.operators.ancestry import Ancestry
+from tidewire.operators.gate import AuditError
 from tidewire.operators.lake import list_branches
 from tidewire.plans.dataset import Dataset
 from tidewire.plans.lake import lake_ingest_binary_avro
 from tidewire.sources.relational import ExportedDatabase
 from tidewire.sources.schemas import MESSAGE
 from tidewire.sources.topics import FolderTopic
-from tidewire.streaming.ingest import open_lake_table, start_lake_ingest
+from tidewire.streaming.ingest import start_lake_ingest
 from tidewire.streaming.runtime import catch_up
-from tidewire.tables.branched import BranchedTable, DivergedBranchError
+from tidewire.tables.branched import BranchedTable, DivergedBranchError, commit_id_of
 from tidewire.tables.iceberg import IcebergTable
+from tidewire.tables.loads import LoadFolder
+from tidewire.tables.named import register_lake
+from tidewire.workspace import second_session
 
 
 def messages(spark, *event_ids):
@@ -65,7 +71,7 @@ def test_main_changes_only_by_a_publish_which_copies_nothing(spark, table, tmp_p
     assert table.stage(messages(spark, "a", "b", None), "first")
     assert table.stage(messages(spark, "a", "c"), "second")
     assert not table.stage(messages(spark, "x"), "second")
-    assert lake_upkeep.audit(table.snapshot()) == {"main": BranchSize(0, 0), "staging": BranchSize(5, 3)}
+    assert lake_upkeep.audit(table) == {"main": BranchSize(0, 0), "staging": BranchSize(5, 3)}
 
     files = data_files(tmp_path / "rows")
     assert table.create().publish()
@@ -79,6 +85,79 @@ def test_a_refused_audit_leaves_the_rows_in_staging(spark, table):
     with pytest.raises(AuditError):
         write_audit_publish(table, messages(spark, "a", "a"), "load", lambda sizes: sizes["staging"].event_ids == 2)
     assert (table.read("main").count(), table.read("staging").count()) == (0, 2)
+    with pytest.raises(AuditError, match="failed its audit"):
+        write_audit_publish(table, messages(spark, "b"), "unchecked")
+    _, after = write_audit_publish(table, messages(spark, "c"), "checked", lambda sizes: sizes["staging"].rows == 4)
+    assert after["main"] == BranchSize(4, 3)
+
+
+def test_a_head_is_counted_only_once(spark, table):
+    with patch.object(lake_upkeep, "audit_branches", wraps=lake_upkeep.audit_branches) as counting:
+        write_audit_publish(table, messages(spark, "a"), "load")
+    assert [call.args[1] for call in counting.call_args_list] == [["staging"]]
+
+
+def test_a_commit_staged_in_the_middle_of_a_publish_survives(spark, table, tmp_path):
+    def stage_first(folder, *arguments, **options):
+        if folder.path.endswith("publishes"):
+            table.stage(messages(spark, "two"), "two")
+        return append(folder, *arguments, **options)
+
+    append = LoadFolder.append
+    table.stage(messages(spark, "one"), "one")
+    with patch.object(LoadFolder, "append", stage_first):
+        BranchedTable.open(second_session(spark), str(tmp_path)).publish()
+    table.stage(messages(spark, "three"), "three")
+    assert rows_of(table.read().select("event_id")) == [("one",)]
+    assert_same_rows(table.read("staging").select("event_id"), [("one",), ("two",), ("three",)])
+
+
+def test_publishing_stops_before_a_failed_commit_until_it_passes(spark, table):
+    def outcomes(**options):
+        return dict(rows_of(publish_passing(table, **options).select("commit_id", "outcome")))
+
+    for label, event_ids in {"good": "ab", "bad": ["c", None], "later": "d"}.items():
+        table.stage(messages(spark, *event_ids), label)
+    good, bad, later = map(commit_id_of, ("good", "bad", "later"))
+    assert outcomes() == {good: "published", bad: "failed", later: "held"}
+    assert outcomes() == {bad: "failed", later: "held"}
+    with pytest.raises(AuditError):
+        table.publish()
+    assert table.snapshot().head("main") == good
+    assert outcomes(allowed_share=0.5) == {bad: "published", later: "published"}
+    assert table.snapshot().head("main") == later
+
+
+def test_a_second_session_reads_branches_refs_and_snapshots_by_name(spark, table, tmp_path):
+    def counts():
+        register_lake(reader, str(tmp_path), "notes")
+        return [reader.table(f"notes{part}").count() for part in ("", "_branch_staging", "_refs", "_snapshots")]
+
+    reader = second_session(spark)
+    table.stage(messages(spark, "a", "b", "c"), "load")
+    assert counts() == [0, 3, 2, 1]
+    table.publish()
+    assert counts() == [3, 3, 2, 1]
+    with pytest.raises(AnalysisException):
+        reader.sql("SELECT * FROM notes_branch_other")
+    with pytest.raises(FileNotFoundError):
+        register_lake(reader, str(tmp_path / "elsewhere"), "notes")
+
+
+def test_a_table_gains_columns_without_a_rewrite_and_never_loses_one(spark, tmp_path):
+    def declare(columns: str) -> BranchedTable:
+        return BranchedTable(spark, str(tmp_path), StructType.fromDDL(columns)).create()
+
+    narrow, wide = "client struct<kind: string>", "tags array<string>, client struct<kind: string, version: int>"
+    declare(narrow).stage(frame(spark, [(("app",),)], narrow), "first")
+    files = data_files(tmp_path / "rows")
+    declare(wide).stage(frame(spark, [(["new"], ("web", 2))], wide), "second")
+    for refused in (narrow, wide.replace("int", "bigint")):
+        with pytest.raises(ValueError, match="drops or retypes"):
+            declare(refused)
+    assert files < data_files(tmp_path / "rows")
+    shown = BranchedTable.open(spark, str(tmp_path)).read("staging").select("tags", "client.*")
+    assert_same_rows(shown, [(None, "app", None), (["new"], "web", 2)])
 
 
 def test_commits_after_the_audit_are_not_published(spark, table):
@@ -90,7 +169,7 @@ def test_commits_after_the_audit_are_not_published(spark, table):
 
 
 def test_a_working_copy_refuses_diverged_branches_and_moves_others_once(spark, odd_tables, tmp_path):
-    copy = BranchedTable(spark, str(tmp_path), MESSAGE, base=Dataset(spark, odd_tables).lake()).create()
+    copy = BranchedTable(spark, str(tmp_path), MESSAGE, base=Dataset(spark, odd_tables).lake_files).create()
     with pytest.raises(DivergedBranchError):
         copy.publish("side")
     first, second = (dict(rows_of(copy.fast_forward().select("ref_name", "outcome"))) for _ in range(2))
@@ -101,7 +180,7 @@ def test_a_working_copy_refuses_diverged_branches_and_moves_others_once(spark, o
 
 def test_a_second_replay_adds_no_events(spark, odd_tables, tmp_path):
     data = Dataset(spark, odd_tables)
-    copy = BranchedTable(spark, str(tmp_path), MESSAGE, base=data.lake()).create()
+    copy = BranchedTable(spark, str(tmp_path), MESSAGE, base=data.lake_files).create()
     staged = copy.read("staging").count()
     first, second = (lake_upkeep.merge_new_events(data.messages, copy).count() for _ in range(2))
     assert first > 0 == second
@@ -115,7 +194,7 @@ def test_ingest_writes_zstd_parquet_or_avro_to_staging_only(spark, tmp_path):
         output = str(tmp_path / kind)
         staged = start_lake_ingest(topic, declared, kind, output, catch_up(output)).run().read()
         assert_same_rows(staged, [("hi",), (None,)])
-        assert open_lake_table(spark, output, declared, kind).read("main").isEmpty()
+        assert BranchedTable.open(spark, output).read("main").isEmpty()
     (parquet,), (avro,) = data_files(tmp_path / "json/rows"), data_files(tmp_path / "avro/rows")
     assert pq.read_metadata(parquet).row_group(0).column(0).compression == "ZSTD"
     assert avro.read_bytes().startswith(b"Obj\x01")
@@ -143,15 +222,48 @@ def test_statements_sent_to_iceberg(spark):
     session, rows = MagicMock(), MagicMock()
     table = IcebergTable(session, "lake.raw.message", MESSAGE[:2], "avro").create()
     table.stage(rows, "batch-1")
-    table.publish()
+    session.catalog.tableExists.return_value = False
+    table.publish(audited=MagicMock(head=lambda _: 42))
     assert [call.args[0] for call in session.sql.call_args_list] == [
         "CREATE NAMESPACE IF NOT EXISTS lake.raw",
         "CREATE TABLE IF NOT EXISTS lake.raw.message (message STRING,created_at BIGINT) USING iceberg "
         "TBLPROPERTIES ('write.format.default' = 'avro', 'write.parquet.compression-codec' = 'zstd')",
         "ALTER TABLE lake.raw.message CREATE BRANCH IF NOT EXISTS main",
         "ALTER TABLE lake.raw.message CREATE BRANCH IF NOT EXISTS staging",
-        "CALL lake.system.fast_forward('raw.message', 'main', 'staging')",
+        "ALTER TABLE lake.raw.message CREATE OR REPLACE BRANCH audited AS OF VERSION 42",
+        "CALL lake.system.fast_forward('raw.message', 'main', 'audited')",
     ]
     rows.writeTo.assert_called_once_with("lake.raw.message.branch_staging")
     with pytest.raises(ValueError):
         IcebergTable(session, "lake.raw.message; --", MESSAGE)
+
+
+def test_an_iceberg_table_is_audited_from_its_metadata(spark):
+    """Plain tables stand in for Iceberg's: main is at commit 1, and commit 3 repeats its event."""
+    stored = [("hello", 0, event_id, "o", f"file{number}") for number, event_id in enumerate("aba", start=1)]
+    metadata = {
+        "refs": frame(
+            spark, [("main", "BRANCH", 1), ("staging", "BRANCH", 3)], "name string, type string, snapshot_id long"
+        ),
+        "snapshots": frame(
+            spark,
+            [(1, None, NOON), (2, 1, NOON), (3, 2, NOON)],
+            "snapshot_id long, parent_id long, committed_at timestamp",
+        ),
+        "all_entries": frame(
+            spark,
+            [(1, number, (f"file{number}",)) for number in (1, 1, 2, 3)],
+            "status int, snapshot_id long, data_file struct<file_path: string>",
+        ),
+    }
+
+    def at_version(_, head):
+        rows = frame(spark, stored[:head], f"{MESSAGE.toDDL()}, _file string")
+        return MagicMock(table=lambda name: rows.withColumnRenamed("_file", "file_path") if "files" in name else rows)
+
+    session = MagicMock(table=lambda name: metadata[name.rpartition(".")[2]], createDataFrame=spark.createDataFrame)
+    session.read.option = at_version
+    table = IcebergTable(session, "lake.raw.message", MESSAGE)
+    with patch.object(table, "record_findings"), patch.object(table, "publish") as publish:
+        assert_same_rows(publish_passing(table), [(2, 1, 0, "published"), (3, 1, 1, "failed")])
+    assert publish.call_args.kwargs["audited"].head("staging") == 2

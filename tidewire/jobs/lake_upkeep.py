@@ -2,21 +2,24 @@
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewire.operators.decode import new_messages
+from tidewire.operators.gate import FAILED, PUBLISHED, AuditError, judge_waiting, last_passing
 from tidewire.operators.lake import MAIN, STAGING, Lake, audit_branches, one_row_per_event
 from tidewire.sources.relational import Database
 from tidewire.sources.topics import Topic
-from tidewire.tables.branched import BranchedTable
+from tidewire.tables.branched import BranchedTable, commit_id_of
 from tidewire.tables.formats import file_format
+from tidewire.tables.iceberg import IcebergTable
+from tidewire.tables.journal import Journal
 from tidewire.tables.loads import store_latest
+from tidewire.workspace import checkpoint, temporary_tables
 
-
-class AuditError(RuntimeError):
-    """The staged rows did not pass their audit."""
+ALLOWED_BAD_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -28,30 +31,60 @@ class BranchSize:
 Audit = dict[str, BranchSize]
 
 
-def audit(lake: Lake) -> Audit:
-    """The sizes of ``main`` and ``staging``."""
-    two_rows = audit_branches(lake, (MAIN, STAGING)).collect()
-    return {row.ref_name: BranchSize(row.row_count, row.distinct_values) for row in two_rows}
-
+def audit(table: BranchedTable, snapshot: Lake | None = None) -> Audit:
+    """The sizes of ``main`` and ``staging`` in a snapshot of the table, by default as it is now.
 
-def keeps_all_rows(sizes: Audit) -> bool:
-    return sizes[STAGING].rows >= sizes[MAIN].rows
+    What a head shows never changes, so its size is stored with the table and it is counted only once.
+    """
+    lake = snapshot or table.snapshot()
+    heads = {branch: head for branch in (MAIN, STAGING) if (head := lake.head(branch)) is not None}
+    stored = {branch: Journal(table.spark, f"{table.path}/sizes/{head}") for branch, head in heads.items()}
+    if uncounted := [branch for branch, journal in stored.items() if journal.latest() is None]:
+        for row in audit_branches(lake, uncounted).collect():
+            stored[row.ref_name].append(asdict(BranchSize(row.row_count, row.distinct_values)))
+    empty = dict.fromkeys((MAIN, STAGING), BranchSize(0, 0))
+    return empty | {branch: BranchSize(**journal.latest()) for branch, journal in stored.items()}
 
 
 def write_audit_publish(
-    table: BranchedTable, rows: DataFrame, label: str, accept: Callable[[Audit], bool] = keeps_all_rows
+    table: BranchedTable, rows: DataFrame, label: str, accept: Callable[[Audit], bool] | None = None
 ) -> tuple[Audit, Audit]:
-    """Stage ``rows`` and publish them if ``accept`` agrees. Return the audits before and after publishing.
+    """Stage ``rows`` and publish them unless ``accept`` refuses. Return the audits before and after publishing.
 
-    A refused load stays in ``staging``, where it can be looked into. Repeating a call changes nothing.
+    A refused load stays in ``staging``, where it can be looked into. Nothing after it is published until a check
+    passes all that waits. Repeating a call changes nothing.
     """
     table.stage(rows, label)
     staged = table.snapshot()
-    before = audit(staged)
-    if not accept(before):
-        raise AuditError(f"Load {label} was not published: {before}")
+    before = audit(table, staged)
+    if accept is not None:
+        outcome = PUBLISHED if accept(before) else FAILED
+        finding = F.lit(commit_id_of(label)).cast("bigint").alias("commit_id"), F.lit(outcome).alias("outcome")
+        table.record_findings(table.spark.range(1).select(*finding))
+        if outcome == FAILED:
+            raise AuditError(f"Load {label} was not published: {before}")
     table.publish(audited=staged)
-    return before, audit(table.snapshot())
+    return before, audit(table)
+
+
+@temporary_tables()
+def publish_passing(
+    table: BranchedTable | IcebergTable, allowed_share: float = ALLOWED_BAD_SHARE, dry_run: bool = False
+) -> DataFrame:
+    """Audit each waiting commit, store the findings and publish up to the first commit that fails. Return them.
+
+    Everything is judged on one snapshot, so what is staged meanwhile waits for the next run. A ``dry_run`` stores
+    and moves nothing.
+    """
+    if not 0 <= allowed_share <= 1:
+        raise ValueError("The allowed share of bad rows must be between 0 and 1")
+    lake = table.snapshot()
+    findings = checkpoint(judge_waiting(lake, allowed_share))
+    if not dry_run:
+        table.record_findings(findings)
+        if (passing := last_passing(lake, findings)) is not None:
+            table.publish(audited=lake.with_head(STAGING, passing))
+    return findings
 
 
 def merge_new_events(topic: Topic, table: BranchedTable) -> DataFrame:

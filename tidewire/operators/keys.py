@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.workspace import max_broadcast_rows
+from tidewire.workspace import checkpoint, max_broadcast_rows
+
+_MAX_LISTED_IDS = 3000
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -34,6 +36,23 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return _match(rows, others, keys, "left_anti")
 
 
+def join_on_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join stored ``rows`` to a narrow table that is unique in an integer ``key``, and read as little as possible.
+
+    A few ids become a filter of the scan, which skips partitions, buckets and pages. More are broadcast, and prune
+    partitions at run time. Only beyond the broadcast limit is it a merge join.
+    """
+    wanted = checkpoint(wanted)
+    ids = wanted.select(key).limit(_MAX_LISTED_IDS + 1).toArrow()[key].to_pylist()
+    is_few = len(ids) <= _MAX_LISTED_IDS
+    if (len(ids) if is_few else wanted.count()) > max_broadcast_rows(rows.sparkSession):
+        return rows.join(wanted.hint("merge"), key)
+    if is_few:
+        return rows.where(f"{key} IN ({', '.join(map('{}L'.format, ids)) or 'NULL'})").join(F.broadcast(wanted), key)
+    # Spark prunes by a broadcast table only if that has a filter, even one that every row passes.
+    return rows.join(F.broadcast(wanted.where(F.col(key) >= -(2**63))), key)
+
+
 def distinct_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The distinct values of ``key`` in ``rows`` that the materialized table ``wanted`` has too.
 

@@ -1,24 +1,27 @@
 """Reading and auditing a lake table with snapshots and branches."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.times import clock_time, from_epoch_ms, utc_date
 from tidewire.operators.ancestry import Ancestry
-from tidewire.operators.keys import distinct_among, first_per_key
+from tidewire.operators.keys import distinct_among, first_per_key, join_on_ids
 from tidewire.sources.schemas import MESSAGE
-from tidewire.workspace import broadcast_if_small, checkpoint, materialize, max_broadcast_rows
+from tidewire.workspace import broadcast_if_small, checkpoint, materialize
 
 MAIN = "main"
 STAGING = "staging"
 
 UNCHANGED, MOVED, REFUSED = "unchanged", "moved", "refused"
 
+COMMITS = "commit_id bigint, parent_id bigint, committed_at timestamp"
+REFS = "move_id bigint, ref_name string, commit_id bigint, moved_at timestamp"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -26,7 +29,7 @@ class Lake:
 
     ``rows`` carry the ``commit_id`` that added them. ``commits`` has each snapshot's ``commit_id``,
     ``parent_id`` and ``committed_at``. ``refs`` has every move of a branch: ``move_id``, ``ref_name``,
-    ``commit_id`` and ``moved_at``.
+    ``commit_id`` and ``moved_at``. A branch's later moves have higher ids.
     """
 
     rows: DataFrame
@@ -47,8 +50,16 @@ class Lake:
 
     def rows_of(self, commits: DataFrame) -> DataFrame:
         """The rows that the distinct ``commits`` added, with any other columns of ``commits``."""
-        small = self.ancestry.size <= max_broadcast_rows(commits.sparkSession)
-        return self.rows.join(commits.hint("broadcast" if small else "merge"), "commit_id")
+        return join_on_ids(self.rows, commits, "commit_id")
+
+    def head(self, branch: str) -> int | None:
+        last = self.refs.where(F.col("ref_name") == branch).orderBy(F.desc("move_id")).first()
+        return last and last.commit_id
+
+    def with_head(self, branch: str, commit_id: int) -> "Lake":
+        """This lake as if an existing branch were at another commit."""
+        head = F.when(F.col("ref_name") == branch, commit_id).otherwise(F.col("commit_id"))
+        return replace(self, refs=self.refs.withColumn("commit_id", head))
 
     def commit_sizes(self) -> DataFrame:
         """The ``row_count`` of each commit that has rows."""
@@ -159,11 +170,16 @@ def fast_forward_report(lake: Lake, outcomes: DataFrame, source: str = STAGING)
     return outcomes.join(sizes, "ref_name").withColumn("rows_after", rows_after)
 
 
+def waiting_commits(lake: Lake) -> DataFrame:
+    """The commits that ``staging`` shows and ``main`` doesn't."""
+    return lake.commits_of(STAGING).join(lake.commits_of(MAIN), "commit_id", "left_anti")
+
+
 def audit_staged(lake: Lake) -> DataFrame:
     """For each commit that waits to be published: its incomplete, repeated and already published rows."""
-    waiting = lake.commits_of(STAGING).join(lake.commits_of(MAIN), "commit_id", "left_anti")
+    waiting = waiting_commits(lake)
     findings = (
-        _events_of(lake, waiting, compared_with=lake.commits_of(MAIN))
+        events_of(lake, waiting, compared_with=lake.commits_of(MAIN))
         .groupBy("commit_id")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -181,7 +197,7 @@ def abandoned_commits(lake: Lake) -> DataFrame:
     abandoned = lake.commits.select("commit_id", "committed_at").join(kept, "commit_id", "left_anti")
     lost = F.col("event_id").isNotNull() & ~F.col("held_elsewhere")
     findings = (
-        _events_of(lake, abandoned, compared_with=kept)
+        events_of(lake, abandoned, compared_with=kept)
         .groupBy("commit_id")
         .agg(F.sum("row_count").alias("row_count"), F.count_if(lost).alias("lost_events"))
     )
@@ -199,16 +215,19 @@ def one_row_per_event(rows: DataFrame, commits: DataFrame) -> DataFrame:
     return kept.withColumn("event_day", utc_date(from_epoch_ms(F.col("created_at"))))
 
 
-def _events_of(lake: Lake, commits: DataFrame, compared_with: DataFrame) -> DataFrame:
-    """Row counts per commit and event, and whether the event is ``held_elsewhere``, in ``compared_with``."""
+def events_of(lake: Lake, commits: DataFrame, compared_with: DataFrame) -> DataFrame:
+    """Row counts per commit and event, and whether the event is ``held_elsewhere``, in ``compared_with``.
+
+    A row is incomplete if one of the message fields that the table has is null. Without an ``event_id`` column,
+    no event is held elsewhere.
+    """
+    fields = [name for name in MESSAGE.names if name in lake.rows.columns]
+    incomplete = F.array_contains(F.array(F.lit(False), *(F.col(name).isNull() for name in fields)), True)
+    event_id = F.col("event_id") if "event_id" in fields else F.lit(None).cast("string").alias("event_id")
     events = materialize(
         lake.rows_of(commits)
-        .groupBy("commit_id", "event_id")
-        .agg(F.count("*").alias("row_count"), F.count_if(_is_incomplete()).alias("incomplete_rows"))
+        .groupBy("commit_id", event_id)
+        .agg(F.count("*").alias("row_count"), F.count_if(incomplete).alias("incomplete_rows"))
     )
-    held = distinct_among(lake.rows_of(compared_with), events, "event_id")
+    held = distinct_among(lake.rows_of(compared_with).select(event_id), events, "event_id")
     return events.join(held.withColumn("held_elsewhere", F.lit(True)), "event_id", "left").fillna(False)
-
-
-def _is_incomplete() -> Column:
-    return F.greatest(*(F.col(name).isNull() for name in MESSAGE.names))

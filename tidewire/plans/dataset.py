@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.functions.emotions import EMOTIONS
 from tidewire.models.token_weights import TokenWeightModel
-from tidewire.operators.lake import Lake
+from tidewire.operators.lake import COMMITS, REFS, Lake
 from tidewire.sources.files import FileTable
 from tidewire.sources.schemas import SAVED_OFFSET, STORED_MESSAGE
 from tidewire.sources.topics import FolderTopic
+from tidewire.tables.branched import LakeFiles
 from tidewire.workspace import new_folder, tasks_for_small_table
 
 MESSAGE_TOPIC = "message"
@@ -25,8 +26,8 @@ PLAN_CLOCK = datetime(2024, 2, 1, tzinfo=UTC)
 # The columns that plans read from each table that is neither a topic nor the table of files.
 TABLE_SCHEMAS = {
     "lake_messages": "commit_id bigint, event_id string, origin_id string, message string, created_at bigint",
-    "lake_commits": "commit_id bigint, parent_id bigint, committed_at timestamp",
-    "lake_refs": "move_id bigint, ref_name string, commit_id bigint, moved_at timestamp",
+    "lake_commits": COMMITS,
+    "lake_refs": REFS,
     "saved_offsets": SAVED_OFFSET,
     "db_messages": STORED_MESSAGE,
     "db_writes": (
@@ -77,8 +78,12 @@ class Dataset:
     def files(self) -> FileTable:
         return FileTable(self.spark, self.path("source_files"))
 
+    @property
+    def lake_files(self) -> LakeFiles:
+        return LakeFiles(self.path("lake_messages"), self.path("lake_commits"), self.path("lake_refs"))
+
     def lake(self) -> Lake:
-        return Lake(self.table("lake_messages"), self.table("lake_commits"), self.table("lake_refs"))
+        return self.lake_files.read(self.spark, TABLE_SCHEMAS["lake_messages"])
 
     def emotion_model(self) -> TokenWeightModel:
         return TokenWeightModel(self.table("emotion_weights"))

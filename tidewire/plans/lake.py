@@ -14,10 +14,11 @@ from tidewire.plans.dataset import Dataset
 from tidewire.sources.relational import ExportedDatabase
 from tidewire.sources.schemas import MESSAGE
 from tidewire.streaming.ingest import start_lake_ingest
-from tidewire.streaming.progress import progress_report
+from tidewire.streaming.progress import ProgressLog
 from tidewire.streaming.runtime import StreamSettings, catch_up
 from tidewire.tables.branched import BranchedTable
-from tidewire.workspace import new_folder
+from tidewire.tables.named import register_lake
+from tidewire.workspace import materialize_result, new_folder, second_session
 
 _MESSAGE_TYPES = {"message": "string", "created_at": "number", "event_id": "string", "origin_id": "string"}
 _MESSAGE_FIELD_LIST = [
@@ -27,6 +28,20 @@ _MESSAGE_FIELD_LIST = [
 ]
 _LINE_FIELD_LIST = [{"name": "line", "type": "int"}, {"name": "text", "type": "string"}]
 
+_BRANCHES_BY_HOUR = """
+WITH shown AS (
+    SELECT ref_name, commit_id, event_id, unix_micros(committed_at) AS micros
+    FROM message_branches LEFT JOIN message_snapshots USING (commit_id)
+), hours AS (
+    SELECT ref_name, timestamp_micros(micros - pmod(micros, 3600000000)) AS commit_hour,
+           count(DISTINCT commit_id) AS commits, count(*) AS row_count, count(DISTINCT event_id) AS event_ids
+    FROM shown GROUP BY ALL
+)
+SELECT ref_name, commit_hour, head_id, zeroifnull(commits) AS commits, zeroifnull(row_count) AS row_count,
+       zeroifnull(event_ids) AS event_ids
+FROM message_refs LEFT JOIN hours USING (ref_name)
+"""
+
 SECOND_LOAD_START = datetime(2024, 1, 31, 12, tzinfo=UTC)
 INCREMENT_START = datetime(2024, 1, 30, tzinfo=UTC)
 INCREMENT_END = datetime(2024, 1, 31, tzinfo=UTC)
@@ -67,10 +82,11 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, folder = Dataset(spark, data_dir).messages, new_folder(spark, "ingest")
     paced = replace(topic, files_per_batch=spark.sparkContext.defaultParallelism)
     settings = StreamSettings(f"{folder}/checkpoint", interval_seconds=0.2)
-    query = start_lake_ingest(paced, _MESSAGE_TYPES, "json", f"{folder}/table", settings).query
+    progress = ProgressLog(spark, f"{folder}/progress")
+    query = start_lake_ingest(paced, _MESSAGE_TYPES, "json", f"{folder}/table", settings, progress=progress).query
     try:
         query.processAllAvailable()
-        return progress_report(spark, query)
+        return progress.read().orderBy("batch_id")
     finally:
         query.stop()
 
@@ -139,7 +155,7 @@ def lake_audit_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
     What to know before publishing: rows with missing fields, repeats, and events that main has already.
     """
-    return lake.audit_staged(Dataset(spark, data_dir).lake())
+    return materialize_result(lambda: lake.audit_staged(Dataset(spark, data_dir).lake()))
 
 
 def lake_abandoned_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +163,7 @@ def lake_abandoned_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A dry run for cleaning up. Nothing is removed.
     """
-    return lake.abandoned_commits(Dataset(spark, data_dir).lake())
+    return materialize_result(lambda: lake.abandoned_commits(Dataset(spark, data_dir).lake()))
 
 
 def lake_fast_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +171,33 @@ def lake_fast_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A branch that has diverged is refused, since moving it would take rows away.
     """
-    before = Dataset(spark, data_dir).lake()
-    return lake.fast_forward_report(before, _working_copy(spark, before).fast_forward(audited=before))
+    data = Dataset(spark, data_dir)
+    before = data.lake()
+    return lake.fast_forward_report(before, _working_copy(data).fast_forward(audited=before))
+
+
+def lake_gated_publish(
+    spark: SparkSession, data_dir: str, allowed_share: float = lake_upkeep.ALLOWED_BAD_SHARE
+) -> DataFrame:
+    """Each waiting commit's audit, and where main ended up, in a working copy of the lake.
+
+    Publishing stops before the first commit with too many incomplete or already published rows.
+    """
+    table = _working_copy(Dataset(spark, data_dir))
+    findings = lake_upkeep.publish_passing(table, allowed_share)
+    after = table.snapshot()
+    main = {"main_head": after.head(lake.MAIN), "main_rows": lake.read_branch(after).count()}
+    return findings.withColumns({name: F.lit(value).cast("bigint") for name, value in main.items()})
+
+
+def lake_sql_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits, rows and events of every branch per hour of committing, asked in SQL from a second session.
+
+    That session knows only where the table is and what to call it.
+    """
+    location, reader = _working_copy(Dataset(spark, data_dir)).path, second_session(spark)
+    register_lake(reader, location, "message")
+    return reader.sql(_BRANCHES_BY_HOUR)
 
 
 def lake_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +206,7 @@ def lake_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Safe to repeat: an event that the lake holds on any branch is not added again.
     """
     data = Dataset(spark, data_dir)
-    return lake_upkeep.merge_new_events(data.messages, _working_copy(spark, data.lake()))
+    return lake_upkeep.merge_new_events(data.messages, _working_copy(data))
 
 
 def lake_compact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,5 +227,5 @@ def relational_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_upkeep.extract_table(ExportedDatabase(spark, data_dir), "db_messages", new_folder(spark, "extract"))
 
 
-def _working_copy(spark: SparkSession, base: lake.Lake) -> BranchedTable:
-    return BranchedTable(spark, new_folder(spark, "working-copy"), MESSAGE, base=base).create()
+def _working_copy(data: Dataset) -> BranchedTable:
+    return BranchedTable(data.spark, new_folder(data.spark, "working-copy"), MESSAGE, base=data.lake_files).create()

@@ -137,3 +137,45 @@ QUALIFY event_id IS NULL OR 1 = row_number() OVER (
 """
 
 RELATIONAL_TABLE_EXTRACT = "SELECT * FROM db_messages"
+
+LAKE_GATED_PUBLISH = f"""{_with_histories()},
+main_head AS (SELECT max(commit_id) AS id FROM heads WHERE name = 'main'),
+published AS (
+    SELECT DISTINCT event_id, true AS is_published FROM lake_messages JOIN history USING (commit_id) WHERE name = 'main'
+),
+counted AS MATERIALIZED (
+    SELECT waiting.commit_id, count(m.commit_id) AS row_count,
+           row_count - count(event_id || origin_id || message || created_at) FILTER (is_published IS NULL) AS bad_rows
+    FROM (
+        SELECT commit_id FROM history WHERE name = 'staging' EXCEPT SELECT commit_id FROM history WHERE name = 'main'
+    ) AS waiting
+    LEFT JOIN lake_messages AS m ON m.commit_id = waiting.commit_id LEFT JOIN published USING (event_id)
+    GROUP BY waiting.commit_id
+),
+stopped AS (
+    SELECT commit_id FROM counted WHERE 10 * bad_rows > row_count
+    UNION
+    SELECT c.commit_id FROM stopped JOIN lake_commits AS c ON parent_id = stopped.commit_id
+),
+judged AS MATERIALIZED (
+    SELECT *, CASE WHEN (FROM main_head) NOT IN (SELECT commit_id FROM history WHERE name = 'staging') THEN 'diverged'
+                   WHEN 10 * bad_rows > row_count THEN 'failed'
+                   WHEN commit_id IN (FROM stopped) THEN 'held' ELSE 'published' END AS outcome
+    FROM counted
+),
+passed AS (FROM judged LEFT JOIN lake_commits USING (commit_id) WHERE outcome = 'published')
+SELECT *, coalesce((SELECT commit_id FROM passed EXCEPT SELECT parent_id FROM passed), (FROM main_head)) AS main_head,
+       (SELECT coalesce(sum(row_count), 0)::BIGINT
+        FROM (SELECT row_count FROM passed UNION ALL SELECT row_count FROM sizes WHERE name = 'main')) AS main_rows
+FROM judged
+"""
+
+LAKE_SQL_BY_NAME = f"""{_with_histories()}
+SELECT name AS ref_name, date_trunc('hour', {instant("committed_at")}) AS commit_hour, heads.commit_id AS head_id,
+       count(DISTINCT shown.commit_id) AS commits, count(shown.commit_id) AS row_count,
+       count(DISTINCT event_id) AS event_ids
+FROM heads LEFT JOIN (
+    FROM history JOIN lake_messages USING (commit_id) LEFT JOIN lake_commits USING (commit_id)
+) AS shown USING (name)
+GROUP BY ALL
+"""

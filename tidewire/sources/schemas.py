@@ -1,4 +1,4 @@
-"""The three ways to declare a topic's schema, and the schemas of the platform's own records."""
+"""The ways to declare a topic's schema, and the schemas of the platform's own records."""
 
 import re
 from collections.abc import Iterable, Mapping
@@ -130,6 +130,23 @@ def from_sql_types(declared: Mapping[str, str]) -> T.StructType:
     return _struct(((identifier(name), identifier(kind).upper()) for name, kind in declared.items()), _SQL_TYPES)
 
 
+def from_ddl_types(declared: Mapping[str, str]) -> T.StructType:
+    """A schema in Spark's own type names, which can nest, such as ``{"tags": "array<string>"}``."""
+    if not (isinstance(declared, Mapping) and declared):
+        raise ValueError("A DDL schema must map field names to types")
+    return T.StructType([T.StructField(identifier(name), T.DataType.fromDDL(kind)) for name, kind in declared.items()])
+
+
+def is_widening(old: T.DataType, new: T.DataType) -> bool:
+    """Whether ``new`` is ``old`` with at most some fields added, at any depth."""
+    match old, new:
+        case T.StructType(), T.StructType():
+            return all(name in new.names and is_widening(old[name].dataType, new[name].dataType) for name in old.names)
+        case T.ArrayType(), T.ArrayType():
+            return is_widening(old.elementType, new.elementType)
+    return old == new
+
+
 def _struct(declared: Iterable[tuple[str, str]], known: Mapping[str, T.DataType]) -> T.StructType:
     schema = T.StructType()
     for name, kind in declared:

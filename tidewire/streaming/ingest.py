@@ -1,57 +1,67 @@
 """Landing a topic in the lake or in an archive of files."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewire.operators.decode import decode_binary, decode_json
 from tidewire.operators.lake import STAGING
 from tidewire.sources import schemas
 from tidewire.sources.schemas import COORDINATES
 from tidewire.sources.topics import Topic
-from tidewire.streaming.progress import with_offset_metrics
+from tidewire.streaming.progress import ProgressLog
 from tidewire.streaming.runtime import RunningJob, StreamSettings
 from tidewire.streaming.sinks import to_folder
 from tidewire.tables.branched import BranchedTable
 from tidewire.tables.iceberg import IcebergTable
-
-ICEBERG_PREFIX = "iceberg:"
+from tidewire.tables.named import ICEBERG_PREFIX
 
 
 class SchemaFormat(NamedTuple):
     parse: Callable[[Mapping | list], StructType]
-    decode: Callable[[DataFrame, StructType], DataFrame]
+    decode: Callable[[DataFrame, StructType, Sequence[str]], DataFrame]
     stored_as: str
 
 
 # With "avro" the schema is a field list and the table is Avro, but the payloads are still JSON.
 SCHEMA_FORMATS = {
     "json": SchemaFormat(schemas.from_json_types, decode_json, "parquet"),
+    "ddl": SchemaFormat(schemas.from_ddl_types, decode_json, "parquet"),
     "avro": SchemaFormat(schemas.from_field_list, decode_json, "avro"),
     "avro-binary": SchemaFormat(schemas.from_field_list, decode_binary, "avro"),
 }
 
 
-def open_lake_table(
-    spark: SparkSession, output: str, declared: Mapping | list, schema_format: str
-) -> BranchedTable | IcebergTable:
-    """The table in the folder ``output``, or named ``iceberg:catalog.namespace.table``, created if absent."""
+def start_lake_ingest(
+    topic: Topic,
+    declared: Mapping | list,
+    schema_format: str,
+    output: str,
+    settings: StreamSettings,
+    with_coordinates: bool = False,
+    progress: ProgressLog | None = None,
+) -> RunningJob:
+    """Decode ``topic`` by a declared schema and commit each batch to the ``staging`` branch of ``output``.
+
+    That is a folder or ``iceberg:catalog.namespace.table``, and is created if absent. To add columns to a table in
+    a folder, start the job again from its checkpoint with the wider schema. ``with_coordinates`` puts each record's
+    partition and offset before its fields.
+    """
     if schema_format not in SCHEMA_FORMATS:
         raise ValueError(f"Unknown schema format {schema_format!r}; expected one of {', '.join(SCHEMA_FORMATS)}")
-    chosen = SCHEMA_FORMATS[schema_format]
+    chosen, keep = SCHEMA_FORMATS[schema_format], COORDINATES if with_coordinates else ()
+    fields = chosen.parse(declared)
+    columns = StructType([*(StructField(name, LongType()) for name in keep), *fields])
     kind = IcebergTable if output.startswith(ICEBERG_PREFIX) else BranchedTable
-    return kind(spark, output.removeprefix(ICEBERG_PREFIX), chosen.parse(declared), chosen.stored_as).create()
+    table = kind(topic.spark, output.removeprefix(ICEBERG_PREFIX), columns, chosen.stored_as).create()
 
+    def stage(records: DataFrame, label: str) -> None:
+        table.stage(chosen.decode(records, fields, keep), label)
 
-def start_lake_ingest(
-    topic: Topic, declared: Mapping | list, schema_format: str, output: str, settings: StreamSettings
-) -> RunningJob:
-    """Decode ``topic`` by a declared schema and commit each batch to the ``staging`` branch of ``output``."""
-    table = open_lake_table(topic.spark, output, declared, schema_format)
-    rows = SCHEMA_FORMATS[schema_format].decode(with_offset_metrics(topic.stream(settings)), table.schema)
-    return RunningJob(settings.batch_writer(rows, table.stage).start(), lambda: table.read(STAGING))
+    query = settings.batch_writer(topic.stream(settings), progress.recording(stage) if progress else stage).start()
+    return RunningJob(query, lambda: table.read(STAGING))
 
 
 def start_archive(

@@ -1,57 +1,60 @@
 """What each batch of a running job did."""
 
-import json
-from datetime import datetime
+import time
+from collections.abc import Callable
+from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-_METRICS = "records"
-_OBSERVED = ("lowest_offset", "highest_offset", "payload_bytes")
-
-_REPORT = pa.schema(
-    [
-        ("batch_id", pa.int64()),
-        ("started_at", pa.timestamp("us", "UTC")),
-        ("input_rows", pa.int64()),
-        *((name, pa.int64()) for name in _OBSERVED),
-        ("start_position", pa.string()),
-        ("end_position", pa.string()),
-        ("duration_ms", pa.int64()),
-        ("rows_per_second", pa.float64()),
-    ]
+
+from tidewire.tables.loads import LoadFolder
+
+_REPORT = (
+    "batch_id bigint, started_at timestamp, input_rows bigint, payload_bytes bigint, "
+    "offsets array<struct<partition_id: bigint, lowest_offset: bigint, highest_offset: bigint, records: bigint>>, "
+    "duration_ms bigint, rows_per_second double"
 )
 
 
-def with_offset_metrics(records: DataFrame) -> DataFrame:
-    """``records`` unchanged, with their offsets and bytes noted in the progress of each batch."""
-    metrics = (F.min("record_offset"), F.max("record_offset"), F.sum(F.length("payload")))
-    return records.observe(_METRICS, *(metric.alias(name) for metric, name in zip(metrics, _OBSERVED)))
-
-
-def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent batch of a running or finished query: rows, offsets, duration and throughput.
-
-    Spark remembers ``spark.sql.streaming.numRecentProgressUpdates`` batches. The positions are the source's
-    own: offsets by partition for Kafka, and the number of the listing for a folder.
-    """
-    batches = []
-    for progress in query.recentProgress:
-        if "addBatch" in progress.durationMs:
-            observed = progress.observedMetrics.get(_METRICS)
-            source = json.loads(progress.json)["sources"][0]
-            batches.append(
-                {
-                    "batch_id": progress.batchId,
-                    "started_at": datetime.fromisoformat(progress.timestamp),
-                    "input_rows": progress.numInputRows,
-                    **(observed.asDict() if observed else {}),
-                    "start_position": source["startOffset"] and json.dumps(source["startOffset"]),
-                    "end_position": json.dumps(source["endOffset"]),
-                    "duration_ms": progress.batchDuration,
-                    "rows_per_second": progress.processedRowsPerSecond,
-                }
-            )
-    return spark.createDataFrame(pa.Table.from_pylist(batches, _REPORT))
+class ProgressLog:
+    """A table that gains a row as each batch ends: its rows, offsets per partition, duration and throughput."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._batches = LoadFolder(spark, path, _REPORT)
+
+    def read(self) -> DataFrame:
+        return self._batches.read()
+
+    def recording(self, write: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, str], None]:
+        """``write`` for batches of records, followed by a row in this table. A replayed batch adds none."""
+
+        def write_and_record(records: DataFrame, label: str) -> None:
+            started_at, began = datetime.now(UTC), time.monotonic()
+            records.persist()
+            try:
+                write(records, label)
+                batch_id = int(label.rpartition("-")[2])
+                self._batches.append(_figures(records, batch_id, started_at, time.monotonic() - began), label)
+            finally:
+                records.unpersist()
+
+        return write_and_record
+
+
+def _figures(records: DataFrame, batch_id: int, started_at: datetime, seconds: float) -> DataFrame:
+    partitions = records.groupBy("partition_id").agg(
+        F.min("record_offset").alias("lowest_offset"),
+        F.max("record_offset").alias("highest_offset"),
+        F.count("*").alias("records"),
+        F.sum(F.length("payload")).alias("bytes"),
+    )
+    rows = F.zeroifnull(F.sum("records"))
+    return partitions.agg(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(started_at).alias("started_at"),
+        rows.alias("input_rows"),
+        F.zeroifnull(F.sum("bytes")).alias("payload_bytes"),
+        F.sort_array(F.collect_list(F.struct(*partitions.drop("bytes").columns))).alias("offsets"),
+        F.lit(round(1000 * seconds)).cast("bigint").alias("duration_ms"),
+        (rows / seconds).alias("rows_per_second"),
+    )

@@ -2,14 +2,19 @@
 
 import hashlib
 import uuid
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewire.operators.gate import FINDINGS, refuse_failed
 from tidewire.operators.lake import (
+    COMMITS,
     MAIN,
     MOVED,
+    REFS,
     REFUSED,
     STAGING,
     Lake,
@@ -17,64 +22,97 @@ from tidewire.operators.lake import (
     fast_forward_outcomes,
     read_branch,
 )
+from tidewire.sources.schemas import is_widening
+from tidewire.tables.journal import Journal
 from tidewire.tables.loads import LoadFolder
 from tidewire.workspace import checkpoint
 
 _REF_COLUMNS = ["move_id", "ref_name", "commit_id", "moved_at"]
 
-# ``cause`` says why a branch moved in this write, and is null for a head that is only carried along.
-_HEADS = "move_id bigint, ref_name string, commit_id bigint, moved_at timestamp, parent_id bigint, cause string"
-_CREATE, _COMMIT, _PUBLISH = "create", "commit", "publish"
-
 
 class DivergedBranchError(RuntimeError):
     """Publishing would take commits away from the branch."""
 
 
+class LakeFiles(NamedTuple):
+    """The paths of the three Parquet tables that make up a ``Lake``."""
+
+    rows: str
+    commits: str
+    refs: str
+
+    def read(self, spark: SparkSession, row_schema: StructType | str) -> Lake:
+        schemas = row_schema, COMMITS, REFS
+        return Lake(*(spark.read.schema(schema).parquet(path) for schema, path in zip(schemas, self)))
+
+
 class BranchedTable:
-    """Plain Parquet or Avro files, plus a small table of branch heads that is written anew on every move.
+    """Plain Parquet or Avro files partitioned by commit, a log of ``staging``, and a log of the other branches.
 
-    Writing the heads is what makes a commit or a publish happen, so both are all or nothing and a publish
-    copies no rows. With a ``base``, this is a working copy: it shows that lake's rows and history in place and
-    keeps only its own additions under ``path``. There must be only one writer at a time.
+    Writing to a log is what makes a commit or a publish happen, so both are all or nothing and a publish copies no
+    rows. A commit writes only to the first log and a publish only to the second, so one process may stage while
+    another publishes. With a ``base``, this is a working copy: it shows that lake's rows and history in place and
+    keeps only its own additions under ``path``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, stored_as: str = "parquet", base: Lake | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        stored_as: str = "parquet",
+        base: LakeFiles | None = None,
     ):
         self.spark = spark
+        self.path = path
         self.schema = schema
         self._base = base
-        stored = StructType([StructField("commit_id", LongType()), *schema])
+        self._definition = Journal(spark, f"{path}/definition")
+        stored = StructType([*schema, StructField("commit_id", LongType())])
         self._rows = LoadFolder(spark, f"{path}/rows", stored, stored_as)
-        self._heads = LoadFolder(spark, f"{path}/heads", _HEADS)
+        self._commits = LoadFolder(spark, f"{path}/commits", f"{REFS}, parent_id bigint")
+        self._publishes = LoadFolder(spark, f"{path}/publishes", REFS)
+        self._findings = LoadFolder(spark, f"{path}/findings", FINDINGS)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "BranchedTable":
+        """The table that was created at ``path``, with the schema that it has now."""
+        if (stored := Journal(spark, f"{path}/definition").latest()) is None:
+            raise FileNotFoundError(f"There is no lake table at {path}")
+        base = stored["base"] and LakeFiles(*stored["base"])
+        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["stored_as"], base)
 
     def create(self) -> "BranchedTable":
-        """Give a new table its branches: the base's, or an empty ``main`` and ``staging``."""
-        if self._base:
-            refs = branch_heads(self._base.refs)
-        else:
-            refs = self.spark.range(1).select(
-                F.posexplode(F.lit([MAIN, STAGING])).alias("move_id", "ref_name"),
-                F.current_timestamp().alias("moved_at"),
-                F.lit(_CREATE).alias("cause"),
-            )
-        self._write_heads(refs, _CREATE)
+        """Create the table if it is absent, or add the columns and nested fields that it lacks.
+
+        Earlier commits stay as they are, and read as null in what was added. A schema that drops or retypes a
+        column is refused.
+        """
+        wanted = {"schema": self.schema.jsonValue(), "stored_as": self._rows.stored_as}
+        stored = self._definition.latest()
+        if stored is None:
+            self._definition.append(wanted | {"base": self._base, "created_at": datetime.now(UTC).isoformat()})
+        elif stored["stored_as"] != wanted["stored_as"]:
+            raise ValueError(f"The table at {self.path} is stored as {stored['stored_as']}")
+        elif not is_widening(earlier := StructType.fromJson(stored["schema"]), self.schema):
+            raise ValueError(f"The schema drops or retypes a column of {earlier.simpleString()}")
+        elif stored != stored | wanted:
+            self._definition.append(stored | wanted)
         return self
 
     def snapshot(self) -> Lake:
         """The table as it is now. Later commits and moves don't show in it."""
-        moves = self._heads.loads()
-        log = self._heads.read(moves).dropna(subset=["cause"])
-        committed = {move.label for move in moves}
+        # Listed against the order of writing, so that every head finds its commits and every commit its rows.
+        publishes, commits = self._publishes.read(), self._commits.loads()
+        committed = {commit.label for commit in commits}
         rows = self._rows.read([load for load in self._rows.loads() if load.label in committed])
-        commits = log.where(F.col("cause") == _COMMIT)
-        commits = commits.select("commit_id", "parent_id", F.col("moved_at").alias("committed_at"))
-        refs = log.select(_REF_COLUMNS)
+        log = self._commits.read(commits)
+        history = log.select("commit_id", "parent_id", F.col("moved_at").alias("committed_at"))
+        refs = self._first_refs().union(publishes).union(log.select(_REF_COLUMNS))
         if self._base:
-            base = self._base
-            return Lake(rows.unionByName(base.rows), commits.unionByName(base.commits), refs.unionByName(base.refs))
-        return Lake(rows, commits, refs)
+            base = self._base.read(self.spark, self._rows.schema)
+            return Lake(rows.unionByName(base.rows), history.unionByName(base.commits), refs)
+        return Lake(rows, history, refs)
 
     def read(self, branch: str = MAIN) -> DataFrame:
         """The rows that a branch shows."""
@@ -86,19 +124,24 @@ class BranchedTable:
 
     def stage(self, rows: DataFrame, label: str) -> bool:
         """Commit ``rows`` to ``staging`` unless ``label`` was committed. Return whether they were."""
-        if self._heads.has(label):
+        if self._commits.has(label):
             return False
-        commit_id = F.lit(int.from_bytes(hashlib.sha256(label.encode()).digest()[:8]) >> 1).cast("bigint")
-        self._rows.append(rows.to(self.schema).select(commit_id.alias("commit_id"), "*"), label)
-        move = self._current_heads().agg(
+        commit_id = F.lit(commit_id_of(label)).cast("bigint")
+        self._rows.append(rows.to(self.schema).withColumn("commit_id", commit_id), label, partition_by=["commit_id"])
+        earlier = self._first_refs().union(self._commits.read_latest().select(_REF_COLUMNS))
+        # In one partition, so that finding the head among these few rows takes no shuffle.
+        move = earlier.where(F.col("ref_name") == STAGING).coalesce(1).agg(
             (F.zeroifnull(F.max("move_id")) + 1).alias("move_id"),
             F.lit(STAGING).alias("ref_name"),
             commit_id.alias("commit_id"),
             F.current_timestamp().alias("moved_at"),
-            F.max(F.when(F.col("ref_name") == STAGING, F.col("commit_id"))).alias("parent_id"),
-            F.lit(_COMMIT).alias("cause"),
+            F.max_by("commit_id", "move_id").alias("parent_id"),
         )
-        return self._write_heads(move, label)
+        return self._commits.append(move, label)
+
+    def record_findings(self, findings: DataFrame) -> None:
+        """Store an audit of the waiting commits. Until the next one, no publish gets past those that failed."""
+        self._findings.append(findings, uuid.uuid4().hex)
 
     def publish(self, branch: str = MAIN, audited: Lake | None = None) -> bool:
         """Move ``branch`` to the head of ``staging``. Return whether it moved; raise if it has diverged.
@@ -114,25 +157,35 @@ class BranchedTable:
 
     def fast_forward(self, branches: Column | None = None, audited: Lake | None = None) -> DataFrame:
         """Publish to all branches, or those that match a condition, at once. Return each one's outcome."""
-        outcomes = fast_forward_outcomes(audited or self.snapshot(), targets=self._current_heads())
-        outcomes = checkpoint(outcomes if branches is None else outcomes.where(branches))
+        audited = audited or self.snapshot()
+        if self._findings.has():
+            refuse_failed(audited, self._findings.read_latest())
+        refs = self._first_refs().union(self._publishes.read())
+        if branches is not None:
+            # A base without any move of main can be published to all the same.
+            refs = refs.union(_empty_branches(self.spark, None, [MAIN])).where(branches)
+        outcomes = checkpoint(fast_forward_outcomes(audited, targets=branch_heads(refs)))
         moved = outcomes.where(F.col("outcome") == MOVED)
         if not moved.isEmpty():
-            last_move = self._current_heads().agg(F.max("move_id")).scalar()
-            moves = moved.select(
-                (last_move + 1 + F.monotonically_increasing_id()).alias("move_id"),
-                "ref_name",
-                F.col("new_head").alias("commit_id"),
-                F.current_timestamp().alias("moved_at"),
-                F.lit(_PUBLISH).alias("cause"),
-            )
-            self._write_heads(moves, f"{_PUBLISH}-{uuid.uuid4().hex}")
+            move_id = F.greatest(refs.agg(F.max("move_id")).scalar(), F.lit(0)) + 1
+            moves = moved.select(move_id, "ref_name", "new_head", F.current_timestamp())
+            self._publishes.append(moves.toDF(*_REF_COLUMNS), uuid.uuid4().hex)
         return outcomes
 
-    def _current_heads(self) -> DataFrame:
-        """One row per branch, in one partition so that working on them takes no shuffle."""
-        return self._heads.read_latest().select(_REF_COLUMNS).coalesce(1)
+    def _first_refs(self) -> DataFrame:
+        """The moves from before this table's own: the base's, or an empty ``main`` and ``staging``."""
+        if self._base:
+            return self.spark.read.schema(REFS).parquet(self._base.refs)
+        created_at = datetime.fromisoformat(self._definition.latest()["created_at"])
+        return _empty_branches(self.spark, created_at, [MAIN, STAGING])
+
+
+def commit_id_of(label: str) -> int:
+    """The id of the commit that is staged under ``label``."""
+    return int.from_bytes(hashlib.sha256(label.encode()).digest()[:8]) >> 1
+
 
-    def _write_heads(self, moves: DataFrame, label: str) -> bool:
-        known = self._current_heads().unionByName(moves, allowMissingColumns=True)
-        return self._heads.append(branch_heads(known.coalesce(1)), label)
+def _empty_branches(spark: SparkSession, since: datetime | None, names: list[str]) -> DataFrame:
+    """Moves that come before any other."""
+    moves = F.lit(-(2**63)), F.explode(F.lit(names)), F.lit(None).cast("bigint"), F.lit(since).cast("timestamp")
+    return spark.range(1, numPartitions=1).select(*moves).toDF(*_REF_COLUMNS)

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewire.operators.lake import MAIN, STAGING
+from tidewire.operators.gate import refuse_failed
+from tidewire.operators.lake import MAIN, STAGING, Lake
 from tidewire.sources.schemas import identifier, qualified_name
+from tidewire.workspace import broadcast_if_small, checkpoint, empty
 
 _LABEL_PROPERTY = "load-label"
+_AUDITED = "audited"
+_ENTRY_ADDED = 1
 
 
 class IcebergTable:
@@ -20,6 +24,7 @@ class IcebergTable:
         self.name = name
         self.schema = schema
         self._stored_as = identifier(stored_as)
+        self._findings = f"{name}_findings"
 
     def create(self) -> "IcebergTable":
         """Create the namespace, the table and its two branches where they are absent."""
@@ -46,6 +51,26 @@ class IcebergTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(f"{self.name}.snapshots")
 
+    def snapshot(self) -> Lake:
+        """The table as it is now. A row belongs to the commit that added its file."""
+        commit_id = F.col("snapshot_id").alias("commit_id")
+        self.spark.catalog.refreshTable(self.name)
+        branches = self.refs().where(F.col("type") == "BRANCH")
+        heads = checkpoint(branches.select(F.col("name").alias("ref_name"), commit_id))
+        commits = checkpoint(self.snapshots().select(commit_id, "parent_id", "committed_at"))
+        added = self.spark.table(f"{self.name}.all_entries").where(F.col("status") == _ENTRY_ADDED)
+        unread = added.select(F.col("data_file.file_path").alias("_file"), commit_id).distinct()
+
+        rows = empty(self.spark, self.schema).withColumn("commit_id", F.lit(None).cast("bigint"))
+        for (head,) in heads.select("commit_id").distinct().collect():
+            at_head = self.spark.read.option("versionAsOf", head)
+            shown = at_head.table(self.name).select(*self.schema.names, "_file")
+            rows = rows.unionByName(shown.join(broadcast_if_small(unread), "_file").drop("_file"))
+            files = at_head.table(f"{self.name}.data_files").select(F.col("file_path").alias("_file"))
+            unread = unread.join(files, "_file", "left_anti")
+        moves = heads.join(commits, "commit_id").withColumnRenamed("committed_at", "moved_at")
+        return Lake(rows, commits, moves.select(F.lit(0).alias("move_id"), "ref_name", "commit_id", "moved_at"))
+
     def stage(self, rows: DataFrame, label: str) -> bool:
         """Commit ``rows`` to ``staging`` unless a snapshot carries ``label``. Return whether they were."""
         if not self.snapshots().where(F.col("summary")[_LABEL_PROPERTY] == label).isEmpty():
@@ -53,8 +78,21 @@ class IcebergTable:
         rows.writeTo(f"{self.name}.branch_{STAGING}").option(f"snapshot-property.{_LABEL_PROPERTY}", label).append()
         return True
 
-    def publish(self, branch: str = MAIN) -> bool:
-        """Move ``branch`` to the head of ``staging``. Return whether it moved; Iceberg refuses a diverged one."""
+    def record_findings(self, findings: DataFrame) -> None:
+        """Store an audit of the waiting commits. Until the next one, no publish gets past those that failed."""
+        findings.writeTo(self._findings).using("iceberg").createOrReplace()
+
+    def publish(self, branch: str = MAIN, audited: Lake | None = None) -> bool:
+        """Move ``branch`` to the head of ``staging``. Return whether it moved; Iceberg refuses a diverged one.
+
+        Pass the snapshot that was ``audited`` so that commits staged since then stay unpublished.
+        """
+        audited = audited or self.snapshot()
+        if self.spark.catalog.tableExists(self._findings):
+            refuse_failed(audited, self.spark.table(self._findings))
+        # Iceberg moves a branch only to another branch, so one of its own pins the audited commit.
+        pin = f"CREATE OR REPLACE BRANCH {_AUDITED} AS OF VERSION {audited.head(STAGING):d}"
+        self.spark.sql(f"ALTER TABLE {self.name} {pin}")
         catalog, _, table = self.name.partition(".")
-        move = self.spark.sql(f"CALL {catalog}.system.fast_forward('{table}', '{identifier(branch)}', '{STAGING}')")
+        move = self.spark.sql(f"CALL {catalog}.system.fast_forward('{table}', '{identifier(branch)}', '{_AUDITED}')")
         return not move.where(~F.col("previous_ref").eqNullSafe(F.col("updated_ref"))).isEmpty()
