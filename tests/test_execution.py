@@ -16,7 +16,10 @@ from tests.support.plans import PLANS
 from tidewire.operators.changes import usable_changes
 from tidewire.operators.decode import labelled_events, new_messages, valid_messages
 from tidewire.operators.sentiment import sentiment_results
+from tidewire.operators.upsert import changes_from_writes
 from tidewire.plans.dataset import Dataset
+from tidewire.tables.branched import BranchedTable
+from tidewire.tables.keyed import KeyedTable
 from tidewire.workspace import (
     SHARED_FOLDER_SETTING,
     broadcast_if_small,
@@ -67,6 +70,48 @@ def test_offset_reports_leave_the_payloads_on_disk(spark, small_tables):
         assert schemas and not any("payload" in schema for schema in schemas)
 
 
+def test_a_few_commits_of_a_long_log_are_filtered_in_the_scan_without_a_shuffle(data, as_if_large):
+    lake = data.lake()
+    plan = plan_of(lake.rows_of(lake.commits.select("commit_id").limit(3)))
+    assert shuffles(plan) == 0 and re.search(r"PushedFilters: .*In\(commit_id", plan)
+
+
+@pytest.mark.parametrize(("commits", "pruning"), [(2, " IN "), (5000, "dynamicpruning")])
+def test_a_branched_table_skips_the_files_of_other_commits(spark, tmp_path, commits, pruning):
+    table = BranchedTable(spark, str(tmp_path), spark.range(1).schema).create()
+    table.stage(spark.range(9), "load")
+    plan = plan_of(table.snapshot().rows_of(spark.range(commits).toDF("commit_id")))
+    assert re.search(f"PartitionFilters: .*{pruning}", plan)
+
+
+def test_looking_up_many_keys_shuffles_them_and_not_the_stored_table(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(1000))
+    found = table.read(wanted=spark.range(990, 1010))
+    plan = plan_of(found)
+    assert "Bucketed: true" in plan and len(re.findall(r"hashpartitioning\(_key_hash", plan)) == 1
+    assert_same_rows(found, spark.range(990, 1000))
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_an_upsert_with_a_sliced_key_reads_its_steps_once(spark, odd_tables, as_if_large):
+    data = Dataset(spark, odd_tables)
+    plan = plan_of(changes_from_writes(data.table("db_messages"), data.table("db_writes"), ["event_id"]))
+    assert "_slice" in plan and (plan.count("ReadSchema"), shuffles(plan)) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "results"), [("change_history_versions", 0), ("emotion_token_model", 0), ("sentiment_negative_streaks", 1)]
+)
+def test_plans_leave_no_intermediate_table(spark, odd_tables, name, results):
+    def tables() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).glob("rows-*"))
+
+    before = tables()
+    PLANS[name](spark, odd_tables)
+    assert len(tables() - before) == results
+
+
 def test_aborted_records_are_filtered_in_the_scan(data):
     assert re.search(r"PushedFilters: .*aborted", plan_of(data.messages.read(committed_only=True)))
 

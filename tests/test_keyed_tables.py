@@ -163,3 +163,20 @@ def test_a_backfill_resumes_among_tied_and_null_cursors(spark, odd_tables, tmp_p
     assert [run(11, max_steps=1), run(11), run(11)] == [0, 1, 0]
     assert_matches_sql(backfilled_rows(topic.read()), SQL["change_backfill"], odd_tables)
     assert changes.decode_changes(topic.read()).dropna(subset=["before"]).isEmpty()
+
+
+def test_a_backfill_sends_every_row_once_though_table_and_step_change_during_a_stop(spark, odd_tables, tmp_path):
+    table, topic = Dataset(spark, odd_tables).table("db_messages"), new_topic(spark, "cdc")
+    added = frame(spark, [("new", None, None, None, None, T1), ("zz", None, None, None, None, None)], table.schema)
+
+    def stop_after_sending(*arguments):
+        publish(*arguments)
+        raise Stop
+
+    publish = FolderTopic.publish
+    with patch.object(FolderTopic, "publish", stop_after_sending), pytest.raises(Stop):
+        backfill(table, topic, str(tmp_path))
+    assert [backfill(table.union(added), topic, str(tmp_path), 1, max_steps=2) for _ in range(3)] == [1, 1, 0]
+    sent = backfilled_rows(topic.read())
+    assert_same_rows(sent.select(table.columns), table.union(added))
+    assert_same_rows(sent.select("row_no"), list(zip(range(1, 23))))

@@ -12,27 +12,40 @@ from tidewire.workspace import materialize, temporary_tables
 
 # The rows per batch by which consumers of the change topic count.
 BATCH_ROWS = 10
+STEP_ROWS = 1_000_000
 
 
 @temporary_tables()
 def backfill(
-    table: DataFrame, topic: Topic, cursor_path: str, rows_per_step: int = 100_000_000, max_steps: int | None = None
+    table: DataFrame, topic: Topic, cursor_path: str, rows_per_step: int = STEP_ROWS, max_steps: int | None = None
 ) -> int:
     """Publish the rows after the saved cursor as ``read`` events, and return how many were sent.
 
     Cursor order is ``updated_at``, nulls last, then the key. A header gives each row's number in that order,
-    and ``seq`` is 0 so that any real change to the row wins. The cursor is saved after every step of
-    ``rows_per_step`` rows, so a stopped run goes on from there; ``max_steps`` stops one on purpose.
+    and ``seq`` is 0 so that any real change to the row wins. A step stores the keys of its ``rows_per_step`` rows,
+    sends them and then saves the cursor. A run that was stopped in between first sends those same keys under the
+    same label, however the table or the step size have changed. ``max_steps`` stops a run on purpose.
     """
-    cursors = LoadFolder(table.sparkSession, cursor_path)
-    rows = table.select(F.struct("*").alias("after"), _cursor().alias("cursor"))
-    done = 0
-    if cursors.has():
-        saved = cursors.read_latest()
-        done = saved.first().row_no
-        rows = rows.where(F.col("cursor") > saved.select("cursor").scalar())
+    if rows_per_step < 1:
+        raise ValueError("A step needs at least one row")
+    rows = table.select(F.struct("*").alias("after"), _cursor().alias("cursor"), KEY)
+    places = rows.select(F.lit(0).cast("bigint").alias("row_no"), "cursor").schema
+    cursors, steps = (LoadFolder(table.sparkSession, path, places) for path in (cursor_path, f"{cursor_path}/steps"))
+    sent = done = 0
 
-    numbered = number_rows(rows, [F.col(f"cursor.{name}") for name in rows.schema["cursor"].dataType.names], "row_no")
+    if last_step := next(steps.newest_first(), None):
+        saved, begun = cursors.read_latest(), steps.read().select("*", f"cursor.{KEY}")
+        if not cursors.has(last_step.label):
+            again = steps.read([last_step]).select("row_no", f"cursor.{KEY}").join(rows, KEY)
+            sent += _send(again, topic, last_step.label)
+            # The cursor stays where it was, since rows may have come in among those of the step.
+            cursors.append(saved, last_step.label)
+            max_steps = max_steps and max_steps - 1
+        done = steps.read([last_step]).agg(F.max("row_no")).first()[0]
+        ahead = F.coalesce(F.col("cursor") > saved.select("cursor").scalar(), F.lit(True))
+        rows = rows.where(ahead).join(begun.where(ahead), KEY, "left_anti")
+
+    numbered = number_rows(rows, [F.col(f"cursor.{name}") for name in places["cursor"].dataType.names], "row_no")
     numbered = numbered.withColumn("row_no", F.col("row_no") + done)
     end = done + numbered.count()
     starts = range(done, end, rows_per_step)[:max_steps]
@@ -40,20 +53,12 @@ def backfill(
         # Stored in order of row_no, so that each step reads only its own row groups.
         numbered = materialize(numbered)
 
-    sent = 0
     for start in starts:
         last = min(start + rows_per_step, end)
-        label = f"backfill-{start + 1}-{last}"
-        events = numbered.where(F.col("row_no").between(start + 1, last)).withColumns(
-            {
-                "action": F.lit(READ),
-                "seq": F.lit(0),
-                "committed_at": F.col("after.updated_at"),
-                "before": F.lit(None).cast(table.schema),
-            }
-        )
-        sent += topic.publish(as_change_records(events, [KEY], keep=[make_headers("row_no")]), label)
-        cursors.append(numbered.where(F.col("row_no") == last).select("row_no", "cursor"), label)
+        step, label = numbered.where(F.col("row_no").between(start + 1, last)), f"backfill-{start + 1}-{last}"
+        steps.append(step.select(places.names), label)
+        sent += _send(step, topic, label)
+        cursors.append(step.where(F.col("row_no") == last).select(places.names), label)
     return sent
 
 
@@ -64,5 +69,17 @@ def backfilled_rows(records: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFra
     return events.select("row_no", batch.alias("batch_no"), "action", "after.*")
 
 
+def _send(rows: DataFrame, topic: Topic, label: str) -> int:
+    events = rows.drop(KEY).withColumns(
+        {
+            "action": F.lit(READ),
+            "seq": F.lit(0),
+            "committed_at": F.col("after.updated_at"),
+            "before": F.lit(None).cast(rows.schema["after"].dataType),
+        }
+    )
+    return topic.publish(as_change_records(events, [KEY], keep=[make_headers("row_no")]), label)
+
+
 def _cursor() -> Column:
     return F.struct(F.col("updated_at").isNull().alias("never_updated"), "updated_at", KEY)

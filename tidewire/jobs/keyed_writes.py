@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.operators.changes import as_change_records
-from tidewire.operators.upsert import changes_from_writes, final_rows, table_schema
+from tidewire.operators.upsert import changes_from_writes, final_rows, rows_after_writes, table_schema
 from tidewire.sources.topics import Topic
 from tidewire.tables.keyed import KeyedTable
 from tidewire.workspace import empty, materialize, temporary_tables
@@ -38,10 +38,11 @@ def upsert(
     if last is None:
         return table
 
-    label = f"{_THROUGH}{last}"
-    changes = changes_from_writes(table.read(), pending.where(F.col("write_id") <= last), keys)
+    label, pending = f"{_THROUGH}{last}", pending.where(F.col("write_id") <= last)
     if change_topic:
-        changes = materialize(changes)
+        changes = materialize(changes_from_writes(table.read(), pending, keys))
         change_topic.publish(as_change_records(changes, keys), label)
-    table.upsert(final_rows(changes, keys), label)
+        table.upsert(final_rows(changes, keys), label)
+    else:
+        table.upsert(rows_after_writes(table.read(), pending, keys), label)
     return table

@@ -108,7 +108,9 @@ class KeyOrder:
         before = _rows_before([*self.keys, _SLICE] if sliced else self.keys, self.order)
         result = rows.withColumns({name: part.in_window(part.value).over(before) for name, part in columns.items()})
         if sliced:
-            result = result.join(F.broadcast(self._carried(rows, columns)), [*self.keys, _SLICE], "left")
+            # Computed now, as otherwise the plan would hold ``rows`` twice and double with every call.
+            carried = checkpoint(self._carried(rows, columns))
+            result = result.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
         combined = (
             part.combine(F.col(f"_carried_{name}") if sliced else F.lit(None), F.col(name)).alias(name)
             for name, part in columns.items()

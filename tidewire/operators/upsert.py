@@ -37,11 +37,39 @@ def changes_from_writes(table: DataFrame, writes: DataFrame, keys: Sequence[str]
     Rolled-back writes and those with a null key do nothing. A supplied value replaces the old one, even if it
     is null.
     """
-    settable = [name for name in table.columns if name not in (*keys, "inserted_at")]
+    return _changes(materialize(_steps(table, writes, keys)), table.columns, keys)
+
+
+def rows_after_writes(table: DataFrame, writes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``final_rows`` of those changes, without making them.
+
+    A plain column ends with the last value supplied, which map tasks can narrow down. Only the audit times need a
+    key's writes in order.
+    """
+    steps = materialize(_steps(table, writes, keys))
+    plain = [name for name in table.columns if name not in (*keys, *AUDIT_COLUMNS)]
+    changes = _changes(steps.drop(*plain), [*keys, *AUDIT_COLUMNS], keys)
+    times = changes.select("after.*", F.col("seq").alias("write_id"))
+    times = times.withColumns({name: F.struct(F.col(name).alias("value")) for name in AUDIT_COLUMNS})
+    supplied = steps.select(*keys, "write_id", *plain).unionByName(times, allowMissingColumns=True)
+    last = (
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("write_id")))["value"].alias(name)
+        for name in (*plain, *AUDIT_COLUMNS)
+    )
+    return supplied.groupBy(*keys).agg(*last).select(table.columns)
+
+
+def final_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row that each written key ends with."""
+    rows = changes.select("after.*", F.col("seq").alias("_seq"))
+    return first_per_key(rows, keys, [F.desc("_seq")]).drop("_seq")
+
+
+def _changes(steps: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    settable = _settable(columns, keys)
     in_order = KeyOrder(keys, ["write_id"])
-    steps = in_order.split(materialize(_steps(table, writes, keys, settable)))
     steps = in_order.look_back(
-        steps,
+        in_order.split(steps),
         _first=earliest(F.struct("inserted_at")),
         _previous=latest(F.struct("written_at", "updated_at")),
         **{f"_last_{name}": latest(F.col(name)) for name in settable},
@@ -52,7 +80,7 @@ def changes_from_writes(table: DataFrame, writes: DataFrame, keys: Sequence[str]
     after = {name: F.coalesce(name, f"_last_{name}")["value"] for name in settable} | {"updated_at": F.col("_updated")}
 
     def image(values: dict[str, Column]) -> Column:
-        return F.struct(*(values.get(name, F.col(name)).alias(name) for name in table.columns))
+        return F.struct(*(values.get(name, F.col(name)).alias(name) for name in columns))
 
     existed = F.col("_previous").isNotNull()
     return steps.dropna(subset=["write_id"]).select(
@@ -64,13 +92,11 @@ def changes_from_writes(table: DataFrame, writes: DataFrame, keys: Sequence[str]
     )
 
 
-def final_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row that each written key ends with."""
-    rows = changes.select("after.*", F.col("seq").alias("_seq"))
-    return first_per_key(rows, keys, [F.desc("_seq")]).drop("_seq")
+def _settable(columns: Sequence[str], keys: Sequence[str]) -> list[str]:
+    return [name for name in columns if name not in (*keys, "inserted_at")]
 
 
-def _steps(table: DataFrame, writes: DataFrame, keys: Sequence[str], settable: Sequence[str]) -> DataFrame:
+def _steps(table: DataFrame, writes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The effective writes, led by their keys' stored rows as writes without an id that supply everything.
 
     A supplied value is wrapped in a struct, which tells a supplied null from a value that was left out.
@@ -83,6 +109,7 @@ def _steps(table: DataFrame, writes: DataFrame, keys: Sequence[str], settable: S
             value = whole_seconds(value)
         return F.when(F.array_contains("supplied", name), F.struct(value.cast(stored_type).alias("value")))
 
+    settable = _settable(table.columns, keys)
     effective = writes.where(~F.col("rolled_back")).dropna(subset=list(keys))
     written = effective.select(
         *keys,

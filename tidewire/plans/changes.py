@@ -14,7 +14,7 @@ from tidewire.streaming.replica import Replica
 from tidewire.streaming.routing import start_change_routing
 from tidewire.streaming.runtime import catch_up
 from tidewire.tables.loads import store_latest
-from tidewire.workspace import new_folder
+from tidewire.workspace import materialize_result, new_folder, temporary_tables
 
 AS_OF = datetime(2024, 1, 31, 12)
 
@@ -104,6 +104,7 @@ def change_maintained_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up_replica(spark, data_dir, with_totals=True).origin_totals()
 
 
+@temporary_tables()
 def change_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every version of every keyed row.
 
@@ -134,7 +135,7 @@ def change_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A gap in the feed is otherwise invisible. It shows when a change doesn't fit the row that the log left.
     """
-    return changes.chain_problems(*_snapshot_and_changes(spark, data_dir))
+    return materialize_result(lambda: changes.chain_problems(*_snapshot_and_changes(spark, data_dir)))
 
 
 def _snapshot_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

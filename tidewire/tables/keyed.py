@@ -1,12 +1,14 @@
 """A table whose rows are replaced by key."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewire.operators.keys import first_per_key, with_keys_in, without_keys_in
+from tidewire.tables.buckets import KEY_HASH, in_buckets, look_up, save_buckets
 from tidewire.tables.loads import Load, LoadFolder
 
 _SNAPSHOT = "snapshot."
@@ -16,12 +18,14 @@ _LOAD_NUMBER = "_load_number"
 
 # The changes, as a share of the snapshot's rows, that are worth rewriting the snapshot for.
 _REWRITE_SHARE = 0.1
+_MAX_BUCKETS = 100_000
 
 
 class KeyedTable:
     """A Parquet snapshot plus the rows changed since, so that a write costs as much as what it changes.
 
     After ``compact_after`` writes the changes are merged, and once they are large, folded into a new snapshot.
+    A snapshot has a bucket for each shuffle partition, so that reading some keys never shuffles it.
     Nothing is overwritten, so neither a write nor its failure disturbs a reader. Null is a key like any other.
     """
 
@@ -41,8 +45,13 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it exists."""
-        if not self._folder.has():
-            self._folder.append(rows, f"{_SNAPSHOT}first")
+        if self._folder.has():
+            return
+        if rows.isEmpty():
+            # Empty buckets have no files, so only a plain write keeps the schema.
+            self._folder.append(rows, f"{_CHANGES}first")
+        else:
+            self._write_snapshot(rows, "first")
 
     def last_label(self, pattern: str = "*") -> str | None:
         """The label of the newest write that matches a glob pattern, if any."""
@@ -69,7 +78,13 @@ class KeyedTable:
 
         def rows_of(some: list[Load]) -> DataFrame:
             rows = self._folder.read(some, _LOAD_NUMBER)
-            return rows if wanted is None else with_keys_in(rows, wanted, self.keys)
+            if wanted is None:
+                return rows.drop(KEY_HASH)
+            if some and some[0].label.startswith(_SNAPSHOT):
+                buckets = int(some[0].label.rpartition(".")[2])
+                found = look_up(rows.drop(KEY_HASH, _LOAD_NUMBER).schema, some[0].path, buckets, wanted, self.keys)
+                rows = found.withColumn(_LOAD_NUMBER, F.lit(some[0].number))
+            return with_keys_in(rows, wanted, self.keys)
 
         rows = rows_of(loads[:1])
         if len(loads) > 1:
@@ -84,7 +99,13 @@ class KeyedTable:
         if first.label.startswith(_SNAPSHOT) and changes_are_few:
             self._folder.append(self._newest_rows(later), f"{_MERGED}{label}")
         else:
-            self._folder.append(self._newest_rows(loads), f"{_SNAPSHOT}{label}")
+            self._write_snapshot(self._newest_rows(loads), label)
+
+    def _write_snapshot(self, rows: DataFrame, label: str) -> None:
+        spark = rows.sparkSession
+        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+        save = partial(save_buckets, spark, buckets)
+        self._folder.append(in_buckets(rows, self.keys, buckets), f"{_SNAPSHOT}{label}.{buckets}", save=save)
 
     def _current_loads(self) -> list[Load]:
         """The last snapshot, the last merged changes after it, and the changes after those."""
