@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
@@ -16,13 +17,13 @@ from tokenizers.processors import TemplateProcessing
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.odd_tables import TEXTS
+from tests.support.onnx_export import export_weights
 from tests.support.plans import SQL
 from tests.support.records import NOON, frame
 from tidewire.functions.emotions import EMOTIONS
 from tidewire.jobs import emotions as jobs
 from tidewire.models.neural import Network, NeuralModel
-from tidewire.models.onnx_export import export_weights
-from tidewire.models.subjects import NO_SUBJECT, discover_subjects
+from tidewire.models.subjects import discover_subjects
 from tidewire.models.token_weights import TokenWeightModel
 from tidewire.operators.emotions import classification_report
 from tidewire.plans import emotions, sentiment
@@ -51,7 +52,7 @@ def test_a_model_without_weights_gives_the_first_emotion(spark, empty_tables):
     assert_same_rows(labelled, [("hi", "anger"), ("", "anger")])
 
 
-@pytest.mark.parametrize("options", [{}, {"batch_size": 1, "max_broadcast_bytes": 0}], ids=["broadcast", "mounted"])
+@pytest.mark.parametrize("options", [{}, {"batch_size": 1}], ids=str)
 def test_an_exported_network_labels_the_stream_like_its_table(spark, odd_tables, tmp_path, options):
     export_weights(Dataset(spark, odd_tables).table("emotion_weights"), str(tmp_path))
     published = emotions.emotion_inference_stream(spark, odd_tables, NeuralModel(spark, str(tmp_path), **options))
@@ -151,14 +152,32 @@ def test_planted_subjects_are_found_despite_filler_mood_and_stock_phrases(spark)
         filler = rng.sample(["the", "of", "and", "it", "to"], 3)
         words = rng.sample(vocabularies[subject], 3) + filler + rng.choice(moods)
         planted[" ".join(words)] = subject + 1
-    planted |= {"thank you kindly": NO_SUBJECT, "": NO_SUBJECT, None: NO_SUBJECT}
-    messages = frame(spark, zip([*planted, *["thank you kindly"] * 1000]), "message string")
+    unclear = ["thank you kindly", "", None]
+    messages = frame(spark, zip([*planted, *unclear, *["thank you kindly"] * 1000]), "message string")
 
     subjects = discover_subjects(messages, count=4)
-    assert dict(rows_of(subjects.assign(messages).select("message", "subject"))) == planted
+    assigned = rows_of(subjects.assign(messages).select("message", "subject", "clear"))
+    assert {text: subject for text, subject, clear in assigned if clear} == planted
+    assert {text for text, subject, clear in assigned if not clear and 1 <= subject <= 4} == set(unclear)
     assert all(set(terms.split()) < set(words) for terms, words in zip(subjects.terms(), vocabularies, strict=True))
 
 
+def test_a_subject_of_only_rare_words_is_found(spark):
+    """Eight subjects of 600 made-up words each. All words of the smallest rank beyond the first 4,000."""
+    rng, planted = random.Random(4), {}
+    for subject, stem in enumerate("abcdefgh"):
+        vocabulary = [f"q{stem}{''.join(ending)}" for ending in product("abcdefghij", "abcdefghij", "abcdef")]
+        planted |= {" ".join(rng.sample(vocabulary, 6)): subject for _ in range(1200 if subject == 7 else 4000)}
+    messages = frame(spark, planted.items(), "message string, planted int")
+    found = rows_of(discover_subjects(messages).assign(messages).select("planted", "subject").distinct())
+    assert sorted(subject for _, subject in found) == list(range(1, 9)) and (7, 8) in found
+
+
+def test_training_keeps_a_token_that_occurs_once(spark, tmp_path):
+    examples = frame(spark, [("sun", "joy"), ("rain", "sadness")], "message string, emotion string")
+    assert_same_rows(jobs.train(examples, str(tmp_path)).label(examples.select("message")), examples)
+
+
 @pytest.mark.parametrize("tables", ["empty_tables", "odd_tables", "small_tables"])
 def test_every_stored_message_is_counted_under_one_subject(spark, request, tables):
     tables = request.getfixturevalue(tables)

@@ -15,6 +15,7 @@ STREAMS = [
     "change_apply_replica",
     "change_maintained_view",
     "change_routing",
+    "emotion_drift_monitor",
     "emotion_inference_stream",
     "ingest_folder_stream",
     "lake_ingest_staged",

@@ -25,10 +25,9 @@ def token_statistics(events: DataFrame) -> DataFrame:
     return counts.select("token", F.inline(F.array(*rows))).dropna(subset=["weight"])
 
 
-def learn_weights(events: DataFrame, min_occurrences: int = 2) -> DataFrame:
-    """A table for ``TokenWeightModel``. Rare tokens are left out, and an unseen emotion is never predicted."""
-    frequent = sum(map(F.col, EMOTIONS)) >= min_occurrences
-    counts = materialize(_token_counts(events).where(frequent | (F.col("token") == BIAS_TOKEN)))
+def learn_weights(events: DataFrame) -> DataFrame:
+    """A table for ``TokenWeightModel`` with every token that occurs. An unseen emotion is never predicted."""
+    counts = materialize(_token_counts(events))
     weights = _log_probabilities(counts)
     return counts.select("token", *(F.coalesce(weights[name], F.lit(-math.inf)).alias(name) for name in EMOTIONS))
 

@@ -1,30 +1,32 @@
 """Discovering what messages talk about, by spectral co-clustering of messages and words (Dhillon, 2001).
 
 Words of one subject share messages, so they lie close together in the leading singular vectors of the
-message-word matrix. Spark multiplies that matrix with a thin block of vectors a few times; only the block,
-whose size is set by the vocabulary, is ever collected. On short texts this needs far fewer passes than LDA and
-doesn't depend on a lucky start.
+message-word matrix. Every word has a short vector in a table, which joins and sums multiply with that matrix a few
+times. Only small square matrices and the subjects' centres are ever collected. On short texts this needs far fewer
+passes than LDA and doesn't depend on a lucky start.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.sentiment import NEGATIVE, NEGATIVE_WORDS, NEUTRAL, POSITIVE, POSITIVE_WORDS, sentiment_counts
 from tidewire.functions.text import distinct_words
-from tidewire.workspace import materialize, temporary_tables
-
-NO_SUBJECT = 0
+from tidewire.operators.keys import top_per_key
+from tidewire.workspace import materialize, materialize_result
 
 _TERMS_SHOWN = 5
 _VECTORS_PER_SUBJECT = 3
 _GROUPING_STEPS = 20
 _TINY = np.finfo(float).tiny
+_ROUNDING = 1e-28
+
+# Added to every word's count of texts, so that a few rare words which keep to themselves don't pass for a subject.
+_DAMPING = 5
 
 # A mood word moves this share of its texts to other sentiments, and passes a chi-square test at 1%.
 _MOOD_SHIFT = 0.15
@@ -33,140 +35,171 @@ _MOOD_CHI_SQUARE = 9.21
 
 @dataclass(frozen=True)
 class Subjects:
-    """``weights[w, s]`` is the evidence that ``words[w]`` gives for subject ``s + 1``. Common words come first."""
+    """``words`` has each ``word``, its ``count``, and the ``subject`` that it points to with some ``strength``.
+
+    A ``telling`` word is strong enough to stand for its subject. Subjects count from 1, largest first.
+    """
 
-    words: list[str]
-    weights: np.ndarray
+    words: DataFrame
 
     def terms(self) -> list[str]:
-        """Each subject's most common words."""
-        return [" ".join(self.words[w] for w in np.flatnonzero(column)[:_TERMS_SHOWN]) for column in self.weights.T]
+        """Each subject's most common telling words."""
+        shown = top_per_key(self.words.where("telling"), ["subject"], [F.desc("count"), "word"], _TERMS_SHOWN)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+        return [terms for _, terms in sorted(shown.groupBy("subject").agg(F.array_join(in_order, " ")).collect())]
 
     def assign(self, messages: DataFrame) -> DataFrame:
-        """``messages`` plus their ``subject`` and its ``subject_terms``. Without evidence it is ``NO_SUBJECT``."""
-        vocabulary, weights = pa.array(self.words, pa.string()), self.weights
-
-        @F.arrow_udf("int")
-        def best_subject(words: pa.Array) -> pa.Array:
-            rows, entries = _entries(words, vocabulary)
-            evidence = [np.bincount(rows, column[entries], len(words)) for column in weights.T]
-            return pa.array(np.argmax([np.zeros(len(words)), *evidence], axis=0), pa.int32())
-
-        assigned = messages.withColumn("subject", best_subject(distinct_words(F.col("message"))))
-        return assigned.withColumn("subject_terms", F.get(F.lit(["", *self.terms()]), F.col("subject")))
-
-
-@temporary_tables()
-def discover_subjects(
-    messages: DataFrame, count: int = 8, vocabulary_size: int = 4000, min_texts: int = 5, passes: int = 5
-) -> Subjects:
-    """Find up to ``count`` subjects, largest first, among the commonest words that carry no mood.
+        """``messages`` plus their ``subject``, its ``subject_terms`` and whether the subject is ``clear``.
+
+        It is clear if the message has a telling word. Otherwise its weaker words decide, and without any it gets
+        the largest subject.
+        """
+        numbered = materialize(messages.withColumn("_row", F.monotonically_increasing_id()))
+        links = numbered.select("_row", F.explode(distinct_words(F.col("message"))).alias("word"))
+        evidence = (
+            links.join(self.words, "word")
+            .groupBy("_row", "subject")
+            .agg(F.sum(F.when(F.col("telling"), F.col("strength"))).alias("told"), F.sum("strength").alias("hinted"))
+        )
+        ranking = F.struct("told", "hinted", -F.col("subject"), "subject")
+        best = evidence.groupBy("_row").agg(F.max(ranking).alias("_best"))
+        subject = F.coalesce("_best.subject", F.lit(1))
+        return numbered.join(best, "_row", "left").select(
+            *messages.columns,
+            subject.alias("subject"),
+            F.coalesce(F.get(F.lit(["", *self.terms()]), subject), F.lit("")).alias("subject_terms"),
+            F.col("_best.told").isNotNull().alias("clear"),
+        )
+
+
+def discover_subjects(messages: DataFrame, count: int = 8, passes: int = 5) -> Subjects:
+    """Find up to ``count`` subjects among all words that carry no mood.
 
     Messages with the same words count once, so that a stock phrase can't become a subject.
     """
     if count < 2 or passes < 1:
         raise ValueError("At least two subjects and one pass are needed")
-    texts = materialize(messages.select(distinct_words(F.col("message")).alias("words")).distinct())
-    vocabulary = _vocabulary(texts, vocabulary_size, min_texts)
-    if len(vocabulary) < 2:
-        return Subjects([], np.zeros((0, 0)))
 
-    words, frequency = vocabulary["word"].combine_chunks(), vocabulary["count"].to_numpy()
-    positions = _word_positions(_as_indices(texts, words), frequency, count, passes)
-    weights = _group_words(positions, frequency, count)
-    sizes = frequency @ (weights > 0)
-    return Subjects(words.to_pylist(), weights[:, np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]])
+    def fit() -> DataFrame:
+        texts = messages.select(distinct_words(F.col("message")).alias("words")).distinct()
+        texts = materialize(texts.withColumn("text", F.monotonically_increasing_id()))
+        words = materialize(_vocabulary(texts))
+        links = materialize(texts.select("text", F.explode("words").alias("word")).join(words, "word", "left_semi"))
+        return _group_words(materialize(_word_positions(links, words, count, passes)), count)
+
+    return Subjects(materialize_result(fit))
 
 
-def _vocabulary(texts: DataFrame, size: int, min_texts: int) -> pa.Table:
-    """Each common ``word`` with its ``count`` of texts, except those that say how a message feels.
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``count`` of texts, except those that say how a message feels.
 
     Such a word's texts divide over the sentiments very differently from all texts, by more than chance allows.
     """
     negative = F.arrays_overlap("words", F.lit(list(NEGATIVE_WORDS)))
     positive = F.arrays_overlap("words", F.lit(list(POSITIVE_WORDS)))
-    common = (
+    words = materialize(
         texts.withColumn("mood", F.when(negative, NEGATIVE).when(positive, POSITIVE).otherwise(NEUTRAL))
         .select("mood", F.explode("words").alias("word"))
+        .where(~F.col("word").isin(*POSITIVE_WORDS, *NEGATIVE_WORDS))
         .groupBy("word")
         .agg(F.count("*").alias("count"), *sentiment_counts(F.col("mood")))
-        .where((F.col("count") >= min_texts) & ~F.col("word").isin(*POSITIVE_WORDS, *NEGATIVE_WORDS))
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-        .toArrow()
     )
-    seen = np.column_stack([column.to_numpy() for column in common.columns[2:]])
-    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0) / max(seen.sum(), 1))
-    shift = np.abs(seen - expected).sum(axis=1) / (2 * seen.sum(axis=1))
-    chi_square = ((seen - expected) ** 2 / np.maximum(expected, _TINY)).sum(axis=1)
-    return common.filter((shift <= _MOOD_SHIFT) | (chi_square <= _MOOD_CHI_SQUARE))
+    moods = words.columns[2:]
+    shares = words.agg(*(F.sum(mood) / F.sum("count") for mood in moods)).first()
+    gaps = [(F.col(mood) / F.col("count") - share, share) for mood, share in zip(moods, shares) if share]
+    shift = sum((F.abs(gap) / 2 for gap, _ in gaps), F.lit(0))
+    chi_square = F.col("count") * sum(gap * gap / share for gap, share in gaps)
+    return words.where((shift <= _MOOD_SHIFT) | (chi_square <= _MOOD_CHI_SQUARE)).select("word", "count")
 
 
-def _as_indices(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Each text as the ``indices`` of its words, which makes the passes cheap to read."""
+def _word_positions(links: DataFrame, words: DataFrame, count: int, passes: int) -> DataFrame:
+    """Each word's ``position`` along the ``count - 1`` axes that best separate the texts, by subspace iteration."""
+    axes, scale = range(count * _VECTORS_PER_SUBJECT), 1 / F.sqrt(F.col("count") + _DAMPING)
 
-    @F.arrow_udf("array<int>")
-    def indices(words: pa.Array) -> pa.Array:
-        rows, entries = _entries(words, vocabulary)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(words) + 1)), entries)
+    def per_axis(expression: str) -> Column:
+        return F.expr(f"array({', '.join(map(expression.format, axes))})")
 
-    return materialize(texts.select(indices("words").alias("indices")))
-
-
-def _word_positions(texts: DataFrame, frequency: np.ndarray, count: int, passes: int) -> np.ndarray:
-    """Each word's place along the ``count - 1`` axes that best separate the texts, by subspace iteration."""
-    scale = 1 / np.sqrt(frequency)[:, None]
-    block = np.random.default_rng(0).normal(size=(len(frequency), count * _VECTORS_PER_SUBJECT))
+    words = words.withColumns({"scale": scale, "block": per_axis("hash(word, {}) / 1e9")})
     for _ in range(passes):
-        basis, _ = np.linalg.qr(block)
-        block = scale * _company_sums(texts, scale * basis)
-    _, rotation = np.linalg.eigh(basis.T @ block)
+        spread, directions = np.linalg.eigh(_inner_products(words, "block", "block", len(axes)))
+        whitening = directions / np.sqrt(np.where(spread > 1e-12 * spread.max(), spread, np.inf))
+        words = materialize(words.select("word", "count", "scale", _times("block", whitening).alias("basis")))
+        texts = links.join(words, "word").groupBy("text")
+        texts = texts.agg(per_axis("avg(scale * basis[{}])").alias("mean"), (1 / F.count("*")).alias("share"))
+        company = links.join(texts, "text").groupBy("word")
+        company = company.agg(per_axis("sum(mean[{}])").alias("company"), F.sum("share").alias("own"))
+        # A word's own part in the means of its texts is taken out again.
+        block = per_axis("scale * (company[{0}] - own * scale * basis[{0}])").alias("block")
+        words = materialize(words.join(company, "word").select(*words.columns, block))
+    _, rotation = np.linalg.eigh(_inner_products(words, "basis", "block", len(axes)))
     # The strongest axis only reflects how common a word is.
-    return scale * (block @ rotation)[:, -count:-1]
-
-
-def _company_sums(texts: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """For each word, the sum over its texts of the other words' vectors, divided by the text's length."""
-    size, width = vectors.shape
-    names = [f"axis_{axis}" for axis in range(width)]
-    axes = np.ascontiguousarray(vectors.T)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(axes)
-        for batch in batches:
-            words, rows = batch[0].flatten().to_numpy().astype(np.intp), pc.list_parent_indices(batch[0]).to_numpy()
-            share = 1 / np.maximum(np.bincount(rows), 1)
-            for axis, values in enumerate(axes):
-                sums[axis] += np.bincount(words, (np.bincount(rows, values[words]) * share)[rows], size)
-            sums -= axes * np.bincount(words, share[rows], size)
-        yield pa.record_batch([np.arange(size), *sums], names=["word", *names])
-
-    partial = texts.mapInArrow(partial_sums, ", ".join(["word bigint", *(f"{name} double" for name in names)]))
-    summed = partial.groupBy("word").sum(*names).toArrow().sort_by("word")
-    return np.column_stack([column.to_numpy() for column in summed.columns[1:]])
-
-
-def _group_words(positions: np.ndarray, frequency: np.ndarray, count: int) -> np.ndarray:
-    """Group words by direction, and keep those that reach at least half as far as is usual in their group."""
-    reach = np.linalg.norm(positions, axis=1)
-    directions, mass = _unit(positions), frequency * reach**2
-    centres = directions[[np.argmax(mass)]]
-    while len(centres) < count:
-        unexplained = mass * (1 - (directions @ centres.T).max(axis=1)) ** 2
-        centres = np.vstack([centres, directions[np.argmax(unexplained)]])
+    position = F.transform(_times("block", rotation[:, -count:-1]), lambda value: F.col("scale") * value)
+    return words.select("word", "count", position.alias("position"))
+
+
+def _group_words(words: DataFrame, count: int) -> DataFrame:
+    """Group words by direction. Those that reach at least half as far as is usual in their group are telling."""
+    mass = F.col("count") * F.aggregate("position", F.lit(0.0), lambda total, value: total + value * value)
+    words = words.withColumn("mass", mass).where(F.col("mass") > _ROUNDING)
+    reach = words.select("*", _times("position", _centres(words, count).T).alias("reach"))
+    strongest = F.array_max("reach")
+    group = F.array_position("reach", strongest).alias("group")
+    words = materialize(reach.select("word", "count", "mass", group, strongest.alias("strength")).where("strength > 0"))
+
+    usual = words.groupBy("group").agg((F.sum(F.col("mass") * F.col("strength")) / F.sum("mass")).alias("usual"))
+    words = words.join(F.broadcast(usual), "group").withColumn("telling", F.col("strength") >= F.col("usual") / 2)
+    sizes = words.where("telling").groupBy("group").agg(F.sum("count").alias("size")).collect()
+    by_size = [row.group for row in sorted(sizes, key=lambda row: (-row.size, row.group))]
+    subject = F.array_position(F.lit(by_size).cast("array<bigint>"), F.col("group")).cast("int")
+    return words.select("word", "count", subject.alias("subject"), "strength", "telling")
+
+
+def _centres(words: DataFrame, count: int) -> np.ndarray:
+    """Spherical k-means. Each centre starts at the word whose mass the earlier centres explain least."""
+    centres = np.zeros((count, count - 1))
+    for group in range(count):
+        nearest = F.array_max(_times("position", centres[: max(group, 1)].T)) / F.sqrt(F.col("mass") / F.col("count"))
+        unexplained = words.withColumn("rest", F.col("mass") * (1 - nearest) ** 2)
+        if start := unexplained.orderBy(F.desc("rest"), "word").first():
+            centres[group] = _unit(np.array(start.position))
+
+    def pulls(positions: np.ndarray, mass: np.ndarray) -> np.ndarray:
+        members = np.eye(count)[np.argmax(positions @ centres.T, axis=1)]
+        return members.T @ (_unit(positions) * mass)
+
     for _ in range(_GROUPING_STEPS):
-        members = np.eye(count)[np.argmax(directions @ centres.T, axis=1)]
-        centres = _unit(members.T @ (directions * mass[:, None]))
-    strength = members * (positions @ centres.T)
-    usual = mass @ strength / np.maximum(mass @ members, _TINY)
-    return np.where(strength >= usual / 2, strength, 0)
+        earlier, centres = centres, _unit(_total(words.select("position", F.array("mass")), pulls, centres.shape))
+        if np.allclose(earlier, centres, atol=1e-3):
+            break
+    return centres
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _TINY)
+def _times(vectors: str, matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def multiply(rows: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * matrix.shape[1], (_matrix(rows) @ matrix).ravel())
+
+    return multiply(vectors)
+
+
+def _inner_products(rows: DataFrame, left: str, right: str, width: int) -> np.ndarray:
+    return _total(rows.select(left, right).toDF("a", "b"), lambda a, b: a.T @ b, (width, width))
+
+
+def _total(vectors: DataFrame, part: Callable[..., np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the small matrices that ``part`` makes of each batch's columns of vectors."""
 
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summed = sum((part(*map(_matrix, batch.columns)) for batch in batches if len(batch)), np.zeros(shape))
+        yield pa.record_batch([np.arange(summed.size), summed.ravel()], names=["cell", "value"])
 
-def _entries(words: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each known word in a column of word lists: the index of its row, and its index in the vocabulary."""
-    entries = pc.index_in(words.flatten(), value_set=vocabulary).fill_null(-1).to_numpy()
-    return pc.list_parent_indices(words).to_numpy()[entries >= 0], entries[entries >= 0]
+    cells = vectors.mapInArrow(partial_sum, "cell bigint, value double").groupBy("cell").sum("value")
+    return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(shape)
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), _TINY)

@@ -1,6 +1,6 @@
 """A linear emotion model, given as a table of weights per token."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,16 @@ class TokenWeightModel(EmotionModel):
 
     ``weights`` has a unique ``token`` and one column per emotion. The model reads the first ``context`` tokens,
     or all with ``None``. A table within the broadcast limit scores in place, with no shuffle; a larger one is
-    joined.
+    joined. ``outputs`` names the columns whose sums make up the logits.
     """
 
-    def __init__(self, weights: DataFrame, context: int | None = CONTEXT_TOKENS):
+    def __init__(self, weights: DataFrame, context: int | None = CONTEXT_TOKENS, outputs: Sequence[str] = EMOTIONS):
         spark = weights.sparkSession
-        whole = all(isinstance(weights.schema[emotion].dataType, IntegralType) for emotion in EMOTIONS)
+        whole = all(isinstance(weights.schema[name].dataType, IntegralType) for name in outputs)
         number = "bigint" if whole else "double"
         self._context = context
-        self._weights = weights.select("token", *(F.col(emotion).cast(number) for emotion in EMOTIONS))
+        self._outputs = outputs
+        self._weights = weights.select("token", *(F.col(name).cast(number) for name in outputs))
         self._score = None
         if self._weights.count() <= max_broadcast_rows(spark):
             self._score = _scorer(spark.sparkContext.broadcast(self._weights.toArrow()), context, number)
@@ -67,8 +68,8 @@ class TokenWeightModel(EmotionModel):
         links = numbered.select("_row", F.explode(F.array_append(read, BIAS_TOKEN)).alias("token"))
         counts = checkpoint(links.sample(_SAMPLE_SHARE, seed=0).groupBy("token").count())
         weighted = join_large_lookup(links, self._weights, "token", checkpoint(common_keys(counts, "count")))
-        sums = weighted.groupBy("_row").agg(F.array(*map(F.sum, EMOTIONS)).alias("logits"))
-        zeros = F.array_repeat(F.lit(0), len(EMOTIONS))
+        sums = weighted.groupBy("_row").agg(F.array(*map(F.sum, self._outputs)).alias("logits"))
+        zeros = F.array_repeat(F.lit(0), len(self._outputs))
         return numbered.join(sums, "_row", "left").withColumn("logits", F.coalesce("logits", zeros)).drop("_row")
 
 
@@ -78,13 +79,13 @@ def _scorer(shared: Broadcast, context: int | None, number: str) -> Callable[[Co
     @F.arrow_udf(f"array<{number}>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = shared.value["token"].combine_chunks()
-        weights = np.column_stack([shared.value[emotion].to_numpy() for emotion in EMOTIONS])
+        weights = np.column_stack([column.to_numpy() for column in shared.value.columns[1:]])
         bias = weights[pc.equal(vocabulary, BIAS_TOKEN).to_numpy(zero_copy_only=False)].sum(axis=0)
         for texts in batches:
             rows, entries = _known_tokens(texts, vocabulary, context)
             sums = [np.bincount(rows, column[entries], len(texts)) for column in weights.T]
             logits = np.column_stack(sums).astype(weights.dtype) + bias
-            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(EMOTIONS), logits.ravel())
+            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * weights.shape[1], logits.ravel())
 
     return score
 

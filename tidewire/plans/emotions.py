@@ -14,11 +14,12 @@ from tidewire.operators.decode import decode_json, labelled_events
 from tidewire.operators.terms import typical_terms
 from tidewire.plans.dataset import EMOTION_TOPIC, PLAN_CLOCK, SENTIMENT_TOPIC, Dataset, new_topic
 from tidewire.sources.schemas import COORDINATES, EMOTION_RESULT
+from tidewire.streaming.drift import start_drift_monitor
 from tidewire.streaming.enrich import start_emotions, start_fanout
 from tidewire.streaming.relations import create_source
 from tidewire.streaming.runtime import catch_up
 from tidewire.tables.loads import store_latest
-from tidewire.workspace import new_folder
+from tidewire.workspace import materialize_result, new_folder, temporary_tables
 
 HOLDOUT_START = datetime(2024, 1, 31, 16, tzinfo=UTC)
 
@@ -86,6 +87,16 @@ def file_emotions_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return emotion_jobs.label_files(data.files, data.emotion_model(), new_folder(spark, "file-emotions"))
 
 
+def emotion_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour of the message stream against the lake's history: unknown tokens, and the shift in emotions.
+
+    When either keeps rising, the model no longer fits what people write and should be trained again.
+    """
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "drift")
+    history, weights = data.texts("lake_messages"), data.table("emotion_weights")
+    return start_drift_monitor(data.messages, history, weights, folder, catch_up(folder)).run().read()
+
+
 def emotion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emotion topic's records per label as sent, and in all.
 
@@ -117,7 +128,7 @@ def emotion_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For each emotion, the probability of every emotion in the same producer's next event.
     """
-    return emotions.transitions(_events(spark, data_dir))
+    return materialize_result(lambda: emotions.transitions(_events(spark, data_dir)))
 
 
 def emotion_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +139,7 @@ def emotion_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return typical_terms(_events(spark, data_dir))
 
 
+@temporary_tables()
 def emotion_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored naive Bayes weights of every token under every published emotion.
 

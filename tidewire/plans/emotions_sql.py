@@ -3,6 +3,7 @@
 from tidewire.plans.shared_sql import (
     ANSWERS,
     COMMITTED_MESSAGES,
+    EMOTION_LIST,
     EMOTION_RESULTS,
     FILE_LINES,
     decoded,
@@ -96,3 +97,31 @@ JOIN classes USING (emotion) LEFT JOIN counts USING (token, emotion)
 UNION ALL
 SELECT '', emotion, size, ln(size / sum(size) OVER ()) FROM classes
 """
+
+# The history is the hour null.
+_HOURS_AND_HISTORY = f"""(
+    SELECT date_trunc('hour', record_time) AS hour_start, message FROM {COMMITTED_MESSAGES}
+    UNION ALL
+    SELECT NULL, message FROM lake_messages WHERE message IS NOT NULL
+)"""
+
+EMOTION_DRIFT_MONITOR = f"""
+WITH labelled AS MATERIALIZED (FROM {scored(_HOURS_AND_HISTORY)}),
+unknown AS (
+    SELECT hour_start, avg((anger IS NULL)::INT) AS share
+    FROM (SELECT hour_start, unnest({tokens("message")}[:512]) AS token FROM labelled)
+    LEFT JOIN emotion_weights USING (token) GROUP BY hour_start
+),
+mixes AS (
+    SELECT hour_start, sum(n)::BIGINT AS messages, map(list(predicted), list(n)) AS counts
+    FROM (SELECT hour_start, predicted, count(*) AS n FROM labelled GROUP BY ALL) GROUP BY hour_start
+)
+SELECT own.hour_start, own.messages, share AS unknown_share,
+       (SELECT share FROM unknown WHERE hour_start IS NULL) AS baseline_unknown_share,
+       list_sum([
+           abs(coalesce(own.counts[name], 0) / own.messages - coalesce(usual.counts[name], 0) / usual.messages)
+           FOR name IN {EMOTION_LIST}
+       ]) / 2 AS drift
+FROM mixes AS own LEFT JOIN unknown USING (hour_start) LEFT JOIN mixes AS usual ON usual.hour_start IS NULL
+WHERE own.hour_start IS NOT NULL
+"""

@@ -16,7 +16,7 @@ from tidewire.sources.schemas import SENTIMENT_RESULT, STORED_MESSAGE, only
 from tidewire.streaming import enrich
 from tidewire.streaming.runtime import catch_up
 from tidewire.streaming.sinks import to_rolling_text, to_table
-from tidewire.workspace import new_folder
+from tidewire.workspace import materialize_result, new_folder
 
 
 def sentiment_stream(spark: SparkSession, data_dir: str, clock: datetime = PLAN_CLOCK) -> DataFrame:
@@ -75,7 +75,7 @@ def sentiment_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One negative message means little; a run points to an incident. Repeated and incomplete rows are left out first.
     """
-    return sentiment.negative_streaks(Dataset(spark, data_dir).table("lake_messages"))
+    return materialize_result(lambda: sentiment.negative_streaks(Dataset(spark, data_dir).table("lake_messages")))
 
 
 def sentiment_edit_flips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +98,17 @@ def sentiment_lexicon_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_subject_model(spark: SparkSession, data_dir: str, subjects: int = 8) -> DataFrame:
     """Every stored message with its sentiment and one of the subjects that the lake's messages talk about.
 
-    The subjects are found without labels and named by their commonest words. Subject 0 means that none fits.
+    The subjects are found without labels and named by their commonest words. ``clear`` is false for a best guess.
     """
     stored = Dataset(spark, data_dir).texts("lake_messages")
     messages = stored.select("commit_id", "event_id", "message").dropna(subset=["message"])
-    return sentiment.with_sentiment(discover_subjects(messages, subjects).assign(messages))
+    return sentiment.with_sentiment(materialize_result(lambda: discover_subjects(messages, subjects).assign(messages)))
 
 
 def sentiment_by_subject(spark: SparkSession, data_dir: str, subjects: int = 8) -> DataFrame:
     """The mix of sentiments within each subject that the lake's messages talk about.
 
-    Tells what people are unhappy about, and not only how many are.
+    Tells what people are unhappy about, and not only how many are. Messages whose subject is a guess count apart.
     """
-    return sentiment.sentiment_mix(message_subject_model(spark, data_dir, subjects), "subject", "subject_terms")
+    assigned = message_subject_model(spark, data_dir, subjects)
+    return sentiment.sentiment_mix(assigned, "subject", "subject_terms", "clear")
