@@ -8,6 +8,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.records import message, send
 from tidewire.cli import main
+from tidewire.sources.topics import FolderTopic
 from tidewire.streaming.replica import Replica
 from tidewire.tables.keyed import KeyedTable
 
@@ -36,9 +37,22 @@ def test_from_a_file_through_sentiment_to_a_published_table(spark, run, tmp_path
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("positive",), ("negative",)])
 
     table = """--table @/lake --schema '{"sentiment": "string"}'"""
-    run(f"ingest {table}", "sentiment_analysis", streams=True)
-    assert json.loads(run(f"publish {table}")) == {"main": 0, "staging": 2, "published": True}
-    assert json.loads(run(f"publish {table} --audit-only")) == {"main": 2, "staging": 2, "published": False}
+    run(f"ingest {table} --progress @/progress", "sentiment_analysis", streams=True)
+    assert json.loads(run("publish --table @/lake --audit-only")) == {"published": 2}
+    assert json.loads(run("publish --table @/lake")) == {"published": 2}
+    main_ref, staging_ref, snapshot = map(json.loads, run("refs --table @/lake").splitlines())
+    assert main_ref["head_id"] == staging_ref["head_id"] == snapshot["commit_id"]
+    assert "Negative" in run("sql --table @/lake --name results --sql 'SELECT * FROM results'")
+
+
+def test_a_repair_is_published_once(spark, run, tmp_path):
+    broken = {"message": "hi", "id": "lost", "created_at": "12"}
+    send(tmp_path / "topics/message", message(), broken, json.dumps(message()) + " again", "no json", broken)
+    for _ in range(2):
+        outcomes = json.loads(run("repair --to repaired --output @/repair", "message"))
+        assert outcomes == {"replayed": 1, "duplicate": 2, "rejected": 1}
+    (payload,) = rows_of(FolderTopic(spark, "repaired", str(tmp_path / "topics/repaired")).read().select("payload"))
+    assert json.loads(*payload) == message("hi", 12, "lost", "unknown")
 
 
 def test_from_labels_through_a_model_to_a_view_and_an_archive(spark, run, tmp_path):
@@ -49,6 +63,13 @@ def test_from_labels_through_a_model_to_a_view_and_an_archive(spark, run, tmp_pa
     run("""archive --output @/archive --schema '{"emotion": "string"}'""", "message_emotions", streams=True)
     assert rows_of(spark.read.json(str(tmp_path / "archive")).select("emotion")) == [("sadness",)]
     assert "1970-01-01 00:00:01" in run("view --output @/view", "message", streams=True)
+    assert "00:00:01" in run("sql --view @/view --name messages_per_second --sql 'FROM messages_per_second'")
+
+
+def test_drift(run, tmp_path, odd_tables):
+    send(tmp_path / "topics/message", message("rain"))
+    tables = f"--model {odd_tables}/emotion_weights.parquet --history {odd_tables}/lake_messages.parquet"
+    assert "2024-01-31 12:00:00" in run(f"drift {tables} --output @/drift", "message", streams=True)
 
 
 def test_from_writes_through_changes_to_a_replica(spark, run, tmp_path, small_tables, empty_tables):

@@ -22,6 +22,7 @@ from tidewire.streaming.consumers import SavedOffsets, start_consumer
 from tidewire.streaming.ingest import start_archive, start_lake_ingest
 from tidewire.streaming.replica import Replica
 from tidewire.streaming.runtime import StreamSettings, catch_up
+from tidewire.workspace import second_session
 
 
 @pytest.fixture
@@ -83,7 +84,13 @@ def test_a_view_is_current_after_each_batch_and_ends_when_dropped(spark, topic,
     assert_same_rows(relations.export_snapshot(spark, "per_second", f"{out}-export"), job.read())
     assert any(name.startswith("rocksdb") for name in job.query.lastProgress.stateOperators[0].customMetrics)
 
-    views.drop_view(spark, "per_second")
+    reader = second_session(spark)
+    views.open_view(reader, out, "per_second")
+    assert rows_of(reader.table("per_second")) == rows_of(job.read()) and not reader.streams.active
+
+    views.drop_view(spark, out, "per_second")
+    with pytest.raises(LookupError):
+        views.open_view(reader, out, "per_second")
     assert not job.query.isActive
     assert not spark.catalog.tableExists("per_second")
 
@@ -117,16 +124,17 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, topic, inbox, tmp_
     assert target.read().count() == 2
 
 
-def test_progress_is_reported_for_each_batch(spark, tmp_path):
-    files = spark.sparkContext.defaultParallelism + 1
-    for _ in range(files):
+def test_progress_is_reported_for_more_batches_than_spark_remembers(spark, configure, tmp_path):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": 2})
+    per_batch = spark.sparkContext.defaultParallelism
+    for _ in range(2 * per_batch + 1):
         send(tmp_path / "message_topic.parquet", "ab", "cde")
-    first, second = lake.stream_progress_report(spark, str(tmp_path)).orderBy("batch_id").collect()
-    assert (first.input_rows + second.input_rows, second.input_rows, second.payload_bytes) == (2 * files, 2, 5)
-    assert max(first.highest_offset, second.highest_offset) == 2 * files - 1
-    assert first.start_position is None
-    assert json.loads(first.end_position) == json.loads(second.start_position)
-    assert second.duration_ms > 0 and second.rows_per_second > 0
+    batches = lake.stream_progress_report(spark, str(tmp_path)).collect()
+    expected = [(number, 2 * files, 5 * files) for number, files in enumerate([per_batch, per_batch, 1])]
+    assert [(batch.batch_id, batch.input_rows, batch.payload_bytes) for batch in batches] == expected
+    ((partition, lowest, highest, records),) = batches[-1].offsets
+    assert (partition, highest - lowest, records) == (0, 1, 2)
+    assert all(batch.duration_ms > 0 and batch.rows_per_second > 0 for batch in batches)
 
 
 def test_a_sink_is_created_once_and_keeps_its_files_when_dropped(spark, inbox, out, ongoing):

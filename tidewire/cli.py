@@ -9,30 +9,37 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.jobs.backfill import backfill
+from tidewire.jobs.backfill import STEP_ROWS, backfill
 from tidewire.jobs.emotions import load_trained, train, training_examples
 from tidewire.jobs.keyed_writes import upsert
-from tidewire.jobs.lake_upkeep import extract_table
+from tidewire.jobs.lake_upkeep import ALLOWED_BAD_SHARE, extract_table, publish_passing
 from tidewire.jobs.load_files import MESSAGE_FORMATS, load_files
+from tidewire.jobs.replay import repair_and_replay
 from tidewire.models.neural import NeuralModel
 from tidewire.models.token_weights import TokenWeightModel
-from tidewire.operators.lake import MAIN, STAGING
+from tidewire.operators.decode import as_json_records
+from tidewire.operators.file_messages import LINE_FIELDS
 from tidewire.plans import changes, emotions, files, lake, sentiment, topics, trends, views
 from tidewire.plans.dataset import EMOTION_TOPIC, SENTIMENT_TOPIC
 from tidewire.sources.files import FileFolder
 from tidewire.sources.relational import Database, ExportedDatabase, JdbcDatabase, hex_key_ranges
 from tidewire.sources.schemas import from_json_types
 from tidewire.sources.topics import TOPIC_KINDS, Topic, open_topic
+from tidewire.streaming.drift import start_drift_monitor
 from tidewire.streaming.enrich import start_emotions, start_sentiment
-from tidewire.streaming.ingest import SCHEMA_FORMATS, open_lake_table, start_archive, start_lake_ingest
+from tidewire.streaming.ingest import SCHEMA_FORMATS, start_archive, start_lake_ingest
+from tidewire.streaming.progress import ProgressLog
 from tidewire.streaming.relations import create_source
 from tidewire.streaming.replica import Replica
 from tidewire.streaming.runtime import StreamSettings
-from tidewire.streaming.views import messages_per_second
+from tidewire.streaming.views import messages_per_second, open_view
 from tidewire.tables.formats import FORMATS
+from tidewire.tables.named import open_table, register_lake
 
 Arguments = argparse.Namespace
 
+_LAKE_TABLE = "a folder, or iceberg:catalog.namespace.table"
+
 _MODEL_LOADERS = {
     "weights": lambda spark, path: TokenWeightModel(spark.read.parquet(path)),
     "trained": load_trained,
@@ -70,23 +77,47 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """Load a file or a folder of files into a topic."""
-    report = load_files(_topic(spark, arguments), FileFolder(spark, arguments.files), arguments.format)
+    topic, folder = _topic(spark, arguments), FileFolder(spark, arguments.files)
+    report = load_files(topic, folder, arguments.format, fields=arguments.fields)
     rejected = report.rejected.count()
     print(json.dumps({"messages": report.messages, "file_bytes": report.file_bytes, "rejected": rejected}))
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
-    """Decode a topic into the staging branch of a lake table."""
+    """Decode a topic into the staging branch of a lake table. A wider schema adds columns to the table."""
     topic, settings = _topic(spark, arguments), _settings(arguments)
-    job = start_lake_ingest(topic, arguments.schema, arguments.format, arguments.table, settings)
-    job.run(arguments.seconds)
+    table = arguments.schema, arguments.format, arguments.table
+    progress = ProgressLog(spark, arguments.progress) if arguments.progress else None
+    start_lake_ingest(topic, *table, settings, arguments.coordinates, progress).run(arguments.seconds)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Count both branches of a lake table and publish staging to main."""
-    table = open_lake_table(spark, arguments.table, arguments.schema, arguments.format)
-    sizes = {branch: table.read(branch).count() for branch in (MAIN, STAGING)}
-    print(json.dumps({**sizes, "published": not arguments.audit_only and table.publish()}))
+    """Audit a lake table's waiting commits, publish up to the first that fails, and print their rows by outcome."""
+    findings = publish_passing(open_table(spark, arguments.table), arguments.allowed_share, arguments.audit_only)
+    print(json.dumps(dict(findings.groupBy("outcome").sum("row_count").collect())))
+
+
+def _refs(spark: SparkSession, arguments: Arguments) -> None:
+    """List a lake table's branches and snapshots, one line of JSON each."""
+    register_lake(spark, arguments.table, "lake")
+    for rows in (spark.table("lake_refs").orderBy("ref_name"), spark.table("lake_snapshots").orderBy("committed_at")):
+        for (line,) in as_json_records(rows).toLocalIterator():
+            print(line)
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run SQL on a lake table or a live view by name, without writing to it."""
+    if arguments.table:
+        register_lake(spark, arguments.table, arguments.name)
+    else:
+        open_view(spark, arguments.view, arguments.name)
+    _deliver(spark.sql(arguments.sql), arguments)
+
+
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Repair a topic's invalid messages, publish those whose event is missing, and print the records by outcome."""
+    outcomes = repair_and_replay(_topic(spark, arguments), _topic(spark, arguments, arguments.to), arguments.output)
+    print(json.dumps(dict(outcomes.groupBy("outcome").count().collect())))
 
 
 def _archive(spark: SparkSession, arguments: Arguments) -> None:
@@ -114,9 +145,16 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
     train(training_examples(_topic(spark, arguments).read()), arguments.model)
 
 
+def _drift(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep an hourly report of how far a topic's messages have moved from what a table of token weights knows."""
+    history, weights = spark.read.parquet(arguments.history), spark.read.parquet(arguments.model)
+    job = start_drift_monitor(_topic(spark, arguments), history, weights, arguments.output, _settings(arguments))
+    job.run(arguments.seconds).read().orderBy("hour_start", ascending=False).show(truncate=False)
+
+
 def _view(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a stored view of a topic's messages and characters per second."""
-    job = messages_per_second(_topic(spark, arguments), "messages_per_second", arguments.output, _settings(arguments))
+    job = messages_per_second(_topic(spark, arguments), arguments.name, arguments.output, _settings(arguments))
     job.run(arguments.seconds).read().show(truncate=False)
 
 
@@ -128,7 +166,8 @@ def _upsert(spark: SparkSession, arguments: Arguments) -> None:
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Send a relational table's existing rows to its change topic."""
-    sent = backfill(_database(spark, arguments).table(arguments.table), _topic(spark, arguments), arguments.cursor)
+    table = _database(spark, arguments).table(arguments.table)
+    sent = backfill(table, _topic(spark, arguments), arguments.cursor, arguments.step_rows)
     print(json.dumps({"rows": sent}))
 
 
@@ -165,10 +204,22 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--schema", type=json.loads, required=True, help='such as {"message": "VARCHAR"}')
     sub = add(_load, _topic_options, files="a file or a folder")
     sub.add_argument("--format", choices=MESSAGE_FORMATS, default="text")
-
-    add(_ingest, _topic_options, _stream_options, _lake_table_options)
-    sub = add(_publish, _lake_table_options)
-    sub.add_argument("--audit-only", action="store_true", help="count the branches and move nothing")
+    sub.add_argument("--fields", type=json.loads, default=LINE_FIELDS, help="the field list of Avro records")
+    add(_repair, _topic_options, to="the topic for repaired messages", output="the folder for outcomes and quarantine")
+
+    sub = add(_ingest, _topic_options, _stream_options, table=_LAKE_TABLE)
+    sub.add_argument("--schema", type=json.loads, required=True, help="names with their types, or a field list")
+    sub.add_argument("--format", choices=SCHEMA_FORMATS, default="json", help="ddl for Spark's types, avro for a list")
+    sub.add_argument("--coordinates", action="store_true", help="keep each record's partition and offset")
+    sub.add_argument("--progress", help="a folder for a table with a row about each batch")
+    sub = add(_publish, table=_LAKE_TABLE)
+    sub.add_argument("--allowed-share", type=float, default=ALLOWED_BAD_SHARE, help="of bad rows in a commit")
+    sub.add_argument("--audit-only", action="store_true", help="tell what would be published and move nothing")
+    add(_refs, table=_LAKE_TABLE)
+    sub = add(_sql, _result_options, name="what the query calls the table or view", sql="the query")
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help=_LAKE_TABLE)
+    source.add_argument("--view", help="a live view's folder")
     sub = add(_archive, _topic_options, _stream_options, output="the archive's folder")
     sub.add_argument("--format", choices=FORMATS, default="json")
     sub.add_argument("--schema", type=json.loads, help='such as {"message": "string"}')
@@ -179,12 +230,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--model-kind", choices=_MODEL_LOADERS, default="weights")
     sub.add_argument("--to", default=EMOTION_TOPIC, help="the topic for the results")
     add(_train, _topic_options, model="the folder to store the model in")
-    add(_view, _topic_options, _stream_options, output="the view's folder")
+    paths = {"model": "the token weights", "history": "earlier messages, as Parquet", "output": "the report's folder"}
+    add(_drift, _topic_options, _stream_options, **paths)
+    sub = add(_view, _topic_options, _stream_options, output="the view's folder")
+    sub.add_argument("--name", default="messages_per_second", help="the view's name in SQL")
 
     sub = add(_upsert, table="the keyed table's folder", writes="the log of writes, as Parquet")
     sub.add_argument("--key", nargs="+", default=["event_id"], help="one or more key columns")
     _topic_options(sub, required=False)
-    add(_backfill, _topic_options, _database_options, cursor="the folder that keeps the cursor")
+    sub = add(_backfill, _topic_options, _database_options, cursor="the folder that keeps the cursor")
+    sub.add_argument("--step-rows", type=int, default=STEP_ROWS, help="rows between saves (default: %(default)s)")
     add(_replicate, _topic_options, _stream_options, _database_options, output="the replica's folder")
     add(_extract, _database_options, output="the copy's folder")
     return parser
@@ -209,12 +264,6 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--catch-up", action="store_true", help="read what is there and end")
 
 
-def _lake_table_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--table", required=True, help="a folder, or iceberg:catalog.namespace.table")
-    parser.add_argument("--schema", type=json.loads, required=True, help="a JSON schema or a field list")
-    parser.add_argument("--format", choices=SCHEMA_FORMATS, default="json", help="avro for a field list")
-
-
 def _database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--database", required=True, help="a JDBC URL, or a folder of <table>.parquet exports")
     parser.add_argument("--table", required=True)

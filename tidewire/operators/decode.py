@@ -86,7 +86,7 @@ def answered_events(records: DataFrame, keep: Kept = ()) -> DataFrame:
     return decode_exact(records, only(MESSAGE, "event_id"), keep).dropna(subset=["event_id"])
 
 
-def check_messages(records: DataFrame) -> DataFrame:
+def check_messages(records: DataFrame, keep: Kept = ()) -> DataFrame:
     """Every record with the message's fields, its ``status`` and, if fields fail, their names.
 
     The status is the first that applies of null_payload, not_json, not_object, bad_fields and valid.
@@ -109,7 +109,7 @@ def check_messages(records: DataFrame) -> DataFrame:
         )
 
     checked = as_columns(bind(exact_object(text, MESSAGE), verdict))
-    return with_payload_text(records).select(*COORDINATES, "payload", checked)
+    return with_payload_text(records).select(*COORDINATES, *keep, "payload", checked)
 
 
 def decode_avro_lines(records: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.jobs.replay import repair_and_replay
 from tidewire.operators import topic_audit
 from tidewire.operators.decode import with_payload_text
-from tidewire.plans.dataset import Dataset
+from tidewire.plans.dataset import MESSAGE_TOPIC, Dataset, new_topic
 from tidewire.sources.schemas import COORDINATES, MESSAGE
 from tidewire.streaming import routing
 from tidewire.streaming.consumers import SavedOffsets, start_consumer
@@ -104,6 +105,16 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run().read().select(*COORDINATES, "status", "bad_fields")
 
 
+def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each invalid message record: replayed after a repair, a duplicate, or rejected.
+
+    Recovers the events that a faulty producer would otherwise have lost, without sending any event twice.
+    """
+    source, target = Dataset(spark, data_dir).messages, new_topic(spark, MESSAGE_TOPIC)
+    outcomes = repair_and_replay(source, target, new_folder(spark, "repair"))
+    return outcomes.select(*COORDINATES, "outcome", *MESSAGE.names)
+
+
 def decode_avro_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of Avro lines, decoded, with corrupt records flagged.
 

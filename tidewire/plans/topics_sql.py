@@ -1,6 +1,16 @@
 """The results of the topic plans, in DuckDB SQL."""
 
-from tidewire.plans.shared_sql import ARRIVAL, decoded, from_ms, instant, integer_at, records, string_at, text_of
+from tidewire.plans.shared_sql import (
+    ARRIVAL,
+    COMMITTED_MESSAGES,
+    decoded,
+    from_ms,
+    instant,
+    integer_at,
+    records,
+    string_at,
+    text_of,
+)
 
 _POSITIONS = """(
     SELECT consumer, partition_id, arg_max(next_offset, save_id) AS next_offset FROM saved_offsets GROUP BY ALL
@@ -120,3 +130,31 @@ FROM message_topic
 TOPIC_EXPORT_CSV = f"""
 SELECT partition_id, record_offset, message, created_at, event_id, origin_id FROM {decoded("message_topic")}
 """
+
+QUARANTINE_REPAIR_REPLAY = f"""
+WITH intact AS MATERIALIZED (FROM {COMMITTED_MESSAGES}),
+invalid AS (
+    SELECT partition_id, record_offset, record_time, head AS doc
+    FROM {decoded("message_topic")} ANTI JOIN intact USING (partition_id, record_offset) WHERE NOT aborted
+),
+repaired AS (
+    SELECT partition_id, record_offset, record_time, {string_at("message")} AS message,
+           coalesce(
+               {integer_at("created_at")},
+               try_cast(regexp_extract({string_at("created_at")}, '^[0-9]{{1,18}}$') AS BIGINT),
+               epoch_us(record_time) // 1000
+           ) AS created_at,
+           coalesce({string_at("event_id")}, {string_at("id")}) AS event_id,
+           coalesce({string_at("origin_id")}, 'unknown') AS origin_id
+    FROM invalid WHERE message IS NOT NULL AND event_id IS NOT NULL
+),
+judged AS (
+    SELECT *, event_id IN (SELECT event_id FROM intact)
+              OR row_number() OVER (PARTITION BY event_id ORDER BY {ARRIVAL}) > 1 AS known
+    FROM repaired
+)
+SELECT partition_id, record_offset,
+       CASE WHEN known THEN 'duplicate' WHEN NOT known THEN 'replayed' ELSE 'rejected' END AS outcome,
+       message, created_at, event_id, origin_id
+FROM invalid LEFT JOIN judged USING (partition_id, record_offset)
+"""

@@ -1,10 +1,10 @@
 """Live views: aggregates that a stream keeps up to date in a stored table."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewire.functions.times import UNIT_MS, floor_to, from_epoch_ms
 from tidewire.operators import activity, volume
@@ -13,8 +13,18 @@ from tidewire.sources.schemas import ARRIVAL_ORDER, from_sql_types, identifier
 from tidewire.sources.topics import Topic
 from tidewire.streaming.runtime import RunningJob, StreamSettings, start_updates, stop_named
 from tidewire.streaming.sinks import to_folder
+from tidewire.tables.journal import Journal
 from tidewire.tables.keyed import KeyedTable
 
+# How a view's stored groups are shown. They have names so that a reader in another process can do the same.
+_PRESENTATIONS = {
+    "as_stored": lambda rows: rows,
+    "in_time_order": lambda seconds: seconds.orderBy(F.asc_nulls_last("window_start")),
+    "emotion_mix": activity.emotion_mix,
+    "flag_silent": activity.flag_silent,
+    "sessions": activity.sessions,
+}
+
 
 def create_view(
     name: str,
@@ -22,7 +32,8 @@ def create_view(
     keys: Sequence[str],
     path: str,
     settings: StreamSettings,
-    present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    present: str = "as_stored",
+    **options: int,
 ) -> RunningJob:
     """Keep a streaming ``aggregate`` current at ``path``, and readable in SQL as ``name`` through ``present``.
 
@@ -31,11 +42,13 @@ def create_view(
     keep both to resume a view, and take new ones to redefine it.
     """
     spark = aggregate.sparkSession
-    drop_view(spark, name)
+    stop_named(spark, _query_name(name))
     table = KeyedTable(spark, path, keys, aggregate.schema)
+    stored = {"keys": list(keys), "schema": aggregate.schema.jsonValue(), "present": present, "options": options}
+    _definitions(spark, path).append({"name": name, **stored})
 
     def read() -> DataFrame:
-        return present(table.read())
+        return _PRESENTATIONS[present](table.read(), **options)
 
     def store(changed: DataFrame, label: str) -> bool:
         written = table.upsert(changed, label)
@@ -46,20 +59,30 @@ def create_view(
     return RunningJob(start_updates(aggregate, settings, store, _query_name(name)), read)
 
 
-def drop_view(spark: SparkSession, name: str) -> None:
-    """End a view's upkeep and free its name. Its files stay."""
+def open_view(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Make the view that some other session keeps at ``path`` readable in SQL as ``name``, and return it.
+
+    This only reads. It shows the state after the last whole batch, and stays so until it is opened again.
+    """
+    view = _definition_of(spark, path, name)
+    table = KeyedTable(spark, path, view["keys"], StructType.fromJson(view["schema"]))
+    rows = _PRESENTATIONS[view["present"]](table.read(), **view["options"])
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
+def drop_view(spark: SparkSession, path: str, name: str) -> None:
+    """End a view's upkeep in this session and free its name, so that no session can open it. Its files stay."""
+    _definition_of(spark, path, name)
     stop_named(spark, _query_name(name))
+    _definitions(spark, path).append({"name": None})
     spark.catalog.dropTempView(name)
 
 
 def messages_per_second(topic: Topic, name: str, path: str, settings: StreamSettings) -> RunningJob:
     """Messages and characters per second of event time. Every record counts, unreadable ones under null."""
     messages = decode_typed(topic.stream(settings), from_sql_types({"message": "VARCHAR", "created_at": "TIMESTAMP"}))
-
-    def in_order(seconds: DataFrame) -> DataFrame:
-        return seconds.orderBy(F.asc_nulls_last("window_start"))
-
-    return create_view(name, volume.per_second(messages), ["window_start"], path, settings, in_order)
+    return create_view(name, volume.per_second(messages), ["window_start"], path, settings, "in_time_order")
 
 
 def sliding_sentiment(
@@ -73,7 +96,7 @@ def sliding_sentiment(
 def emotion_mix(topic: Topic, name: str, path: str, settings: StreamSettings) -> RunningJob:
     """The mix of emotions per minute of event time, from a topic of emotion results."""
     minutes = activity.emotions_per_minute(emotion_results(topic.stream(settings)))
-    return create_view(name, minutes, ["minute_start", "emotion"], path, settings, activity.emotion_mix)
+    return create_view(name, minutes, ["minute_start", "emotion"], path, settings, "emotion_mix")
 
 
 def origin_status(
@@ -81,8 +104,7 @@ def origin_status(
 ) -> RunningJob:
     """Each producer's activity and last message, and whether it has gone silent."""
     origins = activity.origin_activity(_committed_messages(topic, settings))
-    present = partial(activity.flag_silent, silence_ms=silence_ms)
-    return create_view(name, origins, ["origin_id"], path, settings, present)
+    return create_view(name, origins, ["origin_id"], path, settings, "flag_silent", silence_ms=silence_ms)
 
 
 def origin_sessions(
@@ -90,8 +112,7 @@ def origin_sessions(
 ) -> RunningJob:
     """Each producer's sessions, open ones included. A late message can extend a session or join two."""
     pieces = activity.session_pieces(_committed_messages(topic, settings), gap_ms)
-    present = partial(activity.sessions, gap_ms=gap_ms)
-    return create_view(name, pieces, ["origin_id", "stretch"], path, settings, present)
+    return create_view(name, pieces, ["origin_id", "stretch"], path, settings, "sessions", gap_ms=gap_ms)
 
 
 def closed_seconds(
@@ -122,5 +143,16 @@ def _committed_messages(topic: Topic, settings: StreamSettings) -> DataFrame:
     return valid_messages(topic.stream(settings, committed_only=True), keep=ARRIVAL_ORDER)
 
 
+def _definitions(spark: SparkSession, path: str) -> Journal:
+    return Journal(spark, f"{path}/_definition")
+
+
+def _definition_of(spark: SparkSession, path: str, name: str) -> dict:
+    view = _definitions(spark, path).latest()
+    if view is None or view["name"] != name:
+        raise LookupError(f"There is no view {name!r} at {path}")
+    return view
+
+
 def _query_name(view: str) -> str:
     return f"view_{identifier(view)}"
