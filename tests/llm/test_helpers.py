@@ -41,6 +41,12 @@ def test_components_of_a_chain_a_star_and_random_links_leave_one_table(spark):
     assert len(stored_tables(spark) - before) == 1
 
 
+def test_a_sample_mixes_large_and_small_labels(spark):
+    examples = table(spark, [(str(n), n % 50 == 0) for n in range(5000)], "text string, label boolean")
+    sample = fetch_sample(examples, SampleBound(rows=200, text_bytes=10**6), lambda texts: [texts], "copy string")
+    assert 35 <= sum(sample["label"].to_pylist()[:100]) <= 65
+
+
 def test_a_sample_is_bounded_even_by_label_and_independent_of_partitioning(spark):
     rows = [(prose(n, 10), "common") for n in range(300)] + [("one rare text", "rare")] * 3 + [(None, "x"), ("y", None)]
 

@@ -18,7 +18,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 class Ftrl:
     """FTRL-Proximal with a learning rate per weight. ``l1`` and ``l2`` are the elastic-net penalties."""
 
-    rate: float = 2.0
+    rate: float = 0.5
     smoothing: float = 0.1
     l1: float = 0.02
     l2: float = 0.01

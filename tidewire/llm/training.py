@@ -37,7 +37,8 @@ def fetch_sample(examples: DataFrame, bound: SampleBound, featurize: Callable[..
     """
     with temporary_tables():
         chosen = add_columns(_choose(examples, bound), featurize, schema, F.col("text"))
-        return chosen.drop("text").toArrow().sort_by("draw")
+        # The draws that chose the texts are lower for larger labels, so they would put those first.
+        return chosen.withColumn("draw", uniform("draw")).drop("text").toArrow().sort_by("draw")
 
 
 def _choose(examples: DataFrame, bound: SampleBound) -> DataFrame:
