@@ -20,9 +20,11 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 PORTION_BYTES = 2 << 20
 
-# Every step ends in a table in the shared folder, so its shuffle files can go as soon as it is done.
+# Every step ends in a table in the shared folder, so its shuffle files can go as soon as it is done. An Arrow batch
+# is held several times over outside the heap, so batches of wide rows are kept well below Spark's 64 MB.
 _LEAN_STEPS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
