@@ -37,7 +37,7 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
 
 def join_on_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Join stored ``rows`` to a narrow table that is unique in an integer ``key``, and read as little as possible.
+    """Join stored ``rows`` to a narrow table by an integer ``key`` that is never null, reading as little as possible.
 
     A few ids become a filter of the scan, which skips partitions, buckets and pages. More are broadcast, and prune
     partitions at run time. Only beyond the broadcast limit is it a merge join.

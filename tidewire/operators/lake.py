@@ -49,7 +49,7 @@ class Lake:
         return self.branch_commits.where(F.col("ref_name") == branch).select("commit_id")
 
     def rows_of(self, commits: DataFrame) -> DataFrame:
-        """The rows that the distinct ``commits`` added, with any other columns of ``commits``."""
+        """The rows that each of ``commits`` added, with any other columns of ``commits``."""
         return join_on_ids(self.rows, commits, "commit_id")
 
     def head(self, branch: str) -> int | None:
