@@ -53,6 +53,7 @@ def test_odd_pages_come_back(spark, tmp_path, as_if_large, split_bytes):
     bodies = [(html or "").encode() for _, _, html, _, _ in expected]
     facts = [(row[0], len(body), hashlib.sha256(body).hexdigest(), *row[3:]) for row, body in zip(expected, bodies)]
     assert_same_rows(found, facts)
+    assert {file.suffix for file in (tmp_path / "with space").glob("part-*")} == {".warc"}
 
 
 @pytest.mark.parametrize("pack", [bytes, lambda content: gzip.compress(content, 0)], ids=["plain", "gzip"])

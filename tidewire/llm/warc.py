@@ -2,12 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm.frames import stored
 from tidewire.llm.warc_records import BLANK_LINE
-from tidewire.workspace import broadcast_if_small, materialize
+from tidewire.workspace import broadcast_if_small, hadoop_path, materialize
 
 PAGE_ID_HEADER = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -25,7 +25,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, min_revis
     spaces and control characters in one are percent-encoded. Other columns are ignored.
 
     Spark's text writer stores the records byte for byte and commits the files, so a lost task leaves nothing
-    behind. It also names them, which is why they end in ``.txt``.
+    behind. They get the suffix ``.warc`` once all of them are whole.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", _uri().alias("uri"), html.alias("html"), F.sha2(html, 256).alias("digest"))
@@ -54,6 +54,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, min_revis
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in headers.items()]
     record = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit(""), F.concat(http_header, body))
     pages.select(record).write.text(path, compression="none", lineSep=BLANK_LINE.decode())
+    _name_as_archives(pages.sparkSession, path)
 
 
 @stored
@@ -85,6 +86,16 @@ def index_pages(records: DataFrame) -> DataFrame:
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset")
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Archive tools go by the suffix, and the text writer knows only ``.txt``."""
+    located, file_system = hadoop_path(spark, folder)
+    for written in (status.getPath() for status in file_system.listStatus(located)):
+        if (name := written.getName()).endswith(".txt"):
+            archive, _ = hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}.warc")
+            if not file_system.rename(written, archive):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def _uri() -> Column:
     def escape(character: Column) -> Column:
         encoded = F.concat(F.lit("%"), F.hex(character.cast("binary")))
