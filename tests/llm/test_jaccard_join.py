@@ -12,22 +12,40 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tidewire.llm import plans, plans_sql
 from tidewire.llm.divide_skip import InvertedIndex, merge_skip
 from tidewire.llm.jaccard_join import JaccardJoin, drop_near_duplicates, label_near_duplicates
+from tidewire.llm.jaccard_links import count_links, similar_pairs
 
 SMALL_SETS = st.lists(st.sets(st.integers(0, 15)), min_size=1, max_size=10)
 
 
-def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
+def compare_all(rows: list[tuple], join: JaccardJoin) -> tuple[list[set], list[tuple[int, int]]]:
+    """Each row's shingles, and the pairs of row numbers that link."""
+
     def shingles(text: str | None) -> set:
         split = (text or "").encode().lower().split()
         starts = range(max(len(split) - join.words + 1, bool(split)))
         return {tuple(split[start : start + join.words]) for start in starts}
 
-    ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
+    sets = [shingles(text) for _, text in rows]
     pairs = combinations([row for row in range(len(rows)) if sets[row]], 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= join.percent * len(sets[a] | sets[b])]
+    return sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= join.percent * len(sets[a] | sets[b])]
+
+
+def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
+    ids, (sets, links) = [doc_id for doc_id, _ in rows], compare_all(rows, join)
     return list(zip(ids, map(len, sets), smallest_reachable(ids, links)))
 
 
+def drifting_families() -> list[tuple[int, str]]:
+    dice, texts = random.Random(4), [words(family, 15 + 20 * family) for family in range(6)]
+    for _ in range(250):
+        edited = list(dice.choice(texts))
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randrange(len(edited))
+            edited[place : place + dice.randint(0, 2)] = words(dice.randrange(99), dice.randint(0, 2))
+        texts.append(edited)
+    return list(zip(dice.sample(range(1000), len(texts)), map(" ".join, texts)))
+
+
 def assert_exact(spark, rows: list[tuple], join: JaccardJoin) -> None:
     found = label_near_duplicates(with_clashes(table(spark, rows), "component_id"), join)
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), brute_force(rows, join))
@@ -53,14 +71,31 @@ def test_the_search_finds_every_set_with_the_overlap(sets, threshold):
     "join", [JaccardJoin(), JaccardJoin(index_texts=4), JaccardJoin(words=2, percent=90, index_shingles=300)], ids=str
 )
 def test_families_of_texts_that_drift_apart(spark, join):
-    dice, texts = random.Random(4), [words(family, 15 + 20 * family) for family in range(6)]
-    for _ in range(250):
-        edited = list(dice.choice(texts))
-        for _ in range(dice.randint(1, 3)):
-            place = dice.randrange(len(edited))
-            edited[place : place + dice.randint(0, 2)] = words(dice.randrange(99), dice.randint(0, 2))
-        texts.append(edited)
-    assert_exact(spark, list(zip(dice.sample(range(1000), len(texts)), map(" ".join, texts))), join)
+    assert_exact(spark, drifting_families(), join)
+
+
+def test_every_pair_of_different_texts_is_listed_once(spark):
+    rows, join = drifting_families(), JaccardJoin(index_texts=12)
+    distinct = sorted((doc_id, text) for text, doc_id in {text: n for n, text in sorted(rows, reverse=True)}.items())
+    distinct.append((None, rows[5][1] + " unnumbered"))
+    sets, links = compare_all(distinct, join)
+    sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in links]
+    expected = [(distinct[a][0], distinct[b][0], overlap, overlap / union) for a, b, overlap, union in sizes]
+    assert len(expected) > 100
+
+    documents = table(spark, [*rows, *rows[:9], distinct[-1], (1000, None), (1001, " "), (1002, "")])
+    assert_same_rows(similar_pairs(with_clashes(documents, "other_id", "overlap"), join), expected)
+
+
+def test_links_are_counted_with_all_copies(spark, as_if_large):
+    rows, join, long = drifting_families(), JaccardJoin(index_texts=12), prose(2, 50_000)
+    rows += [*rows[:40], (None, rows[5][1]), (1, None), (2, ""), (3, " \n"), (4, " \n"), (5, "A  b"), (6, "a\tb ")]
+    rows += [(7, long), (8, long + " x")]
+    ends = Counter(row for link in compare_all(rows, join)[1] for row in link)
+    documents = with_clashes(table(spark, rows), "n_links")
+    counted = count_links(documents, join)
+    assert counted.columns == documents.columns
+    assert_same_rows(counted.select("doc_id", "n_links"), [(row[0], ends[n]) for n, row in enumerate(rows)])
 
 
 def test_odd_rows_and_the_edge_of_the_threshold(spark, as_if_large):
@@ -81,8 +116,9 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.where("digest = 'extra'").select("doc_id", "text"), stay)
 
 
-def test_no_documents(spark):
-    assert label_near_duplicates(table(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [label_near_duplicates, similar_pairs, count_links])
+def test_no_documents(spark, operator):
+    assert operator(table(spark, [])).collect() == []
 
 
 def test_all_documents(spark, medium_tables):

@@ -47,7 +47,7 @@ class InvertedIndex:
         _, lists, lengths = np.unique(tokens, return_inverse=True, return_counts=True)
         common = lengths[lists] > 1
         lists, sets = lists[common], owners(sizes)[common]
-        self._sets = len(sizes)
+        self._sizes, self._sets = sizes, len(sizes)
         self._lengths = np.where(lengths > 1, lengths, 0)
         self._starts = offsets_of(self._lengths)
         # All lists lie in one ascending array, so that one call can run many binary searches.
@@ -74,6 +74,17 @@ class InvertedIndex:
             counts += (self._entries.take(np.searchsorted(self._entries, probes), mode="clip") == probes).sum(axis=0)
         return found[counts >= threshold], counts[counts >= threshold]
 
+    def similar(self, query: int, percent: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The later sets marked in ``among`` that are at least ``percent`` similar to ``query``, and the overlaps."""
+        required = -(-percent * (self._sizes[query] + self._sizes) // (100 + percent))
+        among = among & (np.minimum(self.shared_tokens, self.shared_tokens[query]) >= required)
+        among[: query + 1] = False
+        if not among.any():
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        found, overlaps = self.search(query, int(required[among].min()), among)
+        enough = overlaps >= required[found]
+        return found[enough], overlaps[enough]
+
     def _read(self, lists: np.ndarray, among: np.ndarray) -> list[list[int]]:
         sets = self._entries[ranges(self._starts[lists], self._lengths[lists])] % self._sets
         wanted = among[sets]
@@ -91,12 +102,8 @@ def spanning_links(
     """
     index, groups = InvertedIndex(tokens, sizes), groups.copy()
     for query in range(len(sizes) - 1):
-        required = -(-percent * (sizes[query] + sizes) // (100 + percent))
-        among = (groups != groups[query]) & (np.minimum(index.shared_tokens, index.shared_tokens[query]) >= required)
-        among[:query] = False
-        if among.any():
-            found, overlaps = index.search(query, int(required[among].min()), among)
-            linked = found[overlaps >= required[found]]
+        linked, _ = index.similar(query, percent, groups != groups[query])
+        if len(linked):
             joined, first = np.unique(groups[linked], return_index=True)
             groups[np.isin(groups, joined)] = groups[query]
             yield from ((query, other) for other in linked[first].tolist())

@@ -5,11 +5,14 @@
 3. The others are dealt into blocks by their rarest shingles, such that every similar pair meets in some block.
 4. A task builds a block's inverted index and finds the links by T-occurrence search.
 5. Links are joined into components.
+
+Components need only a spanning part of the links. ``jaccard_links`` lists or counts all of them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +57,7 @@ def label_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     """
     own, digest, size, component = (spare_name() for _ in range(4))
     classes = _classes(documents, join).select("digest", "size", "component_id").toDF(digest, size, component)
-    labelled = documents.withColumn(own, _digest()).join(classes, F.col(own) == F.col(digest), "left")
+    labelled = documents.withColumn(own, text_digest()).join(classes, F.col(own) == F.col(digest), "left")
     smallest = F.when(F.col(size) > 0, F.col(component)).otherwise(F.col("doc_id"))
     added = {"n_shingles": F.coalesce(size, F.lit(0)), "component_id": smallest}
     return labelled.withColumns(added).drop(own, *classes.columns)
@@ -67,21 +70,32 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     """
     key, leader = spare_name(), spare_name()
     leaders = _classes(documents, join).where("leads").select(F.struct("component_id", "digest").alias(leader))
-    keyed = documents.withColumn(key, F.struct(F.col("doc_id").alias("component_id"), _digest().alias("digest")))
+    keyed = documents.withColumn(key, F.struct(F.col("doc_id").alias("component_id"), text_digest().alias("digest")))
     matched = keyed.dropDuplicates([key]).join(leaders, F.col(key) == F.col(leader), "left")
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]").eqNullSafe(True)
     return matched.where(F.col(leader).isNotNull() | ~has_words).drop(key, leader)
 
 
-def _digest() -> Column:
+def text_digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
-@stored
-def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each distinct text's ``digest``, set ``size`` and ``component_id``, and whether it ``leads`` its component."""
-    distinct = documents.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-    texts = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()}))
+class Nodes(NamedTuple):
+    """Three stored tables by ``node``, which stands for one distinct text.
+
+    ``texts`` has its ``digest``, its smallest ``doc_id`` and its number of ``copies``. ``screened`` has its ``size``
+    in shingles. ``sets`` has the ``size`` and ``shingles`` of those nodes that may have a partner.
+    """
+
+    texts: DataFrame
+    screened: DataFrame
+    sets: DataFrame
+
+
+def prepare_nodes(documents: DataFrame, join: JaccardJoin) -> Nodes:
+    equal = documents.where(F.col("text").isNotNull()).groupBy("text")
+    distinct = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    texts = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": text_digest()}))
     screened = materialize_result(lambda: _screen(texts, join))
 
     def whole_sets(batch: pa.Array) -> Columns:
@@ -89,8 +103,14 @@ def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
 
     suspects = texts.select("node", "text").join(broadcast_if_small(screened.where("suspect").drop("suspect")), "node")
     sets = materialize(add_columns(suspects, whole_sets, "shingles array<long>", F.col("text")).drop("text"))
+    return Nodes(texts.drop("text"), screened, sets)
+
 
-    nodes = texts.drop("text").join(screened, "node").join(_components(sets, join), "node", "left")
+@stored
+def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each distinct text's ``digest``, set ``size`` and ``component_id``, and whether it ``leads`` its component."""
+    texts, screened, sets = prepare_nodes(documents, join)
+    nodes = texts.drop("copies").join(screened, "node").join(_components(sets, join), "node", "left")
     nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
     led = nodes.join(materialize(nodes.groupBy("component").agg(first)), "component")
@@ -123,7 +143,7 @@ def _screen(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     return counted.select("node", "size", suspect.alias("suspect"))
 
 
-def _blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+def deal_into_blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """``node``, ``size`` and ``block``, such that any two similar nodes have a block in common.
 
     With shingles ordered from rare to common, two similar sets share one that has the required overlap still ahead
@@ -145,8 +165,8 @@ def _components(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     of near copies in linear time. Any link that is still missing has an end outside the block's largest component.
     Those few nodes are then searched for in every shard of the block, so nothing is lost.
     """
-    members = materialize(_blocks(sets, join))
-    blocks = members.groupBy("block").agg(F.count("*").alias("n"), _indexes_needed(join).alias("shards"))
+    members = materialize(deal_into_blocks(sets, join))
+    blocks = members.groupBy("block").agg(F.count("*").alias("n"), indexes_needed(join).alias("shards"))
     members = materialize(members.join(materialize(blocks.where(F.col("n") > 1).drop("n")), "block"))
     cuts = members.withColumn("tile", F.explode(F.sequence(F.lit(0), (F.col("shards") > 1).cast("long"))))
     shard = F.pmod(F.xxhash64("tile", "node"), "shards").alias("shard")
@@ -162,7 +182,7 @@ def _components(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
-def _indexes_needed(join: JaccardJoin) -> Column:
+def indexes_needed(join: JaccardJoin) -> Column:
     """A few very long texts share an index all the same, since a pair has to meet somewhere."""
     by_shingles = F.least(ceil_div(F.sum("size"), join.index_shingles), ceil_div(F.count("*"), 4))
     return F.greatest(ceil_div(F.count("*"), join.index_texts), by_shingles)
@@ -173,7 +193,7 @@ def _tiles_with_outsiders(sharded: DataFrame, join: JaccardJoin) -> DataFrame:
     sizes = sharded.groupBy("block", "component").count()
     largest = sizes.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     outsiders = materialize(sharded.join(broadcast_if_small(largest), ["block", "component"], "left_anti"))
-    portions = broadcast_if_small(outsiders.groupBy("block").agg(_indexes_needed(join).alias("tiles")))
+    portions = broadcast_if_small(outsiders.groupBy("block").agg(indexes_needed(join).alias("tiles")))
 
     def deal(rows: DataFrame, one: str, every: str) -> DataFrame:
         placed = rows.join(portions, "block").withColumn(one, F.pmod(F.xxhash64("node"), f"{one}s"))

@@ -21,6 +21,7 @@ from tidewire.llm import (
     toxicity,
     warc,
 )
+from tidewire.llm.jaccard_links import similar_pairs
 from tidewire.llm.nearest_neighbours import nearest_neighbours
 from tidewire.llm.piece_models import PieceModel
 from tidewire.llm.training import is_held_out, with_label
@@ -102,6 +103,11 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.label_near_duplicates(documents).drop("text")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of different texts that share 80% of their shingles, to show why documents are in one group."""
+    return similar_pairs(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 or more bytes of earlier text, and a digest of what is left."""
     marked = suffix_dedup.mark_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
