@@ -37,6 +37,22 @@ def test_recall_with_uneven_norms_copies_and_queries_from_outside(spark):
     assert recall(result, vectors, queries) >= 0.95
 
 
+def test_recall_among_near_copies_that_are_a_third_of_the_rows(spark):
+    random = np.random.default_rng(1)
+    matrix = random.normal(size=(3000, 64))
+    matrix[:1000] = matrix[0] + random.normal(0, 0.001, (1000, 64))
+    vectors = list(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    result = nearest_neighbours(table(spark, vectors, VECTORS), table(spark, vectors[::20], VECTORS))
+    assert recall(result, vectors, vectors[::20]) >= 0.95
+    assert recall(result.where("query_id < 1000"), vectors, vectors[:1000:20]) >= 0.95
+
+
+def test_doubles_that_are_equal_as_floats_are_told_apart(spark):
+    vectors = table(spark, [(n, [1 + n * 2.0**-40]) for n in range(400)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"))
+    assert_same_rows(found.select("rank", "vec_id"), [(rank, 400 - rank) for rank in range(1, 21)])
+
+
 def test_odd_rows(spark, as_if_large):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(20 * n, vector) for n, vector in enumerate(unusable, 1)] + [(None, [9.0, 9.0])]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewire.llm.arrays import list_array, list_values, owners, run_offsets
 from tidewire.llm.frames import Columns, map_batches, portions_of, stored
-from tidewire.llm.neighbour_lists import OFFERS, accept_offers, decode, start_lists
+from tidewire.llm.neighbour_lists import OFFERS, accept_offers, code_type, decode, start_lists
 from tidewire.llm.nn_descent import Descent, build_graph
 from tidewire.llm.vectors import is_usable
 from tidewire.operators.keys import top_per_key
@@ -42,13 +42,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: GraphSear
     # No query can want more copies of a vector than this, even if one of them is its own row.
     vectors = materialize(top_per_key(vectors, ["node"], ["vec_id"], search.neighbours + 1))
     nodes = vectors.where(F.col("place") == 1).select("node", "embedding")
-    dimensions = nodes.agg(F.max(F.size("embedding"))).first()[0] or 1
-    graph = build_graph(nodes, dimensions, search.descent)
+    code = code_type(nodes.agg(F.max(F.size("embedding"))).first()[0] or 1, vectors, queries)
+    graph = build_graph(nodes, code, search.descent)
 
     queries = materialize(queries).toDF("query_id", "embedding", "owner")
-    beams = _walk(graph, start_lists(queries.dropDuplicates(["owner"]), dimensions), dimensions, search)
-    # The codes are rounded, so twice as many nodes as needed are scored exactly.
-    finalists = F.array_union(F.slice("nodes", 1, 2 * search.neighbours + 1), F.array("owner"))
+    beams = _walk(graph, start_lists(queries.dropDuplicates(["owner"]), code), code, search)
+    finalists = F.array_union("nodes", F.array("owner"))
     pairs = queries.withColumnRenamed("embedding", "query").join(beams, "owner")
     pairs = pairs.select("query_id", "query", F.explode(finalists).alias("node")).join(vectors, "node")
     score = F.max(_inner_product(F.col("query"), F.col("embedding"))).alias("score")
@@ -62,15 +61,15 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding", F.xxhash64("embedding").alias("node")).distinct()
 
 
-def _walk(graph: DataFrame, beams: DataFrame, dimensions: int, search: GraphSearch) -> DataFrame:
+def _walk(graph: DataFrame, beams: DataFrame, code: np.dtype, search: GraphSearch) -> DataFrame:
     """All queries step together to the circles of their beam's new nodes, each until its best stop changing."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for steps in (batch[part] for batch in batches for part in portions_of(batch["codes"])):
-            (asking, _), (units, norms) = decode(steps["code"], dimensions), decode(steps["codes"], dimensions)
+            asking, members = decode(steps["code"], code), decode(steps["codes"], code)
             nodes, offsets = list_values(steps["nodes"])
             step = owners(np.diff(offsets))
-            scores = np.einsum("ij,ij->i", asking[step], units) * norms
+            scores = np.einsum("ij,ij->i", asking[step], members)
             better = scores > steps["floor"].to_numpy()[step]
             offers = run_offsets(step[better])
             asker = steps["owner"].take(step[better][offers[:-1]])

@@ -1,4 +1,4 @@
-"""Compact vector codes, and bounded lists of the best neighbours, for building and searching a graph."""
+"""Lossless vector codes, and bounded lists of the best neighbours, for building and searching a graph."""
 
 from collections.abc import Iterator
 
@@ -7,39 +7,43 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tidewire.llm.arrays import binary_array, list_array, list_values, offsets_of, text_bytes
 from tidewire.llm.frames import Columns, add_columns, map_groups
-from tidewire.llm.vectors import directions
+from tidewire.llm.vectors import padded
 from tidewire.operators.keys import top_per_key
 
 # A list is ordered from best to worst. Its fresh entries came in with the last update, and once it is full, its
 # floor is the score that an offer has to beat.
-LISTS = "owner long, code binary, nodes array<long>, scores array<float>, fresh array<boolean>, floor float"
-OFFERS = "owner long, nodes array<long>, scores array<float>"
+LISTS = "owner long, code binary, nodes array<long>, scores array<double>, fresh array<boolean>, floor double"
+OFFERS = "owner long, nodes array<long>, scores array<double>"
 
-_LARGEST_NORM = np.finfo(np.float32).max / 2
 
+def code_type(dimensions: int, *tables: DataFrame) -> np.dtype:
+    """A code that holds each table's ``embedding`` exactly. Any rounding would put near copies in the wrong order."""
+    single = all(table.schema["embedding"].dataType.elementType == FloatType() for table in tables)
+    return np.dtype(("<f4" if single else "<f8", (dimensions,)))
 
-def start_lists(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """An empty list for each ``owner`` and ``embedding``. The code is the direction in half precision and the norm."""
+
+def start_lists(vectors: DataFrame, code: np.dtype) -> DataFrame:
+    """An empty list for each ``owner`` and ``embedding``. The code is the bytes of the padded vector."""
+    (dimensions,) = code.shape
 
     def encode(embeddings: pa.Array) -> Columns:
-        codes = np.empty(len(embeddings), _code_type(dimensions))
-        units, norms = directions(embeddings, max(dimensions, pc.max(embeddings.value_lengths()).as_py()))
-        codes["direction"], codes["norm"] = units[:, :dimensions], np.minimum(norms, _LARGEST_NORM)
-        return [binary_array(codes.view(np.uint8), codes.itemsize * np.arange(len(codes) + 1))]
+        matrix = padded(embeddings, max(dimensions, pc.max(embeddings.value_lengths()).as_py()))
+        codes = matrix[:, :dimensions].astype(code.base)
+        return [binary_array(codes.ravel().view(np.uint8), code.itemsize * np.arange(len(codes) + 1))]
 
     coded = add_columns(vectors, encode, "code binary", F.col("embedding"))
-    nothing = {"nodes": "array<long>", "scores": "array<float>", "fresh": "array<boolean>"}
+    nothing = {"nodes": "array<long>", "scores": "array<double>", "fresh": "array<boolean>"}
     lists = (F.array().cast(kind).alias(name) for name, kind in nothing.items())
-    return coded.select("owner", "code", *lists, F.lit(float("-inf")).cast("float").alias("floor"))
+    return coded.select("owner", "code", *lists, F.lit(float("-inf")).alias("floor"))
 
 
-def decode(codes: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The directions and norms of all codes. An owner's score for a node is their cosine times the node's norm."""
-    fields = text_bytes(codes)[0].view(_code_type(dimensions))
-    return fields["direction"].astype(np.float32), fields["norm"].copy()
+def decode(codes: pa.Array, code: np.dtype) -> np.ndarray:
+    """The vectors of all codes, in double precision. An owner's score for a node is their inner product."""
+    return text_bytes(codes)[0].view(code.base).reshape(-1, *code.shape).astype(np.float64)
 
 
 def accept_offers(lists: DataFrame, offers: DataFrame, size: int, max_offers: int) -> DataFrame:
@@ -57,14 +61,10 @@ def accept_offers(lists: DataFrame, offers: DataFrame, size: int, max_offers: in
         for start, end in zip(offsets[groups[:-1]], offsets[groups[1:]]):
             distinct = start + np.unique(nodes[start:end], return_index=True)[1]
             kept.append(distinct[np.argsort(-scores[distinct], kind="stable")[:size]])
-        floors = np.array([scores[best[-1]] if len(best) == size else -np.inf for best in kept], np.float32)
+        floors = np.array([scores[best[-1]] if len(best) == size else -np.inf for best in kept])
         lengths, kept = np.array([len(best) for best in kept]), np.concatenate(kept)
         fresh = kept >= np.repeat(offsets[groups[:-1] + 1], lengths)
         entries = (list_array(values, offsets_of(lengths)) for values in (nodes[kept], scores[kept], fresh))
         yield batch["owner"].take(groups[:-1]), batch["code"].take(groups[:-1]), *entries, floors
 
     return map_groups(top_per_key(rows, ["owner"], order, 1 + max_offers), ["owner"], merge, LISTS, order)
-
-
-def _code_type(dimensions: int) -> np.dtype:
-    return np.dtype([("direction", "<f2", (dimensions,)), ("norm", "<f4")])

@@ -38,20 +38,20 @@ class Descent:
 
 
 @stored
-def build_graph(vectors: DataFrame, dimensions: int, descent: Descent = Descent()) -> DataFrame:
+def build_graph(vectors: DataFrame, code: np.dtype, descent: Descent = Descent()) -> DataFrame:
     """For each unique ``node`` and usable ``embedding``, its circle by inner product: ``nodes`` and their ``codes``.
 
     With the codes at hand, a search takes one join per step.
     """
-    lists = materialize(start_lists(vectors.withColumnRenamed("node", "owner"), dimensions))
+    lists = materialize(start_lists(vectors.withColumnRenamed("node", "owner"), code))
     count = lists.count()
     dealt = lists.withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(_RANDOM_CIRCLES))))
     hand = F.pmod(F.xxhash64(F.lit(descent.seed), "deal", "owner"), F.lit(count // _RANDOM_CIRCLE_SIZE + 1))
     circles = dealt.select(F.xxhash64("deal", hand).alias("hub"), "owner", F.lit(True).alias("fresh"), "code", "floor")
-    lists = materialize(_improve(lists, circles, dimensions, descent.degree, descent.degree))
+    lists = materialize(_improve(lists, circles, code, descent.degree, descent.degree))
 
     for _ in range(descent.max_passes if count >= _RANDOM_CIRCLE_SIZE else 0):
-        lists = materialize(_improve(lists, _circles(lists, descent), dimensions, descent.degree, descent.offer_size))
+        lists = materialize(_improve(lists, _circles(lists, descent), code, descent.degree, descent.offer_size))
         replaced = lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0]
         if replaced < descent.settled * count * descent.degree:
             break
@@ -79,15 +79,15 @@ def _map_circles(circles: DataFrame, function, schema: str) -> DataFrame:
     return map_groups(circles.repartition("hub"), ["hub"], once_each, schema, ["owner", F.desc("fresh")])
 
 
-def _improve(lists: DataFrame, circles: DataFrame, dimensions: int, degree: int, offer_size: int) -> DataFrame:
+def _improve(lists: DataFrame, circles: DataFrame, code: np.dtype, degree: int, offer_size: int) -> DataFrame:
     def compare(batch: pa.RecordBatch, hubs: np.ndarray) -> Iterator[Columns]:
-        units, norms = decode(batch["code"], dimensions)
+        vectors = decode(batch["code"], code)
         members, floors = batch["owner"].to_numpy(), batch["floor"].to_numpy()
         stale = ~batch["fresh"].to_numpy(zero_copy_only=False)
         found = []
         for start, end in pairwise(hubs):
             own = slice(start, end)
-            scores = units[own] @ (units[own].T * norms[own])
+            scores = vectors[own] @ vectors[own].T
             # Two members that were both here in the last pass have met already.
             scores[np.outer(stale[own], stale[own])] = -np.inf
             np.fill_diagonal(scores, -np.inf)

@@ -15,11 +15,17 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & ~F.exists(vector, lambda component: component.isNull()), F.lit(False))
 
 
-def directions(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Usable vectors as rows of length 1 in double precision, short ones padded with zeros, and their norms."""
+def padded(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    """Usable vectors as rows in double precision, short ones padded with zeros."""
     values, offsets = list_values(vectors)
     matrix = np.zeros((len(vectors), dimensions))
     matrix[np.arange(dimensions) < np.diff(offsets)[:, None]] = values
+    return matrix
+
+
+def directions(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Usable vectors as rows of length 1 in double precision, short ones padded with zeros, and their norms."""
+    matrix = padded(vectors, dimensions)
     # Scaling by a power of two is exact, and keeps the squares of very large or small components in range.
     _, exponents = np.frexp(np.abs(matrix).max(axis=1))
     matrix = np.ldexp(matrix, -exponents[:, None])
