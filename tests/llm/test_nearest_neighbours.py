@@ -6,7 +6,8 @@ import pytest
 from tests.llm.corpora import table, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 from tidewire.llm import plans
-from tidewire.llm.nearest_neighbours import nearest_neighbours
+from tidewire.llm.nearest_neighbours import GraphSearch, nearest_neighbours
+from tidewire.llm.nn_descent import Descent
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -53,6 +54,14 @@ def test_doubles_that_are_equal_as_floats_are_told_apart(spark):
     assert_same_rows(found.select("rank", "vec_id"), [(rank, 400 - rank) for rank in range(1, 21)])
 
 
+def test_the_search_widens_until_it_finds_neighbours_that_the_graph_misses(spark):
+    random = np.random.default_rng(2)
+    islands = np.repeat(random.normal(size=(20, 64)), 6, axis=0) + random.normal(0, 0.05, (120, 64))
+    vectors, search = list(enumerate(islands.tolist())), GraphSearch(descent=Descent(degree=5))
+    result = nearest_neighbours(table(spark, vectors, VECTORS), table(spark, vectors[::6], VECTORS), search)
+    assert recall(result, vectors, vectors[::6]) >= 0.9
+
+
 def test_odd_rows(spark, as_if_large):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(20 * n, vector) for n, vector in enumerate(unusable, 1)] + [(None, [9.0, 9.0])]

@@ -1,30 +1,40 @@
 """Approximate nearest neighbours by inner product: greedy search in a graph that NN-descent builds."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.arrays import list_array, list_values, owners, run_offsets
+from tidewire.llm.arrays import list_array, list_values, offsets_of, owners, run_offsets
 from tidewire.llm.frames import Columns, map_batches, portions_of, stored
 from tidewire.llm.neighbour_lists import OFFERS, accept_offers, code_type, decode, start_lists
 from tidewire.llm.nn_descent import Descent, build_graph
-from tidewire.llm.vectors import is_usable
+from tidewire.llm.vectors import is_usable, padded
 from tidewire.operators.keys import top_per_key
 from tidewire.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """A query keeps the ``beam`` best nodes it has seen, and starts from its own vector and ``entries`` fixed ones."""
+    """A query keeps the ``beam`` best nodes it has seen, and starts from its own vector and ``entries`` fixed ones.
+
+    ``probes`` of the queries are also answered by brute force. The beam is doubled, and given more entries, until
+    their recall is above ``recall`` by three standard errors.
+    """
 
     neighbours: int = 20
     beam: int = 256
     entries: int = 4
     descent: Descent = Descent()
+    recall: float = 0.9
+    probes: int = 256
 
 
 @stored
@@ -46,14 +56,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: GraphSear
     graph = build_graph(nodes, code, search.descent)
 
     queries = materialize(queries).toDF("query_id", "embedding", "owner")
-    beams = _walk(graph, start_lists(queries.dropDuplicates(["owner"]), code), code, search)
-    finalists = F.array_union("nodes", F.array("owner"))
-    pairs = queries.withColumnRenamed("embedding", "query").join(beams, "owner")
-    pairs = pairs.select("query_id", "query", F.explode(finalists).alias("node")).join(vectors, "node")
-    score = F.max(_inner_product(F.col("query"), F.col("embedding"))).alias("score")
-    scored = pairs.where(F.col("query_id") != F.col("vec_id")).groupBy("query_id", "vec_id").agg(score)
-    best = top_per_key(scored, ["query_id"], [F.desc("score"), "vec_id"], search.neighbours)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    probes = materialize(queries.orderBy(F.xxhash64("query_id", "owner")).limit(search.probes))
+    beams = materialize(start_lists(queries.dropDuplicates(["owner"]), code))
+    width, entries, count = max(search.beam, 2 * search.neighbours + 1), search.entries, nodes.count()
+    truth = materialize(_rank(probes, _scan(nodes, probes, code, width), vectors, search.neighbours))
+    while True:
+        beams = _walk(graph, beams, code, width, entries)
+        found = materialize(_rank(queries, beams, vectors, search.neighbours))
+        recall, error = _recall(found, truth)
+        logger.info("Recall %.3f, standard error %.3f, with a beam of %d among %d nodes", recall, error, width, count)
+        # With every node as an entry the search is exhaustive, so this ends even in a graph that is in pieces.
+        if recall - 3 * error >= search.recall or entries >= count:
+            return found
+        width, entries = 2 * width, width
 
 
 def _with_nodes(rows: DataFrame) -> DataFrame:
@@ -61,8 +76,8 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding", F.xxhash64("embedding").alias("node")).distinct()
 
 
-def _walk(graph: DataFrame, beams: DataFrame, code: np.dtype, search: GraphSearch) -> DataFrame:
-    """All queries step together to the circles of their beam's new nodes, each until its best stop changing."""
+def _walk(graph: DataFrame, beams: DataFrame, code: np.dtype, width: int, entries: int) -> DataFrame:
+    """All queries step together to the circles of their beam's nodes, each until it has visited all of them."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for steps in (batch[part] for batch in batches for part in portions_of(batch["codes"])):
@@ -75,17 +90,58 @@ def _walk(graph: DataFrame, beams: DataFrame, code: np.dtype, search: GraphSearc
             asker = steps["owner"].take(step[better][offers[:-1]])
             yield asker, list_array(nodes[better], offers), list_array(scores[better], offers)
 
-    width = max(search.beam, 2 * search.neighbours + 1)
-    entries = [row.node for row in graph.select("node").orderBy("node").take(search.entries)]
-    beams = materialize(beams)
-    frontier = beams.withColumn("node", F.explode(F.array("owner", *map(F.lit, entries))))
-    while not frontier.isEmpty():
+    starts = graph.select("node").orderBy("node").limit(entries).agg(F.collect_list("node").alias("entries"))
+    frontier = beams.crossJoin(F.broadcast(starts)).withColumn("floor", F.lit(float("-inf")))
+    frontier = frontier.withColumn("node", F.explode(F.array_union(F.array_append("nodes", F.col("owner")), "entries")))
+    is_moving, finished = F.array_contains("fresh", True), [beams.limit(0)]
+    while not beams.isEmpty():
         offers = map_batches(frontier.select("owner", "code", "floor", "node").join(graph, "node"), score, OFFERS)
-        beams = materialize(accept_offers(beams, offers, width, max_offers=width + search.entries + 1))
-        moving = beams.where(F.array_contains(F.slice("fresh", 1, search.neighbours + 1), True))
-        frontier = moving.select("owner", "code", "floor", F.inline(F.arrays_zip("nodes", "fresh")))
+        stepped = materialize(accept_offers(beams, offers, width, max_offers=width + entries + 1))
+        finished.append(stepped.where(~is_moving))
+        beams = stepped.where(is_moving)
+        frontier = beams.select("owner", "code", "floor", F.inline(F.arrays_zip("nodes", "fresh")))
         frontier = frontier.where("fresh").withColumnRenamed("nodes", "node")
-    return beams
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _scan(nodes: DataFrame, probes: DataFrame, code: np.dtype, width: int) -> DataFrame:
+    """The beams that a few queries would have after seeing every node."""
+    lists = materialize(start_lists(probes.dropDuplicates(["owner"]), code))
+    coded = lists.select("owner", "code").toArrow()
+    if not len(coded):
+        return lists
+    askers, asking = coded["owner"].to_numpy(), decode(coded["code"].combine_chunks(), code)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        best, scores = np.empty((len(askers), 0), np.int64), np.empty((len(askers), 0))
+        for batch in batches:
+            best = np.hstack([best, np.tile(batch["node"].to_numpy(), (len(askers), 1))])
+            scores = np.hstack([scores, asking @ padded(batch["embedding"], *code.shape).T])
+            kept = np.argpartition(-scores, min(width, scores.shape[1]) - 1)[:, :width]
+            best, scores = np.take_along_axis(best, kept, 1), np.take_along_axis(scores, kept, 1)
+        if best.size:
+            offers = offsets_of(np.full(*best.shape))
+            yield askers, list_array(best.ravel(), offers), list_array(scores.ravel(), offers)
+
+    return accept_offers(lists, map_batches(nodes, score, OFFERS), width, max_offers=width)
+
+
+def _rank(queries: DataFrame, beams: DataFrame, vectors: DataFrame, neighbours: int) -> DataFrame:
+    pairs = queries.withColumnRenamed("embedding", "query").join(beams, "owner")
+    pairs = pairs.select("query_id", "query", F.explode("nodes").alias("node")).join(vectors, "node")
+    score = F.max(_inner_product(F.col("query"), F.col("embedding"))).alias("score")
+    scored = pairs.where(F.col("query_id") != F.col("vec_id")).groupBy("query_id", "vec_id").agg(score)
+    best = top_per_key(scored, ["query_id"], [F.desc("score"), "vec_id"], neighbours)
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> tuple[float, float]:
+    """The mean share of a query's true neighbours that were found, or rows as good, and its standard error."""
+    wanted = truth.groupBy("query_id").agg(F.count("*").alias("wanted"), F.min("score").alias("least"))
+    hits = found.join(F.broadcast(wanted), "query_id").where(F.col("score") >= F.col("least"))
+    counted = wanted.join(hits.groupBy("query_id").count(), "query_id", "left")
+    shares = [min((row["count"] or 0) / row.wanted, 1) for row in counted.collect()] or [1]
+    return np.mean(shares), np.std(shares) / np.sqrt(len(shares))
 
 
 def _inner_product(a: Column, b: Column) -> Column:

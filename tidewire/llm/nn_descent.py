@@ -41,7 +41,7 @@ class Descent:
 def build_graph(vectors: DataFrame, code: np.dtype, descent: Descent = Descent()) -> DataFrame:
     """For each unique ``node`` and usable ``embedding``, its circle by inner product: ``nodes`` and their ``codes``.
 
-    With the codes at hand, a search takes one join per step.
+    A node is in its own circle. With the codes at hand, a search takes one join per step.
     """
     lists = materialize(start_lists(vectors.withColumnRenamed("node", "owner"), code))
     count = lists.count()
@@ -60,7 +60,9 @@ def build_graph(vectors: DataFrame, code: np.dtype, descent: Descent = Descent()
         codes, offsets = text_bytes(batch["code"])
         yield batch["hub"].take(hubs[:-1]), list_array(batch["owner"], hubs), binary_array(codes, offsets[hubs])
 
-    return _map_circles(_circles(lists, descent), gather, "node long, nodes array<long>, codes binary")
+    selves = lists.select(F.col("owner").alias("hub"), "owner", F.lit(False).alias("fresh"), "code", "floor")
+    circles = _circles(lists, descent).unionByName(selves)
+    return _map_circles(circles, gather, "node long, nodes array<long>, codes binary")
 
 
 def _circles(lists: DataFrame, descent: Descent) -> DataFrame:
