@@ -6,6 +6,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.support import plain
@@ -13,11 +14,12 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import FILES
 from tests.support.records import frame
 from tidewire.functions.headers import header_value
+from tidewire.functions.json_arrays import element_texts
 from tidewire.jobs.load_files import MESSAGE_FORMATS, load_files
 from tidewire.jobs.publish_texts import publish_texts
 from tidewire.plans import files, topics
 from tidewire.plans.dataset import PLAN_CLOCK, Dataset, new_topic
-from tidewire.sources.files import FileFolder
+from tidewire.sources.files import FileFolder, FileTable
 from tidewire.streaming.file_arrivals import start_file_loading
 from tidewire.streaming.runtime import catch_up
 
@@ -213,6 +215,39 @@ def test_the_records_of_one_large_file_are_shared_out(spark, tmp_path, name, tex
     assert len({partition for partition, _, _ in published}) == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("place", ["folder", "table"])
+def test_one_large_array_is_parsed_by_several_tasks(spark, tmp_path, place):
+    elements = [json.dumps({"n": [n, {}], "text": 'é\\",]' * (n % 40)}, ensure_ascii=False) for n in range(12_000)]
+    texts = {"large.json": f"[{', '.join(elements)}]", "cut.json": f"[{', '.join(elements)}", "small.json": "[7]"}
+    if place == "folder":
+        source = FileFolder(spark, write_files(tmp_path, texts), block_bytes=1 << 18)
+    else:
+        source = FileTable(spark, str(tmp_path / "files"))
+        stored = [(file_id, *file) for file_id, file in enumerate(texts.items())]
+        frame(spark, stored, "file_id long, file_name string, file_text string").write.parquet(source.path)
+
+    def with_task(file, **options):
+        return (f"{TaskContext.get().partitionId()} {text}" for text in element_texts(file, **options))
+
+    current = source.current()
+    with patch("tidewire.operators.file_pieces.element_texts", with_task):
+        pieces = current.json_elements(4).join(current.rows.select("file_id", "file_name"), "file_id").collect()
+    found = [(row.file_name, row.position, row.piece and row.piece.partition(" ")[2]) for row in pieces]
+    expected = [("large.json", *element) for element in enumerate(elements, start=1)]
+    assert_same_rows(found, [*expected, ("cut.json", None, None), ("small.json", 1, "7")])
+    assert len({row.piece.partition(" ")[0] for row in pieces if row.file_name == "large.json"}) > 1
+
+
+def test_an_array_reads_the_same_wherever_its_blocks_end(spark, tmp_path):
+    sound = ['[1,"\\\\\\\\\\",]","\\\\",{"a":[2,3],"é,":"\\u00e9"} , [[],4],null]', "[     ]"]
+    # These texts are made up for the test, and broken on purpose.
+    broken = ["[1,2,3,]", "[,1,2,3]", "[1,2,,3]", "[1,2],[3,4]", '[1,"2,3]', '{"a":1,"b":2}', "[1,2,3}", "[1,\\,2]"]
+    texts = {f"{n}-{pad}.json": " " * pad + text for n, text in enumerate(sound + broken) for pad in range(5)}
+    folder = write_files(tmp_path, texts | {"marked.json": "\ufeff[1,2,3]", "inner.json": "[1,2,\ufeff3]"})
+    whole = rows_of(FileFolder(spark, folder).current().json_elements())
+    assert_same_rows(FileFolder(spark, folder, block_bytes=5).current().json_elements(), whole)
+
+
 def test_arriving_files_are_loaded_once(spark, tmp_path):
     topic = new_topic(spark, "mixed")
     for arrival in ({"a+b %20.txt": "x\n\ny", "cut.json": "[1,"}, {"rows.csv": "h\n1\n", "items.json": "[null]"}, {}):

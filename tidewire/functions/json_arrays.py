@@ -5,24 +5,51 @@ import re
 from collections.abc import Iterator
 from typing import TextIO
 
+import numpy as np
+
 _SPACE = re.compile(r"[ \t\n\r]*")
 # A complaint this close to the end of what has been read may only mean that a literal or an escape is cut off.
 _LONGEST_TOKEN = 16
 
 
-def element_texts(file: TextIO, chunk_size: int = 1 << 20) -> Iterator[str]:
-    """Each element exactly as it is written. Raises ``ValueError`` where the file stops being exactly one array."""
+def element_texts(file: TextIO, chunk_size: int = 1 << 20, first: bool = True, last: bool = True) -> Iterator[str]:
+    """Each element exactly as it is written. Raises ``ValueError`` where the file stops being exactly one array.
+
+    ``file`` may be a section of an array. All but the ``first`` begin with a comma, and only the ``last`` closes it.
+    """
     scanner = _Scanner(file, chunk_size)
-    if scanner.take() != "[":
+    if scanner.take() != ("[" if first else ","):
         raise ValueError("Not an array")
-    separator = scanner.take() if scanner.peek() == "]" else ","
+    separator = scanner.take() if first and scanner.peek() == "]" else ","
     while separator == ",":
         yield scanner.value()
         separator = scanner.take()
-    if separator != "]" or scanner.peek():
+    if separator != ("]" if last else "") or scanner.peek():
         raise ValueError("Not exactly one array")
 
 
+def outline(block: bytes) -> tuple[int, list[tuple[int, int | None, int | None]]]:
+    """The number of quotes in a block that cuts no escape, and its shape if it starts outside or inside a string.
+
+    A shape is the change in bracket depth, and the relative depth and offset of the first outermost comma, if any.
+    """
+    data = np.frombuffer(block.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
+    offsets = np.flatnonzero(np.isin(data, list(b'"[]{},')))
+    marks = data[offsets]
+    quotes = marks == ord('"')
+    quoted = np.logical_xor.accumulate(quotes)
+    steps = np.isin(marks, list(b"[{")).astype(np.int8) - np.isin(marks, list(b"]}"))
+
+    def shape(outside: np.ndarray) -> tuple[int, int | None, int | None]:
+        change, commas = int(steps[outside].sum()), np.flatnonzero(outside & (marks == ord(",")))
+        if not len(commas):
+            return change, None, None
+        depths = np.cumsum(steps * outside)[commas]
+        return change, int(depths.min()), int(offsets[commas[depths.argmin()]])
+
+    return int(quotes.sum()), [shape(~quoted), shape(quoted)]
+
+
 class _Scanner:
     def __init__(self, file: TextIO, chunk_size: int):
         self._file, self._chunk_size, self._text, self._at = file, chunk_size, "", 0

@@ -1,23 +1,41 @@
 """Cutting files into pieces. Every function gives ``file_id``, ``position`` from 1 and ``piece``."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import islice
 from typing import TextIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidewire.functions.binding import as_columns
 from tidewire.functions.csv_text import csv_columns, csv_records, ends_inside_quotes
-from tidewire.functions.json_arrays import element_texts
-from tidewire.operators.sequences import KeyOrder, total
-from tidewire.workspace import materialize
+from tidewire.functions.json_arrays import element_texts, outline
+from tidewire.operators.sequences import KeyOrder, number_in_blocks, total
+from tidewire.workspace import broadcast_if_small, materialize
 
-_PIECES = pa.struct({"file_id": pa.int64(), "position": pa.int64(), "piece": pa.string()})
+_PIECES = "file_id bigint, position bigint, piece string"
+_OUTLINES = "file_id bigint, block bigint, quotes int, shapes array<struct<change int, depth int, comma int>>"
 _PIECES_PER_BATCH = 2000
 
 
+def expand_rows(
+    rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, per_batch: int = _PIECES_PER_BATCH
+) -> DataFrame:
+    """The rows that ``function`` yields for the values of each row, with at most ``per_batch`` held at a time."""
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (made for batch in batches for row in batch.to_pylist() for made in function(*row.values()))
+        while some := list(islice(found, per_batch)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, fields))
+
+    return rows.mapInArrow(run, schema)
+
+
 def cut(files: DataFrame, pieces: Column, tasks: int | None, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of the array ``pieces``, shared out to ``tasks`` or left where its file was read."""
     rows = files.select("file_id", *keep, F.posexplode(pieces).alias("position", "piece"))
@@ -42,15 +60,46 @@ def array_elements(files: DataFrame, open_text: Callable[[str], TextIO], tasks:
             with open_text(source) as file:
                 yield from ((file_id, *element) for element in enumerate(element_texts(file), start=1))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (piece for batch in batches for file in batch.to_pylist() for piece in pieces(*file.values()))
-        while some := list(islice(found, _PIECES_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, _PIECES))
-
-    rows = files.mapInArrow(run, "file_id bigint, position bigint, piece string")
+    rows = expand_rows(files, pieces, _PIECES)
     return rows.repartition(tasks) if tasks else rows
 
 
+def array_sections(blocks: DataFrame, read: Callable[..., bytes]) -> DataFrame:
+    """Byte ranges, ``start`` to ``end``, that cover each JSON file and hold whole elements. The last has no end.
+
+    ``blocks`` has the file's id, the block's offset and what else ``read`` needs. Windows over one row per block
+    carry the quote state and bracket depth, and each block's first comma between two elements starts a section.
+    """
+    outlines = expand_rows(blocks, lambda file_id, *block: [(file_id, block[0], *outline(read(*block)))], _OUTLINES)
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_string = (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int")
+    shapes = outlines.withColumn("shape", F.get("shapes", in_string)).select("file_id", "block", "shape.*")
+    depths = shapes.withColumn("depth", F.zeroifnull(F.sum("change").over(earlier)) + F.col("depth"))
+    comma = F.when(F.col("depth") == 1, F.col("block") + F.col("comma"))
+    start = F.explode(F.array(F.when(F.col("block") == 0, F.col("block")), comma)).alias("start")
+    starts = depths.select("file_id", start).dropna()
+    return starts.withColumn("end", F.lead("start").over(Window.partitionBy("file_id").orderBy("start")))
+
+
+def section_elements(sections: DataFrame, open_text: Callable[..., AbstractContextManager[TextIO]]) -> DataFrame:
+    """What ``array_elements`` gives, from ``array_sections`` with what else ``open_text`` needs.
+
+    A file is one array exactly if all its sections are sound, so each is parsed once, by any task.
+    """
+
+    def pieces(file_id: int, start: int, end: int | None, *source) -> Iterator[tuple]:
+        try:
+            with open_text(start, end, *source) as file:
+                yield from ((file_id, start, text) for text in element_texts(file, first=not start, last=end is None))
+        except ValueError:
+            yield file_id, start, None
+
+    found = expand_rows(sections, pieces, "file_id bigint, block bigint, piece string")
+    numbered = number_in_blocks(found, ["file_id"], "block", "position").select("file_id", "position", "piece")
+    broken = broadcast_if_small(numbered.where(F.col("piece").isNull()).select("file_id").distinct())
+    return numbered.join(broken, "file_id", "left_anti").unionByName(broken, allowMissingColumns=True)
+
+
 def csv_rows_of_files(files: DataFrame, tasks: int | None) -> DataFrame:
     """The CSV records that follow the header of each ``file_text``, with that header's ``columns``."""
     records = as_columns(F.struct(csv_records(F.col("file_text")).alias("records")))

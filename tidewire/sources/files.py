@@ -4,6 +4,7 @@ import codecs
 import io
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -12,17 +13,27 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.functions.binding import bind
 from tidewire.functions.text import lines, utf8_text
-from tidewire.operators.file_pieces import array_elements, csv_rows_of_files, csv_rows_of_lines, cut
+from tidewire.operators.file_pieces import (
+    array_elements,
+    array_sections,
+    csv_rows_of_files,
+    csv_rows_of_lines,
+    cut,
+    expand_rows,
+    section_elements,
+)
 from tidewire.operators.sequences import number_in_blocks
-from tidewire.sources.storage import entries, locate, whole_lines
+from tidewire.sources.storage import entries, locate, unescaped_block, whole_lines
 from tidewire.sources.topics import as_stream_path
 from tidewire.tables.loads import LoadFolder
-from tidewire.workspace import checkpoint, materialize
+from tidewire.workspace import broadcast_if_small, checkpoint, materialize
 
 _TABLE = "file_id bigint, file_name string, file_text string"
 _ENTRIES = "path string, file_size bigint"
 _LISTING = "file_id bigint, file_name string, file_size bigint, path string"
+_TEXT_BLOCK_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -128,7 +139,11 @@ class _Texts(FileSet):
         return csv_rows_of_files(self.rows, tasks)
 
     def json_elements(self, tasks=None):
-        return array_elements(self.rows.select("file_id", "file_text"), io.StringIO, tasks)
+        texts, is_large = self.rows.select("file_id", "file_text"), F.octet_length("file_text") > _TEXT_BLOCK_BYTES
+        if not tasks or texts.where(is_large).isEmpty():
+            return array_elements(texts, io.StringIO, tasks)
+        small = array_elements(texts.where(~is_large.eqNullSafe(True)), io.StringIO, tasks)
+        return small.union(_large_text_elements(texts.where(is_large), tasks))
 
 
 @dataclass(frozen=True)
@@ -158,6 +173,30 @@ class _Stored(FileSet):
         return rows.repartition(tasks) if tasks else rows
 
     def json_elements(self, tasks=None):
+        is_large = F.col("file_size") > self.block_bytes
+        if self.rows.where(is_large).isEmpty():
+            return self._whole_elements(tasks)
+        return self.where(~is_large)._whole_elements(tasks).union(self.where(is_large)._block_elements())
+
+    def _block_elements(self) -> DataFrame:
+        file_system, block_bytes, readers = self.file_system, self.block_bytes, self._readers()
+
+        def read(start: int, path: str, size: int) -> bytes:
+            with file_system.open_input_file(path) as file:
+                return unescaped_block(file, start, min(start + block_bytes, size))
+
+        @contextmanager
+        def open_text(start: int, end: int | None, path: str, size: int) -> Iterator[io.TextIOWrapper]:
+            with file_system.open_input_file(path) as file:
+                section = file.get_stream(start, (end or size) - start)
+                yield io.TextIOWrapper(section, "utf-8-sig", errors="replace", newline="")
+
+        start = F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(block_bytes))).alias("block")
+        blocks = self.rows.select("file_id", start, "path", "file_size").repartition(readers)
+        sections = array_sections(blocks, read).join(self.rows.select("file_id", "path", "file_size"), "file_id")
+        return section_elements(sections.repartition(readers), open_text)
+
+    def _whole_elements(self, tasks: int | None) -> DataFrame:
         file_system = self.file_system
 
         def open_text(path: str) -> io.TextIOWrapper:
@@ -172,6 +211,33 @@ class _Stored(FileSet):
         return max(blocks // 16, min(files + blocks, cores), 1)
 
 
+def _large_text_elements(texts: DataFrame, tasks: int) -> DataFrame:
+    """The task that reads a row only slices its bytes. Scanning and parsing them is shared out to ``tasks``."""
+
+    def slices(file_id: int, content: bytes) -> Iterator[tuple]:
+        file, size = pa.BufferReader(content), len(content)
+        for start in range(0, size, _TEXT_BLOCK_BYTES):
+            yield file_id, start, unescaped_block(file, start, min(start + _TEXT_BLOCK_BYTES, size))
+
+    def filled(content: Column) -> Column:
+        def fill(section: Column) -> Column:
+            length = F.coalesce(section["end"], F.octet_length(content)) - section["start"]
+            return section.withField("content", F.substring(content, section["start"] + 1, length))
+
+        return F.transform("sections", fill)
+
+    def open_text(start: int, end: int | None, content: bytes) -> io.StringIO:
+        return io.StringIO(content.decode(errors="replace"))
+
+    contents = texts.select("file_id", F.col("file_text").cast("binary").alias("content"))
+    blocks = expand_rows(contents, slices, "file_id bigint, block bigint, content binary", per_batch=1)
+    ranges = array_sections(blocks.repartition(tasks), lambda _, content: content)
+    ranges = ranges.groupBy("file_id").agg(F.collect_list(F.struct("start", "end")).alias("sections"))
+    sections = contents.join(broadcast_if_small(ranges), "file_id")
+    sections = sections.select("file_id", F.inline(bind(F.col("content"), filled)))
+    return section_elements(sections.repartition(tasks), open_text)
+
+
 def _with_size(files: DataFrame) -> DataFrame:
     return files.withColumn("file_size", F.octet_length("file_text").cast("bigint"))
 

@@ -44,3 +44,13 @@ def whole_lines(file: NativeFile, start: int, end: int, size: int) -> bytes:
 
     first = line_start(start)
     return file.read_at(line_start(end) - first, first)
+
+
+def unescaped_block(file: NativeFile, start: int, end: int) -> bytes:
+    """A range of the file's bytes, with a space for the first one if a backslash before the range escapes it."""
+    run_start = start
+    while run_start and file.read_at(1, run_start - 1) == b"\\":
+        earlier = max(run_start - _LOOK_AHEAD_BYTES, 0)
+        run_start = earlier + len(file.read_at(run_start - earlier, earlier).rstrip(b"\\"))
+    block = file.read_at(end - start, start)
+    return b" " + block[1:] if (start - run_start) % 2 else block
