@@ -1,7 +1,7 @@
 """Discovering what messages talk about, by spectral co-clustering of messages and words (Dhillon, 2001).
 
 Words of one subject share messages, so they lie close together in the leading singular vectors of the
-message-word matrix. Every word has a short vector in a table, which joins and sums multiply with that matrix a few
+message-word matrix. Every word has a short vector in a table, which is multiplied with blocks of that matrix a few
 times. Only small square matrices and the subjects' centres are ever collected. On short texts this needs far fewer
 passes than LDA and doesn't depend on a lucky start.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.sentiment import NEGATIVE, NEGATIVE_WORDS, NEUTRAL, POSITIVE, POSITIVE_WORDS, sentiment_counts
 from tidewire.functions.text import distinct_words
+from tidewire.models.text_blocks import Block, TextBlocks, cut_into_blocks
 from tidewire.operators.keys import top_per_key
 from tidewire.workspace import materialize, materialize_result
 
@@ -81,11 +82,9 @@ def discover_subjects(messages: DataFrame, count: int = 8, passes: int = 5) -> S
         raise ValueError("At least two subjects and one pass are needed")
 
     def fit() -> DataFrame:
-        texts = messages.select(distinct_words(F.col("message")).alias("words")).distinct()
-        texts = materialize(texts.withColumn("text", F.monotonically_increasing_id()))
+        texts = materialize(messages.select(distinct_words(F.col("message")).alias("words")).distinct())
         words = materialize(_vocabulary(texts))
-        links = materialize(texts.select("text", F.explode("words").alias("word")).join(words, "word", "left_semi"))
-        return _group_words(materialize(_word_positions(links, words, count, passes)), count)
+        return _group_words(materialize(_word_positions(cut_into_blocks(texts), words, count, passes)), count)
 
     return Subjects(materialize_result(fit))
 
@@ -112,7 +111,7 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
     return words.where((shift <= _MOOD_SHIFT) | (chi_square <= _MOOD_CHI_SQUARE)).select("word", "count")
 
 
-def _word_positions(links: DataFrame, words: DataFrame, count: int, passes: int) -> DataFrame:
+def _word_positions(texts: TextBlocks, words: DataFrame, count: int, passes: int) -> DataFrame:
     """Each word's ``position`` along the ``count - 1`` axes that best separate the texts, by subspace iteration."""
     axes, scale = range(count * _VECTORS_PER_SUBJECT), 1 / F.sqrt(F.col("count") + _DAMPING)
 
@@ -124,10 +123,9 @@ def _word_positions(links: DataFrame, words: DataFrame, count: int, passes: int)
         spread, directions = np.linalg.eigh(_inner_products(words, "block", "block", len(axes)))
         whitening = directions / np.sqrt(np.where(spread > 1e-12 * spread.max(), spread, np.inf))
         words = materialize(words.select("word", "count", "scale", _times("block", whitening).alias("basis")))
-        texts = links.join(words, "word").groupBy("text")
-        texts = texts.agg(per_axis("avg(scale * basis[{}])").alias("mean"), (1 / F.count("*")).alias("share"))
-        company = links.join(texts, "text").groupBy("word")
-        company = company.agg(per_axis("sum(mean[{}])").alias("company"), F.sum("share").alias("own"))
+        vectors = words.select("word", per_axis("scale * basis[{}]").alias("vector"))
+        company = texts.map_with(vectors, _company, "word string, means array<double>, shares double").groupBy("word")
+        company = company.agg(per_axis("sum(means[{}])").alias("company"), F.sum("shares").alias("own"))
         # A word's own part in the means of its texts is taken out again.
         block = per_axis("scale * (company[{0}] - own * scale * basis[{0}])").alias("block")
         words = materialize(words.join(company, "word").select(*words.columns, block))
@@ -137,6 +135,14 @@ def _word_positions(links: DataFrame, words: DataFrame, count: int, passes: int)
     return words.select("word", "count", position.alias("position"))
 
 
+def _company(block: Block) -> list:
+    """Each word, the sum of its texts' mean vectors, and the sum of its own shares in those means."""
+    shares = 1 / np.maximum(block.sum_by_text(np.ones(len(block.words))), 1)
+    axes = _matrix(block.words["vector"].combine_chunks()).T
+    means = np.column_stack([block.sum_by_word(shares * block.sum_by_text(axis)) for axis in axes])
+    return [block.words["word"], _vectors(means), block.sum_by_word(shares)]
+
+
 def _group_words(words: DataFrame, count: int) -> DataFrame:
     """Group words by direction. Those that reach at least half as far as is usual in their group are telling."""
     mass = F.col("count") * F.aggregate("position", F.lit(0.0), lambda total, value: total + value * value)
@@ -177,7 +183,7 @@ def _centres(words: DataFrame, count: int) -> np.ndarray:
 def _times(vectors: str, matrix: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def multiply(rows: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * matrix.shape[1], (_matrix(rows) @ matrix).ravel())
+        return _vectors(_matrix(rows) @ matrix)
 
     return multiply(vectors)
 
@@ -201,5 +207,9 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _vectors(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), _TINY)
