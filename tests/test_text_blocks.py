@@ -47,3 +47,27 @@ def test_small_blocks_lose_no_word_of_any_text(spark, as_if_large):
 def test_finding_subjects_shuffles_texts_and_not_each_of_their_words(spark, messages, tmp_path):
     moved = shuffled_rows(spark, tmp_path, lambda: subjects.discover_subjects(messages, count=2, passes=2))
     assert MESSAGES <= moved < MESSAGES * WORDS_EACH
+
+
+def subjects_of(spark, words: list[tuple]) -> subjects.Subjects:
+    rows = frame(spark, words, "word string, subject int, strength double, telling boolean")
+    return subjects.Subjects(rows.withColumn("count", F.lit(1)))
+
+
+def test_assigning_subjects_shuffles_messages_and_not_each_of_their_words(spark, messages, tmp_path):
+    model = subjects_of(spark, [(word, 1 + place % 8, 1.0, True) for place, word in enumerate(VOCABULARY)])
+    assert MESSAGES <= shuffled_rows(spark, tmp_path, lambda: model.assign(messages).collect()) < 4 * MESSAGES
+
+
+def test_telling_words_decide_before_weak_ones_and_ties_go_to_the_larger_subject(spark):
+    telling = [("ball", 1, 1.0, True), ("soup", 2, 1.0, True), ("tax", 3, 0.5, True)]
+    model = subjects_of(spark, [*telling, ("warm", 2, 5.0, False)])
+    expected = {
+        "soup ball": (1, "ball", True),
+        "ball warm soup": (2, "soup", True),
+        "warm tax": (3, "tax", True),
+        "warm": (2, "soup", False),
+        **dict.fromkeys(["unknown", "", None], (1, "ball", False)),
+    }
+    assigned = model.assign(frame(spark, zip([*expected] * 2), "message string")).collect()
+    assert Counter(map(tuple, assigned)) == {(text, *result): 2 for text, result in expected.items()}

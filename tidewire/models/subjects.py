@@ -56,20 +56,14 @@ class Subjects:
         the largest subject.
         """
         numbered = materialize(messages.withColumn("_row", F.monotonically_increasing_id()))
-        links = numbered.select("_row", F.explode(distinct_words(F.col("message"))).alias("word"))
-        evidence = (
-            links.join(self.words, "word")
-            .groupBy("_row", "subject")
-            .agg(F.sum(F.when(F.col("telling"), F.col("strength"))).alias("told"), F.sum("strength").alias("hinted"))
-        )
-        ranking = F.struct("told", "hinted", -F.col("subject"), "subject")
-        best = evidence.groupBy("_row").agg(F.max(ranking).alias("_best"))
-        subject = F.coalesce("_best.subject", F.lit(1))
+        texts = cut_into_blocks(numbered.select("_row", distinct_words(F.col("message")).alias("words")))
+        best = texts.map_with(self.words.drop("count"), _best_subjects, "_row bigint, _subject int, _clear boolean")
+        subject = F.coalesce("_subject", F.lit(1))
         return numbered.join(best, "_row", "left").select(
             *messages.columns,
             subject.alias("subject"),
             F.coalesce(F.get(F.lit(["", *self.terms()]), subject), F.lit("")).alias("subject_terms"),
-            F.col("_best.told").isNotNull().alias("clear"),
+            F.coalesce("_clear", F.lit(False)).alias("clear"),
         )
 
 
@@ -89,6 +83,19 @@ def discover_subjects(messages: DataFrame, count: int = 8, passes: int = 5) -> S
     return Subjects(materialize_result(fit))
 
 
+def _best_subjects(block: Block) -> list:
+    """Each text's row, subject and whether that is clear. Telling words decide, then all, then the lower number."""
+    subjects, strength, telling = (block.words[name].to_numpy() for name in ("subject", "strength", "telling"))
+    best = np.ones(len(block.texts), np.int32)
+    best_told, best_hinted = np.zeros((2, len(block.texts)))
+    for subject in np.unique(subjects):
+        own = np.where(subjects == subject, strength, 0)
+        told, hinted = block.sum_by_text(own * telling), block.sum_by_text(own)
+        better = (told > best_told) | ((told == best_told) & (hinted > best_hinted))
+        best[better], best_told[better], best_hinted[better] = subject, told[better], hinted[better]
+    return [block.texts["_row"], best, best_told > 0]
+
+
 def _vocabulary(texts: DataFrame) -> DataFrame:
     """Each ``word`` with its ``count`` of texts, except those that say how a message feels.
 
