@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidewire.llm.arrays import offsets_of, portions, run_offsets
-from tidewire.workspace import materialize_result
+from tidewire.workspace import materialize_result, release_freed_memory
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -30,12 +30,17 @@ _LEAN_STEPS = {
 
 
 def stored(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame run at once, and leave only its result in the shared folder."""
+    """Make a function of a DataFrame run at once, and leave only its result in the shared folder.
+
+    The memory that planning its steps took is given back afterwards.
+    """
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         with _session_options(rows.sparkSession, _LEAN_STEPS):
-            return materialize_result(lambda: operator(rows, *arguments, **options))
+            result = materialize_result(lambda: operator(rows, *arguments, **options))
+        release_freed_memory(rows.sparkSession)
+        return result
 
     return run
 

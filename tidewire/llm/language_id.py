@@ -1,14 +1,12 @@
 """Telling a text's language from the TF-IDF weights of its character n-grams."""
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.arrays import list_values
 from tidewire.llm.frames import Columns, add_columns, tally
 from tidewire.llm.softmax import Ftrl, SparseVector, fit_temperature, softmax
 from tidewire.llm.training import SampleBound, fetch_sample
@@ -57,9 +55,8 @@ def train_language_model(
 
     chosen = fetch_sample(examples, sample, _gram_lists, "features array<int>, counts array<int>")
     languages, labels = np.unique(np.array(chosen["label"].to_pylist(), object), return_inverse=True)
-    features, offsets = list_values(chosen["features"].combine_chunks())
-    counts, _ = list_values(chosen["counts"].combine_chunks())
-    vectors = [_tf_idf((features[start:end], counts[start:end]), idf) for start, end in pairwise(offsets)]
+    counted = zip(chosen["features"], chosen["counts"])
+    vectors = [_tf_idf((features.values.to_numpy(), counts.values.to_numpy()), idf) for features, counts in counted]
     return _fit(list(languages), idf, vectors, labels, learner)
 
 

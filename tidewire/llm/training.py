@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +35,14 @@ def fetch_sample(examples: DataFrame, bound: SampleBound, featurize: Callable[..
     """``label`` and the features of distinct whole texts within the bound, in random order.
 
     The choice is made on sizes and hashes, so only the chosen texts are moved. It doesn't depend on partitioning.
+    Each row is a slice of what was fetched, so the sample is in memory only once.
     """
     with temporary_tables():
         chosen = add_columns(_choose(examples, bound), featurize, schema, F.col("text"))
         # The draws that chose the texts are lower for larger labels, so they would put those first.
-        return chosen.withColumn("draw", uniform("draw")).drop("text").toArrow().sort_by("draw")
+        fetched = chosen.withColumn("draw", uniform("draw")).drop("text").toArrow()
+    in_order = [fetched.slice(row, 1) for row in pc.sort_indices(fetched["draw"]).to_pylist()]
+    return pa.concat_tables(in_order or [fetched])
 
 
 def _choose(examples: DataFrame, bound: SampleBound) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -121,6 +123,27 @@ def temporary_tables() -> Iterator[None]:
         yield
 
 
+def release_freed_memory(spark: SparkSession) -> str | None:
+    """Give the system back the native memory that Arrow in this process, and the session's JVM, have freed.
+
+    Their allocators hold on to it, so a session that plans hundreds of steps would only ever grow. Returns the
+    JVM's report, or ``None`` if it can't trim its native heap.
+    """
+    pa.default_memory_pool().release_unused()
+    gateway = spark.sparkContext._gateway
+    java, management = gateway.jvm.java.lang, gateway.jvm.javax.management
+    try:
+        # Py4J can't see the methods of the platform's own class, only those of its interface.
+        methods = java.Class.forName("javax.management.MBeanServer").getMethods()
+        call = next(method for method in methods if method.getName() == "invoke")
+        arguments = gateway.new_array(java.Object, call.getParameterCount())
+        arguments[0] = management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        arguments[1] = "systemTrimNativeHeap"
+        return call.invoke(java.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+    except Py4JError:
+        return None
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow ``rows`` and mark them for a broadcast join if they are few; else the join shuffles."""
     rows = checkpoint(rows)
