lake_sql_by_name: count hours that branches share only once

Symptom: The hourly report per branch shuffled 85 MB for 35 MB of input, and more with every branch that shares history.
Evidence: The scan stage turned 636,307 rows into 2,519,976 shuffle records, because the distinct count sent each event id once for every branch that shows it.
Fix: Find from the commit log which branches show the same commits in an hour, count one of them and give the others its counts. The per-commit lookup is counted first and broadcast only within the row limit. Results are the same.
Effect: at 1 GB of input CPU 152 -> 140 s, shuffle 0.93 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 505 -> 237 MB; at 6 GB of input CPU 741 -> 283 s, shuffle 5.23 -> 1.39 GB, spill 3.16 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 1076 -> 302 MB; with hot keys, at 1 GB of input CPU 178 -> 152 s, shuffle 1.05 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 505 -> 237 MB.

@@ -18,7 +18,7 @@ from tidewire.streaming.progress import ProgressLog
 from tidewire.streaming.runtime import StreamSettings, catch_up
 from tidewire.tables.branched import BranchedTable
 from tidewire.tables.named import register_lake
-from tidewire.workspace import materialize_result, new_folder, second_session
+from tidewire.workspace import broadcast_if_small, checkpoint, materialize_result, new_folder, second_session
 
 _MESSAGE_TYPES = {"message": "string", "created_at": "number", "event_id": "string", "origin_id": "string"}
 _MESSAGE_FIELD_LIST = [
@@ -28,14 +28,37 @@ _MESSAGE_FIELD_LIST = [
 ]
 _LINE_FIELD_LIST = [{"name": "line", "type": "int"}, {"name": "text", "type": "string"}]
 
+_COMMIT_HOUR = "timestamp_micros(unix_micros(committed_at) - pmod(unix_micros(committed_at), 3600000000))"
+
+# Branches that show the same commits in an hour have the same counts there, so one is counted for all of them.
+_BRANCH_HOURS = f"""
+WITH hours AS (
+    SELECT ref_name, {_COMMIT_HOUR} AS commit_hour, sort_array(collect_set(commit_id)) AS commit_ids
+    FROM {{histories}} LEFT JOIN message_snapshots USING (commit_id) GROUP BY ALL
+)
+SELECT *, min(ref_name) OVER (PARTITION BY commit_hour, commit_ids) AS counted_ref FROM hours
+"""
+
+# Keyed by commit alone, so that rows which were shuffled by commit to find their branches are not shuffled again.
+_COUNTED_COMMITS = f"""
+WITH counted AS (
+    SELECT commit_id, collect_list(ref_name) AS counted_refs
+    FROM (SELECT ref_name, explode(commit_ids) AS commit_id FROM {{branch_hours}} WHERE ref_name = counted_ref)
+    GROUP BY commit_id
+)
+SELECT commit_id, counted_refs, {_COMMIT_HOUR} AS commit_hour FROM counted LEFT JOIN message_snapshots USING (commit_id)
+"""
+
 _BRANCHES_BY_HOUR = """
-WITH shown AS (
-    SELECT ref_name, commit_id, event_id, unix_micros(committed_at) AS micros
-    FROM message_branches LEFT JOIN message_snapshots USING (commit_id)
-), hours AS (
-    SELECT ref_name, timestamp_micros(micros - pmod(micros, 3600000000)) AS commit_hour,
+WITH counts AS (
+    SELECT ref_name, commit_hour,
            count(DISTINCT commit_id) AS commits, count(*) AS row_count, count(DISTINCT event_id) AS event_ids
-    FROM shown GROUP BY ALL
+    FROM message_branches JOIN {counted_commits} USING (commit_id)
+    WHERE array_contains(counted_refs, ref_name) GROUP BY ALL
+), hours AS (
+    SELECT branch.ref_name, branch.commit_hour, commits, row_count, event_ids
+    FROM {branch_hours} AS branch
+    JOIN counts ON branch.counted_ref = counts.ref_name AND branch.commit_hour <=> counts.commit_hour
 )
 SELECT ref_name, commit_hour, head_id, zeroifnull(commits) AS commits, zeroifnull(row_count) AS row_count,
        zeroifnull(event_ids) AS event_ids
@@ -196,8 +219,10 @@ def lake_sql_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     That session knows only where the table is and what to call it.
     """
     location, reader = _working_copy(Dataset(spark, data_dir)).path, second_session(spark)
-    register_lake(reader, location, "message")
-    return reader.sql(_BRANCHES_BY_HOUR)
+    snapshot = register_lake(reader, location, "message")
+    branch_hours = checkpoint(reader.sql(_BRANCH_HOURS, histories=snapshot.branch_commits))
+    counted_commits = broadcast_if_small(reader.sql(_COUNTED_COMMITS, branch_hours=branch_hours))
+    return reader.sql(_BRANCHES_BY_HOUR, branch_hours=branch_hours, counted_commits=counted_commits)
 
 
 def lake_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
